@@ -1,0 +1,28 @@
+"""Each user's history in a service and delivery type as of every day on which they appear in the mart."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from basketloom.plans.mart.registry import REGISTRY_KEY
+from basketloom.plans.mart.rules import has_activity, has_orders
+
+
+def user_day_history(mart: DataFrame) -> DataFrame:
+    """The first day seen, the active days and the order days so far.
+
+    The window runs over one row per day, so its size is bounded by the calendar for any user.
+    """
+    days = mart.groupBy("event_date", *REGISTRY_KEY).agg(
+        F.bool_or(has_activity()).alias("active"), F.bool_or(has_orders()).alias("ordered")
+    )
+    so_far = Window.partitionBy(*REGISTRY_KEY).orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+    day = F.col("event_date")
+    return days.select(
+        day,
+        *REGISTRY_KEY,
+        F.min(day).over(so_far).alias("reg_dt"),
+        F.collect_list(F.when(F.col("active"), day)).over(so_far).alias("active_days_arr"),
+        F.collect_list(F.when(F.col("ordered"), day)).over(so_far).alias("order_days_arr"),
+    )

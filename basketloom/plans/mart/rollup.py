@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import distinct_set, merge_sets
 from basketloom.sources.day_table import DayTable
+from basketloom.sources.tables import no_rows
 
 RETAINED_DAYS = 30
 ROLLUP_GRAIN = ("event_date", "user_id", "service_name")
@@ -21,7 +22,7 @@ def rollup_table(spark: SparkSession, path: str) -> DayTable:
 
 
 def recent_events(events: DataFrame, today: date) -> DataFrame:
-    return events.where(F.col("event_date") >= today - timedelta(days=RETAINED_DAYS))
+    return events.where(F.col("event_date") >= _first_day(today))
 
 
 def event_rollup(events: DataFrame) -> DataFrame:
@@ -41,3 +42,13 @@ def merge_rollups(parts: DataFrame) -> DataFrame:
 def refresh_rollup(table: DayTable, events: DataFrame, today: date) -> None:
     """Rebuild the retained days and empty those that have dropped out."""
     table.replace_days(event_rollup(recent_events(events, today)))
+
+
+def expire_days(table: DayTable, today: date) -> None:
+    """Empty the stored days that are no longer retained."""
+    if expired := [day for day in table.stored_days() if day < _first_day(today)]:
+        table.replace_days(no_rows(table.spark, table.schema), expired)
+
+
+def _first_day(today: date) -> date:
+    return today - timedelta(days=RETAINED_DAYS)

@@ -14,8 +14,8 @@ def purchase_reconciliation(mart: DataFrame) -> DataFrame:
     """Per order id, whether the order system and the app both report it, and in the same mart row."""
     lists = mart.selectExpr(
         "event_date",
-        """stack(3, 'orders', order_arr, 'app', order_id_app_arr,
-                    'both', array_intersect(order_arr, order_id_app_arr)) AS (side, ids)""",
+        """explode(map('orders', order_arr, 'app', order_id_app_arr,
+                       'both', array_intersect(order_arr, order_id_app_arr))) AS (side, ids)""",
     )
     mentions = lists.selectExpr("event_date", "side", "explode(ids) AS order_id").where("order_id <> ''")
     orders = mentions.groupBy("order_id").agg(

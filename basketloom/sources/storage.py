@@ -92,7 +92,7 @@ def stage(rows: DataFrame, purpose: str) -> Staged:
     return Staged(spark.read.schema(rows.schema).parquet(path), written.get["rows"])
 
 
-def with_row_count(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """The same rows, and an observation that holds their number as `rows` once they have been written."""
+def with_row_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation whose `rows` counts those that meet the condition as they are written."""
     observation = Observation()
-    return rows.observe(observation, F.expr("count(*) AS rows")), observation
+    return rows.observe(observation, F.expr(f"count_if({condition}) AS rows")), observation

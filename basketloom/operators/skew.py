@@ -13,11 +13,10 @@ def keyed_lookup(rows: DataFrame, keys: Sequence[str], *values: Column) -> DataF
     """One row per key with the given aggregates, to be joined to a table in which a key may be very frequent.
 
     Adaptive execution splits a skewed join only if both sides come straight out of a shuffle, and a plain
-    `groupBy` on the join keys would feed the join without one. Grouping on a struct of the keys costs one more
-    shuffle of the reduced rows and keeps the split possible.
+    `groupBy` on the join keys would feed the join without one. Grouping on a hash of the keys as well costs one
+    more shuffle of the reduced rows and keeps the split possible. It also makes any sort for the grouping cheap.
     """
-    grouped = rows.groupBy(F.struct(*keys).alias("_key")).agg(*values)
-    return grouped.select("_key.*", *grouped.columns[1:])
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*values).drop("_hash")
 
 
 @dataclass(frozen=True)
@@ -30,14 +29,13 @@ class ListUnion:
     """
 
     column: str
-    width: int
+    width: int = 4
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """One row per piece. Sums and counts must take only the rows where `first_piece` is true."""
         offsets = f"sequence(0, greatest(array_size({self.column}) - 1, 0), {self.width})"
-        others = [column for column in rows.columns if column != self.column]
         return rows.selectExpr("*", f"explode({offsets}) AS _offset").selectExpr(
-            *others,
+            f"* EXCEPT ({self.column}, _offset)",
             "_offset = 0 AS first_piece",
             *(f"get({self.column}, _offset + {place}) AS _element{place}" for place in range(self.width)),
         )

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from basketloom.functions.aggregates import MONEY
 from basketloom.functions.dates import Days
 from basketloom.functions.text import is_known
-from basketloom.plans.mart.events import ACTIVITY_GRAIN, funnel_activity, launch_days, tracked_events
+from basketloom.plans.mart.events import funnel_activity, launch_days, tracked_events
+from basketloom.plans.mart.grain import ACTIVITY_GRAIN, MONEY_GRAIN
 from basketloom.plans.mart.lookups import exclude_fraud, restrict_to_darkstores
-from basketloom.plans.mart.orders import AMOUNTS, MONEY_GRAIN, order_money, valid_orders
+from basketloom.plans.mart.orders import AMOUNTS, order_money, valid_orders
 from basketloom.plans.mart.registry import SORT_ORDER
 from basketloom.plans.mart.rules import FLAGS
 from basketloom.sources.day_table import DayTable

@@ -11,8 +11,8 @@ from basketloom.functions.aggregates import any_known, distinct_set, latest_valu
 from basketloom.functions.text import is_known
 from basketloom.operators.skew import ListUnion
 from basketloom.plans.mart import rules
+from basketloom.plans.mart.grain import ACTIVITY_GRAIN, reduce_to
 
-ACTIVITY_GRAIN = ("event_date", "user_id", "os_name", "service_name", "delivery_type")
 ACTIVITY_SETS = ("appmetrica_device_id_arr", "loyalty_card_id_arr", "ab_arr", "order_id_app_arr")
 ACTIVITY_SCHEMA = f"""
     event_date date, user_id string, os_name string, service_name string, delivery_type string, city string,
@@ -20,7 +20,7 @@ ACTIVITY_SCHEMA = f"""
     loyalty_card_id_arr array<string>, ab_arr array<string>, order_id_app_arr array<string>,
     {", ".join(f"{flag} int" for flag in rules.FLAGS)}, app_version_ts timestamp_ntz"""
 
-_EXPERIMENTS = ListUnion("ab", width=4)
+_EXPERIMENTS = ListUnion("ab")
 
 
 def tracked_events(events: DataFrame, online_only: bool = False) -> DataFrame:
@@ -47,19 +47,17 @@ def funnel_activity(tracked: DataFrame, grain: Sequence[str] = ACTIVITY_GRAIN) -
     a few rows. `app_version_ts` says when the version was seen, which `merge_activity` needs.
     """
     purchased = f"if(event_name = '{rules.PURCHASE_EVENT}', order_id, NULL)"
-    summary = (
-        _EXPERIMENTS.cut(tracked)
-        .groupBy(*grain)
-        .agg(
-            any_known("city").alias("city"),
-            any_known("appsflyer_id").alias("appsflyer_id"),
-            latest_value("app_version_name", "ts", is_known("app_version_name")).alias("version"),
-            distinct_set("appmetrica_device_id").alias("appmetrica_device_id_arr"),
-            distinct_set("card_number").alias("loyalty_card_id_arr"),
-            _EXPERIMENTS.result().alias("ab_arr"),
-            distinct_set(purchased).alias("order_id_app_arr"),
-            F.expr("bit_or(shiftleft(1, step_no)) AS steps"),
-        )
+    summary = reduce_to(
+        _EXPERIMENTS.cut(tracked),
+        grain,
+        any_known("city").alias("city"),
+        any_known("appsflyer_id").alias("appsflyer_id"),
+        latest_value("app_version_name", "ts", is_known("app_version_name")).alias("version"),
+        distinct_set("appmetrica_device_id").alias("appmetrica_device_id_arr"),
+        distinct_set("card_number").alias("loyalty_card_id_arr"),
+        _EXPERIMENTS.result().alias("ab_arr"),
+        distinct_set(purchased).alias("order_id_app_arr"),
+        F.expr("bit_or(shiftleft(1, step_no)) AS steps"),
     )
     flags = [f"int(bit_get(steps, {number})) AS {flag}" for number, flag in enumerate(rules.FLAGS, 1)]
     return _activity_columns(summary, grain, flags)
@@ -67,7 +65,9 @@ def funnel_activity(tracked: DataFrame, grain: Sequence[str] = ACTIVITY_GRAIN) -
 
 def merge_activity(parts: DataFrame) -> DataFrame:
     """Combine `funnel_activity` rows of separate batches into what one batch of all events would give."""
-    merged = parts.groupBy(*ACTIVITY_GRAIN).agg(
+    merged = reduce_to(
+        parts,
+        ACTIVITY_GRAIN,
         F.expr("min(city) AS city"),
         F.expr("min(appsflyer_id) AS appsflyer_id"),
         latest_value("app_version_name", "app_version_ts", is_known("app_version_name")).alias("version"),

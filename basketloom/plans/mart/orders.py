@@ -7,21 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.aggregates import MONEY, distinct_set, exact_sum, latest_value
+from basketloom.functions.aggregates import MONEY, distinct_set, exact_sum, exact_sums, latest_value
 from basketloom.functions.text import is_known
 from basketloom.operators.skew import ListUnion, keyed_lookup
 from basketloom.plans.mart import rules
+from basketloom.plans.mart.grain import MONEY_GRAIN, reduce_to
 
-ORDER_KEY = ["event_date", "order_id"]
+ORDER_KEY = ["order_id", "event_date"]
 ORDER_COLUMNS = (
     "order_id", "event_date", "user_id", "os_name", "city", "service_name", "delivery_type", "order_price",
 )
-MONEY_GRAIN = ("event_date", "user_id", "os_name", "city", "service_name", "delivery_type")
 MONEY_INPUT = (*ORDER_COLUMNS, "created_date", "app_version", "loyalty_card_id", "list_sku")
 ECONOMICS_AMOUNTS = ("margin_paid", "cm2_amt", "dct_amt", "dct_promo_amt", "net_revenue")
 AMOUNTS = ("money_paid", *ECONOMICS_AMOUNTS)
 
-_PRODUCTS = ListUnion("list_sku", width=8)
+_PRODUCTS = ListUnion("list_sku")
 
 
 def valid_orders(orders: DataFrame) -> DataFrame:
@@ -45,37 +45,32 @@ def economics_rows(economics: DataFrame) -> DataFrame:
 
 
 def attach_economics(orders: DataFrame, economics: DataFrame) -> DataFrame:
-    """Give each valid order `AMOUNTS` and `coupons` from the economics rows of its id and day.
+    """Valid orders with `AMOUNTS` from the economics rows of their id and day, one row per order and coupon.
 
     An order counts once for each such row, so repeated economics also repeat its price. They are totalled
-    before the join, which keeps one row per order however often both sides repeat it.
+    before the join, with their number in `economics_rows`, so repeats on both sides do not multiply the rows.
     """
     totals = keyed_lookup(
         economics_rows(economics),
-        ORDER_KEY,
-        F.expr("count(*) AS economics_rows"),
-        F.expr("collect_list(coupon_name) AS coupons"),
-        *(F.expr(f"sum({amount}) AS {amount}") for amount in ECONOMICS_AMOUNTS),
+        [*ORDER_KEY, "coupon_name"],
+        F.expr("int(count(*)) AS economics_rows"),
+        *exact_sums(*ECONOMICS_AMOUNTS, result_type=MONEY),
     )
     joined = orders.join(totals, ORDER_KEY, "left")
-    return joined.withColumn("money_paid", F.expr("order_price * coalesce(economics_rows, 1)"))
+    return joined.withColumn("money_paid", F.expr(f"CAST(order_price * coalesce(economics_rows, 1) AS {MONEY})"))
 
 
 def order_money(orders: DataFrame, economics: DataFrame, grain: Sequence[str] = MONEY_GRAIN) -> DataFrame:
     """Amounts, cards, orders, coupons and products of valid orders, one row per value of `grain`."""
     has_version = F.expr("app_version IS NOT NULL AND created_date IS NOT NULL")
-    priced = attach_economics(orders, economics).selectExpr(
-        *grain, *AMOUNTS, "order_id", "created_date", "app_version", "loyalty_card_id", "coupons", "list_sku"
-    )
-    return (
-        _PRODUCTS.cut(priced)
-        .groupBy(*grain)
-        .agg(
-            latest_value("app_version", "created_date", has_version)["value"].alias("app_version_name"),
-            *(exact_sum(f"if(first_piece, {amount}, NULL)", MONEY).alias(amount) for amount in AMOUNTS),
-            distinct_set("CAST(loyalty_card_id AS string)").alias("loyalty_card_id_arr"),
-            distinct_set("order_id").alias("order_arr"),
-            F.expr("sort_array(flatten(collect_list(if(first_piece, coupons, NULL)))) AS coupon_arr"),
-            _PRODUCTS.result().alias("product_arr"),
-        )
+    coupons = "if(first_piece AND coupon_name IS NOT NULL, array_repeat(coupon_name, economics_rows), NULL)"
+    return reduce_to(
+        _PRODUCTS.cut(attach_economics(orders, economics)),
+        grain,
+        latest_value("app_version", "created_date", has_version)["value"].alias("app_version_name"),
+        *(exact_sum(f"if(first_piece, {amount}, NULL)", MONEY).alias(amount) for amount in AMOUNTS),
+        distinct_set("CAST(loyalty_card_id AS string)").alias("loyalty_card_id_arr"),
+        distinct_set("order_id").alias("order_arr"),
+        F.expr(f"sort_array(flatten(collect_list({coupons}))) AS coupon_arr"),
+        _PRODUCTS.result().alias("product_arr"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.dates import Days, day_range, distinct_days
 from basketloom.plans.mart import build, events, history, orders, refresh, registry, rollup, rules
+from basketloom.plans.mart.grain import ACTIVITY_GRAIN
 from basketloom.plans.mart.view import Part, mart_view, sources_for
 from basketloom.sources.storage import scratch_folder
 from basketloom.sources.tables import Tables
@@ -33,7 +34,7 @@ def order_money(spark: SparkSession, data: str) -> DataFrame:
 def tracked_events(spark: SparkSession, data: str) -> DataFrame:
     """Funnel events of known users, with step, service and delivery type."""
     tracked = events.tracked_events(Tables(spark, data)["app_events"])
-    return tracked.select("event_id", *events.ACTIVITY_GRAIN, rules.step_name("step_no").alias("step"))
+    return tracked.select("event_id", *ACTIVITY_GRAIN, rules.step_name("step_no").alias("step"))
 
 
 def funnel_activity(spark: SparkSession, data: str, online_only: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import distinct_set, merge_sets
+from basketloom.plans.mart.grain import reduce_to
 from basketloom.sources.day_table import DayTable
 from basketloom.sources.tables import no_rows
 
@@ -27,16 +28,14 @@ def recent_events(events: DataFrame, today: date) -> DataFrame:
 
 def event_rollup(events: DataFrame) -> DataFrame:
     """The number of events and their distinct names. Nothing is filtered and no code is mapped."""
-    return events.groupBy(*ROLLUP_GRAIN).agg(
-        F.count("*").alias("event_count"), distinct_set("event_name").alias("event_names")
-    )
+    names = distinct_set("event_name").alias("event_names")
+    return reduce_to(events, ROLLUP_GRAIN, F.count("*").alias("event_count"), names)
 
 
 def merge_rollups(parts: DataFrame) -> DataFrame:
     """Combine `event_rollup` rows of separate batches."""
-    return parts.groupBy(*ROLLUP_GRAIN).agg(
-        F.sum("event_count").alias("event_count"), merge_sets("event_names").alias("event_names")
-    )
+    names = merge_sets("event_names").alias("event_names")
+    return reduce_to(parts, ROLLUP_GRAIN, F.sum("event_count").alias("event_count"), names)
 
 
 def refresh_rollup(table: DayTable, events: DataFrame, today: date) -> None:

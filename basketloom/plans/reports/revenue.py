@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import MONEY_TOTAL, exact_sum, exact_sums, ratio
 from basketloom.functions.dates import week_start
-from basketloom.operators.skew import keyed_lookup
-from basketloom.plans.mart.orders import ORDER_KEY, attach_economics, economics_rows
+from basketloom.plans.mart.orders import attach_economics
 from basketloom.plans.mart.registry import REGISTRY_KEY
 from basketloom.plans.mart.rules import has_activity, has_orders
 
@@ -54,23 +53,17 @@ def unit_economics(orders: DataFrame, economics: DataFrame) -> DataFrame:
 
 def coupon_performance(orders: DataFrame, economics: DataFrame, registry: DataFrame) -> DataFrame:
     """What each coupon costs and how many first orders it brings. An order counts once per economics row."""
-    uses = keyed_lookup(
-        economics_rows(economics).where("coupon_name <> ''"),
-        [*ORDER_KEY, "coupon_name"],
-        F.count("*").alias("uses"),
-        *exact_sums("dct_promo_amt", "cm2_amt"),
-    )
     first_ids = registry.selectExpr(*REGISTRY_KEY, "explode(first_order_id_arr) AS order_id", "true AS is_first")
     return (
-        orders.join(uses, ORDER_KEY)
+        attach_economics(orders, economics)
+        .where("coupon_name <> ''")
         .join(first_ids, [*REGISTRY_KEY, "order_id"], "left")
         .groupBy("coupon_name")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
             F.count_distinct("user_id").alias("user_count"),
             F.expr("count(DISTINCT order_id) FILTER (WHERE is_first) AS first_order_count"),
-            exact_sum("order_price * uses").alias("money_paid"),
-            *exact_sums("dct_promo_amt", "cm2_amt"),
+            *exact_sums("money_paid", "dct_promo_amt", "cm2_amt"),
         )
         .withColumn("promo_per_first_order", ratio("dct_promo_amt", "first_order_count"))
     )

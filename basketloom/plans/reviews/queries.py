@@ -46,13 +46,9 @@ def labelled_corpus(spark: SparkSession, data: str) -> DataFrame:
     return taxonomy.labelled_corpus(_files(spark, data, "labelled"))
 
 
-def learn_taxonomy(spark: SparkSession, data: str) -> Taxonomy:
-    return Taxonomy.learn(labelled_corpus(spark, data))
-
-
 def review_taxonomy(spark: SparkSession, data: str) -> DataFrame:
     """The ranked categories, subcategories and tags of the hand-labelled corpus."""
-    return learn_taxonomy(spark, data).ranked()
+    return _taxonomy(spark, data).ranked()
 
 
 def category_examples(spark: SparkSession, data: str, count: int = 3, max_chars: int = 200) -> DataFrame:
@@ -62,12 +58,12 @@ def category_examples(spark: SparkSession, data: str, count: int = 3, max_chars:
 
 def prompt_label_lists(spark: SparkSession, data: str) -> DataFrame:
     """The labels that each profile offers to the model, in order."""
-    return prompts.offered_labels(learn_taxonomy(spark, data), list(PROFILES.values()))
+    return prompts.offered_labels(_taxonomy(spark, data), list(PROFILES.values()))
 
 
 def review_prompts(spark: SparkSession, data: str) -> DataFrame:
     """The advanced profile's prompt for each review that is not blank."""
-    prompt = prompts.prompt_template(learn_taxonomy(spark, data), ADVANCED).around(F.col("review"))
+    prompt = prompts.prompt_template(_taxonomy(spark, data), ADVANCED).around(F.col("review"))
     return Tables(spark, data)["reviews"].where(has_text("review")).select("review_id", "review", prompt.alias("prompt"))
 
 
@@ -99,7 +95,7 @@ def tag_matches(spark: SparkSession, data: str) -> DataFrame:
     counts, known = run_together(
         spark,
         lambda: stage(mentions.groupBy("raw_tag").agg(F.count("*").alias("n")), "raw-tags").rows,
-        lambda: learn_taxonomy(spark, data),
+        lambda: _taxonomy(spark, data),
     )
     kind = "CASE WHEN tag IS NULL THEN 'none' WHEN tag = raw_tag THEN 'exact' ELSE 'contains' END AS match_kind"
     return counts.join(repair.match_tags(counts, known), "raw_tag", "left").selectExpr("raw_tag", "tag", kind, "n")
@@ -140,32 +136,32 @@ def annotate_review_files(
 ) -> DataFrame:
     """Label and save every review in the inbox's text, JSON and CSV files."""
     replay = recorded.replay_by_text(Tables(spark, data)["reviews"])
-    annotator = Annotator(learn_taxonomy(spark, data), model or replay, ADVANCED, _pacing(model))
+    annotator = Annotator(_taxonomy(spark, data), model or replay, ADVANCED, _pacing(model))
     labelled = results.annotate_files(_files(spark, data, "inbox"), annotator, _output(spark, target))
     return labelled.select("file_id", "pos", "review", *OUTCOME)
 
 
 def annotation_stats(spark: SparkSession, data: str) -> DataFrame:
     """The number of labelled reviews in total and per category, subcategory and tag."""
-    return insights.annotation_stats(_labelled(spark, data, learn_taxonomy(spark, data)))
+    return insights.annotation_stats(_labelled(spark, data, _taxonomy(spark, data)))
 
 
 def annotation_accuracy(spark: SparkSession, data: str) -> DataFrame:
     """The model's labels against the hand labels, for the reviews that have both."""
-    known = learn_taxonomy(spark, data)
+    known = _taxonomy(spark, data)
     return insights.annotation_accuracy(_labelled(spark, data, known), known.corpus)
 
 
 def annotation_profile_agreement(spark: SparkSession, data: str) -> DataFrame:
     """How the three profiles label the same reviews."""
-    known = learn_taxonomy(spark, data)
+    known = _taxonomy(spark, data)
     labelled = run_together(spark, *(partial(_labelled, spark, data, known, each) for each in PROFILES.values()))
     return insights.profile_agreement(dict(zip(PROFILES, labelled)))
 
 
 def review_topic_trend(spark: SparkSession, data: str) -> DataFrame:
     """Each review topic week by week, to spot rising complaints."""
-    return insights.topic_trend(_labelled(spark, data, learn_taxonomy(spark, data)))
+    return insights.topic_trend(_labelled(spark, data, _taxonomy(spark, data)))
 
 
 def _files(spark: SparkSession, data: str, folder: str, ending: str = "") -> DataFrame:
@@ -173,6 +169,10 @@ def _files(spark: SparkSession, data: str, folder: str, ending: str = "") -> Dat
     return use_all_cores(Tables(spark, data)["review_files"].where(wanted))
 
 
+def _taxonomy(spark: SparkSession, data: str) -> Taxonomy:
+    return Taxonomy.learn(labelled_corpus(spark, data))
+
+
 def _reviews(spark: SparkSession, data: str) -> DataFrame:
     return use_all_cores(Tables(spark, data)["reviews"])
 
@@ -186,7 +186,7 @@ def _pacing(model: Model | None) -> Pacing:
 
 
 def _annotator(spark: SparkSession, data: str, profile: Profile, model: Model | None) -> Annotator:
-    return Annotator(learn_taxonomy(spark, data), model or recorded.replay_own(), profile, _pacing(model))
+    return Annotator(_taxonomy(spark, data), model or recorded.replay_own(), profile, _pacing(model))
 
 
 def _labelled(spark: SparkSession, data: str, known: Taxonomy, profile: Profile = ADVANCED) -> DataFrame:
@@ -202,4 +202,4 @@ def _settled_label_pairs(spark: SparkSession, data: str) -> DataFrame:
     """The distinct pairs of category and subcategory in usable answers, counted before they are repaired."""
     pair = F.expr("struct(parsed.category, parsed.subcategory) AS parsed")
     pairs = _parsed(spark, data).groupBy(pair).agg(F.count("parsed").alias("n")).where("n > 0")
-    return settle_labels(pairs, learn_taxonomy(spark, data), ADVANCED)
+    return settle_labels(pairs, _taxonomy(spark, data), ADVANCED)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import MONEY
 from basketloom.sources.csv_files import csv_reader
+from basketloom.sources.storage import stage
 from basketloom.sources.warehouse import Warehouse
 
 # The columns of the extract in order: name, type, and heading in the files that suppliers receive.
@@ -48,8 +49,7 @@ Suppliers = Collection[int] | None
 
 def monthly_extract(sales: DataFrame, articles: DataFrame, month: str, suppliers: Suppliers = None) -> DataFrame:
     """The sales of a month (`yyyyMM`) for the listed suppliers, or for all."""
-    listed = F.col(SUPPLIER).isNotNull() if suppliers is None else F.col(SUPPLIER).isin(list(suppliers))
-    return attach_article(sales.where((F.col("month_id") == month) & listed), articles)
+    return attach_article(_select(sales, month, suppliers), articles)
 
 
 def attach_article(sales: DataFrame, articles: DataFrame) -> DataFrame:
@@ -81,9 +81,13 @@ def extract_from_warehouse(
     return attach_article(sales.where(F.length("month_id") == len(month)), articles)
 
 
-def extract_from_csv(spark: SparkSession, path: str) -> DataFrame:
-    """An extract that was dumped as CSV under the report headings. Other headings fail the read."""
-    return csv_reader(spark, FILE_SCHEMA).load(path).toDF(*HEADINGS)
+def extract_from_csv(spark: SparkSession, path: str, month: str, suppliers: Suppliers = None) -> DataFrame:
+    """`monthly_extract` from a CSV dump under the report headings. Other headings fail the read.
+
+    The dump is parsed once into a scratch table, as an export goes over its extract several times.
+    """
+    dump = csv_reader(spark, FILE_SCHEMA).load(path).toDF(*HEADINGS)
+    return stage(_select(dump, month, suppliers), "extract").rows
 
 
 def month_start(month: str) -> date:
@@ -91,3 +95,8 @@ def month_start(month: str) -> date:
     if not re.fullmatch("[0-9]{6}", month):
         raise ValueError(f"a month is written as yyyyMM, not as {month!r}")
     return date(int(month[:4]), int(month[4:]), 1)
+
+
+def _select(sales: DataFrame, month: str, suppliers: Suppliers) -> DataFrame:
+    listed = F.col(SUPPLIER).isNotNull() if suppliers is None else F.col(SUPPLIER).isin(list(suppliers))
+    return sales.where((F.col("month_id") == month) & listed)

@@ -62,9 +62,9 @@ class Tables:
         return f"{self._folder}/{name}.parquet"
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return small_table(spark, [], schema)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from basketloom.functions.aggregates import MONEY
 from basketloom.functions.dates import distinct_days
 from basketloom.plans.mart import build
-from basketloom.plans.mart.events import ACTIVITY_GRAIN, funnel_activity, merge_activity, tracked_events
+from basketloom.plans.mart.events import funnel_activity, merge_activity, tracked_events
+from basketloom.plans.mart.grain import ACTIVITY_GRAIN
 from basketloom.plans.mart.lookups import exclude_fraud
 from basketloom.plans.mart.orders import MONEY_INPUT, ORDER_KEY, economics_rows, order_money, valid_orders
 from basketloom.plans.mart.registry import REGISTRY_KEY, merge_orders, registry_table
@@ -73,9 +74,10 @@ class OrderEconomicsStream:
         spark = orders.sparkSession
         placed = valid_orders(orders).select(*ORDER_KEY, "user_id", "service_name", "order_price")
         costed = economics_rows(economics).select(*ORDER_KEY, "margin_paid", "net_revenue", "cm2_amt", "coupon_name")
+        feeds = {"orders": Feed(placed), "economics": Feed(costed)}
         self.table = DayTable(spark, f"{folder}/order_economics", PAIRS_SCHEMA, "event_date", ("order_id",))
-        self._state = FeedState(spark, f"{folder}/state", {"orders": Feed(placed), "economics": Feed(costed)})
-        self._checkpoint = f"{folder}/checkpoint"
+        self._state = FeedState(spark, f"{folder}/state/order_economics", feeds)
+        self._checkpoint = f"{folder}/checkpoints/order_economics"
 
     def run(self) -> None:
         run_available(self._state.stream, self._checkpoint, self.apply)
@@ -99,9 +101,9 @@ class DailyMartStream:
         }
         self.table = build.DAILY.table(spark, f"{folder}/daily_mart")
         self.registry = registry_table(spark, f"{folder}/registry")
-        self._state = FeedState(spark, f"{folder}/state", feeds)
-        self._lookups = lookups
-        self._checkpoint = f"{folder}/checkpoint"
+        self._state = FeedState(spark, f"{folder}/state/daily_mart", feeds)
+        self._fraud_users, self._newcomers = lookups["fraud_users"], lookups["newcomers"]
+        self._checkpoint = f"{folder}/checkpoints/daily_mart"
 
     def run(self) -> None:
         run_available(self._state.stream, self._checkpoint, self.apply)
@@ -115,8 +117,8 @@ class DailyMartStream:
         days = touched.union(misattributed)
         money = order_money(self._state.read("orders", days), self._state.read("economics", days))
         rows = build.merge_activity_money(self._state.read("activity", days), money, list(ACTIVITY_GRAIN))
-        rows = build.attach_first_order(exclude_fraud(rows, self._lookups["fraud_users"]), self.registry.read())
-        self.table.replace_days(build.attach_overall_first_date(rows, self._lookups["newcomers"]), days)
+        rows = build.attach_first_order(exclude_fraud(rows, self._fraud_users), self.registry.read())
+        self.table.replace_days(build.attach_overall_first_date(rows, self._newcomers), days)
 
     def _register(self, orders: DataFrame, name: str) -> list[date]:
         """Merge orders into the registry, and return the mart days that now show an outdated first order.

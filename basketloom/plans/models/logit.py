@@ -89,17 +89,20 @@ def fit_logit(training: TrainingSet) -> LogitFit:
 
 
 def _mirror_one_build(vectors: DataFrame, training: TrainingSet) -> DataFrame:
-    """Split one build into two half-weight rows, (x, y) and (-x, 1 - y), which have the same likelihood.
+    """Restate one build as weighted wins and losses of its features and of their negatives.
 
-    Spark's solver drops a feature without variance, such as a token that every build has once. After this, no
-    feature is constant.
+    The likelihood stays the same, but no column is constant any more. Spark's solver would drop a constant
+    feature, such as a token that every build has once, and gives no standard errors for a constant label.
     """
     is_first = F.col("build_id") == training.profile.first_id
-    weighted = vectors.select("features", "win_rate", F.when(is_first, 0.5).otherwise(1.0).alias("weight"))
+    others = vectors.where(~is_first).selectExpr("features", "win_rate", "1D AS weight")
+    outcomes = vectors.where(is_first).selectExpr(
+        "features", "stack(2, 1D, win_rate / 2, 0D, (1 - win_rate) / 2) AS (won, weight)"
+    )
     negate = ElementwiseProduct(
         scalingVec=Vectors.dense([-1.0] * len(training.tokens)), inputCol="features", outputCol="negated"
     )
-    return weighted.union(negate.transform(vectors.where(is_first)).selectExpr("negated", "1 - win_rate", "0.5D"))
+    return others.union(outcomes).union(negate.transform(outcomes).selectExpr("negated", "1 - won", "weight"))
 
 
 def _std_errors(model: GeneralizedLinearRegressionModel, training: TrainingSet) -> list[float] | None:

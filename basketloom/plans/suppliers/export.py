@@ -19,7 +19,8 @@ from basketloom.operators.ranking import number_rows
 from basketloom.plans.suppliers.extract import FILE_SCHEMA, HEADINGS, SUPPLIER, month_start
 from basketloom.plans.suppliers.summaries import BRANDS_BY_FORMAT, CrossTable, supplier_summary, supplier_totals
 from basketloom.sources.csv_files import csv_reader, csv_writer
-from basketloom.sources.storage import stage
+from basketloom.sources.storage import Folder, stage
+from basketloom.sources.tables import no_rows
 
 
 class SupplierExport:
@@ -66,11 +67,10 @@ class SupplierExport:
     def audit(self, extract: DataFrame) -> DataFrame:
         """Compare a finished export with its extract: each supplier is 'ok', 'missing', 'foreign' or 'mismatch'."""
         expected = supplier_totals(extract).select(SUPPLIER, "source_rows")
-        found = expected.join(self._owners_of_files(), SUPPLIER, "left").join(self.controls(), SUPPLIER, "left")
-        outcomes = found.selectExpr(
+        outcomes = expected.join(self._found(), SUPPLIER, "left").selectExpr(
             SUPPLIER,
             "source_rows",
-            "if(has_file, coalesce(exported_rows, 0), NULL) AS control_value",
+            "control_value",
             """CASE WHEN control_value IS NULL THEN 'missing' WHEN foreign_rows > 0 THEN 'foreign'
                     WHEN control_value <> source_rows THEN 'mismatch' ELSE 'ok' END AS outcome""",
         )
@@ -91,11 +91,16 @@ class SupplierExport:
             "exported_rows = source_rows AND exported_cp_sum = source_cp_sum AS matches",
         )
 
-    def _owners_of_files(self) -> DataFrame:
-        """The suppliers that have a data file, even one that holds only its header. No file is opened."""
-        files = self.spark.read.format("binaryFile").load(self.path).where("path LIKE '%/sheet=data/%'")
+    def _found(self) -> DataFrame:
+        """The row counts of each supplier that has a data file, even one that holds only its header."""
+        if not Folder(self.spark, self.path).holds("."):
+            return no_rows(self.spark, f"{SUPPLIER} bigint, control_value bigint, foreign_rows bigint")
+        files = self.spark.read.format("binaryFile").load(self.path)
         folders = files.select(F.regexp_extract("path", "/supplier=([^/]*)/sheet=data/", 1).alias("supplier"))
-        return folders.select(_owner_id().alias(SUPPLIER), F.lit(True).alias("has_file")).distinct()
+        owners = folders.select(_owner_id().alias(SUPPLIER)).distinct()
+        return owners.join(self.controls(), SUPPLIER, "left").selectExpr(
+            SUPPLIER, "coalesce(exported_rows, 0) AS control_value", "foreign_rows"
+        )
 
     def _write(self, rows: DataFrame, sheet: str, sort_by: list[str], mode: str) -> None:
         folders = ["supplier", "sheet"]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -70,6 +72,18 @@ def data_files(folder: Path | str) -> set[Path]:
     return {file for file in files if not any(part.startswith(("_", ".")) for part in file.parts)}
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the session does not have yet, for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def _in_order(rows) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(value is not None, value) for value in row if not isinstance(value, float)]

@@ -30,6 +30,7 @@ from basketloom.plans.suppliers.export import SupplierExport
 from basketloom.plans.suppliers.extract import extract_from_csv, extract_from_warehouse
 from basketloom.session import start_session
 from basketloom.sources.endpoints import PROVIDERS, Endpoint
+from basketloom.sources.storage import stage
 from basketloom.sources.tables import Tables
 from basketloom.sources.text_files import read_text_files
 from basketloom.sources.warehouse import Warehouse
@@ -237,7 +238,8 @@ def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.csv:
         return extract_from_csv(spark, args.csv, args.month, args.suppliers)
     if args.jdbc_url:
-        return extract_from_warehouse(spark, Warehouse(args.jdbc_url), args.month, args.suppliers)
+        # An export goes over its extract several times; the database is asked once.
+        return stage(extract_from_warehouse(spark, Warehouse(args.jdbc_url), args.month, args.suppliers), "sales").rows
     return supplier_queries.supplier_extract(spark, args.data, args.month, args.suppliers)
 
 

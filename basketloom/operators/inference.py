@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 import basketloom
-from basketloom.sources.storage import Folder, with_row_count
+from basketloom.sources.storage import Folder, appending, with_row_count
 
 # The few functions that run in Python workers travel with their task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(basketloom)
@@ -104,7 +104,7 @@ def batch_infer(
             asked = spark.read.schema(rows.select(key).schema).parquet(f"{store}/{folder}")
             unasked = pending.join(asked, key, "left_anti")
         answered, failures = with_row_count(_ask(unasked, question, model, attempt, pacing), "parsed IS NULL")
-        answered.write.mode("append").parquet(f"{store}/{folder}")
+        appending(answered).parquet(f"{store}/{folder}")
 
         stored = spark.read.schema(answered.schema).parquet(f"{store}/{folder}")
         if resumed:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketloom.sources.storage import Staged, stage
 
 # The most rows that are numbered by a plain window.
-WINDOW_ROWS = 500_000
+WINDOW_ROWS = 100_000
 
 
 def number_rows(

@@ -13,6 +13,12 @@ from basketloom.operators.skew import ListUnion
 from basketloom.plans.mart import rules
 from basketloom.plans.mart.grain import ACTIVITY_GRAIN, reduce_to
 
+# The columns of tracked events that `funnel_activity` reads.
+ACTIVITY_INPUT = (
+    *ACTIVITY_GRAIN,
+    *("step_no", "ts", "city", "appsflyer_id", "app_version_name"),
+    *("appmetrica_device_id", "card_number", "ab", "order_id"),
+)
 ACTIVITY_SETS = ("appmetrica_device_id_arr", "loyalty_card_id_arr", "ab_arr", "order_id_app_arr")
 ACTIVITY_SCHEMA = f"""
     event_date date, user_id string, os_name string, service_name string, delivery_type string, city string,
@@ -46,7 +52,7 @@ def funnel_activity(tracked: DataFrame, grain: Sequence[str] = ACTIVITY_GRAIN) -
     Every aggregate is combined within each task before the one shuffle, so a very busy account arrives there as
     a few rows. `app_version_ts` says when the version was seen, which `merge_activity` needs.
     """
-    purchased = f"if(event_name = '{rules.PURCHASE_EVENT}', order_id, NULL)"
+    purchased = f"if(step_no = {rules.STEP_NO_BY_EVENT[rules.PURCHASE_EVENT]}, order_id, NULL)"
     summary = reduce_to(
         _EXPERIMENTS.cut(tracked),
         grain,

@@ -17,6 +17,7 @@ ORDER_KEY = ["order_id", "event_date"]
 ORDER_COLUMNS = (
     "order_id", "event_date", "user_id", "os_name", "city", "service_name", "delivery_type", "order_price",
 )
+# The columns of valid orders that `order_money` reads.
 MONEY_INPUT = (*ORDER_COLUMNS, "created_date", "app_version", "loyalty_card_id", "list_sku")
 ECONOMICS_AMOUNTS = ("margin_paid", "cm2_amt", "dct_amt", "dct_promo_amt", "net_revenue")
 AMOUNTS = ("money_paid", *ECONOMICS_AMOUNTS)

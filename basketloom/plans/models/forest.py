@@ -50,7 +50,8 @@ class Forest:
         scored = self.model.transform(with_features(with_tokens, self.training.tokens))
         # Averaging the trees can leave the training range by a rounding error.
         lowest, highest = F.lit(self.training.profile.lowest), F.lit(self.training.profile.highest)
-        return scored.select("build_id", "usable", F.least(F.greatest("prediction", lowest), highest).alias("prediction"))
+        prediction = F.least(F.greatest("prediction", lowest), highest)
+        return scored.select("build_id", "usable", prediction.alias("prediction"))
 
     def importances(self) -> DataFrame:
         """Each `feature` with its `importance`: its share of the variance that the trees' splits remove."""
@@ -82,7 +83,8 @@ def cross_validate(training: TrainingSet, settings: ForestSettings = ForestSetti
             "min(build_id)",
             "max(build_id)",
             "avg(win_rate)",
-            "if(min(win_rate) < max(win_rate), 1 - try_divide(avg(pow(win_rate - prediction, 2)), var_pop(win_rate)), NULL)",
+            """if(min(win_rate) = max(win_rate), NULL,
+                  1 - try_divide(avg(pow(win_rate - prediction, 2)), var_pop(win_rate)))""",
         ).first()
 
     with training.vectors(_with_folds(training, folds)) as vectors:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.text import has_text
 from basketloom.operators.ranking import number_rows
+from basketloom.operators.skew import keyed_lookup
 from basketloom.plans.reviews.taxonomy import hand_labels
 from basketloom.sources.storage import stage
 
@@ -24,11 +25,12 @@ def predict_categories(reviews: DataFrame, corpus: DataFrame) -> DataFrame:
     Corpus rows whose text is among the reviews are held out of training, so the hand labels measure accuracy.
     """
     usable = corpus.where("review IS NOT NULL AND category IS NOT NULL").drop("tags")
-    texts = reviews.select("review").distinct().withColumn("held_out", F.lit(True))
+    texts = keyed_lookup(reviews, ["review"], F.lit(True).alias("held_out"))
     examples = stage(usable.join(texts, "review", "left"), "examples").rows
     worded = reviews.where(has_text("review")).select("review_id", "review")
     checked = worded.join(hand_labels(examples.where("held_out")), "review", "left")
-    return _classify(checked, examples.where("held_out IS NULL")).select("review_id", "predicted_category", "hand_category")
+    classified = _classify(checked, examples.where("held_out IS NULL"))
+    return classified.select("review_id", "predicted_category", "hand_category")
 
 
 def _classify(rows: DataFrame, training: DataFrame) -> DataFrame:

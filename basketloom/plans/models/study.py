@@ -40,9 +40,10 @@ class Study:
 
     def headline(self) -> DataFrame:
         """`section`, `name` and `value` of the coefficients, the logit's fit and each fold's R-squared."""
-        coefficients = self.logit.summary().selectExpr("'coefficient' AS section", "feature AS name", "coefficient AS value")
+        coefficients = self.logit.summary().selectExpr("'coefficient'", "feature", "coefficient")
         fit = self.logit.goodness().unpivot([], ["n_obs", "log_likelihood", "pseudo_r2"], "name", "value")
-        return coefficients.union(fit.selectExpr("'fit'", "*")).union(self.folds.selectExpr("'fold'", "string(fold)", "r2"))
+        folds = self.folds.selectExpr("'fold'", "string(fold)", "r2")
+        return coefficients.union(fit.selectExpr("'fit'", "*")).union(folds).toDF("section", "name", "value")
 
     def save(self, folder: str) -> None:
         """Write the full tables of the study as CSV. Each has a row per feature or per fold."""

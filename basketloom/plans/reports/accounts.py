@@ -43,4 +43,5 @@ def _identifiers(tracked: DataFrame, orders: DataFrame) -> DataFrame:
 
     card = F.when(is_known("card_number"), tagged("card", "card_number"))
     in_app = F.explode(F.array(tagged("device", "appmetrica_device_id"), card)).alias("identifier")
-    return tracked.select("user_id", in_app).union(orders.select("user_id", tagged("card", "loyalty_card_id"))).distinct()
+    on_orders = orders.select("user_id", tagged("card", "loyalty_card_id"))
+    return tracked.select("user_id", in_app).union(on_orders).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.functions.aggregates import MONEY_TOTAL, exact_sum, exact_sums, ratio
+from basketloom.functions.aggregates import exact_sum, exact_sums, ratio
 from basketloom.functions.dates import week_start
 from basketloom.plans.mart.orders import attach_economics
 from basketloom.plans.mart.registry import REGISTRY_KEY
@@ -72,35 +72,30 @@ def coupon_performance(orders: DataFrame, economics: DataFrame, registry: DataFr
 def experiment_metrics(mart: DataFrame) -> DataFrame:
     """Conversion and revenue per exposed user of each experiment, from the user's first day in it onwards.
 
-    A user's purchases are folded into one list with an entry per day, which each of their exposures then sums.
+    One pass over the mart gives each user a timeline with a row per experiment and a row per day with orders.
+    An exposure's revenue is the running total of that timeline from its end.
     """
-    exposures = (
-        mart.selectExpr("user_id", "event_date", "explode(ab_arr) AS experiment_id")
-        .where("experiment_id <> ''")
-        .groupBy("user_id", "experiment_id")
-        .agg(F.min("event_date").alias("exposed_on"))
+    entries = mart.selectExpr(
+        "user_id",
+        "event_date",
+        "money_paid",
+        "explode(concat(array_remove(ab_arr, ''), if(size(order_arr) > 0, array(NULL), array()))) AS experiment_id",
     )
-    purchases = (
-        mart.where(has_orders())
-        .groupBy("user_id", "event_date")
-        .agg(*exact_sums("money_paid"))
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(struct(event_date, money_paid)) AS purchases"))
+    timeline = entries.groupBy("user_id", "experiment_id", F.expr("if(experiment_id IS NULL, event_date, NULL)")).agg(
+        F.expr("min(event_date) AS day"), F.expr("sum(money_paid) FILTER (WHERE experiment_id IS NULL) AS spent")
     )
-    users = exposures.join(purchases, "user_id", "left").selectExpr(
-        "experiment_id", "filter(coalesce(purchases, array()), day -> day.event_date >= exposed_on) AS since"
-    )
-    revenue = F.expr(f"aggregate(since, CAST(0 AS {MONEY_TOTAL}), (total, day) -> total + day.money_paid)")
+    from_that_day_on = Window.partitionBy("user_id").orderBy(F.desc("day"))
     return (
-        users.withColumn("revenue", revenue)
+        timeline.withColumn("revenue", F.sum("spent").over(from_that_day_on))
+        .where("experiment_id IS NOT NULL")
         .groupBy("experiment_id")
         .agg(
             F.count("*").alias("user_count"),
-            F.expr("count_if(size(since) > 0) AS buyer_count"),
+            F.count("revenue").alias("buyer_count"),
             exact_sum("revenue").alias("money_paid"),
-            ratio("count_if(size(since) > 0)", "count(*)").alias("conversion"),
-            ratio("sum(revenue)", "count(*)").alias("mean_revenue"),
-            F.stddev_samp("revenue").alias("stddev_revenue"),
+            ratio("count(revenue)", "count(*)").alias("conversion"),
+            ratio("coalesce(sum(revenue), 0)", "count(*)").alias("mean_revenue"),
+            F.expr("stddev_samp(coalesce(revenue, 0)) AS stddev_revenue"),
         )
     )
 

@@ -1,5 +1,6 @@
 WITH mart AS MATERIALIZED $marked_mart,
-     buyers AS (SELECT DISTINCT event_date, service_name, delivery_type, user_id, true AS buyer FROM mart WHERE ordered),
+     buyers AS (
+         SELECT DISTINCT event_date, service_name, delivery_type, user_id, true AS buyer FROM mart WHERE ordered),
      visits AS (SELECT *, unnest(flags) AS flag, generate_subscripts(flags, 1) AS step_no FROM mart WHERE active)
 SELECT event_date, service_name, delivery_type, step_no::INT AS step_no, step,
        count(DISTINCT user_id) AS active_users,

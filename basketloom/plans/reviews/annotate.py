@@ -36,16 +36,17 @@ class Annotator:
     def label(self, reviews: DataFrame, store: str) -> DataFrame:
         """Every review with the columns of `OUTCOME`. A rejected one has null labels and says why in `failure`."""
         answers = self.ask(reviews, store).drop("response")
-        tagged = settle_tags(answers.where("parsed IS NOT NULL"), self.taxonomy, self.profile)
-        default_tags = F.array(self.profile.default_tag(F.col("category")))
-        accepted = settle_labels(tagged, self.taxonomy, self.profile).withColumn("tags", F.coalesce("tags", default_tags))
-        blank = reviews.where(~has_text("review")).selectExpr(
-            *(column for column in reviews.columns if column in answers.columns), "0 AS attempts", "'blank' AS failure"
-        )
+        accepted = self._settle(answers.where("parsed IS NOT NULL"))
+        carried = [column for column in reviews.columns if column in answers.columns]
+        blank = reviews.where(~has_text("review")).selectExpr(*carried, "0 AS attempts", "'blank' AS failure")
         rejected = answers.where("parsed IS NULL").unionByName(blank, allowMissingColumns=True)
         everything = accepted.unionByName(rejected, allowMissingColumns=True)
         return everything.withColumn("accepted", F.col("failure").isNull()).drop("parsed")
 
+    def _settle(self, answers: DataFrame) -> DataFrame:
+        settled = settle_labels(settle_tags(answers, self.taxonomy, self.profile), self.taxonomy, self.profile)
+        return settled.withColumn("tags", F.coalesce("tags", F.array(self.profile.default_tag(F.col("category")))))
+
 
 def settle_labels(answers: DataFrame, taxonomy: Taxonomy, profile: Profile) -> DataFrame:
     """Add `category` and `subcategory` from `parsed`, and whether each had to be repaired."""

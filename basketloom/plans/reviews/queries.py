@@ -64,7 +64,8 @@ def prompt_label_lists(spark: SparkSession, data: str) -> DataFrame:
 def review_prompts(spark: SparkSession, data: str) -> DataFrame:
     """The advanced profile's prompt for each review that is not blank."""
     prompt = prompts.prompt_template(_taxonomy(spark, data), ADVANCED).around(F.col("review"))
-    return Tables(spark, data)["reviews"].where(has_text("review")).select("review_id", "review", prompt.alias("prompt"))
+    worded = Tables(spark, data)["reviews"].where(has_text("review"))
+    return worded.select("review_id", "review", prompt.alias("prompt"))
 
 
 def reply_texts(spark: SparkSession, data: str) -> DataFrame:
@@ -107,10 +108,13 @@ def batch_inference(spark: SparkSession, data: str, target: str | None = None, m
     return answers.select("review_id", "attempts", "response", "failure")
 
 
-def annotate_reviews(spark: SparkSession, data: str, target: str | None = None, model: Model | None = None) -> DataFrame:
+def annotate_reviews(
+    spark: SparkSession, data: str, target: str | None = None, model: Model | None = None
+) -> DataFrame:
     """Label and save all reviews under the advanced profile: three tries, then repair against the taxonomy."""
     annotator = _annotator(spark, data, ADVANCED, model)
-    return results.annotate_table(_reviews(spark, data), annotator, _output(spark, target)).select("review_id", *OUTCOME)
+    labelled = results.annotate_table(_reviews(spark, data), annotator, _output(spark, target))
+    return labelled.select("review_id", *OUTCOME)
 
 
 def annotate_reviews_basic(

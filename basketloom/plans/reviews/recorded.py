@@ -26,7 +26,8 @@ def replay_own() -> Model:
 def replay_by_text(recorded: DataFrame) -> Model:
     """A model that answers from the recording of an equal `review` text, the one with the lowest id."""
     first = recorded.groupBy("review").agg(F.expr("min_by(struct(provider, replies), review_id) AS recording"))
-    return Model(_replay, lambda rows: _with_answers(rows.join(first.select("review", "recording.*"), "review", "left")))
+    recordings = first.select("review", "recording.*")
+    return Model(_replay, lambda rows: _with_answers(rows.join(recordings, "review", "left")))
 
 
 def _replay(request: Request) -> str | None:

@@ -5,6 +5,8 @@
     accepted_csv/       the same rows for spreadsheets, if asked for
     rejected/           the reviews without labels, and why
     unreadable_files/   input files that gave no reviews, when labelling files
+
+To ask another model, or to ask again after the prompt has changed, use a new folder.
 """
 
 from __future__ import annotations
@@ -15,11 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.operators.ranking import top_per_group
 from basketloom.plans.reviews import inbox
 from basketloom.plans.reviews.annotate import OUTCOME, Annotator
 from basketloom.plans.reviews.insights import label_counts
 from basketloom.plans.reviews.vocabulary import CATEGORY_KEY, REVIEW_KEY, SUBCATEGORY_KEY, TAGS_KEY, TAGS_TEXT_KEY
-from basketloom.operators.ranking import top_per_group
 from basketloom.session import run_together
 from basketloom.sources.csv_files import csv_reader, csv_writer
 from basketloom.sources.storage import stage, with_row_count
@@ -49,7 +51,8 @@ def annotate_files(files: DataFrame, annotator: Annotator, output: str, also_csv
         lambda: stage(inbox.read_reviews(files).withColumn("review_id", text_id), "inbox").rows,
         lambda: inbox.report_unreadable(files, output),
     )
-    outcomes = annotator.label(found.selectExpr("review_id", "coalesce(review, '') AS review").distinct(), _responses(annotator, output))
+    texts = found.selectExpr("review_id", "coalesce(review, '') AS review").distinct()
+    outcomes = annotator.label(texts, _responses(annotator, output))
     by_text = stage(outcomes.select("review_id", "failure", *OUTCOME), "labels").rows
     labelled = found.join(by_text, "review_id").join(files.select("file_id", "file_name"), "file_id")
     run_together(

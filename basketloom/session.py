@@ -9,17 +9,35 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No job needs these to be right; they only make it faster.
+# No job needs any of these settings to be right; they only make it faster.
 TUNING = {
-    "spark.sql.adaptive.enabled": "true",
+    # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Refreshes, retries and stream batches repeat their plans; keep the generated code and share it among them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# One machine lists its own disk faster than it starts a task per folder, and opens files cheaply.
+SINGLE_MACHINE_TUNING = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 def start_session(name: str = "basketloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master, memory and partition counts come from the cluster."""
-    return SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+    if is_single_machine(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        for key, value in {**SINGLE_MACHINE_TUNING, "spark.sql.shuffle.partitions": cores}.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.dates import Days, day_array, on_days
 from basketloom.operators.layout import cluster_for_write
-from basketloom.sources.storage import Folder
+from basketloom.sources.storage import Folder, appending
 from basketloom.sources.tables import no_rows
 
 _PENDING, _APPLIED = "_pending", "_applied"
@@ -58,7 +58,15 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any stored file."""
-        self.arrange(rows).write.mode("append").partitionBy(self.day).parquet(self.path)
+        appending(self.arrange(rows)).partitionBy(self.day).parquet(self.path)
+
+    def append_batch(self, rows: DataFrame, batch: str) -> None:
+        """Add rows in a subfolder of each day that is named after their batch, so a repeat adds nothing.
+
+        A table that is loaded this way must be loaded in no other.
+        """
+        writer = self.arrange(rows).withColumn("batch", F.lit(batch)).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.day, "batch").parquet(self.path)
 
     def replace_days(self, rows: DataFrame, days: Days = None) -> None:
         """Make each of the days hold exactly its share of `rows`, and leave all other days alone.

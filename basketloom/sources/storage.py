@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import secrets
 import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.session import is_single_machine
+
 
 class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
@@ -64,7 +67,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="basketloom-"))
         root = context.getCheckpointDir()
@@ -92,6 +95,15 @@ def stage(rows: DataFrame, purpose: str) -> Staged:
     return Staged(spark.read.schema(rows.schema).parquet(path), written.get["rows"])
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds these rows to a folder, and nothing else.
+
+    Writes into one folder share a work folder by default, so an append would also publish the files that a
+    killed job has left there. An attempt number of its own gives this write its own work folder.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**30) + 1)
+
+
 def with_row_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, Observation]:
     """The same rows, and an observation whose `rows` counts those that meet the condition as they are written."""
     observation = Observation()

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
-from datetime import date
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.dates import distinct_days
 from basketloom.sources.day_table import DayTable
 from basketloom.sources.schemas import SCHEMAS
 
+Step = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -42,16 +43,11 @@ def run_available(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> N
     writer.foreachBatch(handle_named).start().awaitTermination()
 
 
-def merge_batch(
-    table: DayTable,
-    rows: DataFrame,
-    days: Collection[date],
-    name: str,
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
-    """Replace the batch's days by `combine` of their stored and new rows, unless this batch is already in."""
+def merge_batch(table: DayTable, summarise: Step, combine: Step, batch: DataFrame, name: str) -> None:
+    """Replace the batch's days by `combine` of their stored rows and its summary, unless it is already in."""
     if table.recover() != name:
-        table.revise(combine(table.read(days).unionByName(rows)), days, name)
+        days = distinct_days(batch, table.day)
+        table.revise(combine(table.read(days).unionByName(summarise(batch))), days, name)
 
 
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.aggregates import MONEY
 from basketloom.functions.dates import distinct_days
 from basketloom.plans.mart import build
-from basketloom.plans.mart.events import funnel_activity, merge_activity, tracked_events
+from basketloom.plans.mart.events import ACTIVITY_INPUT, funnel_activity, merge_activity, tracked_events
 from basketloom.plans.mart.grain import ACTIVITY_GRAIN
 from basketloom.plans.mart.lookups import exclude_fraud
 from basketloom.plans.mart.orders import MONEY_INPUT, ORDER_KEY, economics_rows, order_money, valid_orders
@@ -25,7 +25,7 @@ from basketloom.plans.mart.registry import REGISTRY_KEY, merge_orders, registry_
 from basketloom.session import run_together
 from basketloom.sources.day_table import DayTable
 from basketloom.sources.tables import Tables
-from basketloom.streaming.batches import feed_rows, interleave, merge_batch, run_available
+from basketloom.streaming.batches import feed_rows, interleave, run_available
 
 PAIRS_SCHEMA = f"""
     order_id string, event_date date, user_id string, service_name string, order_price {MONEY},
@@ -34,34 +34,35 @@ PAIRS_SCHEMA = f"""
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream, what is kept of each of its batches, and how that combines with what was kept before."""
+    """A stream with an `event_date`, and what is kept of each of its batches."""
 
     stream: DataFrame
     summarise: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    @property
+    def kept_schema(self) -> str:
+        return ", ".join(f"{column} {kind}" for column, kind in self.summarise(self.stream).dtypes)
 
 
 class FeedState:
-    """Everything that several streams have delivered so far, in one day table each under `folder`."""
+    """Everything that several streams have delivered so far, in one append-only day table each."""
 
     def __init__(self, spark: SparkSession, folder: str, feeds: Mapping[str, Feed]):
         self._feeds = feeds
         self._tables = {
-            name: DayTable(spark, f"{folder}/{name}", feed.summarise(feed.stream).schema.toNullable().toDDL(), "event_date")
+            name: DayTable(spark, f"{folder}/{name}", feed.kept_schema, "event_date")
             for name, feed in feeds.items()
         }
         self.stream = interleave({name: feed.stream for name, feed in feeds.items()})
 
-    def absorb(self, batch: DataFrame, batch_name: str) -> set[date]:
+    def absorb(self, batch: DataFrame, batch_name: str) -> list[date]:
         """Add a batch of `stream`, and return the days that it touches."""
-        days = dict(batch.groupBy("feed").agg(F.collect_set("event_date")).collect())
 
-        def merge(name: str) -> None:
-            feed = self._feeds[name]
-            merge_batch(self._tables[name], feed.summarise(feed_rows(batch, name)), days[name], batch_name, feed.combine)
+        def keep(name: str) -> None:
+            self._tables[name].append_batch(self._feeds[name].summarise(feed_rows(batch, name)), batch_name)
 
-        run_together(batch.sparkSession, *(partial(merge, name) for name in days))
-        return set().union(*days.values())
+        writes = (partial(keep, name) for name in self._feeds)
+        return run_together(batch.sparkSession, lambda: distinct_days(batch, "event_date"), *writes)[0]
 
     def read(self, name: str, days: Collection[date]) -> DataFrame:
         return self._tables[name].read(days)
@@ -97,7 +98,7 @@ class DailyMartStream:
         feeds = {
             "orders": Feed(valid_orders(orders).select(*MONEY_INPUT)),
             "economics": Feed(economics_rows(economics).drop("loaded_at")),
-            "activity": Feed(tracked_events(events).drop("event_id", "loaded_at"), funnel_activity, merge_activity),
+            "activity": Feed(tracked_events(events).select(*ACTIVITY_INPUT), funnel_activity),
         }
         self.table = build.DAILY.table(spark, f"{folder}/daily_mart")
         self.registry = registry_table(spark, f"{folder}/registry")
@@ -114,9 +115,10 @@ class DailyMartStream:
             lambda: self._state.absorb(batch, name),
             lambda: self._register(feed_rows(batch, "orders"), name),
         )
-        days = touched.union(misattributed)
+        days = {*touched, *misattributed}
         money = order_money(self._state.read("orders", days), self._state.read("economics", days))
-        rows = build.merge_activity_money(self._state.read("activity", days), money, list(ACTIVITY_GRAIN))
+        activity = merge_activity(self._state.read("activity", days))
+        rows = build.merge_activity_money(activity, money, list(ACTIVITY_GRAIN))
         rows = build.attach_first_order(exclude_fraud(rows, self._fraud_users), self.registry.read())
         self.table.replace_days(build.attach_overall_first_date(rows, self._newcomers), days)
 

@@ -10,9 +10,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.functions.dates import distinct_days
 from basketloom.plans.mart import registry, rollup
-from basketloom.plans.mart.events import ACTIVITY_SCHEMA, funnel_activity, merge_activity, tracked_events
+from basketloom.plans.mart.events import (
+    ACTIVITY_INPUT,
+    ACTIVITY_SCHEMA,
+    funnel_activity,
+    merge_activity,
+    tracked_events,
+)
 from basketloom.plans.mart.orders import valid_orders
 from basketloom.sources.day_table import DayTable
 from basketloom.streaming.batches import merge_batch, run_available
@@ -24,13 +29,14 @@ def activity_table(spark: SparkSession, path: str) -> DayTable:
 
 def follow_funnel_activity(events: DataFrame, table: DayTable, checkpoint: str) -> None:
     """Bring an `activity_table` up to date with a stream of raw events."""
-    run_available(tracked_events(events), checkpoint, partial(upsert_activity, table))
+    tracked = tracked_events(events).select(*ACTIVITY_INPUT)
+    run_available(tracked, checkpoint, partial(merge_batch, table, funnel_activity, merge_activity))
 
 
 def follow_event_rollup(events: DataFrame, table: DayTable, checkpoint: str, today: date) -> None:
     """Bring a `rollup_table` up to date with a stream of raw events."""
     recent = rollup.recent_events(events, today).select(*rollup.ROLLUP_GRAIN, "event_name")
-    run_available(recent, checkpoint, partial(upsert_rollup, table))
+    run_available(recent, checkpoint, partial(merge_batch, table, rollup.event_rollup, rollup.merge_rollups))
     rollup.expire_days(table, today)
 
 
@@ -38,11 +44,3 @@ def follow_registry(orders: DataFrame, table: DayTable, checkpoint: str) -> None
     """Bring a `registry_table` up to date with a stream of raw orders in any order of days."""
     placed = valid_orders(orders).select(*registry.REGISTRY_KEY, "event_date", "order_id")
     run_available(placed, checkpoint, partial(registry.merge_orders, table))
-
-
-def upsert_activity(table: DayTable, tracked: DataFrame, name: str) -> None:
-    merge_batch(table, funnel_activity(tracked), distinct_days(tracked, "event_date"), name, merge_activity)
-
-
-def upsert_rollup(table: DayTable, events: DataFrame, name: str) -> None:
-    merge_batch(table, rollup.event_rollup(events), distinct_days(events, "event_date"), name, rollup.merge_rollups)

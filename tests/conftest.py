@@ -1,8 +1,8 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import SparkSession
 
+from basketloom.session import start_session
 from tests.odd_rows import odd_tables
 from tests.support import data_folder, write_tables
 
@@ -10,14 +10,14 @@ from tests.support import data_folder, write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.driver.memory": "3g",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = start_session("basketloom-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

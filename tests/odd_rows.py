@@ -160,7 +160,7 @@ class _Draw(random.Random):
     def json_object(self, members: dict[str, list]) -> str:
         """An object in which each member may be missing or repeated."""
         pairs = [
-            f"{json.dumps(key, ensure_ascii=self.random() < 0.2)}: {json.dumps(self.choice(values), ensure_ascii=False)}"
+            json.dumps({key: self.choice(values)}, ensure_ascii=self.random() < 0.2)[1:-1]
             for key, values in members.items()
             for _ in range(self.choice([0, 1, 1, 1, 1, 1, 1, 1, 2]))
         ]
@@ -174,20 +174,25 @@ class _Draw(random.Random):
 
     def answer(self) -> str:
         wrong_types = [5, None, True, ["x"], {"a": "b"}]
-        tags = [*TAGS, "ОПЛАТА", "плат", "курьеры опоздали", "еж", "5_%", "abc", "x" + TAGS[7], f"{NBSP}курьер", 7, None]
+        near_misses = ["ОПЛАТА", "плат", "курьеры опоздали", "еж", "5_%", "abc", "x" + TAGS[7], f"{NBSP}курьер"]
+        tags = [*TAGS, *near_misses, 7, None]
         labels = {
             "категория": [*CATEGORIES, "СБОЙ", "мой заказ", "Скидки", "помощь", "нет", "без отзыва"] * 2 + wrong_types,
             "подкатегория": [*SUBCATEGORIES, "UI", "долго, хорош", "спасибо", "Прочее\t", "платёж"] * 3 + wrong_types,
             "теги": [self.choices(tags, k=self.randint(0, 9)) for _ in range(12)] + ["оплата", None],
         }
         found = self.damaged(self.json_object(labels), 0.15)
-        wrappers = ["%s"] * 6 + ["Вот:\n```json\n%s\n```", "{bad} %s", "%s и {}", '{"итог": %s}', "{} %s", f"{NBSP}%s\n"]
-        return self.choice(wrappers) % found
+        wrappers = ["Вот:\n```json\n%s\n```", "{bad} %s", "%s и {}", '{"итог": %s}', "{} %s", f"{NBSP}%s\n"]
+        return self.choice(["%s"] * 6 + wrappers) % found
 
     def review(self, key: int) -> dict:
         provider = self.choice(["ollama", "lm_studio", "localai", "text_gen_webui", "llamafile"] * 4 + ["Ollama", None])
         chat = '{"choices": [{"message": {"content": "first", "content": %s}}, 5]}'
-        shapes = {"ollama": '{"response": %s}', "llamafile": '{"content": %s}', "text_gen_webui": '{"results": [{"text": %s}]}'}
+        shapes = {
+            "ollama": '{"response": %s}',
+            "llamafile": '{"content": %s}',
+            "text_gen_webui": '{"results": [{"text": %s}]}',
+        }
 
         def reply() -> dict | None:
             body = shapes.get(provider, chat) % json.dumps(self.choice([self.answer()] * 15 + [" \n", 5, None]))
@@ -209,10 +214,8 @@ class _Draw(random.Random):
             "подкатегория": [*SUBCATEGORIES, None],
             "теги": [self.choices([*TAGS, 3], k=self.randint(0, 4)) for _ in range(30)] + ["оплата", [{"a": 1}]],
         }
-        files = [
-            ("labelled", "hand.json", "[" + ",\n".join(self.damaged(self.json_object(labelled), 0.1) for _ in range(25)))
-            for _ in range(4)
-        ]
+        objects = [[self.damaged(self.json_object(labelled), 0.1) for _ in range(25)] for _ in range(4)]
+        files = [("labelled", "hand.json", "[" + ",\n".join(of_file)) for of_file in objects]
         files.append(("labelled", "bare.json", '{"категория": "без отзыва"} {} { { {'))
         items = [*TEXTS, "", "5", '{"отзыв": "x"}', 5, None, [1], {"отзыв": TEXTS[0]}, {"отзыв": 1}, {"текст": "x"}]
         roots = [items, [], TEXTS[1], {"отзыв": TEXTS[0]}, None, 7.5]
@@ -223,8 +226,8 @@ class _Draw(random.Random):
             rows = [[number, self.choice([*TEXTS[:5], ""]), "x"][: self.randint(1, 3)] for number in range(25)]
             csv.writer(out, lineterminator=ending).writerows([[], ["id,", "review_column", "review_column"], [], *rows])
             files.append(("inbox", "b.csv", out.getvalue()))
-        tables = ['"review_column"\n""\n\n \nsize 5" ok\n"a""",b', "text\nx\n", " review_column\nx", "review_column", ""]
-        files += [("inbox", "c.csv", table) for table in tables]
+        tables = ['"review_column"\n""\n\n \nsize 5" ok\n"a""",b', "text\nx\n", " review_column\nx", "review_column"]
+        files += [("inbox", "c.csv", table) for table in [*tables, ""]]
         files += [("inbox", name, "\r\n".join([*TEXTS, "", f"{NBSP}\t", "x\vy\x85"])) for name in ("d.txt", "e.JSON")]
         files += [("inbox", "empty", ""), ("other", "f.txt", "x")]
         self.shuffle(files)

@@ -133,7 +133,8 @@ class PlainReviews:
         for _, _, review, category, subcategory, tags in self._corpus:
             if review is not None and category is not None and taken[category] < 3:
                 taken[category] += 1
-                rows.append((category, taken[category], review[:200] + "..." * (len(review) > 200), subcategory or "", tags))
+                example = review[:200] + "..." * (len(review) > 200)
+                rows.append((category, taken[category], example, subcategory or "", tags))
         return rows
 
     def prompt_label_lists(self):
@@ -305,7 +306,8 @@ class PlainReviews:
         return self._known_or("subcategory", raw, by_rules(raw, rules))
 
     def _tag(self, raw):
-        close = (tag for tag in self._known["tag"] if tag and (tag.lower() in raw.lower() or raw.lower() in tag.lower()))
+        text = raw.lower()
+        close = (tag for tag in self._known["tag"] if tag and (tag.lower() in text or text in tag.lower()))
         return self._known_or("tag", raw, next(close, None))
 
     def _tries(self, answers):

@@ -86,8 +86,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 def _in_order(rows) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-        return [str(part) for part in exact], [value for value in row if isinstance(value, float)]
+        exact = [(value is not None, str(value)) for value in row if not isinstance(value, float)]
+        return exact, [value for value in row if isinstance(value, float)]
 
     return sorted(rows, key=key)
 

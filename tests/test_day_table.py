@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +57,14 @@ def test_a_failed_write_leaves_the_old_rows_and_nothing_else(spark, table):
     assert data_files(table.path) == before and content(table) == "1a 1b 2c 3d"
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, table):
+    left_behind = Path(table.path, "_temporary/0/task_202508010000_0001_m_000000/day=2025-08-04")
+    left_behind.mkdir(parents=True)
+    pq.write_table(pa.table({"value": ["e"]}), left_behind / "part-00000.parquet")
+    table.append(values(spark, {4: "e"}))
+    assert content(table) == "1a 1b 2c 3d 4e"
+
+
 def test_a_revision_that_stopped_halfway_is_finished_from_its_saved_rows(spark, table):
     class Stopping(DayTable):
         def replace_days(self, rows, days=None):
@@ -61,8 +72,9 @@ def test_a_revision_that_stopped_halfway_is_finished_from_its_saved_rows(spark,
             raise RuntimeError("made-up crash after a day was cleared")
 
     days = [august(1), august(2)]
+    revised = table.read(days).withColumn("value", F.upper("value"))
     with pytest.raises(RuntimeError):
-        Stopping(spark, table.path, SCHEMA, "day").revise(table.read(days).withColumn("value", F.upper("value")), days, "r1")
+        Stopping(spark, table.path, SCHEMA, "day").revise(revised, days, "r1")
     assert content(table) == "2c 3d"
     assert table.recover() == table.recover() == "r1"
     assert content(table) == "1A 1B 2C 3d"
@@ -71,7 +83,7 @@ def test_a_revision_that_stopped_halfway_is_finished_from_its_saved_rows(spark,
 def test_a_large_day_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
     table = DayTable(spark, str(tmp_path), SCHEMA, "day")
-    rows = spark.range(0, 50_000, numPartitions=8).select(F.lit(august(1)).alias("day"), F.expr("sha(string(id)) AS value"))
+    rows = spark.range(0, 50_000, numPartitions=8).selectExpr("DATE '2025-08-01' AS day", "sha(string(id)) AS value")
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
         table.replace_days(rows)
     assert len(data_files(tmp_path)) >= 4 and table.read().count() == 50_000

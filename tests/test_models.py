@@ -123,7 +123,8 @@ def test_cross_validation_of_very_few_builds(spark):
 def test_forest_predictions_are_repeatable_bounded_and_blind_to_token_order(spark, odd_data):
     builds = Tables(spark, odd_data)["glyph_builds"]
     first, again = (
-        rows_of(fit_forest(TrainingSet.of(rows), SMALL_FOREST).predict(rows)) for rows in (builds, builds.repartition(5))
+        rows_of(fit_forest(TrainingSet.of(rows), SMALL_FOREST).predict(rows))
+        for rows in (builds, builds.repartition(5))
     )
     assert first == again
     glyphs = {row.build_id: row.glyph_ids for row in builds.where("glyph_ids IS NOT NULL").collect()}
@@ -141,7 +142,8 @@ def test_held_out_rows_are_not_learned_and_case_does_not_matter(spark):
     # Made-up reviews.
     corpus = [(1, 0, "курьер опоздал", "delivery"), (1, 1, "экран завис", "app"), (1, 2, "снова завис", "unseen")]
     schema = "file_id bigint, pos int, review string, category string, subcategory string"
-    reviews = small_table(spark, [(1, "КУРЬЕР"), (2, "снова завис"), (3, " "), (4, None)], "review_id bigint, review string")
+    texts = [(1, "КУРЬЕР"), (2, "снова завис"), (3, " "), (4, None)]
+    reviews = small_table(spark, texts, "review_id bigint, review string")
 
     def predicted(rows):
         return rows_of(predict_categories(reviews, small_table(spark, [(*row, None) for row in rows], schema)))

@@ -44,8 +44,9 @@ def test_connected_components(spark, task_edges):
     edges = [*zip(chain, chain[1:]), *((star[7], node) for node in star), pair, pair[::-1], ("alone", "alone")]
     edges += [(node, draw.choice(tangle[:index])) for index, node in enumerate(tangle) if index for _ in range(2)]
 
+    components = connected_components(small_table(spark, edges, "a string, b string"), task_edges)
     found = defaultdict(list)
-    for node, component in rows_of(connected_components(small_table(spark, edges, "a string, b string"), task_edges), "node", "component"):
+    for node, component in rows_of(components, "node", "component"):
         found[component].append(node)
     assert sorted(found.values()) == groups
     assert all(component in nodes for component, nodes in found.items())

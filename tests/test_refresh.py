@@ -61,10 +61,12 @@ def test_merging_late_orders(spark, table):
     stored = [order("a", "moved", 5), order("b", "extended", 6), order("c", "again", 7), order("d", "after", 7)]
     registry.bootstrap(table, placed(spark, *stored))
     unchanged_day = {file for file in data_files(table.path) if file.parent.name.endswith("07")}
-    late = placed(spark, order("e", "moved", 1), order("a", "extended", 6), stored[2], order("f", "after", 8), order("g"))
+    others = [order("e", "moved", 1), order("a", "extended", 6), order("f", "after", 8), order("g")]
+    late = placed(spark, stored[2], *others)
 
     changes = registry.merge_orders(table, late)
-    assert rows_of(changes, "user_id", "change_kind") == [("extended", "extended"), ("moved", "moved"), ("u", "inserted")]
+    kinds = dict(rows_of(changes, "user_id", "change_kind"))
+    assert kinds == {"extended": "extended", "moved": "moved", "u": "inserted"}
     assert registry.merge_orders(table, late).isEmpty()
     assert entries(table) == [
         ("after", 7, ["d"]),

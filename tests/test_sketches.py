@@ -23,7 +23,8 @@ def test_active_user_estimates(spark, data):
         events[day, "all"].append(ids)
 
     def distinct(day, service, length, column):
-        return len({ids[column] for age in range(length) for ids in events.get((day - timedelta(age), service), [])} - {None})
+        period = (events.get((day - timedelta(age), service), []) for age in range(length))
+        return len({ids[column] for of_day in period for ids in of_day} - {None})
 
     rows = rows_of(queries.approx_active_users(spark, data))
     assert {row[:3] for row in rows} == {(*key, len(found)) for key, found in events.items()}

@@ -63,7 +63,8 @@ def landing(spark, tmp_path, monkeypatch) -> Landing:
 
 def test_funnel_activity(spark, odd_data, tmp_path, landing):
     table = upserts.activity_table(spark, f"{tmp_path}/table")
-    landing.deliver(odd_data, ["app_events"], lambda rows: upserts.follow_funnel_activity(rows, table, f"{tmp_path}/done"))
+    checkpoint = f"{tmp_path}/done"
+    landing.deliver(odd_data, ["app_events"], lambda rows: upserts.follow_funnel_activity(rows, table, checkpoint))
     assert_matches_sql(table.read().drop("app_version_ts"), statement("funnel_activity"), odd_data)
 
 
@@ -112,7 +113,8 @@ def test_a_late_first_order_corrects_the_users_other_days_and_rewrites_no_more(s
     table = run([order("second", day=5)], [event(day=9), event(user_id="other", day=7)])
     other_day = {file for file in data_files(table.path) if file.parent.name.endswith("07")}
     table = run([order("first", day=2)], [])
-    assert rows_of(table.read().where("user_id = 'u'"), "first_order_dt", "first_order_id_arr") == [(august(2), ["first"])] * 3
+    corrected = table.read().where("user_id = 'u'")
+    assert rows_of(corrected, "first_order_dt", "first_order_id_arr") == [(august(2), ["first"])] * 3
     assert len(other_day) == 1 and other_day <= data_files(table.path)
 
 

@@ -19,6 +19,17 @@ def keyed_lookup(rows: DataFrame, keys: Sequence[str], *values: Column) -> DataF
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*values).drop("_hash")
 
 
+def filter_by_list(rows: DataFrame, listed: DataFrame, key: str, keep: bool) -> DataFrame:
+    """Keep or drop the rows whose `key` occurs in `listed`, where one key may be very frequent.
+
+    After a shuffled join on the bare key, a following aggregate would reuse that partitioning. A hot key would
+    then stay in one task, because adaptive execution does not split a join whose partitioning is relied on.
+    Joining on a hash of the key as well leaves nothing to reuse.
+    """
+    same = (F.xxhash64(key) == F.xxhash64("_listed")) & (F.col(key) == F.col("_listed"))
+    return rows.join(listed.select(F.col(key).alias("_listed")), same, "left_semi" if keep else "left_anti")
+
+
 @dataclass(frozen=True)
 class ListUnion:
     """The distinct elements of an array column per group, in the same pass as the group's other aggregates.

@@ -63,10 +63,9 @@ def funnel_activity(tracked: DataFrame, grain: Sequence[str] = ACTIVITY_GRAIN) -
         distinct_set("card_number").alias("loyalty_card_id_arr"),
         _EXPERIMENTS.result().alias("ab_arr"),
         distinct_set(purchased).alias("order_id_app_arr"),
-        F.expr("bit_or(shiftleft(1, step_no)) AS steps"),
+        rules.steps_reached().alias("steps"),
     )
-    flags = [f"int(bit_get(steps, {number})) AS {flag}" for number, flag in enumerate(rules.FLAGS, 1)]
-    return _activity_columns(summary, grain, flags)
+    return _activity_columns(summary, grain, rules.flags_from("steps"))
 
 
 def merge_activity(parts: DataFrame) -> DataFrame:

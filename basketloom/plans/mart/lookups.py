@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.text import is_known
-from basketloom.operators.skew import keyed_lookup
+from basketloom.operators.skew import filter_by_list, keyed_lookup
 from basketloom.plans.mart.rules import DARKSTORE_MARK
 
 
 def exclude_fraud(rows: DataFrame, fraud_users: DataFrame) -> DataFrame:
-    """The rows of users who are not on the fraud list."""
+    """Mart rows or visits without fraud users. Later joins on the user can share this one's shuffle."""
     return rows.join(fraud_users.where(is_known("user_id")), "user_id", "left_anti")
 
 
+def exclude_fraud_orders(orders: DataFrame, fraud_users: DataFrame) -> DataFrame:
+    """Orders without those of fraud users. Unlike mart rows, most orders may belong to one account."""
+    return filter_by_list(orders, fraud_users.where(is_known("user_id")), "user_id", keep=False)
+
+
 def mark_fraud(rows: DataFrame, fraud_users: DataFrame) -> DataFrame:
     """The same rows with the boolean `is_fraud`."""
     listed = keyed_lookup(fraud_users.where(is_known("user_id")), ["user_id"], F.lit(True).alias("is_fraud"))
@@ -33,4 +38,4 @@ def open_darkstores(stores: DataFrame) -> DataFrame:
 
 def restrict_to_darkstores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """The orders or events at open darkstores."""
-    return rows.join(open_darkstores(stores), "store_id", "left_semi")
+    return filter_by_list(rows, open_darkstores(stores), "store_id", keep=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import Days, day_range, distinct_days
-from basketloom.plans.mart import build, events, history, orders, refresh, registry, rollup, rules
+from basketloom.plans.mart import build, events, orders, refresh, registry, rollup, rules, visits
 from basketloom.plans.mart.grain import ACTIVITY_GRAIN
 from basketloom.plans.mart.view import Part, mart_view, sources_for
 from basketloom.sources.storage import scratch_folder
@@ -128,7 +128,7 @@ def daily_event_rollup(spark: SparkSession, data: str, target: str | None = None
 
 def user_day_history(spark: SparkSession, data: str) -> DataFrame:
     """First day seen, active days and order days so far, for each day of each user in the mart."""
-    return history.user_day_history(mart_view(Tables(spark, data), Part.NONE))
+    return visits.user_day_history(visits.visits_in_sources(Tables(spark, data)))
 
 
 def _orders(spark: SparkSession, data: str) -> DataFrame:

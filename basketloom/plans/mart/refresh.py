@@ -74,8 +74,8 @@ class MartStore:
 def load_mart(
     tables: Tables, registry: DayTable, mart: DayTable, variant: MartVariant = DAILY, days: Days = None
 ) -> None:
-    """Replace the days in the registry and then in one mart."""
-    restate(registry, valid_orders(tables["order_facts"]), days)
+    """Replace the days in the registry and then in one mart. A new registry starts from all order history."""
+    restate(registry, valid_orders(tables["order_facts"]), days if registry.stored_days() else None)
     mart.replace_days(build_mart(tables, registry.read(), variant, days), days)
 
 

@@ -79,7 +79,9 @@ def merge_orders(table: DayTable, orders: DataFrame, revision: str = "repair") -
     """
     table.recover()
     stored = table.read()
-    changes = stage(_changes(stored, first_orders(orders)), "registry-changes").rows
+    # Once their size is known, a few arrived keys filter the registry where it lies, without shuffling all of it.
+    arrived = stage(first_orders(orders), "arrived-orders").rows
+    changes = stage(_changes(stored.join(arrived, REGISTRY_KEY, "left_semi"), arrived), "registry-changes").rows
     days = distinct_days(changes.selectExpr("explode(array(first_order_dt, stored_dt)) AS day"), "day")
     untouched = unseen_keys(stored.where(on_days("first_order_dt", days)), changes)
     table.revise(untouched.unionByName(changes.select(*table.columns)), days, revision)

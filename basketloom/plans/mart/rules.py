@@ -128,6 +128,16 @@ def step_name(step_no: str) -> Column:
     return F.expr(f"element_at(array{tuple(FUNNEL_STEPS)}, {step_no})")
 
 
+def steps_reached() -> Column:
+    """The aggregate of `step_no` as one integer with a bit per step, which is cheaper than a maximum per flag."""
+    return F.expr("coalesce(bit_or(shiftleft(1, step_no)), 0)")
+
+
+def flags_from(steps: str) -> list[str]:
+    """SQL for the flag columns, given the column that holds `steps_reached`."""
+    return [f"int(bit_get({steps}, {number})) AS {flag}" for number, flag in enumerate(FLAGS, 1)]
+
+
 def event_service() -> Column:
     return F.expr(f"coalesce({_lookup(SERVICE_BY_CODE, 'lower(service_name)')}, '{UNATTRIBUTED}')")
 

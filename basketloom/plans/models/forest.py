@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -13,7 +13,7 @@ from basketloom.operators.ranking import number_rows
 from basketloom.plans.models.tokens import FEATURE_PREFIX, with_features
 from basketloom.plans.models.training import TrainingSet, is_usable
 from basketloom.session import run_together
-from basketloom.sources.storage import Staged
+from basketloom.sources.storage import Staged, stage
 from basketloom.sources.tables import no_rows, small_table
 
 FOLD_SCHEMA = """fold int, n_train bigint, n_test bigint, first_build_id bigint, last_build_id bigint,
@@ -30,7 +30,12 @@ class ForestSettings:
 
     def fit(self, vectors: DataFrame) -> RandomForestRegressionModel:
         regressor = RandomForestRegressor(
-            labelCol="win_rate", numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy="all", seed=self.seed
+            labelCol="win_rate",
+            weightCol="weight",
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            featureSubsetStrategy="all",
+            seed=self.seed,
         )
         return regressor.fit(vectors)
 
@@ -72,10 +77,12 @@ def cross_validate(training: TrainingSet, settings: ForestSettings = ForestSetti
     spark, total = training.builds.sparkSession, training.profile.n_obs
     if total < folds:
         return no_rows(spark, FOLD_SCHEMA)
+    folded = replace(training, builds=stage(_with_folds(training, folds), "folds").rows)
 
     def score(vectors: DataFrame, fold: int) -> Row:
         held_out = F.col("fold") == fold
-        scored = settings.fit(vectors.where(~held_out)).transform(vectors.where(held_out))
+        model = settings.fit(vectors.where(~held_out))
+        scored = model.transform(with_features(folded.builds.where(held_out), training.tokens))
         return scored.selectExpr(
             str(fold),
             f"{total} - count(*)",
@@ -87,7 +94,7 @@ def cross_validate(training: TrainingSet, settings: ForestSettings = ForestSetti
                   1 - try_divide(avg(pow(win_rate - prediction, 2)), var_pop(win_rate)))""",
         ).first()
 
-    with training.vectors(_with_folds(training, folds)) as vectors:
+    with folded.vectors("fold") as vectors:
         scores = run_together(spark, *(partial(score, vectors, fold) for fold in range(1, folds + 1)))
     return small_table(spark, scores, FOLD_SCHEMA)
 

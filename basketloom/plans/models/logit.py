@@ -84,7 +84,7 @@ def fit_logit(training: TrainingSet) -> LogitFit:
             log.warning("the win-rate logit has no unique finite solution")
             return LogitFit(training)
         terms = "win_rate * eta - greatest(eta, 0) - log1p(exp(-abs(eta)))"
-        (log_likelihood,) = model.transform(vectors).selectExpr(f"sum({terms})").first()
+        (log_likelihood,) = model.transform(vectors).selectExpr(f"sum(weight * ({terms}))").first()
     return LogitFit(training, model.coefficients.toArray().tolist(), std_errors, log_likelihood)
 
 
@@ -95,9 +95,9 @@ def _mirror_one_build(vectors: DataFrame, training: TrainingSet) -> DataFrame:
     feature, such as a token that every build has once, and gives no standard errors for a constant label.
     """
     is_first = F.col("build_id") == training.profile.first_id
-    others = vectors.where(~is_first).selectExpr("features", "win_rate", "1D AS weight")
+    others = vectors.where(~is_first).select("features", "win_rate", "weight")
     outcomes = vectors.where(is_first).selectExpr(
-        "features", "stack(2, 1D, win_rate / 2, 0D, (1 - win_rate) / 2) AS (won, weight)"
+        "features", "stack(2, 1D, weight * win_rate / 2, 0D, weight * (1 - win_rate) / 2) AS (won, weight)"
     )
     negate = ElementwiseProduct(
         scalingVec=Vectors.dense([-1.0] * len(training.tokens)), inputCol="features", outputCol="negated"

@@ -9,7 +9,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.plans.mart.rules import has_orders
 from basketloom.sources.storage import stage
 
 RECENT_DAYS = 28
@@ -29,23 +28,23 @@ _FEATURES = {
 }
 
 
-def predict_next_week(mart: DataFrame, cutoff: date) -> DataFrame:
+def predict_next_week(visits: DataFrame, cutoff: date) -> DataFrame:
     """Each user of the 28 days up to the cutoff, the `probability` of an order next week, and if they `ordered`.
 
     The model learns from the same question asked in each of the weeks before, all answered by the cutoff.
     """
-    snapshots = stage(_snapshots(mart, cutoff), "snapshots").rows
+    snapshots = stage(_snapshots(visits, cutoff), "snapshots").rows
     probability = _fit(snapshots.where("weeks_back > 0")).alias("probability")
     return snapshots.where("weeks_back = 0").select("user_id", "recent_days", "ordered", probability)
 
 
-def _snapshots(mart: DataFrame, cutoff: date) -> DataFrame:
+def _snapshots(visits: DataFrame, cutoff: date) -> DataFrame:
     """Features and outcome per user as of the cutoff and of each training week before it, in one pass."""
     first_day = cutoff - timedelta(days=TRAINING_WEEKS * HORIZON_DAYS + RECENT_DAYS - 1)
     days = (
-        mart.where(F.col("event_date").between(first_day, cutoff + timedelta(days=HORIZON_DAYS)))
+        visits.where(F.col("event_date").between(first_day, cutoff + timedelta(days=HORIZON_DAYS)))
         .groupBy("user_id", "event_date")
-        .agg(F.bool_or(has_orders()).alias("bought"), F.expr("max(cart_visit_flg) = 1 AS saw_cart"))
+        .agg(F.bool_or("ordered").alias("bought"), F.expr("max(cart_visit_flg) = 1 AS saw_cart"))
     )
     return (
         days.withColumn("weeks_back", F.expr(f"explode(sequence(0, {TRAINING_WEEKS}))"))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.operators.layout import use_all_cores
-from basketloom.plans.mart.view import Part, mart_view
+from basketloom.plans.mart.visits import visits_in_sources
 from basketloom.plans.models import tokens
 from basketloom.plans.models.forest import cross_validate, fit_forest
 from basketloom.plans.models.logit import fit_logit
@@ -46,6 +46,11 @@ def win_rate_forest(spark: SparkSession, data: str) -> DataFrame:
     return fit_forest(TrainingSet.of(builds)).predict(use_all_cores(builds))
 
 
+def win_rate_token_importance(spark: SparkSession, data: str) -> DataFrame:
+    """Each token's share in what the win-rate forest explains."""
+    return fit_forest(TrainingSet.of(_builds(spark, data))).importances()
+
+
 def win_rate_cross_validation(spark: SparkSession, data: str) -> DataFrame:
     """The win-rate forest's score in each of five folds."""
     return cross_validate(TrainingSet.of(_builds(spark, data)))
@@ -58,7 +63,7 @@ def review_category_model(spark: SparkSession, data: str) -> DataFrame:
 
 def next_week_order_model(spark: SparkSession, data: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """The probability that each recently active user orders in the week after the cutoff."""
-    return predict_next_week(mart_view(Tables(spark, data), Part.NONE), cutoff)
+    return predict_next_week(visits_in_sources(Tables(spark, data)), cutoff)
 
 
 def _builds(spark: SparkSession, data: str) -> DataFrame:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from basketloom.plans.models.tokens import model_tokens, with_features
 from basketloom.session import run_together
+from basketloom.sources.storage import Staged, stage
 
 log = logging.getLogger(__name__)
 
 MAX_FEATURES = 2**16
+# A fit runs in at least MIN_TASKS tasks, unless they would get fewer than MIN_TASK_ROWS rows each.
+MIN_TASKS, MIN_TASK_ROWS, MAX_TASK_ROWS = 8, 2_500, 100_000
 
 
 def is_usable() -> Column:
@@ -51,17 +54,28 @@ class TrainingSet:
         return cls(usable, tokens, profile)
 
     @contextmanager
-    def vectors(self, builds: DataFrame | None = None) -> Iterator[DataFrame]:
-        """The builds with `features`, cached for the passes of a fit."""
-        rows = in_fixed_order(self.builds if builds is None else builds, "build_id", self.profile.n_obs)
-        cached = with_features(rows, self.tokens).persist()
+    def vectors(self, *kept_apart: str) -> Iterator[DataFrame]:
+        """One row per distinct token list, cached for the passes of a fit.
+
+        It has the `features`, the number of such builds as `weight`, their mean `win_rate` and their lowest
+        `build_id`. So a fit costs as much as there are different builds, however often they repeat.
+        """
+        tokens_in_order = F.expr("array_join(sort_array(split(glyph_ids, ',')), ',') AS glyph_ids")
+        distinct = self.builds.groupBy(tokens_in_order, *kept_apart).agg(
+            F.expr("double(count(*)) AS weight"),
+            # A decimal sum is the same in any order, so a rerun sees the very same labels.
+            F.expr("double(sum(CAST(win_rate AS decimal(18, 17)))) / count(*) AS win_rate"),
+            F.min("build_id").alias("build_id"),
+        )
+        cached = with_features(_in_fixed_order(stage(distinct, "distinct-builds")), self.tokens).persist()
         try:
             yield cached
         finally:
             cached.unpersist()
 
 
-def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
+def _in_fixed_order(builds: Staged) -> DataFrame:
     """Partition and sort by the rows' content alone, so that seeded sampling picks the same rows in every run."""
-    partitions = max(min(math.ceil(count / 3_000), 8), math.ceil(count / 250_000), 1)
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
+    for_parallelism = min(math.ceil(builds.count / MIN_TASK_ROWS), MIN_TASKS)
+    partitions = max(for_parallelism, math.ceil(builds.count / MAX_TASK_ROWS), 1)
+    return builds.rows.repartition(partitions, "build_id").sortWithinPartitions("build_id")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.functions.aggregates import exact_sum
+from basketloom.functions.aggregates import exact_sum, ratio
 from basketloom.functions.text import is_known
 from basketloom.operators.skew import keyed_lookup
 from basketloom.plans.mart import rules
@@ -69,6 +69,27 @@ def late_arrivals(tables: Tables, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     )
 
 
+def missed_by_refresh(orders: DataFrame, tracked: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per day, the valid orders and tracked events that arrived after its last nightly refresh.
+
+    The stored marts lack these rows until the day is backfilled. Days without any are left out.
+    """
+    rows = orders.selectExpr("event_date", "loaded_at", "true AS is_order", "order_price").union(
+        tracked.selectExpr("event_date", "loaded_at", "false", "NULL")
+    )
+    return (
+        rows.withColumn("missed", F.datediff("loaded_at", "event_date") >= lookback)
+        .groupBy("event_date")
+        .agg(
+            F.expr("count_if(missed AND is_order) AS missed_orders"),
+            F.expr("count_if(missed AND NOT is_order) AS missed_events"),
+            exact_sum("if(missed, order_price, NULL)").alias("missed_money"),
+            ratio("coalesce(sum(if(missed, order_price, NULL)), 0)", "sum(order_price)").alias("missed_money_share"),
+        )
+        .where("missed_orders + missed_events > 0")
+    )
+
+
 def economics_coverage(orders: DataFrame, economics: DataFrame) -> DataFrame:
     """Per day, the valid orders whose economics are single, repeated, misdated or missing."""
     per_day = economics_rows(economics).groupBy(*ORDER_KEY).count()

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketloom.plans.mart.build import USER_LAUNCH
+from basketloom.plans.mart.events import tracked_events
 from basketloom.plans.mart.orders import valid_orders
+from basketloom.plans.mart.rules import PURCHASE_EVENT
 from basketloom.plans.mart.view import Part, mart_view
 from basketloom.plans.quality import feeds, marts
 from basketloom.sources.storage import scratch_folder
@@ -22,6 +25,12 @@ def late_arrivals(spark: SparkSession, data: str) -> DataFrame:
     return feeds.late_arrivals(Tables(spark, data))
 
 
+def missed_by_refresh(spark: SparkSession, data: str) -> DataFrame:
+    """The days whose stored marts lack late orders or events, and how much revenue a backfill would add."""
+    tables = Tables(spark, data)
+    return feeds.missed_by_refresh(valid_orders(tables["order_facts"]), tracked_events(tables["app_events"]))
+
+
 def economics_coverage(spark: SparkSession, data: str) -> DataFrame:
     """Orders per day whose unit economics are missing, misdated or repeated, and the revenue that repeats add."""
     tables = Tables(spark, data)
@@ -36,7 +45,9 @@ def event_feed_comparison(spark: SparkSession, data: str) -> DataFrame:
 
 def purchase_reconciliation(spark: SparkSession, data: str) -> DataFrame:
     """Which orders the app reported as purchases, and whether both met in one mart row."""
-    return marts.purchase_reconciliation(mart_view(Tables(spark, data), Part.NONE))
+    tables = Tables(spark, data)
+    purchases = tables["app_events"].where(F.col("event_name") == PURCHASE_EVENT)
+    return marts.purchase_reconciliation(mart_view(tables.replacing(app_events=purchases), Part.NONE))
 
 
 def launch_scope_comparison(spark: SparkSession, data: str) -> DataFrame:

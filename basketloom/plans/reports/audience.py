@@ -1,7 +1,7 @@
 """Who uses the service: funnel conversion, active users, retention and adoption.
 
-Each report first reduces its input to one row per user and period, so a very busy account weighs as little in
-the later steps as any other.
+The reports take visits (see `plans.mart.visits`) or valid orders. Each works on one row per user and period, so
+a very busy account weighs as little as any other.
 """
 
 from __future__ import annotations
@@ -15,22 +15,19 @@ from basketloom.functions.aggregates import ratio
 from basketloom.functions.dates import week_start
 from basketloom.operators.rolling import TrailingCount, rolling_distinct
 from basketloom.plans.mart.registry import REGISTRY_KEY
-from basketloom.plans.mart.rules import FLAGS, ORDER_SERVICES, has_activity, has_orders, step_name
+from basketloom.plans.mart.rules import FLAGS, ORDER_SERVICES, has_activity, step_name
 
 ALL_SERVICES = "all"
 SEGMENT = ("event_date", "service_name", "delivery_type")
 
 
-def funnel_conversion(mart: DataFrame) -> DataFrame:
+def funnel_conversion(visits: DataFrame) -> DataFrame:
     """Per day, service, delivery type and funnel step: the users who reached it, and those who also ordered."""
-    users = mart.groupBy(*SEGMENT, "user_id").agg(
-        F.bool_or(has_orders()).alias("buyer"), *(F.expr(f"max({flag}) AS {flag}") for flag in FLAGS)
-    )
     steps = ", ".join(
-        f"struct({number} AS step_no, sum({flag}) AS step_users, count_if(buyer AND {flag} = 1) AS step_buyers)"
+        f"struct({number} AS step_no, sum({flag}) AS step_users, count_if(ordered AND {flag} = 1) AS step_buyers)"
         for number, flag in enumerate(FLAGS, 1)
     )
-    segments = users.where(has_activity()).groupBy(*SEGMENT)
+    segments = visits.where(has_activity()).groupBy(*SEGMENT)
     totals = segments.agg(F.count("*").alias("active_users"), F.expr(f"array({steps}) AS steps"))
     return totals.selectExpr(*SEGMENT, "active_users", "inline(steps)").select(
         *SEGMENT,
@@ -44,21 +41,16 @@ def funnel_conversion(mart: DataFrame) -> DataFrame:
     )
 
 
-def active_users(mart: DataFrame) -> DataFrame:
+def active_users(visits: DataFrame) -> DataFrame:
     """Exact distinct users of the last 1, 7 and 30 days and buyers of the last 30, per service and overall."""
-    visits = mart.select(
-        "event_date",
-        "user_id",
-        has_orders().alias("ordered"),
-        F.explode(F.array("service_name", F.lit(ALL_SERVICES))).alias("service_name"),
-    )
+    twice = visits.withColumn("service_name", F.explode(F.array("service_name", F.lit(ALL_SERVICES))))
     counts = [
         TrailingCount("users_1d", 1),
         TrailingCount("users_7d", 7),
         TrailingCount("users_30d", 30),
         TrailingCount("buyers_30d", 30, only="ordered"),
     ]
-    totals = rolling_distinct(visits, "service_name", "user_id", "event_date", counts)
+    totals = rolling_distinct(twice, "service_name", "user_id", "event_date", counts)
     return totals.withColumn("stickiness", ratio("users_1d", "users_30d"))
 
 

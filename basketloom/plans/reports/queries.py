@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.plans.mart.build import DARKSTORE_BY_STORE
 from basketloom.plans.mart.events import tracked_events
-from basketloom.plans.mart.lookups import exclude_fraud
+from basketloom.plans.mart.lookups import exclude_fraud_orders
 from basketloom.plans.mart.orders import valid_orders
 from basketloom.plans.mart.registry import first_orders
 from basketloom.plans.mart.view import Part, mart_view
+from basketloom.plans.mart.visits import visits_in_sources
 from basketloom.plans.reports import accounts, audience, products, revenue, sketches
 from basketloom.sources.storage import scratch_folder
 from basketloom.sources.tables import Tables
@@ -19,12 +20,12 @@ _AMOUNTS = Part.ECONOMICS | Part.NEWCOMERS
 
 def funnel_conversion(spark: SparkSession, data: str) -> DataFrame:
     """How many users reach each funnel step per day, service and delivery type, and how many of them order."""
-    return audience.funnel_conversion(mart_view(Tables(spark, data), Part.NONE))
+    return audience.funnel_conversion(visits_in_sources(Tables(spark, data)))
 
 
 def active_users(spark: SparkSession, data: str) -> DataFrame:
     """Exact daily, weekly and monthly active users and buyers."""
-    return audience.active_users(mart_view(Tables(spark, data), Part.NONE))
+    return audience.active_users(visits_in_sources(Tables(spark, data)))
 
 
 def cohort_retention(spark: SparkSession, data: str) -> DataFrame:
@@ -95,4 +96,4 @@ def approx_frequent_products(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _honest_orders(tables: Tables) -> DataFrame:
-    return exclude_fraud(valid_orders(tables["order_facts"]), tables["fraud_users"])
+    return exclude_fraud_orders(valid_orders(tables["order_facts"]), tables["fraud_users"])

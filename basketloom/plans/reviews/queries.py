@@ -78,6 +78,11 @@ def parsed_answers(spark: SparkSession, data: str) -> DataFrame:
     return _parsed(spark, data).selectExpr("review_id", "attempt", "parsed IS NOT NULL AS ok", "parsed.*")
 
 
+def endpoint_reliability(spark: SparkSession, data: str) -> DataFrame:
+    """How often each provider's recorded calls time out, fail or give unusable answers, to choose a server."""
+    return recorded.endpoint_reliability(_reviews(spark, data), ADVANCED.read_answer)
+
+
 def category_repair(spark: SparkSession, data: str) -> DataFrame:
     """Each category that the model returned, how often, and the taxonomy category that it becomes."""
     returned = ("parsed.category AS raw_category", "category", "category_repaired AS repaired")

@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.aggregates import ratio
 from basketloom.functions.json_values import allow_repeated_keys, as_string, member, parse_document
 from basketloom.functions.text import strip
 from basketloom.operators.inference import Model, Request
 from basketloom.sources.endpoints import PROVIDERS
 
+_FIRST_ERROR_STATUS = 400
+
 
 def reply_texts(recorded: DataFrame) -> DataFrame:
     """`review_id`, `attempt` and the model's text as `answer` for each recorded reply; null for a failed call."""
-    replies = recorded.selectExpr("review_id", "provider", "posexplode(replies) AS (index, reply)")
-    answer = _answer(recorded, F.col("reply")).alias("answer")
-    return replies.select("review_id", F.expr("index + 1 AS attempt"), answer)
+    return _calls(recorded).selectExpr("review_id", "index + 1 AS attempt", "answer")
+
+
+def endpoint_reliability(recorded: DataFrame, read_answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per provider, how its recorded calls ended, from a timeout to an answer that `read_answer` can use."""
+    outcomes = read_answer(_calls(recorded)).groupBy("provider").agg(
+        F.expr("count(*) AS calls"),
+        F.expr("count_if(reply.status IS NULL) AS timeouts"),
+        F.expr(f"count_if(reply.status >= {_FIRST_ERROR_STATUS}) AS http_errors"),
+        F.expr(f"count_if(reply.status < {_FIRST_ERROR_STATUS} AND answer IS NULL) AS without_text"),
+        F.expr("count(answer) - count(parsed) AS unparsable"),
+        F.expr("count(parsed) AS usable"),
+    )
+    return outcomes.withColumn("usable_share", ratio("usable", "calls"))
 
 
 def replay_own() -> Model:
@@ -35,6 +51,11 @@ def _replay(request: Request) -> str | None:
     return answers[request.attempt - 1] if request.attempt <= len(answers) else None
 
 
+def _calls(recorded: DataFrame) -> DataFrame:
+    replies = recorded.selectExpr("review_id", "provider", "posexplode(replies) AS (index, reply)")
+    return replies.withColumn("answer", _answer(recorded, F.col("reply")))
+
+
 def _with_answers(rows: DataFrame) -> DataFrame:
     answers = F.transform("replies", lambda reply: _answer(rows, reply))
     return rows.withColumn("context", answers).drop("provider", "replies")
@@ -42,7 +63,7 @@ def _with_answers(rows: DataFrame) -> DataFrame:
 
 def _answer(rows: DataFrame, reply: Column) -> Column:
     allow_repeated_keys(rows.sparkSession)
-    body = parse_document(F.when(reply["status"] < 400, reply["body"]))
+    body = parse_document(F.when(reply["status"] < _FIRST_ERROR_STATUS, reply["body"]))
     by_provider = (F.when(F.col("provider") == name, member(body, *kind.answer_at)) for name, kind in PROVIDERS.items())
     # A one-element array lets the type test and the extraction share one parse of the body.
     texts = F.transform(F.array(F.coalesce(*by_provider)), lambda value: strip(as_string(value)))

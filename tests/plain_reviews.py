@@ -6,7 +6,7 @@ import csv
 import io
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cached_property
 
@@ -158,6 +158,15 @@ class PlainReviews:
         parsed = ((key, number, parse_answer(text)) for key, number, text in self.reply_texts())
         return [(key, number, found is not None, *(found or REJECTED)) for key, number, found in parsed]
 
+    def endpoint_reliability(self):
+        outcomes = defaultdict(lambda: [0] * 5)
+        for review in self.reviews:
+            for reply, text in zip(review["replies"] or [], answers_of(review)):
+                status = reply and reply["status"]
+                tests = [status is None, (status or 0) >= 400, text is None, parse_answer(text) is None, True]
+                outcomes[review["provider"]][tests.index(True)] += 1
+        return [(provider, sum(counts), *counts, counts[-1] / sum(counts)) for provider, counts in outcomes.items()]
+
     def category_repair(self):
         counts = Counter(category for category, _, _ in self._usable)
         return [(raw, self._category(raw), raw not in self._known["category"], n) for raw, n in counts.items()]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketloom.crosscheck import statement
 from basketloom.plans.mart.view import mart_view
+from basketloom.plans.mart.visits import visits_in_mart
 from basketloom.plans.models import queries, tokens
 from basketloom.plans.models.forest import ForestSettings, cross_validate, fit_forest
 from basketloom.plans.models.logit import fit_logit
@@ -20,7 +21,7 @@ from basketloom.plans.models.study import read_builds_csv
 from basketloom.plans.models.training import TrainingSet
 from basketloom.sources.csv_files import csv_writer
 from basketloom.sources.tables import Tables, small_table
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, frame, rows_of, source_rows
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, frame, rows_of, source_rows, write_tables
 
 SMALL_FOREST = ForestSettings(trees=5, depth=3)
 
@@ -133,6 +134,12 @@ def test_forest_predictions_are_repeatable_bounded_and_blind_to_token_order(spar
     assert len(outcomes) == len(dict(outcomes))
 
 
+def test_the_token_that_decides_the_win_rate_is_the_important_one(spark, tmp_path):
+    builds = builds_of(*[(f"{key % 3},{key % 5}" + ",ace" * (key % 2), 0.2 + key % 2 / 2) for key in range(60)])
+    shares = dict(rows_of(queries.win_rate_token_importance(spark, write_tables(tmp_path, glyph_builds=builds))))
+    assert len(shares) == 6 and shares["gace"] > 0.99 and sum(shares.values()) == pytest.approx(1)
+
+
 def test_review_categories_are_right_on_held_out_reviews(spark):
     checked = queries.review_category_model(spark, data_folder("sf0.01")).where("hand_category IS NOT NULL").collect()
     assert len(checked) > 20 and np.mean([row.predicted_category == row.hand_category for row in checked]) >= 0.8
@@ -161,8 +168,8 @@ def test_next_week_orders_are_ranked_better_than_by_chance(spark):
 
 def test_the_order_forecast_does_not_see_past_its_cutoff(spark, data):
     mart, cutoff = mart_view(Tables(spark, data)), queries.FORECAST_CUTOFF
-    forecast = predict_next_week(mart, cutoff)
-    blind = predict_next_week(mart.where(F.col("event_date") <= cutoff), cutoff)
+    forecast = predict_next_week(visits_in_mart(mart), cutoff)
+    blind = predict_next_week(visits_in_mart(mart.where(F.col("event_date") <= cutoff)), cutoff)
     assert rows_of(forecast.drop("ordered")) == rows_of(blind.drop("ordered"))
 
     rows = rows_of(mart, "user_id", "event_date", "order_arr")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from basketloom.cli import QUERIES
 from basketloom.plans.mart import build
-from basketloom.plans.mart.lookups import exclude_fraud, mark_fraud
-from basketloom.plans.mart.orders import attach_economics, valid_orders
+from basketloom.plans.mart.lookups import exclude_fraud_orders, mark_fraud, restrict_to_darkstores
+from basketloom.plans.mart.orders import order_money, valid_orders
 from basketloom.plans.mart.registry import first_orders
+from basketloom.plans.reports.products import top_products
 from basketloom.sources.storage import stage
 from basketloom.sources.tables import Tables
 from tests.rows import august
@@ -44,6 +45,8 @@ def test_the_mart_reads_each_source_once_and_pushes_its_filters_down(spark):
     assert "GreaterThanOrEqual(event_date,2025-08-01)" in events and "In(event_name" in events
     assert "LessThanOrEqual(created_dt,2025-08-02)" in orders and "EqualTo(is_cancelled,0)" in orders
     assert "GreaterThanOrEqual(create_date,2025-08-01)" in economics and "loaded_at" not in plan
+    # Economics take two shuffles, orders three and events one.
+    assert plan.count("Exchange hashpartitioning") == 6 + 4
     # One shuffle by user for the mart's rows, and one for each of the three lookups.
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, \d+\)", plan)) == 4
 
@@ -62,22 +65,25 @@ def test_funnel_activity_takes_one_shuffle(spark):
     assert plan_of(QUERIES["funnel_activity"](spark, data_folder("sf0.001"))).count("Exchange") == 1
 
 
-@pytest.mark.parametrize(
-    "join",
-    [
-        pytest.param(lambda orders, tables: attach_economics(orders, tables["order_economics"]), id="economics"),
-        pytest.param(lambda orders, tables: mark_fraud(orders, tables["fraud_users"]), id="fraud mark"),
-        pytest.param(lambda orders, tables: exclude_fraud(orders, tables["fraud_users"]), id="fraud filter"),
-        pytest.param(lambda orders, _: first_orders(orders.withColumn("order_id", F.col("own_id"))), id="registry"),
-    ],
-)
+# Skew is measured in compressed bytes, so each of these carries a column in which the hot rows differ.
+JOINS_ON_ORDERS = {
+    "economics": lambda orders, tables: order_money(orders, tables["order_economics"]),
+    "fraud mark": lambda orders, tables: mark_fraud(orders, tables["fraud_users"]),
+    "fraud filter": lambda orders, tables: top_products(exclude_fraud_orders(orders, tables["fraud_users"])),
+    "darkstores": lambda orders, tables: restrict_to_darkstores(orders, tables["stores"]).distinct(),
+    "registry": lambda orders, _: first_orders(orders.withColumn("order_id", F.col("own_id"))),
+}
+
+
+@pytest.mark.parametrize("join", JOINS_ON_ORDERS)
 def test_a_hot_key_is_split_over_several_join_tasks(spark, join):
     tables = Tables(spark, data_folder("sf0.1"))
     orders = valid_orders(tables["order_facts"]).withColumn("own_id", F.sha2("order_id", 512))
-    keys = ("order_id", "event_date", "user_id", "service_name", "delivery_type")
-    hot = orders.withColumns({key: F.lit(value) for key, value in orders.select(*keys).first().asDict().items()})
+    keys = ("order_id", "event_date", "user_id", "service_name", "delivery_type", "store_id")
+    hot_key = orders.select(*keys).dropna().first().asDict()
+    hot = orders.withColumns({key: F.lit(value) for key, value in hot_key.items()})
     skewed = stage(orders.union(hot).repartition(8), "test").rows
     with session_settings(spark, NOTHING_IS_SMALL | SKEW_IN_KILOBYTES):
-        joined = join(skewed, tables)
+        joined = JOINS_ON_ORDERS[join](skewed, tables)
         joined.collect()
     assert "skew=true" in plan_of(joined)

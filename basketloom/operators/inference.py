@@ -1,6 +1,6 @@
 """Asking a language model about every row of a table, with retries, and keeping what it said.
 
-Each try is one Spark job over the rows that still lack a usable answer, and ends in a stored table. So nothing
+Each try is a pass over the rows that still lack a usable answer, and ends in a stored table. So nothing
 downstream can trigger a call again, a restarted job asks only what is missing, and whether an answer is usable
 is decided by the same Spark expressions that read it.
 """
@@ -8,6 +8,7 @@ is decided by the same Spark expressions that read it.
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 import basketloom
-from basketloom.sources.storage import Folder, appending, with_row_count
+from basketloom.operators.layout import cluster_for_write
+from basketloom.sources.storage import Folder, appending, scratch_folder
 
 # The few functions that run in Python workers travel with their task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(basketloom)
@@ -47,7 +49,7 @@ class Model:
     """
 
     ask: Callable[[Request], str | None]
-    add_context: Callable[[DataFrame], DataFrame] | None = None
+    add_context: Callable[[DataFrame], DataFrame] = lambda rows: rows.withColumn("context", F.expr("string(NULL)"))
 
 
 @dataclass(frozen=True)
@@ -77,11 +79,13 @@ class Question:
 class Pacing:
     """At most `tasks` times `calls_per_task` calls run at once; by default there is a task for each core.
 
-    `pause` is the number of seconds between tries.
+    Answers are saved whenever each task has asked about `rows_per_task` rows, so a lost executor or a stopped job
+    repeats no more calls than that. `pause` is the number of seconds between tries.
     """
 
     tasks: int | None = None
     calls_per_task: int = 1
+    rows_per_task: int = 500
     pause: float = 1.0
 
 
@@ -90,35 +94,19 @@ def batch_infer(
 ) -> DataFrame:
     """The rows with `attempts`, the usable `response` and its `parsed` form, or the last try's `failure`.
 
-    The failure is 'no_answer' or 'unparsable'. Answers are kept under `store` by the unique column `key`.
+    The failure is 'no_answer' or 'unparsable'. All outcomes are kept under `store` by the unique column `key`.
     """
-    spark = rows.sparkSession
-    earlier_tries = Folder(spark, store).names()
-    pending = model.add_context(rows) if model.add_context else rows.withColumn("context", F.lit(None).cast("string"))
+    pending = model.add_context(rows)
+    asked_columns = pending.columns
     finished = []
-    for attempt in range(1, question.tries + 1):
-        folder = f"attempt={attempt}"
-        resumed = folder in earlier_tries
-        unasked = pending
-        if resumed:
-            asked = spark.read.schema(rows.select(key).schema).parquet(f"{store}/{folder}")
-            unasked = pending.join(asked, key, "left_anti")
-        answered, failures = with_row_count(_ask(unasked, question, model, attempt, pacing), "parsed IS NULL")
-        appending(answered).parquet(f"{store}/{folder}")
-
-        stored = spark.read.schema(answered.schema).parquet(f"{store}/{folder}")
-        if resumed:
-            stored = stored.join(rows.select(key), key, "left_semi")
-        is_last = attempt == question.tries or not (resumed or failures.get["rows"])
-        settled = stored if is_last else stored.where("parsed IS NOT NULL")
-        finished.append(settled.withColumn("attempts", F.lit(attempt)))
-        if is_last:
-            break
-        pending = stored.where("parsed IS NULL").drop("answer", "parsed")
-        time.sleep(pacing.pause)
+    for number in range(1, question.tries + 1):
+        answered = _Try(number, question, model, pacing).run(pending, key, f"{store}/attempt={number}")
+        settled = answered if number == question.tries else answered.where("parsed IS NOT NULL")
+        finished.append(settled.withColumn("attempts", F.lit(number)))
+        pending = answered.where("parsed IS NULL").select(*asked_columns)
 
     return reduce(DataFrame.unionByName, finished).select(
-        *pending.drop("context").columns,
+        *(column for column in asked_columns if column != "context"),
         "attempts",
         F.expr("if(parsed IS NULL, NULL, answer) AS response"),
         F.expr("CASE WHEN answer IS NULL THEN 'no_answer' WHEN parsed IS NULL THEN 'unparsable' END AS failure"),
@@ -126,29 +114,64 @@ def batch_infer(
     )
 
 
-def _ask(rows: DataFrame, question: Question, model: Model, attempt: int, pacing: Pacing) -> DataFrame:
-    """The rows with the `answer` of one try and its `parsed` form. Finished rows lose their context."""
-    ask, column, threads = model.ask, question.text, pacing.calls_per_task
-    before, after = question.template.before, question.template.after
-    settings = (attempt, question.temperature, question.max_tokens)
-
-    def answer(text: str, context: Any) -> str | None:
-        try:
-            reply = ask(Request(f"{before}{text}{after}", *settings, context))
-            # A lone surrogate from a cut-off reply cannot be stored as UTF-8.
-            return reply.encode(errors="replace").decode() if reply and not reply.isspace() else None
-        except Exception as error:
-            logging.getLogger(__name__).warning("try %d of a model call failed: %r", attempt, error)
-            return None
-
-    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
-            each = pool.map if threads > 1 else map
-            for batch in batches:
-                answers = list(each(answer, batch[column].to_pylist(), batch["context"].to_pylist()))
-                yield batch.append_column("answer", pa.array(answers, batch[column].type))
-
-    tasks = pacing.tasks or rows.sparkSession.sparkContext.defaultParallelism
-    schema = StructType([*rows.schema, StructField("answer", StringType())])
-    parsed = question.read_answer(rows.repartition(tasks).mapInArrow(answer_batches, schema))
-    return parsed.withColumn("context", F.expr("if(parsed IS NULL, context, NULL)"))
+@dataclass(frozen=True)
+class _Try:
+    number: int
+    question: Question
+    model: Model
+    pacing: Pacing
+
+    def run(self, rows: DataFrame, key: str, path: str) -> DataFrame:
+        """The rows with this try's `answer` and `parsed`, asking only about those that `path` does not hold yet."""
+        spark = rows.sparkSession
+        resumed = Folder(spark, path).exists()
+        unasked = rows
+        if resumed:
+            unasked = rows.join(spark.read.schema(rows.select(key).schema).parquet(path), key, "left_anti")
+        for portion in self._portions(unasked, key):
+            answered = self._ask(portion)
+            appending(answered).parquet(path)
+        stored = spark.read.schema(answered.schema).parquet(path)
+        return stored.join(rows, key, "left_semi") if resumed else stored
+
+    def _portions(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+        """The rows in one or more parts, each spread evenly over the allowed number of tasks."""
+        spark, count = rows.sparkSession, rows.count()
+        if count and self.number > 1:
+            time.sleep(self.pacing.pause)
+        tasks = max(min(self.pacing.tasks or spark.sparkContext.defaultParallelism, count), 1)
+        portions = math.ceil(count / (tasks * self.pacing.rows_per_task))
+        if portions <= 1:
+            yield rows.repartition(tasks)
+            return
+        queue = Folder(spark, scratch_folder(spark, "questions"))
+        numbered = rows.withColumn("portion_no", F.pmod(F.xxhash64(key), F.lit(portions)))
+        cluster_for_write(numbered, ["portion_no"]).write.partitionBy("portion_no").parquet(queue.path, mode="append")
+        for name in queue.names():
+            yield spark.read.schema(rows.schema).parquet(f"{queue.path}/{name}").repartition(tasks)
+
+    def _ask(self, rows: DataFrame) -> DataFrame:
+        """Call the model about each row and read its answer. Rows that need no further try lose their context."""
+        ask, column, threads = self.model.ask, self.question.text, self.pacing.calls_per_task
+        before, after = self.question.template.before, self.question.template.after
+        settings = (self.number, self.question.temperature, self.question.max_tokens)
+
+        def answer(text: str, context: Any) -> str | None:
+            try:
+                reply = ask(Request(f"{before}{text}{after}", *settings, context))
+                # A lone surrogate from a cut-off reply cannot be stored as UTF-8.
+                return reply.encode(errors="replace").decode() if reply and not reply.isspace() else None
+            except Exception as error:
+                logging.getLogger(__name__).warning("a model call failed: %r", error)
+                return None
+
+        def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with ThreadPoolExecutor(threads) as pool:
+                each = pool.map if threads > 1 else map
+                for batch in batches:
+                    answers = list(each(answer, batch[column].to_pylist(), batch["context"].to_pylist()))
+                    yield batch.append_column("answer", pa.array(answers, batch[column].type))
+
+        schema = StructType([*rows.schema, StructField("answer", StringType())])
+        parsed = self.question.read_answer(rows.mapInArrow(answer_batches, schema))
+        return parsed.withColumn("context", F.expr("if(parsed IS NULL, context, NULL)"))

@@ -75,17 +75,19 @@ def restate(table: DayTable, orders: DataFrame, days: Days) -> None:
 def merge_orders(table: DayTable, orders: DataFrame, revision: str = "repair") -> DataFrame:
     """Merge orders of any age into the registry, rewriting only the days that gain, lose or change a row.
 
-    Returns the rows that changed, with `change_kind` 'inserted', 'moved' or 'extended'.
+    Returns the registry rows that hold any of these orders afterwards, each with the `change_kind` 'inserted',
+    'moved', 'extended' or 'unchanged'.
     """
     table.recover()
     stored = table.read()
     # Once their size is known, a few arrived keys filter the registry where it lies, without shuffling all of it.
     arrived = stage(first_orders(orders), "arrived-orders").rows
-    changes = stage(_changes(stored.join(arrived, REGISTRY_KEY, "left_semi"), arrived), "registry-changes").rows
+    merged = stage(_compare(stored.join(arrived, REGISTRY_KEY, "left_semi"), arrived), "registry-changes").rows
+    changes = merged.where("change_kind <> 'unchanged'")
     days = distinct_days(changes.selectExpr("explode(array(first_order_dt, stored_dt)) AS day"), "day")
     untouched = unseen_keys(stored.where(on_days("first_order_dt", days)), changes)
     table.revise(untouched.unionByName(changes.select(*table.columns)), days, revision)
-    return changes.drop("stored_dt")
+    return merged.drop("stored_dt")
 
 
 def with_change_kind(registry: DataFrame, changes: DataFrame) -> DataFrame:
@@ -94,17 +96,17 @@ def with_change_kind(registry: DataFrame, changes: DataFrame) -> DataFrame:
     return registry.join(kinds, REGISTRY_KEY, "left").fillna({"change_kind": "unchanged"})
 
 
-def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _compare(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     before = stored.selectExpr(*REGISTRY_KEY, "first_order_dt AS stored_dt", "first_order_id_arr AS stored_ids")
-    compared = arrived.join(before, REGISTRY_KEY, "left").selectExpr(
+    not_later = arrived.join(before, REGISTRY_KEY, "left").where("stored_dt IS NULL OR first_order_dt <= stored_dt")
+    return not_later.selectExpr(
         *REGISTRY_KEY,
         "first_order_dt",
         """if(first_order_dt = stored_dt, sort_array(array_union(stored_ids, first_order_id_arr)),
               first_order_id_arr) AS first_order_id_arr""",
         """CASE WHEN stored_dt IS NULL THEN 'inserted'
                 WHEN first_order_dt < stored_dt THEN 'moved'
-                WHEN first_order_dt = stored_dt AND size(array_except(first_order_id_arr, stored_ids)) > 0
-                THEN 'extended' END AS change_kind""",
+                WHEN size(array_except(first_order_id_arr, stored_ids)) > 0 THEN 'extended'
+                ELSE 'unchanged' END AS change_kind""",
         "stored_dt",
     )
-    return compared.where("change_kind IS NOT NULL")

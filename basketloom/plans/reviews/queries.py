@@ -18,8 +18,8 @@ from basketloom.session import run_together
 from basketloom.sources.storage import scratch_folder, stage
 from basketloom.sources.tables import Tables
 
-# A recording needs no time to recover between tries.
-REPLAY_PACING = Pacing(pause=0)
+# Replayed calls are free to repeat, and need no time to recover between tries.
+REPLAY_PACING = Pacing(rows_per_task=500_000, pause=0)
 
 
 def read_review_lines(spark: SparkSession, data: str) -> DataFrame:

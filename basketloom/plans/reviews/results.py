@@ -6,7 +6,7 @@
     rejected/           the reviews without labels, and why
     unreadable_files/   input files that gave no reviews, when labelling files
 
-To ask another model, or to ask again after the prompt has changed, use a new folder.
+To ask another model, or to ask again about rejected reviews or with a changed prompt, use a new folder.
 """
 
 from __future__ import annotations

@@ -93,7 +93,7 @@ class SupplierExport:
 
     def _found(self) -> DataFrame:
         """The row counts of each supplier that has a data file, even one that holds only its header."""
-        if not Folder(self.spark, self.path).holds("."):
+        if not Folder(self.spark, self.path).exists():
             return no_rows(self.spark, f"{SUPPLIER} bigint, control_value bigint, foreign_rows bigint")
         files = self.spark.read.format("binaryFile").load(self.path)
         folders = files.select(F.regexp_extract("path", "/supplier=([^/]*)/sheet=data/", 1).alias("supplier"))

@@ -21,6 +21,9 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self.holds(".")
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -127,9 +127,7 @@ class DailyMartStream:
 
         These are found by comparing the two tables, so the answer still holds when a failed batch comes again.
         """
-        merge_orders(self.registry, orders, name)
-        first_days = orders.withColumnRenamed("event_date", "first_order_dt")
-        entries = self.registry.read().join(first_days, [*REGISTRY_KEY, "first_order_dt"], "left_semi")
+        entries = merge_orders(self.registry, orders, name)
         current = entries.selectExpr(*REGISTRY_KEY, "struct(first_order_dt, first_order_id_arr) AS registered")
         compared = self.table.read().join(current, REGISTRY_KEY)
         return distinct_days(compared.where("registered <> struct(first_order_dt, first_order_id_arr)"), "event_date")

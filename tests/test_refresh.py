@@ -66,8 +66,8 @@ def test_merging_late_orders(spark, table):
 
     changes = registry.merge_orders(table, late)
     kinds = dict(rows_of(changes, "user_id", "change_kind"))
-    assert kinds == {"extended": "extended", "moved": "moved", "u": "inserted"}
-    assert registry.merge_orders(table, late).isEmpty()
+    assert kinds == {"again": "unchanged", "extended": "extended", "moved": "moved", "u": "inserted"}
+    assert rows_of(registry.merge_orders(table, late), "change_kind") == [("unchanged",)] * 4
     assert entries(table) == [
         ("after", 7, ["d"]),
         ("again", 7, ["c"]),

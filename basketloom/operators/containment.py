@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.layout import input_bytes
+
 # Parts up to this length are matched by the join key alone.
 KEY_CHARS = 32
+# The parts are broadcast if the tables that they come from take at most this many bytes on disk.
+BROADCAST_BYTES = 4 * 2**20
 
 
 def containment_join(wholes: DataFrame, whole: str, parts: DataFrame, part: str) -> DataFrame:
@@ -18,6 +22,9 @@ def containment_join(wholes: DataFrame, whole: str, parts: DataFrame, part: str)
     """
     tails = f"regexp_extract_all({whole}, '(?s)(?=(.{{1,{KEY_CHARS}}})).', 1)"
     substrings = f"flatten(transform({tails}, tail -> transform(sequence(1, length(tail)), n -> left(tail, n))))"
-    keyed = wholes.selectExpr("*", f"explode(array_distinct({substrings})) AS _key")
-    candidates = keyed.join(parts.withColumn("_key", F.substring(part, 1, KEY_CHARS)), "_key")
+    spread = wholes.repartition(wholes.sparkSession.sparkContext.defaultParallelism, whole)
+    keyed = spread.selectExpr("*", f"explode(array_distinct({substrings})) AS _key")
+    # Without a hint Spark might broadcast the substrings, as its estimate does not see how many a text has.
+    strategy = "broadcast" if input_bytes(parts) <= BROADCAST_BYTES else "merge"
+    candidates = keyed.join(parts.withColumn("_key", F.substring(part, 1, KEY_CHARS)).hint(strategy), "_key")
     return candidates.where(F.col(whole).contains(F.col(part))).drop("_key")

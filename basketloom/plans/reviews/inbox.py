@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.json_values import allow_repeated_keys, as_array, as_string, member, parse_document
 from basketloom.functions.text import strip
 from basketloom.plans.reviews.vocabulary import REVIEW_KEY
-from basketloom.sources.storage import with_row_count
+from basketloom.sources.storage import stage, with_row_count
 
 log = logging.getLogger(__name__)
 
@@ -26,73 +26,82 @@ _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def read_reviews(files: DataFrame) -> DataFrame:
-    """`file_id`, `pos` and `review` from files of all three kinds, told apart by the ending of their name."""
-    return read_lines(files).union(read_json(files).drop("raw_json")).union(read_csv(files))
+def is_json() -> Column:
+    return F.col("file_name").endswith(".json")
+
+
+def is_csv() -> Column:
+    return F.col("file_name").endswith(".csv")
 
 
-def read_lines(files: DataFrame) -> DataFrame:
-    """The stripped, non-blank lines of the files that are neither JSON nor CSV."""
-    lines = F.array_remove(F.transform(F.split("content", "[\r\n]+"), strip), "")
-    return files.where(~_is_json() & ~_is_csv()).select("file_id", F.posexplode(lines).alias("pos", "review"))
+def is_text() -> Column:
+    return ~is_json() & ~is_csv()
 
 
-def read_json(files: DataFrame) -> DataFrame:
-    """The strings or review objects in each JSON file's array; a file without an array is one item.
+def read_items(files: DataFrame, heading: str = REVIEW_HEADING) -> DataFrame:
+    """`file_id`, `file_name`, `pos`, `review`, `raw_json` and `problem` of every item, in one pass over the files.
 
-    An item that holds no review text is kept whole in `raw_json`.
+    - A text file has an item for each line that is not blank, stripped.
+    - A JSON file has one for each element of its array, or else for its root. An item that is neither a string
+      nor an element with a review text is kept whole in `raw_json`.
+    - A CSV file has one for each record: the field under `heading`, or null if that is empty.
+    - Invalid JSON, or CSV without the heading, has just one item, which names the `problem`.
     """
     allow_repeated_keys(files.sparkSession)
-    roots = files.where(_is_json()).select("file_id", parse_document(F.col("content")).alias("root"))
-    lists = roots.select("file_id", "root", as_array("root").alias("elements"))
-    items = lists.select(
-        "file_id",
-        F.col("elements").isNotNull().alias("in_array"),
-        F.posexplode(F.coalesce("elements", F.array("root"))).alias("pos", "item"),
+    opened = files.withColumns(
+        {
+            "root": F.when(is_json(), parse_document(F.col("content"))),
+            "column_no": F.when(is_csv(), _column_no(heading)),
+        }
     )
-    review = F.coalesce(as_string("item"), F.when(F.col("in_array"), as_string(member("item", REVIEW_KEY))))
-    return (
-        items.where("item IS NOT NULL")
-        .withColumn("review", review)
-        .selectExpr("file_id", "pos", "review", "if(review IS NULL, to_json(item), NULL) AS raw_json")
+    items = (
+        F.when(is_text(), F.transform(_lines(), lambda line: _item(review=line)))
+        .when(F.col("column_no") > 0, F.transform(_records(), lambda record: _item(review=_review_field(record))))
+        .when(F.col("root").isNotNull(), _json_items(F.col("root")))
+        .otherwise(F.array(_item(problem=F.when(is_json(), "invalid_json").otherwise("no_review_column"))))
     )
+    numbered = opened.select("file_id", "file_name", F.posexplode(items).alias("pos", "item"))
+    return numbered.select("file_id", "file_name", "pos", "item.*")
 
 
-def read_csv(files: DataFrame, heading: str = REVIEW_HEADING) -> DataFrame:
-    """The field under `heading` in each record of the CSV files that have this heading; null if it is empty."""
-    headed = files.where(_is_csv()).select("file_id", "content", _column_no(heading).alias("column_no"))
-    records = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
-    rows = headed.select("file_id", "column_no", F.posexplode(records).alias("record_no", "record"))
-    review = _unquote(F.get(_fields(F.col("record")), F.col("column_no") - 1))
-    return rows.where("column_no > 0 AND record_no > 0").select(
-        "file_id", F.expr("record_no - 1 AS pos"), F.nullif(review, F.lit("")).alias("review")
-    )
+def load_reviews(files: DataFrame, report_folder: str) -> DataFrame:
+    """The items of the readable files, parsed once. The other files are listed in `report_folder` and logged."""
+    items, path = stage(read_items(files), "inbox").rows, f"{report_folder}/unreadable_files"
+    skipped, counted = with_row_count(items.where("problem IS NOT NULL").select("file_id", "file_name", "problem"))
+    skipped.write.mode("overwrite").json(path)
+    if counted.get["rows"]:
+        log.warning("skipped %d unreadable review files; they are listed in %s", counted.get["rows"], path)
+    return items.where("problem IS NULL").drop("problem")
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """`file_id`, `file_name` and `problem` of the files that the readers skip."""
-    allow_repeated_keys(files.sparkSession)
-    problem = F.when(_is_json() & parse_document(F.col("content")).isNull(), "invalid_json").when(
-        _is_csv() & (_column_no(REVIEW_HEADING) == 0), "no_review_column"
-    )
-    return files.select("file_id", "file_name", problem.alias("problem")).where("problem IS NOT NULL")
+def _item(**fields: Column) -> Column:
+    absent = F.expr("string(NULL)")
+    return F.struct(*(fields.get(name, absent).alias(name) for name in ("review", "raw_json", "problem")))
 
 
-def report_unreadable(files: DataFrame, folder: str) -> None:
-    """Save the list of `unreadable_files` in `folder`, and log a warning if there are any."""
-    path = f"{folder}/unreadable_files"
-    skipped, counted = with_row_count(unreadable_files(files))
-    skipped.write.mode("overwrite").json(path)
-    if counted.get["rows"]:
-        log.warning("skipped %d unreadable review files; they are listed in %s", counted.get["rows"], path)
+def _lines() -> Column:
+    return F.array_remove(F.transform(F.split("content", "[\r\n]+"), strip), "")
 
 
-def _is_json() -> Column:
-    return F.col("file_name").endswith(".json")
+def _json_items(root: Column) -> Column:
+    def item(value: Column, text: Column) -> Column:
+        return F.when(text.isNull(), _item(raw_json=F.to_json(value))).otherwise(_item(review=text))
 
+    def element(value: Column) -> Column:
+        return item(value, as_string(F.coalesce(member(value, REVIEW_KEY), value)))
 
-def _is_csv() -> Column:
-    return F.col("file_name").endswith(".csv")
+    return F.coalesce(F.transform(as_array(root), element), F.array(item(root, as_string(root))))
+
+
+def _records() -> Column:
+    """The non-empty CSV records after the header."""
+    records = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
+    return F.filter(records, lambda _, number: number > 0)
+
+
+def _review_field(record: Column) -> Column:
+    field = F.transform(F.slice(_fields(record), F.col("column_no"), 1), _unquote)
+    return F.get(F.array_remove(field, ""), 0)
 
 
 def _column_no(heading: str) -> Column:

@@ -24,21 +24,19 @@ REPLAY_PACING = Pacing(rows_per_task=500_000, pause=0)
 
 def read_review_lines(spark: SparkSession, data: str) -> DataFrame:
     """The reviews in the inbox's plain-text files, one per line."""
-    return inbox.read_lines(_files(spark, data, "inbox"))
+    return inbox.read_items(_inbox(spark, data).where(inbox.is_text())).select("file_id", "pos", "review")
 
 
 def read_review_json(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """The reviews in the inbox's JSON files. Invalid files are reported and skipped."""
-    files = _files(spark, data, "inbox", ending=".json")
-    inbox.report_unreadable(files, _output(spark, target))
-    return inbox.read_json(files)
+    files = _inbox(spark, data).where(inbox.is_json())
+    return inbox.load_reviews(files, _output(spark, target)).drop("file_name")
 
 
 def read_review_csv(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """The reviews in the inbox's CSV files. Files without the review column are reported and skipped."""
-    files = _files(spark, data, "inbox", ending=".csv")
-    inbox.report_unreadable(files, _output(spark, target))
-    return inbox.read_csv(files)
+    files = _inbox(spark, data).where(inbox.is_csv())
+    return inbox.load_reviews(files, _output(spark, target)).select("file_id", "pos", "review")
 
 
 def labelled_corpus(spark: SparkSession, data: str) -> DataFrame:
@@ -146,7 +144,7 @@ def annotate_review_files(
     """Label and save every review in the inbox's text, JSON and CSV files."""
     replay = recorded.replay_by_text(Tables(spark, data)["reviews"])
     annotator = Annotator(_taxonomy(spark, data), model or replay, ADVANCED, _pacing(model))
-    labelled = results.annotate_files(_files(spark, data, "inbox"), annotator, _output(spark, target))
+    labelled = results.annotate_files(_inbox(spark, data), annotator, _output(spark, target))
     return labelled.select("file_id", "pos", "review", *OUTCOME)
 
 
@@ -173,9 +171,12 @@ def review_topic_trend(spark: SparkSession, data: str) -> DataFrame:
     return insights.topic_trend(_labelled(spark, data, _taxonomy(spark, data)))
 
 
-def _files(spark: SparkSession, data: str, folder: str, ending: str = "") -> DataFrame:
-    wanted = (F.col("folder") == folder) & F.col("file_name").endswith(ending)
-    return use_all_cores(Tables(spark, data)["review_files"].where(wanted))
+def _files(spark: SparkSession, data: str, folder: str) -> DataFrame:
+    return Tables(spark, data)["review_files"].where(F.col("folder") == folder)
+
+
+def _inbox(spark: SparkSession, data: str) -> DataFrame:
+    return use_all_cores(_files(spark, data, "inbox"))
 
 
 def _taxonomy(spark: SparkSession, data: str) -> Taxonomy:

@@ -45,16 +45,11 @@ def annotate_files(files: DataFrame, annotator: Annotator, output: str, also_csv
 
     The model is asked once for each distinct text, so copies cost nothing and get equal labels.
     """
-    text_id = F.sha2(F.coalesce("review", F.lit("")), 256)
-    found, _ = run_together(
-        files.sparkSession,
-        lambda: stage(inbox.read_reviews(files).withColumn("review_id", text_id), "inbox").rows,
-        lambda: inbox.report_unreadable(files, output),
-    )
+    found = inbox.load_reviews(files, output).withColumn("review_id", F.expr("sha2(coalesce(review, ''), 256)"))
     texts = found.selectExpr("review_id", "coalesce(review, '') AS review").distinct()
     outcomes = annotator.label(texts, _responses(annotator, output))
     by_text = stage(outcomes.select("review_id", "failure", *OUTCOME), "labels").rows
-    labelled = found.join(by_text, "review_id").join(files.select("file_id", "file_name"), "file_id")
+    labelled = found.join(by_text, "review_id")
     run_together(
         files.sparkSession,
         lambda: _save(labelled, ["file_id", "file_name", "pos"], output, also_csv),

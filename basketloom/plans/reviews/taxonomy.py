@@ -27,8 +27,10 @@ def labelled_corpus(files: DataFrame) -> DataFrame:
     allow_repeated_keys(files.sparkSession)
     # The closing brace is optional so that a cut-off file's tail is scanned once, not once per opening brace.
     spans = F.regexp_extract_all("content", F.lit(r"\{[^}]*+\}?"), 0)
-    objects = files.select("file_id", F.posexplode(F.transform(spans, F.try_parse_json)).alias("pos", "object"))
-    return objects.where("object IS NOT NULL").select(
+    # Rebalancing lets many tasks share the parsing of one very large file.
+    cut = files.select("file_id", F.posexplode(spans).alias("pos", "span")).hint("rebalance")
+    objects = cut.withColumn("object", F.explode(F.array_compact(F.array(F.try_parse_json("span")))))
+    return objects.select(
         "file_id",
         "pos",
         as_string(member("object", REVIEW_KEY)).alias("review"),

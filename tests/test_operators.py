@@ -52,7 +52,9 @@ def test_connected_components(spark, task_edges):
     assert all(component in nodes for component, nodes in found.items())
 
 
-def test_containment_join(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_containment_join(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("basketloom.operators.containment.BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(3)
     texts = {"".join(draw.choices("аб%.\n🙂", k=draw.randrange(6))) for _ in range(150)}
     texts |= {"x" * (KEY_CHARS + extra) + end for extra in (-1, 0, 1, 40) for end in ("", "y")}

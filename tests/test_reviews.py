@@ -81,8 +81,8 @@ def test_very_long_fields_and_cut_off_files_are_read_whole(spark):
         {"file_id": 1, "file_name": "a.csv", "content": f'review_column,n\n"{quoted}",1\n' + "x" + ",y" * 50_000},
         {"file_id": 2, "file_name": "a.json", "content": json.dumps([long_text])},
     ]
-    found = inbox.read_reviews(frame(spark, "review_files", files))
-    assert rows_of(found) == [(1, 0, long_text), (1, 1, "x"), (2, 0, long_text)]
+    found = inbox.read_items(frame(spark, "review_files", files))
+    assert rows_of(found, "file_id", "pos", "review") == [(1, 0, long_text), (1, 1, "x"), (2, 0, long_text)]
 
     cut_off = [{"file_id": 1, "content": json.dumps({"отзыв": long_text}) + "{" * 500_000}]
     assert rows_of(taxonomy.labelled_corpus(frame(spark, "review_files", cut_off)), "review") == [(long_text,)]

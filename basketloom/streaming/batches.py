@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.dates import distinct_days
 from basketloom.sources.day_table import DayTable
 from basketloom.sources.schemas import SCHEMAS
+from basketloom.sources.storage import stage
 
 Step = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, str], None]
@@ -32,12 +33,7 @@ def run_available(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> N
 
     def handle_named(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Handlers go over a batch several times, and Spark would read all its columns anew for each.
-        batch.persist()
-        try:
-            handle(batch, f"{stream_id}-{number}")
-        finally:
-            batch.unpersist()
+        handle(batch, f"{stream_id}-{number}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     writer.foreachBatch(handle_named).start().awaitTermination()
@@ -46,8 +42,9 @@ def run_available(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> N
 def merge_batch(table: DayTable, summarise: Step, combine: Step, batch: DataFrame, name: str) -> None:
     """Replace the batch's days by `combine` of their stored rows and its summary, unless it is already in."""
     if table.recover() != name:
-        days = distinct_days(batch, table.day)
-        table.revise(combine(table.read(days).unionByName(summarise(batch))), days, name)
+        summary = stage(summarise(batch), "batch").rows
+        days = distinct_days(summary, table.day)
+        table.revise(combine(table.read(days).unionByName(summary)), days, name)
 
 
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:

@@ -25,7 +25,7 @@ from basketloom.plans.mart.registry import REGISTRY_KEY, merge_orders, registry_
 from basketloom.session import run_together
 from basketloom.sources.day_table import DayTable
 from basketloom.sources.tables import Tables
-from basketloom.streaming.batches import feed_rows, interleave, run_available
+from basketloom.streaming.batches import BatchHandler, feed_rows, interleave, run_available
 
 PAIRS_SCHEMA = f"""
     order_id string, event_date date, user_id string, service_name string, order_price {MONEY},
@@ -53,10 +53,20 @@ class FeedState:
             name: DayTable(spark, f"{folder}/{name}", feed.kept_schema, "event_date")
             for name, feed in feeds.items()
         }
-        self.stream = interleave({name: feed.stream for name, feed in feeds.items()})
+
+    def follow(self, checkpoint: str, handle: BatchHandler) -> None:
+        """Hand the new batches of all feeds to `handle`, cached, as each feed's rows are picked out in turn."""
+
+        def handle_cached(batch: DataFrame, name: str) -> None:
+            try:
+                handle(batch.persist(), name)
+            finally:
+                batch.unpersist()
+
+        run_available(interleave({name: feed.stream for name, feed in self._feeds.items()}), checkpoint, handle_cached)
 
     def absorb(self, batch: DataFrame, batch_name: str) -> list[date]:
-        """Add a batch of `stream`, and return the days that it touches."""
+        """Add a batch from `follow`, and return the days that it touches."""
 
         def keep(name: str) -> None:
             self._tables[name].append_batch(self._feeds[name].summarise(feed_rows(batch, name)), batch_name)
@@ -81,7 +91,7 @@ class OrderEconomicsStream:
         self._checkpoint = f"{folder}/checkpoints/order_economics"
 
     def run(self) -> None:
-        run_available(self._state.stream, self._checkpoint, self.apply)
+        self._state.follow(self._checkpoint, self.apply)
 
     def apply(self, batch: DataFrame, name: str) -> None:
         days = self._state.absorb(batch, name)
@@ -107,7 +117,7 @@ class DailyMartStream:
         self._checkpoint = f"{folder}/checkpoints/daily_mart"
 
     def run(self) -> None:
-        run_available(self._state.stream, self._checkpoint, self.apply)
+        self._state.follow(self._checkpoint, self.apply)
 
     def apply(self, batch: DataFrame, name: str) -> None:
         touched, misattributed = run_together(

@@ -208,10 +208,14 @@ def _win_rate_study(spark: SparkSession, args: Arguments) -> None:
     Study.run(read_builds_csv(spark, args.csv), ForestSettings(depth=args.depth)).save(args.target)
 
 
-@_job("query", ["name", "data"], ["target"])
+@_job("query", ["name", "data"], ["target", "month", "cutoff"])
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a query with its default parameters; show its first rows, or save it as Parquet in a new folder."""
-    result = QUERIES[args.name](spark, args.data)
+    """Run a query by name; show its first rows, or save it as Parquet in a new folder."""
+    query = QUERIES[args.name]
+    parameters = {name: vars(args)[name] for name in ("month", "cutoff") if vars(args)[name]}
+    if unknown := parameters.keys() - inspect.signature(query).parameters.keys():
+        _PARSER.error(f"{args.name} takes no --{unknown.pop()}")
+    result = query(spark, args.data, **parameters)
     if args.target:
         result.write.parquet(args.target)
     else:

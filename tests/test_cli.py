@@ -95,3 +95,10 @@ def test_the_win_rate_study_saves_its_tables(run, tmp_path):
 def test_a_query_is_saved_by_name(spark, run, odd_data, tmp_path):
     run("query", name="late_arrivals", data=odd_data)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), statement("late_arrivals"), odd_data)
+
+
+def test_a_query_takes_only_the_parameters_it_has(spark, run, odd_data, tmp_path):
+    run("query", name="supplier_extract", data=odd_data, month="202508")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("month_id").distinct()) == [("202508",)]
+    with pytest.raises(SystemExit):
+        run("query", name="late_arrivals", data=odd_data, month="202508")

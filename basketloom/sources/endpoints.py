@@ -76,6 +76,10 @@ class Endpoint:
     def __call__(self, request: Request) -> str | None:
         provider = PROVIDERS[self.provider]
         body = json.dumps(provider.body(request, self.model), ensure_ascii=False).encode()
-        reply = json.loads(self.post(self.address.rstrip("/") + provider.path, body, self.timeout))
-        text = reduce(getitem, provider.answer_at, reply)
+        reply = self.post(self.address.rstrip("/") + provider.path, body, self.timeout)
+        text = reduce(getitem, provider.answer_at, json.loads(reply, parse_constant=_refuse))
         return text.strip() if isinstance(text, str) else None
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"the reply holds {constant}, which is not JSON")

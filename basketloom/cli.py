@@ -26,7 +26,7 @@ from basketloom.plans.reviews.profiles import PROFILES
 from basketloom.plans.reviews.results import annotate_files
 from basketloom.plans.reviews.taxonomy import Taxonomy, labelled_corpus
 from basketloom.plans.suppliers import queries as supplier_queries
-from basketloom.plans.suppliers.export import SupplierExport
+from basketloom.plans.suppliers.export import SupplierExport, require_complete
 from basketloom.plans.suppliers.extract import extract_from_csv, extract_from_warehouse
 from basketloom.session import start_session
 from basketloom.sources.endpoints import PROVIDERS, Endpoint
@@ -178,15 +178,17 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 @_job("supplier-report", ["month", "target"], ["suppliers", "data", "csv", "jdbc-url"])
 def _supplier_report(spark: SparkSession, args: Arguments) -> None:
     """Export a month's sales per supplier from --data, --csv or --jdbc-url, and check the files."""
-    reconciled = SupplierExport(spark, args.target, args.month).publish(_extract(spark, args))
-    _fail_on(reconciled.where("NOT matches"), "exports do not add up to their source")
+    require_complete(SupplierExport(spark, args.target, args.month).publish(_extract(spark, args)))
 
 
 @_job("supplier-audit", ["month", "target"], ["suppliers", "data", "csv", "jdbc-url"])
 def _supplier_audit(spark: SparkSession, args: Arguments) -> None:
     """Check a finished supplier export against its source."""
     audited = SupplierExport(spark, args.target, args.month).audit(_extract(spark, args))
-    _fail_on(audited.where("outcome <> 'ok'"), "exports are missing, short or misfiled")
+    faulty = audited.where("outcome <> 'ok'")
+    if count := faulty.count():
+        faulty.show(truncate=False)
+        raise SystemExit(f"{count} exports are missing, short or misfiled")
 
 
 @_job("annotate-files", ["input", "labelled", "target", "address"], [*_MODEL_OPTIONS, "also-csv"])
@@ -251,9 +253,3 @@ def _annotator(spark: SparkSession, args: Arguments) -> Annotator:
     taxonomy = Taxonomy.learn(labelled_corpus(read_text_files(spark, args.labelled)))
     endpoint = Endpoint(args.provider, args.address, args.model, args.timeout)
     return Annotator(taxonomy, Model(endpoint), PROFILES[args.profile], Pacing(tasks=args.parallel_calls))
-
-
-def _fail_on(problems: DataFrame, message: str) -> None:
-    if count := problems.count():
-        problems.show(truncate=False)
-        raise SystemExit(f"{count} {message}")

@@ -84,6 +84,8 @@ def rebuild_days(tables: Tables, store: MartStore, days: Days = None, variant: M
     if days is not None:
         for table_name, day, row_count, _ in sorted(store.load_counts(days).collect()):
             log.info("%s holds %d rows of %s before the load", table_name, row_count, day)
+        if not store.registry.stored_days():
+            log.warning("the registry is empty, so every buyer of these days counts as new; bootstrap it first")
     restate(store.registry, valid_orders(tables["order_facts"]), days)
     registry = store.registry.read()
     run_together(

@@ -23,6 +23,10 @@ from basketloom.sources.storage import Folder, stage
 from basketloom.sources.tables import no_rows
 
 
+class IncompleteExport(RuntimeError):
+    """The files of some suppliers do not add up to their source rows."""
+
+
 class SupplierExport:
     """The folders of one month under an export root."""
 
@@ -108,6 +112,13 @@ class SupplierExport:
         writer.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*folders).save(self.path)
 
 
+def require_complete(reconciled: DataFrame) -> None:
+    """Raise `IncompleteExport` unless every supplier in the result of `publish` matches."""
+    count, example = reconciled.where("NOT matches").selectExpr("count(*)", f"min({SUPPLIER})").first()
+    if count:
+        raise IncompleteExport(f"the files of {count} suppliers, such as {example}, differ from their source")
+
+
 def folder_name() -> Column:
     """The folder of a row of `supplier_totals`."""
     return F.concat_ws("_", portable_name(F.col("label")), SUPPLIER)

@@ -16,7 +16,7 @@ from basketloom.plans.reports.products import top_products
 from basketloom.sources.storage import stage
 from basketloom.sources.tables import Tables
 from tests.rows import august
-from tests.support import data_folder, session_settings
+from tests.support import data_folder, rows_of, session_settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_IN_KILOBYTES = {
@@ -61,6 +61,16 @@ def test_reports_on_the_mart_scan_events_once_and_stay_in_the_jvm(spark, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_source_that_is_partitioned_by_day_is_pruned(spark, odd_data, tmp_path):
+    whole = Tables(spark, odd_data)
+    whole["app_events"].write.partitionBy("event_date").parquet(f"{tmp_path}/app_events.parquet")
+    by_day = whole.replacing(app_events=Tables(spark, str(tmp_path))["app_events"])
+    registry = first_orders(valid_orders(whole["order_facts"]))
+    pruned, plain = (build.build_mart(tables, registry, days=[august(4), august(19)]) for tables in (by_day, whole))
+    assert re.search(r"PartitionFilters: \[event_date#\d+ IN \(2025-08-04,2025-08-19\)", plan_of(pruned))
+    assert rows_of(pruned) == rows_of(plain)
+
+
 def test_funnel_activity_takes_one_shuffle(spark):
     assert plan_of(QUERIES["funnel_activity"](spark, data_folder("sf0.001"))).count("Exchange") == 1
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from basketloom.functions.dates import day_range
@@ -78,6 +79,15 @@ def test_merging_late_orders(spark, table):
     assert unchanged_day <= data_files(table.path)
 
 
+def test_the_first_load_of_a_range_knows_earlier_first_orders_and_stores_sorted_rows(spark, tmp_path):
+    orders = [order("old", "b"), *(order(user, user, day=5) for user in "cba"), order("d", "d", day=5, whs_frmt="МА")]
+    store = MartStore.at(spark, str(tmp_path))
+    refresh.load_mart(tables(spark, order_facts=orders), store.registry, store.daily_mart, days=[august(5)])
+    (file,) = data_files(store.daily_mart.path)
+    stored = pq.read_table(f"{store.daily_mart.path}/{file}").to_pylist()
+    assert [(row["user_id"], row["first_order_dt"].day) for row in stored] == [("d", 5), ("a", 5), ("b", 1), ("c", 5)]
+
+
 def test_nightly_refresh_takes_late_rows_of_its_window_only(spark, tmp_path, caplog):
     store = MartStore.at(spark, str(tmp_path))
     refresh.rebuild_days(tables(spark, order_facts=[order("old", day=2), order("cancelled", "v", day=15)]), store)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketloom.plans.suppliers import extract, queries
-from basketloom.plans.suppliers.export import SupplierExport
+from basketloom.plans.suppliers.export import IncompleteExport, SupplierExport, require_complete
 from basketloom.plans.suppliers.summaries import CrossTable, supplier_summary
 from basketloom.sources.csv_files import csv_writer
 from basketloom.sources.tables import Tables
@@ -48,6 +48,15 @@ def test_each_supplier_gets_a_safe_folder_with_data_and_summary(spark, rows, tmp
         assert {line[13 if is_data else 0] for line in lines} == {file.parts[2].rpartition("_")[2]}
 
 
+def test_rows_lost_in_writing_fail_the_reconciliation(spark, rows, tmp_path):
+    class Lossy(SupplierExport):
+        def write_data(self, rows):
+            super().write_data(rows.where("cntr_kis_id <> 2 OR is_promo_from_aum = 1"))
+
+    with pytest.raises(IncompleteExport, match="1 suppliers, such as 2"):
+        require_complete(Lossy(spark, str(tmp_path), MONTH).publish(rows))
+
+
 def test_a_rerun_replaces_its_month_and_no_other(spark, odd_data, tmp_path):
     for month, suppliers in [("202508", [1]), (MONTH, [1, 2]), (MONTH, [2])]:
         queries.supplier_report(spark, odd_data, str(tmp_path), month, suppliers)

@@ -95,7 +95,8 @@ def subcategory_repair(spark: SparkSession, data: str) -> DataFrame:
 
 def tag_matches(spark: SparkSession, data: str) -> DataFrame:
     """Each tag that the model returned, how often, and the known tag that it matches."""
-    mentions = _parsed(spark, data).selectExpr("explode(parsed.tags) AS raw_tag").where("raw_tag <> ''")
+    # A plain explode would make Spark add a filter for empty lists, which parses every answer again.
+    mentions = _parsed(spark, data).selectExpr("explode_outer(parsed.tags) AS raw_tag").where("raw_tag <> ''")
     counts, known = run_together(
         spark,
         lambda: stage(mentions.groupBy("raw_tag").agg(F.count("*").alias("n")), "raw-tags").rows,

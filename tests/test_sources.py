@@ -30,6 +30,11 @@ def test_dropped_rows_are_set_aside_with_their_reason(spark, tmp_path):
     assert rows_of(events, "reason") == [("no_service",), ("untracked",)]
 
 
+def test_single_machine_tuning_fills_only_what_the_caller_left_unset(spark):
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "1m"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     staged = stage(spark.range(5), "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

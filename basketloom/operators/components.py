@@ -6,29 +6,24 @@ a constant share of the nodes whatever the graph's shape, so long chains take a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.sources.storage import stage
 
-# The most edges that one task finishes in memory.
-TASK_EDGES = 200_000
-
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node with an edge to another node.
 
-    `edges` has the text columns `a` and `b`. A component is named by one of its nodes.
+    `edges` has the columns `a` and `b`, both of one sortable type. A component is named by one of its nodes.
+    The graph is contracted until no edge is left, and every pass is stored, so no plan grows with the passes.
     """
     graph = stage(_simple(edges), "edges")
     merges = []
-    while graph.count > task_edges:
+    while graph.count:
         merges.append(stage(_first_neighbours(graph.rows, seed=len(merges)), "merges").rows)
         graph = stage(_simple(_rename(_rename(graph.rows, "a", merges[-1]), "b", merges[-1])), "edges")
-    components = _finish_in_one_task(graph.rows)
+    components = merges.pop() if merges else graph.rows.toDF("node", "component")
     for merged in reversed(merges):
         components = stage(_rename(merged, "component", components), "components").rows
     return components
@@ -49,22 +44,3 @@ def _rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components; nodes without one stay."""
     names = components.selectExpr(f"node AS {column}", "component AS _name")
     return rows.join(names, column, "left").withColumn(column, F.coalesce("_name", column)).drop("_name")
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node string, component string")

@@ -36,15 +36,14 @@ def test_number_rows(spark, window_rows, within):
     assert_same_rows(numbered, [(*row, place) for _, members in teams for place, row in enumerate(members, 1)])
 
 
-@pytest.mark.parametrize("task_edges", [0, 150, 10_000])
-def test_connected_components(spark, task_edges):
+def test_connected_components(spark):
     draw = random.Random(2)
     groups = [[f"{name}{number:03}" for number in range(size)] for name, size in zip("abcd", (300, 200, 40, 2))]
     chain, star, tangle, pair = groups
     edges = [*zip(chain, chain[1:]), *((star[7], node) for node in star), pair, pair[::-1], ("alone", "alone")]
     edges += [(node, draw.choice(tangle[:index])) for index, node in enumerate(tangle) if index for _ in range(2)]
 
-    components = connected_components(small_table(spark, edges, "a string, b string"), task_edges)
+    components = connected_components(small_table(spark, edges, "a string, b string"))
     found = defaultdict(list)
     for node, component in rows_of(components, "node", "component"):
         found[component].append(node)

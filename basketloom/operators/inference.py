@@ -17,18 +17,14 @@ from functools import reduce
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-import basketloom
 from basketloom.operators.layout import cluster_for_write
+from basketloom.shipping import ship_package
 from basketloom.sources.storage import Folder, appending, scratch_folder
 
-# The few functions that run in Python workers travel with their task, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(basketloom)
-
 
 class Request(NamedTuple):
     """One call to a model. `context` is the row's value from `Model.add_context`, if any."""
@@ -96,6 +92,7 @@ def batch_infer(
 
     The failure is 'no_answer' or 'unparsable'. All outcomes are kept under `store` by the unique column `key`.
     """
+    ship_package(rows.sparkSession)
     pending = model.add_context(rows)
     asked_columns = pending.columns
     finished = []

@@ -21,6 +21,10 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
     def exists(self) -> bool:
         return self.holds(".")
 
@@ -41,11 +45,11 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
-        """Write a small text file that appears whole or not at all."""
+    def write_note(self, name: str, content: str | bytes) -> None:
+        """Write a small file that appears whole or not at all."""
         stream = self._files.create(self._child(f"{name}.part"))
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.rename(f"{name}.part", name)

@@ -77,9 +77,10 @@ class UnigramModel:
 
         rare = rows.select("row", F.explode("rest").alias("word")).join(self.counts, "word").groupBy("row")
         rare = rare.agg(F.count("*").alias("rare_words"), F.sum(F.log10(F.col("n") + smoothing)).alias("rare_logs"))
-        n_tokens = F.col("n_words") + 1
-        n_known = F.expr("n_words - size(rest) + nvl(rare_words, 0)") + int(self.n_texts > 0)
-        numerators = F.expr("logs + nvl(rare_logs, 0)") + math.log10(self.n_texts + smoothing)
+        n_tokens, unknown_words = F.col("n_words") + 1, F.expr("size(rest) - nvl(rare_words, 0)")
+        n_known = F.col("n_words") - unknown_words + int(self.n_texts > 0)
+        end_and_unknown = math.log10(self.n_texts + smoothing) + unknown_words * math.log10(smoothing)
+        numerators = F.expr("logs + nvl(rare_logs, 0)") + end_and_unknown
         log10_p = numerators - n_tokens * math.log10(self.n_tokens + smoothing * (self.n_distinct + 1))
         scored = rows.join(rare, "row", "left")
         return scored.select("carried.*", n_tokens.alias("n_tokens"), n_known.alias("n_known"), log10_p.alias("log10_p"))

@@ -1,16 +1,18 @@
-"""Byte-level BPE encoding and decoding of a corpus, from a tokenizer's JSON file alone."""
+"""Byte-level BPE encoding and decoding of a corpus, from a tokenizer's JSON file, merging by `merge_trees`."""
 
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from basketloom.llm.merge_trees import Merges, merge_words
 from basketloom.llm.ragged import ID_TYPE, cut_bytes, flags, flat_bytes, offsets_of
@@ -78,8 +80,10 @@ class Codec:
         self._byte_ids = np.array([vocabulary[letter] for letter in sorted(byte_of, key=byte_of.get)])
         self._spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)])
         self._added, self._added_ids = pa.array(list(added), pa.string()), np.array(list(added.values()), np.int64)
-        self._added_pattern = regex.compile(r"(\L<added>)" if added else "(?!)", added=added, ignore_unused=True)
-        self._word_pattern = regex.compile(WORD_PATTERN)
+        longest_first = sorted(added, key=len, reverse=True)
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # Regex engines differ in their Unicode version, and so in which of the newest characters are letters.
+        self._split = pre_tokenizers.Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str
         self.encode = ChunkCache(self._encode_chunks, list(added)).encode
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -100,7 +104,7 @@ class Codec:
     def _words(self, chunk: str) -> list[str]:
         words = []
         for place, part in enumerate(self._added_pattern.split(chunk)):
-            words += [part] if place % 2 else self._word_pattern.findall(part)
+            words += [part] if place % 2 else [word for word, _ in self._split(part)]
         return words
 
 
@@ -109,7 +113,7 @@ def _codec(definition: str) -> Codec:
     return Codec(json.loads(definition))
 
 
-def _shared_definition(rows: DataFrame, tokenizer_file: str | None):
+def _shared_definition(rows: DataFrame, tokenizer_file: str | None) -> Broadcast[str]:
     definition = share_tokenizer(rows.sparkSession, tokenizer_file)
     if not is_plain_byte_bpe(json.loads(definition.value)):
         raise ValueError("only byte-level BPE tokenizers without a normalizer are supported")

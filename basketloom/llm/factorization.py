@@ -1,9 +1,8 @@
 """A second-order factorization machine (Rendle, 2010) for rows that are sets of terms, and its fitting.
 
-    logit = bias + sum of weights[i] + (sum over pairs i < j of factors[i] . factors[j]) / number of terms
+    logit = bias + sum of weights[i] + sum over pairs i < j of factors[i] . factors[j]
 
-The sum over pairs is half of |sum of factors|^2 minus the sum of |factors|^2, and so takes linear time. It is divided
-by the row's size because two terms say less about each other the longer their text is.
+The sum over pairs is half of |sum of factors|^2 minus the sum of |factors|^2, and so takes linear time.
 """
 
 from __future__ import annotations
@@ -18,23 +17,24 @@ from basketloom.llm.ragged import ranges
 
 @dataclass(frozen=True)
 class Fitting:
-    """How a machine is fitted: by AdaGrad on the logistic loss, in batches drawn in a seeded order.
+    """How a machine is fitted: by adaptive dual averaging on the logistic loss, in batches drawn in a seeded order.
 
-    The weights are first fitted alone. The factors then join in and learn what no sum of weights explains.
+    A parameter follows its summed gradient, measured in what chance alone would give, and stays where it began until
+    that exceeds its `evidence`. So the terms and pairs that matter are learned first, and thousands of harmless words
+    in a long text do not add up to a verdict.
     """
 
     rank: int = 4
-    weight_epochs: int = 8
-    joint_epochs: int = 2
+    epochs: int = 5
     batch_rows: int = 64
-    # An epoch goes over a small training set as often as it takes to make so many steps.
-    epoch_steps: int = 100
+    # A small training set is gone over as often as it takes to make so many steps.
+    min_steps: int = 600
     weight_rate: float = 2.0
-    factor_rate: float = 0.5
-    # A term keeps a weight of exactly zero until its summed gradient is so many times what chance would give.
-    # That keeps thousands of harmless words in a long text from adding up to a verdict.
-    evidence: float = 2.5
-    factor_decay: float = 0.01
+    weight_evidence: float = 2.5
+    factor_rate: float = 0.03
+    factor_evidence: float = 5.0
+    # The spread of the random first factors, without which no factor would have a gradient.
+    factor_noise: float = 0.003
     seed: int = 0
 
 
@@ -50,40 +50,40 @@ class Machine:
     def fit(cls, terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_terms: int, how: Fitting) -> Machine:
         """Learn labels of 0 and 1. Without both values among them, every row gets their smoothed share."""
         prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
-        machine = cls(prior, np.zeros(n_terms), np.zeros((0, n_terms)))
+        machine = cls(prior, np.zeros(n_terms), np.zeros((how.rank, n_terms)))
         if labels.all() or not labels.any():
             return machine
 
-        random, learner = np.random.default_rng(how.seed), _Learner(machine, how)
-        batches = -(-len(labels) // how.batch_rows)
-        for rank, epochs in ((0, how.weight_epochs), (how.rank, how.joint_epochs)):
-            machine.factors = random.normal(0, 0.05, (rank, n_terms))
-            for _ in range(epochs * -(-how.epoch_steps // batches)):
-                for batch in np.array_split(random.permutation(len(labels)), batches):
-                    sizes = offsets[batch + 1] - offsets[batch]
-                    learner.step(terms[ranges(offsets[batch], sizes)], sizes, labels[batch])
+        random = np.random.default_rng(how.seed)
+        machine.factors += random.normal(0, how.factor_noise, machine.factors.shape)
+        learner, batches = _Learner(machine, how), -(-len(labels) // how.batch_rows)
+        for _ in range(max(how.epochs, -(-how.min_steps // batches))):
+            for batch in np.array_split(random.permutation(len(labels)), batches):
+                sizes = offsets[batch + 1] - offsets[batch]
+                learner.step(terms[ranges(offsets[batch], sizes)], sizes, labels[batch])
         return machine
 
     def predict(self, terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's probability, and for each of its terms the slope of its logit by the term's factors.
+        """Each row's probability, and for each of its terms the sum of the other terms' factors.
 
         `terms` has the term numbers of all rows one after the other, and `sizes` says how many each row has.
         """
         rows = np.repeat(np.arange(len(sizes)), sizes)
         own = self.factors.take(terms, axis=1)
         sums = np.array([np.bincount(rows, factor, len(sizes)) for factor in own]).reshape(len(own), len(sizes))
-        partners = (sums.repeat(sizes, axis=1) - own) / sizes[rows]
-        parts = self.weights[terms] + (own * partners).sum(axis=0) / 2
+        partners = sums.repeat(sizes, axis=1) - own
+        parts = self.weights[terms] + np.einsum("kn,kn->n", own, partners) / 2
         return np.exp(-np.logaddexp(0, -self.bias - np.bincount(rows, parts, len(sizes)))), partners
 
 
 class _Learner:
-    """Changes a machine in place, and keeps the sums of its past gradients."""
+    """Changes a machine in place, and keeps the sums of its past gradients and of their squares."""
 
     def __init__(self, machine: Machine, how: Fitting):
         self._machine, self._how = machine, how
-        self._pulls, self._squares = np.zeros((2, len(machine.weights)))
-        self._factor_squares = np.full((how.rank, len(machine.weights)), 0.01)
+        self._first_factors = machine.factors.copy()
+        self._factor_pulls = np.zeros_like(machine.factors)
+        self._weight_pulls, self._weight_squares, self._factor_squares = np.zeros((3, len(machine.weights)))
         self._bias_squares = 1.0
 
     def step(self, terms: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> None:
@@ -93,16 +93,19 @@ class _Learner:
         term_errors = np.repeat(errors, sizes)
         places, touched = pd.factorize(terms)
 
+        def add(totals: np.ndarray, values: np.ndarray) -> np.ndarray:
+            totals[touched] = added = totals[touched] + np.bincount(places, values)
+            return added
+
         self._bias_squares += (errors**2).sum()
         machine.bias += how.weight_rate * errors.sum() / np.sqrt(self._bias_squares)
 
-        self._pulls[touched] += np.bincount(places, term_errors)
-        self._squares[touched] += np.bincount(places, term_errors**2)
-        scores = self._pulls[touched] / np.sqrt(1 + self._squares[touched])
-        machine.weights[touched] = how.weight_rate * (scores - scores.clip(-how.evidence, how.evidence))
+        scores = add(self._weight_pulls, term_errors) / np.sqrt(1 + add(self._weight_squares, term_errors**2))
+        machine.weights[touched] = how.weight_rate * (scores - scores.clip(-how.weight_evidence, how.weight_evidence))
 
-        shrinking = how.factor_decay * np.bincount(places, 1 / np.repeat(sizes, sizes))
-        for factor, slopes, squares in zip(machine.factors, partners, self._factor_squares):
-            pull = np.bincount(places, term_errors * slopes) - shrinking * factor[touched]
-            squares[touched] += pull**2
-            factor[touched] += how.factor_rate * pull / np.sqrt(squares[touched])
+        if how.rank:
+            pulls = partners * term_errors
+            chance = np.sqrt(how.factor_noise**2 + add(self._factor_squares, (pulls**2).mean(axis=0)))
+            scores = np.array(list(map(add, self._factor_pulls, pulls))) / chance
+            beyond = 1 - how.factor_evidence / np.maximum(np.linalg.norm(scores, axis=0), how.factor_evidence)
+            machine.factors[:, touched] = self._first_factors.take(touched, axis=1) + how.factor_rate * beyond * scores

@@ -31,7 +31,6 @@ class ForestSettings:
     def fit(self, vectors: DataFrame) -> RandomForestRegressionModel:
         regressor = RandomForestRegressor(
             labelCol="win_rate",
-            weightCol="weight",
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy="all",
@@ -94,7 +93,7 @@ def cross_validate(training: TrainingSet, settings: ForestSettings = ForestSetti
                   1 - try_divide(avg(pow(win_rate - prediction, 2)), var_pop(win_rate)))""",
         ).first()
 
-    with folded.vectors("fold") as vectors:
+    with folded.vectors() as vectors:
         scores = run_together(spark, *(partial(score, vectors, fold) for fold in range(1, folds + 1)))
     return small_table(spark, scores, FOLD_SCHEMA)
 

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.errors import UnsupportedOperationException
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.plans.models.tokens import FEATURE_PREFIX
+from basketloom.plans.models.tokens import FEATURE_PREFIX, with_features
 from basketloom.plans.models.training import TrainingSet
+from basketloom.sources.storage import stage
 from basketloom.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 30
+MAX_PASSES = 100
+# The fit has converged when no coefficient would move by more than this.
+TOLERANCE = 1e-9
 # The 97.5% point of the normal distribution.
 Z_95 = 1.959964
 # A variance this many times what a token's own frequency explains means that the data does not determine it.
@@ -64,55 +66,78 @@ class LogitFit:
         return small_table(self.training.builds.sparkSession, [row], schema)
 
 
+class _Expansion(NamedTuple):
+    """The log-likelihood at some coefficients, with its gradient and information matrix."""
+
+    log_likelihood: float
+    gradient: np.ndarray
+    information: np.ndarray
+
+
 def fit_logit(training: TrainingSet) -> LogitFit:
-    """Fit by Spark's binomial regression, which takes fractional win rates and up to 4,096 features."""
+    """Maximise the likelihood by Newton steps, halving any step that would lower it.
+
+    Each step is one pass over the distinct token lists, in which Spark sums the gradient and the information matrix.
+    Only the solving is local, and for d tokens it takes a few arrays of d * d numbers.
+    """
     if not training.profile.n_obs:
         return LogitFit(training)
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        labelCol="win_rate",
-        weightCol="weight",
-        linkPredictionCol="eta",
-        fitIntercept=False,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-8,
-    )
-    with training.vectors() as vectors:
-        model = regression.fit(_mirror_one_build(vectors, training))
-        std_errors = _std_errors(model, training)
-        if std_errors is None:
-            log.warning("the win-rate logit has no unique finite solution")
-            return LogitFit(training)
-        terms = "win_rate * eta - greatest(eta, 0) - log1p(exp(-abs(eta)))"
-        (log_likelihood,) = model.transform(vectors).selectExpr(f"sum(weight * ({terms}))").first()
-    return LogitFit(training, model.coefficients.toArray().tolist(), std_errors, log_likelihood)
-
-
-def _mirror_one_build(vectors: DataFrame, training: TrainingSet) -> DataFrame:
-    """Restate one build as weighted wins and losses of its features and of their negatives.
-
-    The likelihood stays the same, but no column is constant any more. Spark's solver would drop a constant
-    feature, such as a token that every build has once, and gives no standard errors for a constant label.
-    """
-    is_first = F.col("build_id") == training.profile.first_id
-    others = vectors.where(~is_first).select("features", "win_rate", "weight")
-    outcomes = vectors.where(is_first).selectExpr(
-        "features", "stack(2, 1D, weight * win_rate / 2, 0D, weight * (1 - win_rate) / 2) AS (won, weight)"
+    lists = _distinct_lists(training)
+    occurrences = np.array([token.occurrences for token in training.tokens])
+    coefficients, step, best = np.zeros(len(occurrences)), np.zeros(len(occurrences)), -math.inf
+    for _ in range(MAX_PASSES):
+        here = _expand(lists, coefficients + step)
+        if here.log_likelihood < best * (1 + TOLERANCE):
+            step /= 2
+            continue
+        coefficients, best = coefficients + step, here.log_likelihood
+        if not _is_determined(here.information, occurrences):
+            break
+        step = np.linalg.solve(here.information, here.gradient)
+        if np.abs(step).max() < TOLERANCE:
+            std_errors = np.sqrt(np.linalg.inv(here.information).diagonal())
+            return LogitFit(training, (coefficients + step).tolist(), std_errors.tolist(), best)
+    log.warning("the win-rate logit has no unique finite solution")
+    return LogitFit(training)
+
+
+def _distinct_lists(training: TrainingSet) -> DataFrame:
+    """`indices` and `counts` of each distinct token list, with the summed `wins` and `losses` of its builds."""
+    tokens_in_order = F.expr("array_join(sort_array(split(glyph_ids, ',')), ',') AS glyph_ids")
+    outcomes = F.expr("sum(win_rate) AS wins"), F.expr("sum(1 - win_rate) AS losses")
+    vectors = with_features(training.builds.groupBy(tokens_in_order).agg(*outcomes), training.tokens)
+    sparse = vectors.withColumn("features", F.unwrap_udt("features"))
+    return stage(sparse.selectExpr("wins", "losses", "features.indices", "features.values AS counts"), "lists").rows
+
+
+def _expand(lists: DataFrame, coefficients: np.ndarray) -> _Expansion:
+    beta = F.from_json(F.lit(json.dumps(coefficients.tolist())), "array<double>")
+    effects = F.zip_with("indices", "counts", lambda index, count: beta[index] * count)
+    rated = lists.withColumn("eta", F.aggregate(effects, F.lit(0.0), lambda total, effect: total + effect))
+    rated = rated.selectExpr("*", "1 / (1 + exp(-eta)) AS p", "1 / (1 + exp(eta)) AS q").selectExpr(
+        "indices",
+        "counts",
+        "wins * least(eta, 0) - losses * greatest(eta, 0) - (wins + losses) * log1p(exp(-abs(eta))) AS fit",
+        "wins * q - losses * p AS slope",
+        "(wins + losses) * p * q AS curvature",
     )
-    negate = ElementwiseProduct(
-        scalingVec=Vectors.dense([-1.0] * len(training.tokens)), inputCol="features", outputCol="negated"
+    places = rated.selectExpr("*", "explode(sequence(0, size(indices) - 1)) AS a")
+    pairs = places.selectExpr("*", "explode(sequence(0, a)) AS b")
+    sums = pairs.groupBy(F.expr("indices[a]"), F.expr("indices[b]")).agg(
+        F.expr("sum(if(a = 0, fit, 0))"),
+        F.expr("sum(if(a = b, slope * counts[a], 0))"),
+        F.expr("sum(curvature * counts[a] * counts[b])"),
     )
-    return others.union(outcomes).union(negate.transform(outcomes).selectExpr("negated", "1 - won", "weight"))
+    rows, columns, fits, slopes, curvatures = (column.to_numpy() for column in sums.toArrow().columns)
+    information = np.zeros((len(coefficients), len(coefficients)))
+    information[rows, columns] = information[columns, rows] = curvatures
+    return _Expansion(float(fits.sum()), np.bincount(rows, slopes, len(coefficients)), information)
 
 
-def _std_errors(model: GeneralizedLinearRegressionModel, training: TrainingSet) -> list[float] | None:
-    """The standard errors, or None if the fit ran away or its information matrix is singular."""
-    summary = model.summary
-    if summary.numIterations >= MAX_ITERATIONS:
-        return None
+def _is_determined(information: np.ndarray, occurrences: np.ndarray) -> bool:
+    """False if some token adds next to no information to those before it, as a twin or a runaway coefficient does."""
     try:
-        errors = list(summary.coefficientStandardErrors)
-    except UnsupportedOperationException:
-        return None
-    inflations = (error**2 * token.occurrences for error, token in zip(errors, training.tokens))
-    return errors if all(0 < inflation < MAX_VARIANCE_INFLATION for inflation in inflations) else None
+        own_information = np.linalg.cholesky(information).diagonal() ** 2
+    except np.linalg.LinAlgError:
+        return False
+    return bool((own_information * MAX_VARIANCE_INFLATION > occurrences).all())

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.text import has_text
-from basketloom.operators.ranking import number_rows
 from basketloom.operators.skew import keyed_lookup
 from basketloom.plans.reviews.taxonomy import hand_labels
 from basketloom.sources.storage import stage
 
-# The model holds a weight per category and hashed word. With many categories, the words get fewer buckets.
-WORD_BUCKETS = 2**16
-MAX_WEIGHTS = 2**22
+# Added to the count of every word in every category.
+SMOOTHING = 0.1
 
 
 def predict_categories(reviews: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -28,19 +23,30 @@ def predict_categories(reviews: DataFrame, corpus: DataFrame) -> DataFrame:
     texts = keyed_lookup(reviews, ["review"], F.lit(True).alias("held_out"))
     examples = stage(usable.join(texts, "review", "left"), "examples").rows
     worded = reviews.where(has_text("review")).select("review_id", "review")
-    checked = worded.join(hand_labels(examples.where("held_out")), "review", "left")
-    classified = _classify(checked, examples.where("held_out IS NULL"))
-    return classified.select("review_id", "predicted_category", "hand_category")
-
-
-def _classify(rows: DataFrame, training: DataFrame) -> DataFrame:
-    categories = stage(training.select("category").distinct(), "categories")
-    if not categories.count:
-        return rows.withColumn("predicted_category", F.lit(None).cast("string"))
-    classes = number_rows(categories, ["category"], "number").selectExpr("category", "double(number - 1) AS label")
-    buckets = max(min(WORD_BUCKETS, MAX_WEIGHTS // categories.count), 1)
-    steps = [HashingTF(inputCol="words", outputCol="features", numFeatures=buckets), NaiveBayes(smoothing=0.1)]
-    words = F.regexp_extract_all(F.lower(F.upper("review")), F.lit(r"\p{L}+"), 0)
-    model = Pipeline(stages=steps).fit(training.join(classes, "category").withColumn("words", words))
-    names = classes.selectExpr("label AS prediction", "category AS predicted_category")
-    return model.transform(rows.withColumn("words", words)).join(names, "prediction", "left")
+    classified = _classify(worded, examples.where("held_out IS NULL"))
+    checked = classified.join(hand_labels(examples.where("held_out")), "review", "left")
+    return checked.select("review_id", "predicted_category", "hand_category")
+
+
+def _classify(reviews: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the likeliest of the categories that share a word with the review, or else the most frequent one.
+
+    The model is a table of word counts per category, and scoring is a join, so neither words nor categories are
+    limited. Scores are summed as decimals, which gives the same total in any order.
+    """
+    word = F.explode(F.regexp_extract_all(F.lower(F.upper("review")), F.lit(r"\p{L}+"), 0)).alias("word")
+    counts = stage(training.select("category", word).groupBy("word", "category").count(), "word-counts").rows
+    sizes = training.groupBy("category").agg(F.count("*").alias("examples"))
+    vocabulary = counts.select(F.count_distinct("word")).first()[0]
+    unseen = F.log(SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary)).alias("unseen")
+    categories = stage(counts.groupBy("category").agg(unseen).join(sizes, "category"), "categories").rows
+
+    mentions = reviews.select("review_id", word)
+    known = mentions.join(counts, "word", "left_semi").groupBy("review_id").agg(F.count("*").alias("known_words"))
+    lift = F.sum(F.log1p(F.col("count") / SMOOTHING).cast("decimal(12, 9)")).alias("lift")
+    lifts = mentions.join(counts, "word").groupBy("review_id", "category").agg(lift)
+    scored = lifts.join(categories, "category").join(known, "review_id")
+    likeliest = "min(struct(-(ln(examples) + known_words * unseen + lift) AS cost, category)).category AS likeliest"
+    most_frequent = sizes.selectExpr("min(struct(-examples AS rarity, category)).category").scalar()
+    predicted = reviews.join(scored.groupBy("review_id").agg(F.expr(likeliest)), "review_id", "left")
+    return predicted.withColumn("predicted_category", F.coalesce("likeliest", most_frequent))

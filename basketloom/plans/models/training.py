@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from basketloom.plans.models.tokens import model_tokens, with_features
 from basketloom.session import run_together
-from basketloom.sources.storage import Staged, stage
 
 log = logging.getLogger(__name__)
 
-MAX_FEATURES = 2**16
+# A model's vocabulary is held by the process that fits it, so by default one of more tokens than this is refused.
+MAX_FEATURES = 2**22
 # A fit runs in at least MIN_TASKS tasks, unless they would get fewer than MIN_TASK_ROWS rows each.
 MIN_TASKS, MIN_TASK_ROWS, MAX_TASK_ROWS = 8, 2_500, 100_000
 
@@ -39,7 +39,7 @@ class TrainingSet:
     profile: Row
 
     @classmethod
-    def of(cls, builds: DataFrame) -> TrainingSet:
+    def of(cls, builds: DataFrame, max_features: int = MAX_FEATURES) -> TrainingSet:
         usable = builds.where(is_usable()).select("build_id", "glyph_ids", "win_rate")
         summary = builds.withColumn("usable", is_usable()).selectExpr(
             "count_if(usable) AS n_obs",
@@ -49,33 +49,23 @@ class TrainingSet:
             "avg(win_rate) FILTER (WHERE usable) AS mean",
             "min(build_id) FILTER (WHERE usable) AS first_id",
         )
-        tokens, profile = run_together(builds.sparkSession, lambda: model_tokens(usable, MAX_FEATURES), summary.first)
+        tokens, profile = run_together(builds.sparkSession, lambda: model_tokens(usable, max_features), summary.first)
         log.info("learning from %d builds; %d are unusable", profile.n_obs, profile.n_skipped)
         return cls(usable, tokens, profile)
 
     @contextmanager
-    def vectors(self, *kept_apart: str) -> Iterator[DataFrame]:
-        """One row per distinct token list, cached for the passes of a fit.
+    def vectors(self) -> Iterator[DataFrame]:
+        """Every usable build with its `features`, cached for the passes of a fit.
 
-        It has the `features`, the number of such builds as `weight`, their mean `win_rate` and their lowest
-        `build_id`. So a fit costs as much as there are different builds, however often they repeat.
+        The rows are partitioned and sorted by their content alone, so that seeded sampling picks the same rows in
+        every run.
         """
-        tokens_in_order = F.expr("array_join(sort_array(split(glyph_ids, ',')), ',') AS glyph_ids")
-        distinct = self.builds.groupBy(tokens_in_order, *kept_apart).agg(
-            F.expr("double(count(*)) AS weight"),
-            # A decimal sum is the same in any order, so a rerun sees the very same labels.
-            F.expr("double(sum(CAST(win_rate AS decimal(18, 17)))) / count(*) AS win_rate"),
-            F.min("build_id").alias("build_id"),
-        )
-        cached = with_features(_in_fixed_order(stage(distinct, "distinct-builds")), self.tokens).persist()
+        for_parallelism = min(math.ceil(self.profile.n_obs / MIN_TASK_ROWS), MIN_TASKS)
+        partitions = max(for_parallelism, math.ceil(self.profile.n_obs / MAX_TASK_ROWS), 1)
+        content = ("build_id", "glyph_ids", "win_rate")
+        in_fixed_order = self.builds.repartition(partitions, *content).sortWithinPartitions(*content)
+        cached = with_features(in_fixed_order, self.tokens).persist()
         try:
             yield cached
         finally:
             cached.unpersist()
-
-
-def _in_fixed_order(builds: Staged) -> DataFrame:
-    """Partition and sort by the rows' content alone, so that seeded sampling picks the same rows in every run."""
-    for_parallelism = min(math.ceil(builds.count / MIN_TASK_ROWS), MIN_TASKS)
-    partitions = max(for_parallelism, math.ceil(builds.count / MAX_TASK_ROWS), 1)
-    return builds.rows.repartition(partitions, "build_id").sortWithinPartitions("build_id")

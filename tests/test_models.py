@@ -92,6 +92,14 @@ def test_logit_without_a_unique_finite_solution_reports_no_numbers(spark, builds
     assert rows_of(fit.goodness(), "n_obs", "log_likelihood", "pseudo_r2") == [(len(builds), None, None)]
 
 
+def test_logit_with_thousands_of_tokens(spark):
+    # Tokens come in pairs whose rates fit exactly, so every pair has the same known 2 by 2 information matrix.
+    lists = [(f"a{key}", 0.5) for key in range(2050)] + [(f"a{key},b{key}", 0.8) for key in range(2050)]
+    fit = fit_logit(TrainingSet.of(frame(spark, "glyph_builds", builds_of(*lists))))
+    np.testing.assert_allclose(fit.coefficients, [0] * 2050 + [math.log(4)] * 2050, atol=1e-9)
+    np.testing.assert_allclose(fit.std_errors, [2] * 2050 + [math.sqrt(4 + 1 / 0.16)] * 2050)
+
+
 def test_token_counts_with_a_vocabulary_too_large_to_inline(spark, odd_data):
     counts = tokens.token_counts(Tables(spark, odd_data)["glyph_builds"], inline_vocabulary=2)
     assert_matches_sql(counts, statement("token_counts"), odd_data)
@@ -134,6 +142,23 @@ def test_forest_predictions_are_repeatable_bounded_and_blind_to_token_order(spar
     assert len(outcomes) == len(dict(outcomes))
 
 
+def test_the_forest_learns_from_every_build_however_often_it_repeats(spark, tmp_path):
+    builds = builds_of(*[("a", 0.9), ("b", 0.7)] * 2000)
+    predictions = queries.win_rate_forest(spark, write_tables(tmp_path, glyph_builds=builds)).collect()
+    assert max(abs(row.prediction - builds[row.build_id]["win_rate"]) for row in predictions) < 0.01
+
+
+def test_the_forest_explains_most_of_the_variance_even_beside_a_list_that_is_half_the_table(spark, tmp_path):
+    builds = usable(source_rows(data_folder("sf0.01"), "glyph_builds"))
+    predicted = dict(rows_of(queries.win_rate_forest(spark, data_folder("sf0.01")), "build_id", "prediction"))
+    errors = [build["win_rate"] - predicted[build["build_id"]] for build in builds]
+    assert 1 - np.mean(np.square(errors)) / np.var([build["win_rate"] for build in builds]) >= 0.5
+
+    popular = [{**builds[0], "build_id": -key, "win_rate": 0.9} for key in range(1, len(builds))]
+    crowded = queries.win_rate_forest(spark, write_tables(tmp_path, glyph_builds=builds + popular))
+    assert crowded.where("build_id = -1").first().prediction == pytest.approx(0.9, abs=0.02)
+
+
 def test_the_token_that_decides_the_win_rate_is_the_important_one(spark, tmp_path):
     builds = builds_of(*[(f"{key % 3},{key % 5}" + ",ace" * (key % 2), 0.2 + key % 2 / 2) for key in range(60)])
     shares = dict(rows_of(queries.win_rate_token_importance(spark, write_tables(tmp_path, glyph_builds=builds))))
@@ -159,6 +184,17 @@ def test_held_out_rows_are_not_learned_and_case_does_not_matter(spark):
     assert predicted(corpus[2:]) == [(1, None, None), (2, None, "unseen")]
 
 
+def test_thousands_of_categories_each_keep_their_own_words(spark):
+    # Made-up words, one for each category.
+    words = ["".join("абвгдежзик"[int(digit)] for digit in str(key)) for key in range(3000)]
+    corpus = [(1, key, f"отзыв {word}", f"c{key}", None) for key, word in enumerate(words)]
+    corpus = small_table(spark, corpus, "file_id bigint, pos int, review string, category string, subcategory string")
+    reviews = [(key, f"{words[key]}, такой отзыв") for key in range(0, 3000, 100)]
+    reviews = small_table(spark, [*reviews, (-1, "unheard of")], "review_id bigint, review string")
+    expected = [(-1, "c0", None), *((key, f"c{key}", None) for key in range(0, 3000, 100))]
+    assert_same_rows(predict_categories(reviews, corpus), expected)
+
+
 def test_next_week_orders_are_ranked_better_than_by_chance(spark):
     users = queries.next_week_order_model(spark, data_folder("sf0.1")).toPandas()
     buyers, others = (users.probability[users.ordered == outcome].to_numpy() for outcome in (1, 0))

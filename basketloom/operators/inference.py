@@ -23,7 +23,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from basketloom.operators.layout import cluster_for_write
 from basketloom.shipping import ship_package
-from basketloom.sources.storage import Folder, appending, scratch_folder
+from basketloom.sources.storage import Folder, appending, scratch_folder, stage
+
+# A try saves its answers at most so many times, however many rows it has.
+MAX_SAVES = 64
+# How many rows each task asks about before the model's speed is known.
+FIRST_ROWS_PER_TASK = 500
 
 
 class Request(NamedTuple):
@@ -75,14 +80,18 @@ class Question:
 class Pacing:
     """At most `tasks` times `calls_per_task` calls run at once; by default there is a task for each core.
 
-    Answers are saved whenever each task has asked about `rows_per_task` rows, so a lost executor or a stopped job
-    repeats no more calls than that. `pause` is the number of seconds between tries.
+    Answers are saved about every `save_seconds`, judging by the speed so far, or else whenever each task has asked
+    about `rows_per_task` rows, but no more than `MAX_SAVES` times. A stopped job repeats only the calls since the last
+    save. `pause` is the number of seconds between tries. With `ask_again`, rows that an earlier run left with
+    'no_answer', as after an outage, are asked about again.
     """
 
     tasks: int | None = None
     calls_per_task: int = 1
-    rows_per_task: int = 500
+    rows_per_task: int | None = None
+    save_seconds: float = 600.0
     pause: float = 1.0
+    ask_again: bool = False
 
 
 def batch_infer(
@@ -90,14 +99,25 @@ def batch_infer(
 ) -> DataFrame:
     """The rows with `attempts`, the usable `response` and its `parsed` form, or the last try's `failure`.
 
-    The failure is 'no_answer' or 'unparsable'. All outcomes are kept under `store` by the unique column `key`.
+    The failure is 'no_answer' or 'unparsable'. All outcomes are kept under `store` by the unique column `key` and
+    the text that was asked about, so a row whose text has changed is asked about anew.
     """
     ship_package(rows.sparkSession)
+    if pacing.ask_again and Folder(rows.sparkSession, store).names():
+        unanswered = _all_tries(rows, key, question, model, store, pacing).where("failure = 'no_answer'")
+        again = rows.join(stage(unanswered.select(key), "unanswered").rows, key, "left_semi")
+        _all_tries(again.select(*rows.columns), key, question, model, store, pacing, forget_silence=True)
+    return _all_tries(rows, key, question, model, store, pacing)
+
+
+def _all_tries(
+    rows: DataFrame, key: str, question: Question, model: Model, store: str, pacing: Pacing, forget_silence: bool = False
+) -> DataFrame:
     pending = model.add_context(rows)
     asked_columns = pending.columns
     finished = []
     for number in range(1, question.tries + 1):
-        answered = _Try(number, question, model, pacing).run(pending, key, f"{store}/attempt={number}")
+        answered = _Try(number, question, model, pacing).run(pending, key, f"{store}/attempt={number}", forget_silence)
         settled = answered if number == question.tries else answered.where("parsed IS NOT NULL")
         finished.append(settled.withColumn("attempts", F.lit(number)))
         pending = answered.where("parsed IS NULL").select(*asked_columns)
@@ -118,34 +138,50 @@ class _Try:
     model: Model
     pacing: Pacing
 
-    def run(self, rows: DataFrame, key: str, path: str) -> DataFrame:
+    def run(self, rows: DataFrame, key: str, path: str, forget_silence: bool) -> DataFrame:
         """The rows with this try's `answer` and `parsed`, asking only about those that `path` does not hold yet."""
         spark = rows.sparkSession
-        resumed = Folder(spark, path).exists()
-        unasked = rows
-        if resumed:
-            unasked = rows.join(spark.read.schema(rows.select(key).schema).parquet(path), key, "left_anti")
-        for portion in self._portions(unasked, key):
+        if not Folder(spark, path).exists():
+            return spark.read.schema(self._ask_all(rows, key, path)).parquet(path)
+
+        text_hash, identity = F.xxhash64(self.question.text).alias("text_hash"), [key, "text_hash"]
+        hashed = rows.select("*", text_hash)
+
+        def stored() -> DataFrame:
+            return spark.read.schema(self._ask(rows).schema).parquet(path).select(key, text_hash, "answer", "parsed")
+
+        asked = stored().where("answer IS NOT NULL") if forget_silence else stored()
+        self._ask_all(hashed.join(asked, identity, "left_anti").select(*rows.columns), key, path)
+        best = stored().groupBy(*identity).agg(F.expr("max_by(struct(answer, parsed), answer IS NOT NULL) AS best"))
+        return hashed.join(best, identity).select(*rows.columns, "best.*")
+
+    def _ask_all(self, rows: DataFrame, key: str, path: str) -> StructType:
+        """Add the answered rows to `path`, and return their schema."""
+        for portion in self._portions(rows, key):
             answered = self._ask(portion)
             appending(answered).parquet(path)
-        stored = spark.read.schema(answered.schema).parquet(path)
-        return stored.join(rows, key, "left_semi") if resumed else stored
+        return answered.schema
 
     def _portions(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
         """The rows in one or more parts, each spread evenly over the allowed number of tasks."""
-        spark, count = rows.sparkSession, rows.count()
+        spark, count, pacing = rows.sparkSession, rows.count(), self.pacing
         if count and self.number > 1:
-            time.sleep(self.pacing.pause)
-        tasks = max(min(self.pacing.tasks or spark.sparkContext.defaultParallelism, count), 1)
-        portions = math.ceil(count / (tasks * self.pacing.rows_per_task))
-        if portions <= 1:
+            time.sleep(pacing.pause)
+        tasks = max(min(pacing.tasks or spark.sparkContext.defaultParallelism, count), 1)
+        slices = min(math.ceil(count / (tasks * (pacing.rows_per_task or FIRST_ROWS_PER_TASK))), MAX_SAVES)
+        if slices <= 1:
             yield rows.repartition(tasks)
             return
         queue = Folder(spark, scratch_folder(spark, "questions"))
-        numbered = rows.withColumn("portion_no", F.pmod(F.xxhash64(key), F.lit(portions)))
-        cluster_for_write(numbered, ["portion_no"]).write.partitionBy("portion_no").parquet(queue.path, mode="append")
-        for name in queue.names():
-            yield spark.read.schema(rows.schema).parquet(f"{queue.path}/{name}").repartition(tasks)
+        numbered = rows.withColumn("slice_no", F.pmod(F.xxhash64(key), F.lit(slices)))
+        cluster_for_write(numbered, ["slice_no"]).write.partitionBy("slice_no").parquet(queue.path, mode="append")
+        waiting, taken = [f"{queue.path}/{name}" for name in queue.names()], 1
+        while waiting:
+            started = time.monotonic()
+            yield spark.read.schema(rows.schema).parquet(*waiting[:taken]).repartition(tasks)
+            waiting = waiting[taken:]
+            if pacing.rows_per_task is None:
+                taken = max(int(taken * pacing.save_seconds / (time.monotonic() - started)), 1)
 
     def _ask(self, rows: DataFrame) -> DataFrame:
         """Call the model about each row and read its answer. Rows that need no further try lose their context."""

@@ -9,6 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# `split_array` follows brackets to this depth.
+SPLIT_DEPTH = 16
+
+_STRING = r'''"(?:[^"\\]++|\\.)*+"'''
+_BLANK = r"[ \t\r\n]*+"
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Make the session parse objects with a repeated key, keeping its last value, instead of rejecting them."""
@@ -27,6 +33,21 @@ def parse_document(text: Column) -> Column:
     return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
+def split_array(text: Column) -> Column:
+    """The texts between the outermost commas of an array, found by quotes and brackets alone and not yet parsed.
+
+    The whole is valid JSON exactly if each of them is. Null for a text that does not look like one array, or that
+    nests deeper than `SPLIT_DEPTH`. The quantifiers are possessive, so matching takes linear time and no stack.
+    """
+    nested = _STRING
+    for _ in range(SPLIT_DEPTH):
+        nested = rf'''{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'''
+    element = rf'''(?:[^"\[\]{{}},]++|{nested})*+'''
+    is_array = text.rlike(rf"(?s)\A{_BLANK}\[{element}(?:,{element})*+\]{_BLANK}\z")
+    next_element = rf"(?s)\G(?:\A{_BLANK}\[(?!{_BLANK}\])|,)({element})"
+    return F.when(is_array, F.regexp_extract_all(text, F.lit(next_element), 1))
+
+
 def member(value: Column | str, *path: str | int) -> Column:
     """The variant at a path of keys and array positions; null if absent. A JSON null counts as present."""
     steps = "".join(f"[{step}]" if isinstance(step, int) else f"['{step}']" for step in path)

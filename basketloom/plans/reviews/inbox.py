@@ -7,13 +7,17 @@ they do not say at which position of its file a record stands, and expect the sa
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.json_values import allow_repeated_keys, as_array, as_string, member, parse_document
+from basketloom.functions import large_json
+from basketloom.functions.json_values import allow_repeated_keys, as_string, member, parse_document, split_array
 from basketloom.functions.text import strip
 from basketloom.plans.reviews.vocabulary import REVIEW_KEY
+from basketloom.shipping import ship_package
 from basketloom.sources.storage import stage, with_row_count
 
 log = logging.getLogger(__name__)
@@ -38,6 +42,11 @@ def is_text() -> Column:
     return ~is_json() & ~is_csv()
 
 
+def read_lines(files: DataFrame) -> DataFrame:
+    """`file_id`, `pos` and `review` of each line of the text files that is not blank, stripped."""
+    return files.where(is_text()).select("file_id", F.posexplode(_lines()).alias("pos", "review"))
+
+
 def read_items(files: DataFrame, heading: str = REVIEW_HEADING) -> DataFrame:
     """`file_id`, `file_name`, `pos`, `review`, `raw_json` and `problem` of every item, in one pass over the files.
 
@@ -46,27 +55,23 @@ def read_items(files: DataFrame, heading: str = REVIEW_HEADING) -> DataFrame:
       nor an element with a review text is kept whole in `raw_json`.
     - A CSV file has one for each record: the field under `heading`, or null if that is empty.
     - Invalid JSON, or CSV without the heading, has just one item, which names the `problem`.
+
+    A file's task only cuts it into pieces, and many tasks share the parsing of those.
     """
     allow_repeated_keys(files.sparkSession)
-    opened = files.withColumns(
-        {
-            "root": F.when(is_json(), parse_document(F.col("content"))),
-            "column_no": F.when(is_csv(), _column_no(heading)),
-        }
-    )
-    items = (
-        F.when(is_text(), F.transform(_lines(), lambda line: _item(review=line)))
-        .when(F.col("column_no") > 0, F.transform(_records(), lambda record: _item(review=_review_field(record))))
-        .when(F.col("root").isNotNull(), _json_items(F.col("root")))
-        .otherwise(F.array(_item(problem=F.when(is_json(), "invalid_json").otherwise("no_review_column"))))
-    )
-    numbered = opened.select("file_id", "file_name", F.posexplode(items).alias("pos", "item"))
-    return numbered.select("file_id", "file_name", "pos", "item.*")
+    items = stage(_parse(_pieces(files, heading).hint("rebalance")), "inbox").rows
+    doubtful, settled = items.where("problem = 'invalid_json'"), items.where("NOT problem <=> 'invalid_json'")
+    if doubtful.isEmpty():
+        return items.drop("is_root")
+    ship_package(files.sparkSession)
+    reread = stage(doubtful.mapInArrow(_read_without_limits, doubtful.schema), "large-json").rows
+    invalid = reread.where("problem IS NOT NULL").dropDuplicates(["file_id"])
+    return settled.union(reread).join(invalid, "file_id", "left_anti").union(invalid).drop("is_root")
 
 
 def load_reviews(files: DataFrame, report_folder: str) -> DataFrame:
     """The items of the readable files, parsed once. The other files are listed in `report_folder` and logged."""
-    items, path = stage(read_items(files), "inbox").rows, f"{report_folder}/unreadable_files"
+    items, path = read_items(files), f"{report_folder}/unreadable_files"
     skipped, counted = with_row_count(items.where("problem IS NOT NULL").select("file_id", "file_name", "problem"))
     skipped.write.mode("overwrite").json(path)
     if counted.get["rows"]:
@@ -74,23 +79,63 @@ def load_reviews(files: DataFrame, report_folder: str) -> DataFrame:
     return items.where("problem IS NULL").drop("problem")
 
 
-def _item(**fields: Column) -> Column:
-    absent = F.expr("string(NULL)")
-    return F.struct(*(fields.get(name, absent).alias(name) for name in ("review", "raw_json", "problem")))
+def _pieces(files: DataFrame, heading: str) -> DataFrame:
+    """A row for each line, CSV record or array element. Other JSON is one piece, and CSV without the heading a null."""
+    opened = files.withColumns(
+        {
+            "elements": F.when(is_json(), split_array(F.col("content"))),
+            "column_no": F.when(is_csv(), _column_no(heading)),
+        }
+    )
+    pieces = (
+        F.when(is_text(), _lines())
+        .when(F.col("column_no") > 0, _records())
+        .otherwise(F.coalesce("elements", F.array(F.when(is_json(), F.col("content")))))
+    )
+    cut = opened.select("file_id", "file_name", "column_no", F.isnull("elements").alias("is_root"), pieces.alias("all"))
+    return cut.select("*", F.posexplode_outer("all").alias("pos", "piece")).drop("all").where("pos IS NOT NULL")
+
+
+def _parse(pieces: DataFrame) -> DataFrame:
+    """The item of each piece. JSON that needs a second look has the problem 'invalid_json', and itself as `raw_json`."""
+    is_uncut_array = F.col("is_root") & F.col("piece").rlike(r"\A\s*+\[")
+    parsed = pieces.withColumn("value", F.when(is_json() & ~is_uncut_array, parse_document(F.col("piece"))))
+    text = F.coalesce(F.when(~F.col("is_root"), member("value", REVIEW_KEY)), "value")
+    review = F.when(is_text(), F.col("piece")).when(F.col("column_no") > 0, _review_field(F.col("piece")))
+    is_refused, lacks_column = is_json() & F.isnull("value"), is_csv() & F.isnull("piece")
+    return parsed.withColumn("review", review.otherwise(as_string(text))).select(
+        *("file_id", "file_name", "is_root", "pos", "review"),
+        F.when(is_refused, F.col("piece")).when(F.isnull("review"), F.to_json("value")).alias("raw_json"),
+        F.when(is_refused, "invalid_json").when(lacks_column, "no_review_column").alias("problem"),
+    )
 
 
-def _lines() -> Column:
-    return F.array_remove(F.transform(F.split("content", "[\r\n]+"), strip), "")
+def _read_without_limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in batch.to_pylist():
+            yield pa.RecordBatch.from_pylist(list(_items_of(piece)), batch.schema)
 
 
-def _json_items(root: Column) -> Column:
-    def item(value: Column, text: Column) -> Column:
-        return F.when(text.isNull(), _item(raw_json=F.to_json(value))).otherwise(_item(review=text))
+def _items_of(piece: dict) -> Iterator[dict]:
+    """The item of a JSON piece, the items of an array that could not be cut, or the piece with its problem."""
+    try:
+        value = large_json.shallow_value(piece["raw_json"] or "")
+    except ValueError:
+        yield piece | {"raw_json": None}
+        return
+    if piece["is_root"] and isinstance(value, list):
+        for pos, element in enumerate(large_json.elements(piece["raw_json"])):
+            yield from _items_of(piece | {"is_root": False, "pos": pos, "raw_json": element})
+        return
+    text = value.get(REVIEW_KEY) if isinstance(value, dict) and not piece["is_root"] else value
+    if isinstance(text, str):
+        yield piece | {"review": text.encode(errors="replace").decode(), "raw_json": None, "problem": None}
+    else:
+        yield piece | {"raw_json": piece["raw_json"].strip(), "problem": None}
 
-    def element(value: Column) -> Column:
-        return item(value, as_string(F.coalesce(member(value, REVIEW_KEY), value)))
 
-    return F.coalesce(F.transform(as_array(root), element), F.array(item(root, as_string(root))))
+def _lines() -> Column:
+    return F.array_remove(F.transform(F.split("content", "[\r\n]+"), strip), "")
 
 
 def _records() -> Column:

@@ -41,6 +41,8 @@ class Profile:
     """How many hand-labelled reviews the prompt shows for each category, beside the category's count."""
     tries: int = 1
     max_tokens: int = 200
+    max_prompt_entries: int = 250_000
+    """A prompt with more labels or examples than this would fit no model, so building it fails."""
 
     @property
     def offers(self) -> dict[str, Offer]:

@@ -16,9 +16,6 @@ from basketloom.plans.reviews.vocabulary import CATEGORY_KEY, SUBCATEGORY_KEY, T
 from basketloom.session import run_together
 from basketloom.sources.storage import Staged
 
-# A prompt is one text. With more labels or examples than this it would fit no model, so building it fails.
-MAX_PROMPT_ENTRIES = 250_000
-
 
 def offered_labels(taxonomy: Taxonomy, profiles: Sequence[Profile]) -> DataFrame:
     """`profile`, `kind`, `place` and `label` of every label in the profiles' prompts."""
@@ -42,8 +39,8 @@ def prompt_template(taxonomy: Taxonomy, profile: Profile) -> PromptTemplate:
     """The instructions and label lists before a review, and the answer format after it."""
     labels, examples = run_together(
         taxonomy.corpus.sparkSession,
-        lambda: _lists(offered_labels(taxonomy, [profile]).select("kind", "place", "label")),
-        lambda: _examples(taxonomy, profile.examples),
+        lambda: _lists(offered_labels(taxonomy, [profile]).select("kind", "place", "label"), profile),
+        lambda: _examples(taxonomy, profile),
     )
     lines = ["Разметь отзыв покупателя о сервисе доставки продуктов.", "", "Категории:"]
     for category in labels[CATEGORY]:
@@ -59,20 +56,20 @@ def prompt_template(taxonomy: Taxonomy, profile: Profile) -> PromptTemplate:
     return PromptTemplate("\n".join(lines), f"\n\n{request}\n{answer}")
 
 
-def _examples(taxonomy: Taxonomy, count: int) -> dict[str, list[Row]]:
+def _examples(taxonomy: Taxonomy, profile: Profile) -> dict[str, list[Row]]:
     """Per category, its first examples, each with the category's count `n`."""
-    if count == 0:
+    if not profile.examples:
         return defaultdict(list)
     counts = taxonomy.known(CATEGORY).selectExpr("label AS category", "n")
-    examples = category_examples(taxonomy.corpus, count).join(counts, "category")
-    return _lists(examples.selectExpr("category", "example_no", "struct(example, n)"))
+    examples = category_examples(taxonomy.corpus, profile.examples).join(counts, "category")
+    return _lists(examples.selectExpr("category", "example_no", "struct(example, n)"), profile)
 
 
-def _lists(entries: DataFrame) -> dict[str, list]:
+def _lists(entries: DataFrame, profile: Profile) -> dict[str, list]:
     """Rows of a list's name, a place and a value, as the values of each list in order."""
-    rows = entries.limit(MAX_PROMPT_ENTRIES + 1).collect()
-    if len(rows) > MAX_PROMPT_ENTRIES:
-        raise ValueError(f"the prompt would list over {MAX_PROMPT_ENTRIES} entries; use a profile with limits")
+    rows = entries.limit(profile.max_prompt_entries + 1).collect()
+    if len(rows) > profile.max_prompt_entries:
+        raise ValueError(f"the prompt would list over {profile.max_prompt_entries} entries; use a profile with limits")
     lists = defaultdict(list)
     for name, _, value in sorted(rows):
         lists[name].append(value)

@@ -24,7 +24,7 @@ REPLAY_PACING = Pacing(rows_per_task=500_000, pause=0)
 
 def read_review_lines(spark: SparkSession, data: str) -> DataFrame:
     """The reviews in the inbox's plain-text files, one per line."""
-    return inbox.read_items(_inbox(spark, data).where(inbox.is_text())).select("file_id", "pos", "review")
+    return inbox.read_lines(_inbox(spark, data))
 
 
 def read_review_json(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def labelled_corpus(spark: SparkSession, data: str) -> DataFrame:
 
 def review_taxonomy(spark: SparkSession, data: str) -> DataFrame:
     """The ranked categories, subcategories and tags of the hand-labelled corpus."""
-    return _taxonomy(spark, data).ranked()
+    return _labels(spark, data).ranked()
 
 
 def category_examples(spark: SparkSession, data: str, count: int = 3, max_chars: int = 200) -> DataFrame:
@@ -56,7 +56,7 @@ def category_examples(spark: SparkSession, data: str, count: int = 3, max_chars:
 
 def prompt_label_lists(spark: SparkSession, data: str) -> DataFrame:
     """The labels that each profile offers to the model, in order."""
-    return prompts.offered_labels(_taxonomy(spark, data), list(PROFILES.values()))
+    return prompts.offered_labels(_labels(spark, data), list(PROFILES.values()))
 
 
 def review_prompts(spark: SparkSession, data: str) -> DataFrame:
@@ -100,7 +100,7 @@ def tag_matches(spark: SparkSession, data: str) -> DataFrame:
     counts, known = run_together(
         spark,
         lambda: stage(mentions.groupBy("raw_tag").agg(F.count("*").alias("n")), "raw-tags").rows,
-        lambda: _taxonomy(spark, data),
+        lambda: _labels(spark, data),
     )
     kind = "CASE WHEN tag IS NULL THEN 'none' WHEN tag = raw_tag THEN 'exact' ELSE 'contains' END AS match_kind"
     return counts.join(repair.match_tags(counts, known), "raw_tag", "left").selectExpr("raw_tag", "tag", kind, "n")
@@ -184,6 +184,10 @@ def _taxonomy(spark: SparkSession, data: str) -> Taxonomy:
     return Taxonomy.learn(labelled_corpus(spark, data))
 
 
+def _labels(spark: SparkSession, data: str) -> Taxonomy:
+    return Taxonomy.count_labels(labelled_corpus(spark, data))
+
+
 def _reviews(spark: SparkSession, data: str) -> DataFrame:
     return use_all_cores(Tables(spark, data)["reviews"])
 
@@ -213,4 +217,4 @@ def _settled_label_pairs(spark: SparkSession, data: str) -> DataFrame:
     """The distinct pairs of category and subcategory in usable answers, counted before they are repaired."""
     pair = F.expr("struct(parsed.category, parsed.subcategory) AS parsed")
     pairs = _parsed(spark, data).groupBy(pair).agg(F.count("parsed").alias("n")).where("n > 0")
-    return settle_labels(pairs, _taxonomy(spark, data), ADVANCED)
+    return settle_labels(pairs, _labels(spark, data), ADVANCED)

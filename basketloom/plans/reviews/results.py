@@ -4,9 +4,11 @@
     accepted/           JSON Lines with the Russian keys of the labelled files
     accepted_csv/       the same rows for spreadsheets, if asked for
     rejected/           the reviews without labels, and why
+    label_counts/       the total and the count of every label, when labelling files
     unreadable_files/   input files that gave no reviews, when labelling files
 
-To ask another model, or to ask again about rejected reviews or with a changed prompt, use a new folder.
+A review whose text has changed is asked about anew, and `Pacing.ask_again` does so for those that met an outage.
+To ask another model, or with a changed prompt, use a new folder.
 """
 
 from __future__ import annotations
@@ -53,14 +55,16 @@ def annotate_files(files: DataFrame, annotator: Annotator, output: str, also_csv
     run_together(
         files.sparkSession,
         lambda: _save(labelled, ["file_id", "file_name", "pos"], output, also_csv),
-        lambda: log_summary(labelled),
+        lambda: report_counts(labelled, output),
     )
     return labelled.drop("review_id")
 
 
-def log_summary(labelled: DataFrame) -> None:
-    """Log the number of accepted reviews, their number per category, and the most frequent tags."""
-    leaders = top_per_group(label_counts(labelled), ["kind"], [F.desc("n"), "first_seen"], LOGGED_CATEGORIES)
+def report_counts(labelled: DataFrame, output: str) -> None:
+    """Save the number of accepted reviews in total and for every label, and log the leading categories and tags."""
+    counts = stage(label_counts(labelled), "label-counts").rows
+    counts.drop("first_seen").write.mode("overwrite").json(f"{output}/label_counts")
+    leaders = top_per_group(counts, ["kind"], [F.desc("n"), "first_seen"], LOGGED_CATEGORIES)
     shown = leaders.where(f"kind IN ('total', 'category') OR (kind = 'tag' AND place <= {LOGGED_TAGS})")
     for kind, _, label, count in sorted(shown.select("kind", "place", "label", "n").collect()):
         log.info("%s %s: %d", kind, label, count)

@@ -71,6 +71,12 @@ class Taxonomy:
 
     @classmethod
     def learn(cls, corpus: DataFrame) -> Taxonomy:
+        """Store the parsed corpus, so that examples and hand labels need no further parsing, and count its labels."""
+        return cls.count_labels(stage(corpus, "corpus").rows)
+
+    @classmethod
+    def count_labels(cls, corpus: DataFrame) -> Taxonomy:
+        """For a job that reads only the labels."""
         lists = corpus.selectExpr(
             "file_id",
             "pos",

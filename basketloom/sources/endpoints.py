@@ -10,6 +10,7 @@ from functools import reduce
 from operator import getitem
 from typing import NamedTuple
 
+from basketloom.functions.large_json import refuse_constant
 from basketloom.operators.inference import Request
 
 TOP_P = 0.9
@@ -77,9 +78,5 @@ class Endpoint:
         provider = PROVIDERS[self.provider]
         body = json.dumps(provider.body(request, self.model), ensure_ascii=False).encode()
         reply = self.post(self.address.rstrip("/") + provider.path, body, self.timeout)
-        text = reduce(getitem, provider.answer_at, json.loads(reply, parse_constant=_refuse))
+        text = reduce(getitem, provider.answer_at, json.loads(reply, parse_constant=refuse_constant))
         return text.strip() if isinstance(text, str) else None
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"the reply holds {constant}, which is not JSON")

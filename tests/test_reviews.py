@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,50 @@ def test_labelling_files_reports_skipped_files_and_totals(spark, odd_data, tmp_p
     problems = sorted(item["problem"] for item in saved_objects(tmp_path / "unreadable_files"))
     assert problems == ["invalid_json"] * 3 + ["no_review_column"] * 3
     assert f"total : {len(rows)}" in caplog.messages
+    counts = {item["label"]: item["n"] for item in saved_objects(tmp_path / "label_counts") if item["kind"] == "category"}
+    assert counts == Counter(row.category for row in rows)
+
+
+def json_items(spark, *contents: str | None):
+    files = [{"file_id": key, "file_name": "a.json", "content": content} for key, content in enumerate(contents)]
+    return inbox.read_items(frame(spark, "review_files", files))
+
+
+def test_a_json_array_of_140_megabytes_is_read_in_order_by_several_tasks(spark):
+    element = "concat('{\"отзыв\": \"', number, repeat('x', 1000), '\"}')"
+    content = f"concat('[', array_join(transform(sequence(0, 140000 + id), number -> {element}), ','), ']') AS content"
+    items = inbox.read_items(spark.range(1).selectExpr("id AS file_id", "'a.json' AS file_name", content))
+    assert items.where("review = concat(pos, repeat('x', 1000))").count() == items.count() == 140_001
+    assert len(items.inputFiles()) > 1
+
+
+def test_elements_beyond_the_limits_of_sparks_parser_are_read_and_lose_no_other(spark):
+    long_text, long_number, deep = "я" * 21_000_000, "9" * 1200, "[" * 30_000 + "]" * 30_000
+    items = json_items(
+        spark,
+        f'["a", {{"отзыв": "{long_text}\\n"}}, {long_number}]',
+        f'["b", {deep}, {{"x": {deep}, "отзыв": "c"}}]',
+        f'{{"отзыв": {long_number}}}',
+    )
+    assert rows_of(items, "file_id", "pos", "review", "raw_json", "problem") == [
+        (0, 0, "a", None, None),
+        (0, 1, long_text + "\n", None, None),
+        (0, 2, None, long_number, None),
+        (1, 0, "b", None, None),
+        (1, 1, None, deep, None),
+        (1, 2, "c", None, None),
+        (2, 0, None, f'{{"отзыв": {long_number}}}', None),
+    ]
+
+
+def test_a_json_file_with_any_flaw_gives_only_its_problem(spark):
+    flawed = ['["a",]', '[,"a"]', '["a" "b"]', '["a"] x', '["a", NaN]', '["a", [1}]', '["a", {"b" 1}]', '["a", "b']
+    flawed += ['["a"]]', '["a", 01]', '["a", "\t"]', "[" * 50_000, "[" * 40 + "1," + "]" * 40, "\f[]", " ", None]
+    items = json_items(spark, *flawed, " [ \n] ", r'["a,]\"", ["[", {"}": ","}]]')
+    valid = len(flawed) + 1
+    expected = [(key, None, None, "invalid_json") for key in range(len(flawed))]
+    expected += [(valid, 'a,]"', None, None), (valid, None, '["[",{"}":","}]', None)]
+    assert_same_rows(items.select("file_id", "review", "raw_json", "problem"), expected)
 
 
 def test_very_long_fields_and_cut_off_files_are_read_whole(spark):

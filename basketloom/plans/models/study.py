@@ -10,14 +10,14 @@ from basketloom.plans.models.forest import Forest, ForestSettings, cross_validat
 from basketloom.plans.models.logit import LogitFit, fit_logit
 from basketloom.plans.models.training import TrainingSet
 from basketloom.session import run_together
-from basketloom.sources.csv_files import csv_reader, csv_writer
+from basketloom.sources.csv_files import csv_writer, read_dump
 from basketloom.sources.schemas import SCHEMAS
 from basketloom.sources.storage import stage
 
 
 def read_builds_csv(spark: SparkSession, path: str) -> DataFrame:
     """The builds in a CSV file or folder, parsed once for the several passes of a study."""
-    builds = csv_reader(spark, SCHEMAS["glyph_builds"], keep_empty_text=True).load(path)
+    builds = read_dump(spark, path, SCHEMAS["glyph_builds"], keep_empty_text=True)
     return stage(builds.select("build_id", "glyph_ids", "win_rate"), "builds").rows
 
 

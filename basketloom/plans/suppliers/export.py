@@ -17,7 +17,13 @@ from basketloom.functions.text import portable_name
 from basketloom.operators.layout import cluster_for_write
 from basketloom.operators.ranking import number_rows
 from basketloom.plans.suppliers.extract import FILE_SCHEMA, HEADINGS, SUPPLIER, month_start
-from basketloom.plans.suppliers.summaries import BRANDS_BY_FORMAT, CrossTable, supplier_summary, supplier_totals
+from basketloom.plans.suppliers.summaries import (
+    BRANDS_BY_FORMAT,
+    CrossTable,
+    export_totals,
+    supplier_summary,
+    supplier_totals,
+)
 from basketloom.sources.csv_files import csv_reader, csv_writer
 from basketloom.sources.storage import Folder, stage
 from basketloom.sources.tables import no_rows
@@ -35,12 +41,16 @@ class SupplierExport:
         self.path = f"{root}/month={month_start(month):%Y%m}"
 
     def publish(self, extract: DataFrame, layout: CrossTable = BRANDS_BY_FORMAT) -> DataFrame:
-        """Replace the month's export, read it back, and return one row per supplier that says if it `matches`."""
+        """Replace the month's export, read it back, and return one row per supplier that says if it `matches`.
+
+        The extract is computed twice: once for the summaries and totals together, and once for the data files.
+        """
         extract = extract.where(F.col(SUPPLIER).isNotNull())
-        totals = stage(supplier_totals(extract).withColumn("supplier", folder_name()), "supplier-totals").rows
+        summed = stage(supplier_summary(extract, layout, **export_totals()), "supplier-summaries").rows
+        totals = summed.where("is_total").select(SUPPLIER, *export_totals(), folder_name().alias("supplier"))
         folders = totals.select(SUPPLIER, "supplier")
         self.write_data(extract.join(folders, SUPPLIER))
-        summaries = supplier_summary(extract, layout).join(folders, SUPPLIER)
+        summaries = summed.drop(*export_totals()).join(folders, SUPPLIER)
         self._write(summaries, "summary", ["is_total", layout.row_title], "append")
         return self._reconcile(totals)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import MONEY
-from basketloom.sources.csv_files import csv_reader
+from basketloom.sources.csv_files import read_dump
 from basketloom.sources.storage import stage
 from basketloom.sources.warehouse import Warehouse
 
@@ -86,7 +86,7 @@ def extract_from_csv(spark: SparkSession, path: str, month: str, suppliers: Supp
 
     The dump is parsed once into a scratch table, as an export goes over its extract several times.
     """
-    dump = csv_reader(spark, FILE_SCHEMA).load(path).toDF(*HEADINGS)
+    dump = read_dump(spark, path, FILE_SCHEMA).toDF(*HEADINGS)
     return stage(_select(dump, month, suppliers), "extract").rows
 
 

@@ -38,27 +38,33 @@ def supplier_label() -> Column:
 
 def supplier_totals(extract: DataFrame) -> DataFrame:
     """Each supplier's label, rows, rows with a name, and cost: what its export has to add up to."""
-    return extract.groupBy(SUPPLIER).agg(
-        F.coalesce(F.min(supplier_label()), F.col(SUPPLIER).cast("string")).alias("label"),
-        F.count("*").alias("source_rows"),
-        F.count("cntr_name").alias("named_rows"),
-        exact_sum("cp_sum").alias("source_cp_sum"),
-    )
+    return extract.groupBy(SUPPLIER).agg(*(total.alias(name) for name, total in export_totals().items()))
+
+
+def export_totals() -> dict[str, Column]:
+    """The aggregates of `supplier_totals` by name."""
+    return {
+        "label": F.coalesce(F.min(supplier_label()), F.col(SUPPLIER).cast("string")),
+        "source_rows": F.count("*"),
+        "named_rows": F.count("cntr_name"),
+        "source_cp_sum": exact_sum("cp_sum"),
+    }
 
 
-def supplier_summary(extract: DataFrame, layout: CrossTable = BRANDS_BY_FORMAT) -> DataFrame:
-    """Each supplier's cross table, with columns for other values and for the total, and a total row."""
+def supplier_summary(extract: DataFrame, layout: CrossTable = BRANDS_BY_FORMAT, **more: Column) -> DataFrame:
+    """Each supplier's cross table, with columns for other values, the total and `more` aggregates, and a total row."""
     across, measure = F.col(layout.across), F.col(layout.measure)
     cells = {title: F.when(across == value, measure) for value, title in layout.column_titles.items()}
     cells["other"] = F.when(across.isin(list(layout.column_titles)), None).otherwise(measure)
     cells["total"] = measure
     amounts = {f"{layout.prefix}_{title}": amount for title, amount in cells.items()}
     supplier, line = F.col(SUPPLIER), F.col(layout.row_title)
+    sums = [*exact_sums(*amounts, "qnty"), F.count("*").alias("row_count")]
     return (
         extract.withColumns({layout.row_title: F.col(layout.down), **amounts})
         .groupingSets([[supplier, line], [supplier]], supplier, line)
-        .agg((F.grouping(line) == 1).alias("is_total"), *exact_sums(*amounts, "qnty"), F.count("*").alias("row_count"))
-        .select(SUPPLIER, "is_total", layout.row_title, *amounts, "qnty", "row_count")
+        .agg((F.grouping(line) == 1).alias("is_total"), *sums, *(value.alias(name) for name, value in more.items()))
+        .select(SUPPLIER, "is_total", layout.row_title, *amounts, "qnty", "row_count", *more)
     )
 
 

@@ -14,7 +14,7 @@ from basketloom.functions.dates import Days, day_range
 from basketloom.operators.inference import Model, Pacing
 from basketloom.plans.mart import queries as mart_queries
 from basketloom.plans.mart import refresh, registry, rollup
-from basketloom.plans.mart.orders import valid_orders
+from basketloom.plans.mart.orders import checked_orders
 from basketloom.plans.models import queries as model_queries
 from basketloom.plans.models.forest import ForestSettings
 from basketloom.plans.models.study import Study, read_builds_csv
@@ -79,6 +79,7 @@ _OPTIONS = {
     "profile": {"choices": PROFILES, "default": "advanced"},
     "timeout": {"type": float, "default": Endpoint.timeout, "help": "seconds to wait for one reply"},
     "parallel-calls": {"type": int, "default": 4, "help": "most calls to the model at once"},
+    "ask-again": {"action": "store_true", "help": "ask again about the reviews that the model never answered"},
     "also-csv": {"action": "store_true", "help": "save the labels as CSV too"},
     "depth": {"type": int, "default": ForestSettings.depth, "help": "depth of the forest's trees"},
     "landing": {"help": "folder with a subfolder of arriving Parquet files for each source table"},
@@ -86,7 +87,7 @@ _OPTIONS = {
     "files-per-batch": {"type": int},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-_MODEL_OPTIONS = ("provider", "model", "profile", "timeout", "parallel-calls")
+_MODEL_OPTIONS = ("provider", "model", "profile", "timeout", "parallel-calls", "ask-again")
 
 _PARSER = argparse.ArgumentParser(prog="basketloom", description=__doc__)
 _JOBS = _PARSER.add_subparsers(required=True, metavar="job")
@@ -229,7 +230,7 @@ def _store(spark: SparkSession, args: Arguments) -> refresh.MartStore:
 
 
 def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
-    return valid_orders(Tables(spark, args.data)["order_facts"])
+    return checked_orders(Tables(spark, args.data))
 
 
 def _days(args: Arguments) -> Days:
@@ -246,10 +247,12 @@ def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.jdbc_url:
         # An export goes over its extract several times; the database is asked once.
         return stage(extract_from_warehouse(spark, Warehouse(args.jdbc_url), args.month, args.suppliers), "sales").rows
+    Tables(spark, args.data).check(*supplier_queries.EXTRACT_SOURCES)
     return supplier_queries.supplier_extract(spark, args.data, args.month, args.suppliers)
 
 
 def _annotator(spark: SparkSession, args: Arguments) -> Annotator:
     taxonomy = Taxonomy.learn(labelled_corpus(read_text_files(spark, args.labelled)))
     endpoint = Endpoint(args.provider, args.address, args.model, args.timeout)
-    return Annotator(taxonomy, Model(endpoint), PROFILES[args.profile], Pacing(tasks=args.parallel_calls))
+    pacing = Pacing(tasks=args.parallel_calls, ask_again=args.ask_again)
+    return Annotator(taxonomy, Model(endpoint), PROFILES[args.profile], pacing)

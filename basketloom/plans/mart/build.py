@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import MONEY
 from basketloom.functions.dates import Days
-from basketloom.functions.text import is_known
-from basketloom.plans.mart.events import funnel_activity, launch_days, tracked_events
+from basketloom.plans.mart.events import funnel_activity, tracked_events
 from basketloom.plans.mart.grain import ACTIVITY_GRAIN, MONEY_GRAIN
-from basketloom.plans.mart.lookups import exclude_fraud, restrict_to_darkstores
+from basketloom.plans.mart.lookups import restrict_to_darkstores
 from basketloom.plans.mart.orders import AMOUNTS, order_money, valid_orders
 from basketloom.plans.mart.registry import SORT_ORDER
 from basketloom.plans.mart.rules import FLAGS
+from basketloom.plans.mart.user_facts import attach_user_facts, user_facts
 from basketloom.sources.day_table import DayTable
+from basketloom.sources.storage import stage
 from basketloom.sources.tables import Tables
 
 # Every column that a mart can have, in order.
@@ -53,6 +54,12 @@ class MartVariant:
         left_out = "cm2_amt" if self.darkstores else "store_id"
         return [column for column in COLUMN_TYPES if column != left_out]
 
+    @property
+    def sources(self) -> list[str]:
+        """The names of the source tables that the mart is built from."""
+        directory = "stores" if self.darkstores else "fraud_users"
+        return ["order_facts", "order_economics", self.activity_log, "app_events", "newcomers", directory]
+
     def table(self, spark: SparkSession, path: str) -> DayTable:
         schema = ", ".join(f"{column} {COLUMN_TYPES[column]}" for column in self.columns)
         return DayTable(spark, path, schema, "event_date", SORT_ORDER)
@@ -65,14 +72,26 @@ DARKSTORE = MartVariant(user_launch=True, darkstores=True)
 DARKSTORE_BY_STORE = MartVariant(user_launch=True, darkstores=True, money_per_store=True)
 
 
-def build_mart(tables: Tables, registry: DataFrame, variant: MartVariant = DAILY, days: Days = None) -> DataFrame:
+def users_of(tables: Tables, days: Days, *variants: MartVariant) -> DataFrame | None:
+    """A stored table of the users that the marts can have on the days, or None if all days are built."""
+    if days is None:
+        return None
+    users = valid_orders(tables.scan_days("order_facts", days)).select("user_id")
+    for log in {variant.activity_log for variant in variants}:
+        users = users.union(tracked_events(tables.scan_days(log, days)).select("user_id"))
+    return stage(users.distinct(), "users").rows
+
+
+def build_mart(
+    tables: Tables, registry: DataFrame, variant: MartVariant = DAILY, days: Days = None, users: DataFrame | None = None
+) -> DataFrame:
     """The mart rows of the given days.
 
     Besides `variant.columns` they have `first_order_origin` and, if the launch flag is per user, the flag of the
     row's own events as `group_launch_flg`.
 
-    Orders and events are reduced to the mart's grain before they meet, and all lookups then join on the user
-    alone, so that they share one shuffle of the reduced rows.
+    Orders and events are reduced to the mart's grain before they meet, and then joined once to `user_facts`. Given
+    the `users_of` the days, a short range leaves the lookups of all other users where they lie.
     """
 
     def facts(name: str) -> DataFrame:
@@ -86,11 +105,9 @@ def build_mart(tables: Tables, registry: DataFrame, variant: MartVariant = DAILY
     activity = funnel_activity(tracked_events(facts(variant.activity_log)), [*ACTIVITY_GRAIN, *activity_store])
 
     rows = merge_activity_money(activity, money, [*ACTIVITY_GRAIN, *money_store])
-    if not variant.darkstores:
-        rows = exclude_fraud(rows, tables["fraud_users"])
-    if variant.user_launch:
-        rows = attach_user_launch(rows, facts("app_events"))
-    return attach_overall_first_date(attach_first_order(rows, registry), tables["newcomers"])
+    fraud_users = None if variant.darkstores else tables["fraud_users"]
+    launch_events = facts("app_events") if variant.user_launch else None
+    return attach_user_facts(rows, user_facts(registry, tables["newcomers"], fraud_users, launch_events, users))
 
 
 def merge_activity_money(activity: DataFrame, money: DataFrame, keys: list[str]) -> DataFrame:
@@ -111,37 +128,6 @@ def merge_activity_money(activity: DataFrame, money: DataFrame, keys: list[str])
     return paired.selectExpr(*(f"{value} AS {column}" for column, value in merged.items()))
 
 
-def attach_user_launch(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Set the launch flag of rows with activity by whether the user opened the app at all that day."""
-    launched = F.expr("if(has_events AND array_contains(launch_days, event_date), 1, 0)")
-    joined = rows.join(launch_days(events), "user_id", "left")
-    return joined.withColumns({"group_launch_flg": F.col("app_launch_flg"), "app_launch_flg": launched})
-
-
-def attach_first_order(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the registered first order of the row's user, service and delivery type, even a later one.
-
-    An unregistered row with orders takes its own day and orders. `first_order_origin` is 'registry', 'own' or
-    'none'. The registry is folded into a map per user, with at most one entry per service and delivery type.
-    """
-    entry = "struct(struct(service_name, delivery_type), struct(first_order_dt, first_order_id_arr))"
-    by_user = registry.groupBy("user_id").agg(F.expr(f"map_from_entries(collect_list({entry})) AS registered"))
-    found = "try_element_at(registered, struct(service_name, delivery_type))"
-    return rows.join(by_user, "user_id", "left").selectExpr(
-        "* EXCEPT (registered)",
-        f"coalesce({found}.first_order_id_arr, order_arr) AS first_order_id_arr",
-        f"coalesce({found}.first_order_dt, if(size(order_arr) > 0, event_date, NULL)) AS first_order_dt",
-        f"""CASE WHEN {found} IS NOT NULL THEN 'registry' WHEN size(order_arr) > 0 THEN 'own'
-                 ELSE 'none' END AS first_order_origin""",
-    )
-
-
-def attach_overall_first_date(rows: DataFrame, newcomers: DataFrame) -> DataFrame:
-    """Add the user's first order date over all channels; each further entry of a user repeats their rows."""
-    first_dates = newcomers.where(is_known("user_id")).selectExpr("user_id", "first_date AS min_date_overall")
-    return rows.join(first_dates, "user_id", "left")
-
-
 def _or_blank(column: str) -> str:
     kind = COLUMN_TYPES[column]
     if kind == "date":

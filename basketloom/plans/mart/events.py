@@ -82,12 +82,6 @@ def merge_activity(parts: DataFrame) -> DataFrame:
     return _activity_columns(merged, ACTIVITY_GRAIN, rules.FLAGS)
 
 
-def launch_days(events: DataFrame) -> DataFrame:
-    """Per user, the `launch_days` on which they opened the app, under any service or none."""
-    launches = events.where((F.col("event_name") == rules.LAUNCH_EVENT) & is_known("user_id"))
-    return launches.groupBy("user_id").agg(F.collect_set("event_date").alias("launch_days"))
-
-
 def _activity_columns(summary: DataFrame, grain: Sequence[str], flags: Sequence[str]) -> DataFrame:
     return summary.selectExpr(
         *grain,

@@ -15,7 +15,7 @@ from basketloom.plans.mart.rules import DARKSTORE_MARK
 
 
 def exclude_fraud(rows: DataFrame, fraud_users: DataFrame) -> DataFrame:
-    """Mart rows or visits without fraud users. Later joins on the user can share this one's shuffle."""
+    """Visits without fraud users. The calendar bounds a user's visits, so later steps may share this shuffle."""
     return rows.join(fraud_users.where(is_known("user_id")), "user_id", "left_anti")
 
 

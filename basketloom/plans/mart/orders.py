@@ -12,6 +12,7 @@ from basketloom.functions.text import is_known
 from basketloom.operators.skew import ListUnion, keyed_lookup
 from basketloom.plans.mart import rules
 from basketloom.plans.mart.grain import MONEY_GRAIN, reduce_to
+from basketloom.sources.tables import Tables
 
 ORDER_KEY = ["order_id", "event_date"]
 ORDER_COLUMNS = (
@@ -39,6 +40,11 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def checked_orders(tables: Tables) -> DataFrame:
+    """`valid_orders` for a job that stores rows, which must not go ahead on a source that has changed its columns."""
+    return valid_orders(tables.check("order_facts")["order_facts"])
+
+
 def economics_rows(economics: DataFrame) -> DataFrame:
     """The unit economics that can belong to an order, under the column names of the marts."""
     renamed = economics.withColumnsRenamed({"create_date": "event_date", "cm_net_amt": "margin_paid"})

@@ -76,13 +76,13 @@ def registry_bootstrap(
 ) -> DataFrame:
     """Store and return the first-order registry of all orders up to the cutoff."""
     table = _store(spark, target).registry
-    registry.bootstrap(table, _orders(spark, data), cutoff)
+    registry.bootstrap(table, orders.checked_orders(Tables(spark, data)), cutoff)
     return table.read()
 
 
 def registry_increment(spark: SparkSession, data: str, cutoff: date = REGISTRY_CUTOFF) -> DataFrame:
     """The registry after a first load up to the cutoff and an increment over all later days."""
-    table, placed = _store(spark).registry, _orders(spark, data)
+    table, placed = _store(spark).registry, orders.checked_orders(Tables(spark, data))
     registry.bootstrap(table, placed, cutoff)
     registry.increment(table, placed, distinct_days(placed.where(F.col("event_date") > cutoff), "event_date"))
     return table.read()
@@ -122,7 +122,7 @@ def day_load_counts(spark: SparkSession, data: str, days: Collection[date] | Non
 def daily_event_rollup(spark: SparkSession, data: str, target: str | None = None, today: date = TODAY) -> DataFrame:
     """Store and return the rollup of the last 30 days of raw events."""
     table = rollup.rollup_table(spark, target or scratch_folder(spark, "event-rollup"))
-    rollup.refresh_rollup(table, Tables(spark, data)["app_events"], today)
+    rollup.refresh_rollup(table, Tables(spark, data).check("app_events")["app_events"], today)
     return table.read()
 
 

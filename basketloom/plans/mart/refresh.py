@@ -1,7 +1,8 @@
 """Loading the registry and the marts: first load, nightly refresh and backfill.
 
 Each load derives its days from the sources and from registry days outside its range, never from what it
-replaces. So after a failure it is enough to start the same job again.
+replaces. So after a failure it is enough to start the same job again. A source that lacks a column, or holds it
+with another type, raises `SchemaMismatch` before anything is written.
 """
 
 from __future__ import annotations
@@ -10,14 +11,14 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import exact_sums
 from basketloom.functions.dates import Days, day_range
-from basketloom.plans.mart.build import BACKFILL, DAILY, DARKSTORE, MartVariant, build_mart
+from basketloom.plans.mart.build import BACKFILL, DAILY, DARKSTORE, MartVariant, build_mart, users_of
 from basketloom.plans.mart.orders import valid_orders
 from basketloom.plans.mart.registry import registry_table, restate
 from basketloom.session import run_together
@@ -74,9 +75,8 @@ class MartStore:
 def load_mart(
     tables: Tables, registry: DayTable, mart: DayTable, variant: MartVariant = DAILY, days: Days = None
 ) -> None:
-    """Replace the days in the registry and then in one mart. A new registry starts from all order history."""
-    restate(registry, valid_orders(tables["order_facts"]), days if registry.stored_days() else None)
-    mart.replace_days(build_mart(tables, registry.read(), variant, days), days)
+    """Replace the days in the registry and then in one mart."""
+    _load(tables, registry, [(mart, variant)], days)
 
 
 def rebuild_days(tables: Tables, store: MartStore, days: Days = None, variant: MartVariant = DAILY) -> None:
@@ -84,15 +84,7 @@ def rebuild_days(tables: Tables, store: MartStore, days: Days = None, variant: M
     if days is not None:
         for table_name, day, row_count, _ in sorted(store.load_counts(days).collect()):
             log.info("%s holds %d rows of %s before the load", table_name, row_count, day)
-        if not store.registry.stored_days():
-            log.warning("the registry is empty, so every buyer of these days counts as new; bootstrap it first")
-    restate(store.registry, valid_orders(tables["order_facts"]), days)
-    registry = store.registry.read()
-    run_together(
-        tables.spark,
-        lambda: store.daily_mart.replace_days(build_mart(tables, registry, variant, days), days),
-        lambda: store.darkstore_mart.replace_days(build_mart(tables, registry, DARKSTORE, days), days),
-    )
+    _load(tables, store.registry, [(store.daily_mart, variant), (store.darkstore_mart, DARKSTORE)], days)
 
 
 def refresh_window(run_day: date, today: date, lookback: int = LOOKBACK_DAYS) -> list[date]:
@@ -111,3 +103,19 @@ def nightly_refresh(
 def backfill(tables: Tables, store: MartStore, first_day: date, last_day: date) -> None:
     """Rebuild a range of past days, with the daily mart's activity taken from the wide event log."""
     rebuild_days(tables, store, day_range(first_day, last_day), BACKFILL)
+
+
+def _load(tables: Tables, registry: DayTable, marts: list[tuple[DayTable, MartVariant]], days: Days) -> None:
+    """A registry that holds nothing yet starts from all order history, or every buyer of the days would be new."""
+    tables.check(*(name for _, variant in marts for name in variant.sources))
+    _, users = run_together(
+        tables.spark,
+        lambda: restate(registry, valid_orders(tables["order_facts"]), days if registry.stored_days() else None),
+        lambda: users_of(tables, days, *(variant for _, variant in marts)),
+    )
+    registered = registry.read()
+
+    def replace(mart: DayTable, variant: MartVariant) -> None:
+        mart.replace_days(build_mart(tables, registered, variant, days, users), days)
+
+    run_together(tables.spark, *(partial(replace, *mart) for mart in marts))

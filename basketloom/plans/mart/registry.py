@@ -5,6 +5,7 @@ Every function takes valid orders. Fraud users stay in the registry.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,20 +73,26 @@ def restate(table: DayTable, orders: DataFrame, days: Days) -> None:
     table.replace_days(unseen_keys(found, table.read(other_days)), days)
 
 
-def merge_orders(table: DayTable, orders: DataFrame, revision: str = "repair") -> DataFrame:
+def merge_orders(
+    table: DayTable,
+    orders: DataFrame,
+    revision: str = "repair",
+    entries_of: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Merge orders of any age into the registry, rewriting only the days that gain, lose or change a row.
 
     Returns the registry rows that hold any of these orders afterwards, each with the `change_kind` 'inserted',
-    'moved', 'extended' or 'unchanged'.
+    'moved', 'extended' or 'unchanged'. `entries_of` may give the stored rows of some keys without a scan of the table.
     """
     table.recover()
-    stored = table.read()
-    # Once their size is known, a few arrived keys filter the registry where it lies, without shuffling all of it.
     arrived = stage(first_orders(orders), "arrived-orders").rows
-    merged = stage(_compare(stored.join(arrived, REGISTRY_KEY, "left_semi"), arrived), "registry-changes").rows
+    keys = arrived.select(*REGISTRY_KEY)
+    # Once their size is known, a few arrived keys filter the registry where it lies, without shuffling all of it.
+    stored = entries_of(keys) if entries_of else table.read().join(keys, REGISTRY_KEY, "left_semi")
+    merged = stage(_compare(stored, arrived), "registry-changes").rows
     changes = merged.where("change_kind <> 'unchanged'")
     days = distinct_days(changes.selectExpr("explode(array(first_order_dt, stored_dt)) AS day"), "day")
-    untouched = unseen_keys(stored.where(on_days("first_order_dt", days)), changes)
+    untouched = unseen_keys(table.read(days), changes)
     table.revise(untouched.unionByName(changes.select(*table.columns)), days, revision)
     return merged.drop("stored_dt")
 

@@ -12,8 +12,9 @@ from basketloom.plans.mart.registry import first_orders
 from basketloom.plans.mart.view import Part, mart_view
 from basketloom.plans.mart.visits import visits_in_sources
 from basketloom.plans.reports import accounts, audience, products, revenue, sketches
+from basketloom.sources.schemas import SCHEMAS
 from basketloom.sources.storage import scratch_folder
-from basketloom.sources.tables import Tables
+from basketloom.sources.tables import Tables, no_rows
 
 _AMOUNTS = Part.ECONOMICS | Part.NEWCOMERS
 
@@ -40,7 +41,9 @@ def service_adoption(spark: SparkSession, data: str) -> DataFrame:
 
 def new_buyer_revenue(spark: SparkSession, data: str) -> DataFrame:
     """Daily revenue from buyers who are new overall, new to the service, and returning."""
-    return revenue.new_buyer_revenue(mart_view(Tables(spark, data), _AMOUNTS | Part.FIRST_ORDERS))
+    # Events neither add nor repeat a mart row with orders, so they need not be read.
+    orders_only = Tables(spark, data, app_events=no_rows(spark, SCHEMAS["app_events"]))
+    return revenue.new_buyer_revenue(mart_view(orders_only, _AMOUNTS | Part.FIRST_ORDERS))
 
 
 def unit_economics(spark: SparkSession, data: str) -> DataFrame:

@@ -11,6 +11,7 @@ from basketloom.sources.storage import scratch_folder
 from basketloom.sources.tables import Tables
 
 REPORT_MONTH = "202507"
+EXTRACT_SOURCES = ("supplier_sales", "articles")
 
 
 def supplier_extract(
@@ -29,6 +30,7 @@ def supplier_report(
     suppliers: Suppliers = None,
 ) -> DataFrame:
     """Export a month's sales as one folder per supplier, and reconcile the files with the source."""
+    Tables(spark, data).check(*EXTRACT_SOURCES)
     export = SupplierExport(spark, target or scratch_folder(spark, "supplier-export"), month)
     return export.publish(supplier_extract(spark, data, month, suppliers))
 

@@ -10,7 +10,7 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from basketloom.sources.storage import Folder, scratch_folder
+from basketloom.sources.storage import Folder, scratch_root
 
 _PACKAGE = Path(__file__).parent
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -24,7 +24,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for file in _PACKAGE.rglob("*.py"):
             archive.write(file, file.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, scratch_folder(spark, "code"))
+    folder = Folder(spark, scratch_root(spark).make_subfolder("code", until_exit=True))
     name = f"{folder.path.rpartition('/')[2]}.zip"
     folder.write_note(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.address()}/{name}")

@@ -1,54 +1,27 @@
-"""A Parquet table with one partition per day, loaded in ways that are safe to repeat."""
+"""A Parquet table with one partition per day."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.dates import Days, day_array, on_days
-from basketloom.operators.layout import cluster_for_write
-from basketloom.sources.storage import Folder, appending
-from basketloom.sources.tables import no_rows
+from basketloom.functions.dates import Days, day_array, distinct_days, on_days
+from basketloom.sources.partitioned_table import PartitionedTable
 
-_PENDING, _APPLIED = "_pending", "_applied"
 
+class DayTable(PartitionedTable[date]):
+    """A `PartitionedTable` whose partition column is a date."""
 
-@dataclass(frozen=True)
-class DayTable:
-    """A table at `path`, partitioned by the date column `day` and sorted by `sort_by` within each file.
-
-    One job writes a table at a time. New files become visible only when their whole write has succeeded.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    day: str
-    sort_by: tuple[str, ...] = ()
-
-    @cached_property
-    def columns(self) -> list[str]:
-        return self._empty.columns
+    @property
+    def day(self) -> str:
+        return self.partition_column
 
     def stored_days(self) -> list[date]:
         """The days that have a partition, which may be an emptied one."""
-        prefix = f"{self.day}="
-        names = (name for name in self._folder.names() if name.startswith(prefix))
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
-
-    def read(self, days: Days = None) -> DataFrame:
-        """The stored rows of the given days. Only their folders are listed; a new table reads as empty."""
-        folders = [f"{self.path}/{self._partition(day)}" for day in self._stored_among(days)]
-        if not folders:
-            return self._empty
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.columns)
+        return self.stored()
 
     def count_days(self, days: Collection[date]) -> DataFrame:
         """`stored_day` and `row_count` for each of the days, with 0 for a day without rows."""
@@ -56,73 +29,26 @@ class DayTable:
         stored = self.read(days).select(self.day, F.lit(1))
         return listed.union(stored).groupBy("stored_day").agg(F.sum("n").alias("row_count"))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching any stored file."""
-        appending(self.arrange(rows)).partitionBy(self.day).parquet(self.path)
+    def append_batch(self, rows: DataFrame, days: Collection[date], batch: str) -> None:
+        """Add rows of the given days under the name in the table's column `batch`, so that a repeat adds nothing.
 
-    def append_batch(self, rows: DataFrame, batch: str) -> None:
-        """Add rows in a subfolder of each day that is named after their batch, so a repeat adds nothing.
-
-        A table that is loaded this way must be loaded in no other.
+        A day is first rewritten if it has rows of this batch already, or if its files have grown too many.
         """
-        writer = self.arrange(rows).withColumn("batch", F.lit(batch)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.day, "batch").parquet(self.path)
+        self.recover()
+        repeated = distinct_days(self.read(days).where(F.col("batch") == batch), self.day)
+        untidy = {*repeated, *self.fragmented(days)}
+        self.revise(self.read(untidy).where(F.col("batch") != batch), untidy, batch)
+        self.append(rows.withColumn("batch", F.lit(batch)))
 
     def replace_days(self, rows: DataFrame, days: Days = None) -> None:
         """Make each of the days hold exactly its share of `rows`, and leave all other days alone.
 
         `rows` must not be computed from the replaced days themselves; `revise` is for that.
         """
-        partitions = [self._partition(day) for day in self._stored_among(days)]
-        old_files = {partition: self._folder.names(partition)[:1] for partition in partitions}
-        writer = self.arrange(rows.where(on_days(self.day, days))).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.day).parquet(self.path)
-        # A dynamic overwrite skips days without new rows. They are the ones that still have an old file.
-        for partition, files in old_files.items():
-            if any(self._folder.holds(f"{partition}/{file}") for file in files):
-                self._empty.drop(self.day).write.mode("overwrite").parquet(f"{self.path}/{partition}")
-
-    def revise(self, rows: DataFrame, days: Collection[date], revision: str) -> None:
-        """Replace days by rows that were computed from those same days.
-
-        Such rows could not be computed again after a crash halfway through the replacement, so they are first
-        saved beside the table. Call `recover` before reading the table for a revision.
-        """
-        if not days:
-            return
-        rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self._revision.path)
-        self._revision.write_note(_PENDING, json.dumps({"name": revision, "days": sorted(map(str, days))}))
-        self.recover()
-
-    def recover(self) -> str | None:
-        """Finish a revision that was saved but not fully applied. Returns the name of the latest revision."""
-        if self._revision.holds(_PENDING):
-            days = json.loads(self._revision.read_note(_PENDING))["days"]
-            saved = self.spark.read.schema(self.schema).parquet(self._revision.path)
-            self.replace_days(saved, [date.fromisoformat(day) for day in days])
-            self._revision.rename(_PENDING, _APPLIED)
-        if self._revision.holds(_APPLIED):
-            return json.loads(self._revision.read_note(_APPLIED))["name"]
-        return None
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows as they go to disk: the table's columns, spread over tasks by day, and sorted."""
-        return cluster_for_write(rows.selectExpr(*self.columns), [self.day], self.sort_by)
-
-    def _stored_among(self, days: Days) -> list[date]:
-        return self.stored_days() if days is None else sorted(set(days).intersection(self.stored_days()))
-
-    def _partition(self, day: date) -> str:
-        return f"{self.day}={day}"
-
-    @cached_property
-    def _empty(self) -> DataFrame:
-        return no_rows(self.spark, self.schema)
+        super()._replace(rows.where(on_days(self.day, days)), days)
 
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
+    def _replace(self, rows: DataFrame, values: Days) -> None:
+        self.replace_days(rows, values)
 
-    @cached_property
-    def _revision(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_revisions/latest")
+    def _value(self, text: str) -> date:
+        return date.fromisoformat(text)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import secrets
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -12,6 +14,9 @@ from pyspark.sql import functions as F
 
 from basketloom.session import is_single_machine
 
+# The thread property that names the folder of the innermost `short_lived_scratch` block.
+_SCOPE = "basketloom.scratch.scope"
+
 
 class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
@@ -28,6 +33,10 @@ class Folder:
     def exists(self) -> bool:
         return self.holds(".")
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._files.isFile(self._new_path(self.path))
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -58,19 +67,29 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def make_temporary(self, purpose: str) -> str:
-        """Make a new subfolder that is removed when this application ends, and return its path."""
+    def make_subfolder(self, purpose: str, until_exit: bool = False) -> str:
+        """Make a new subfolder, which may be removed when this application ends, and return its path."""
         name = f"{purpose}-{uuid.uuid4().hex}"
         self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
+        if until_exit:
+            self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def passing_subfolder(self, purpose: str) -> Iterator[str]:
+        """Make a new subfolder, and remove it at the end of the block."""
+        path = self.make_subfolder(purpose)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._new_path(path), True)
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+def scratch_root(spark: SparkSession) -> Folder:
+    """The shared folder in `spark.checkpoint.dir`. Only a session on a single machine may leave that unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -78,7 +97,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="basketloom-"))
         root = context.getCheckpointDir()
-    return Folder(spark, root.rstrip("/")).make_temporary(purpose)
+    return Folder(spark, root.rstrip("/"))
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder that lasts as long as the application, or as the enclosing `short_lived_scratch`."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return Folder(spark, scope).make_subfolder(purpose)
+    return scratch_root(spark).make_subfolder(purpose, until_exit=True)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables that it has made, also within `run_together`."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with scratch_root(spark).passing_subfolder("scope") as scope:
+        context.setLocalProperty(_SCOPE, scope)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketloom.functions.dates import Days, on_days
+from basketloom.session import run_together
 from basketloom.sources.schemas import DAY_COLUMNS, SCHEMAS
+from basketloom.sources.storage import Folder
 
 
 class SchemaMismatch(ValueError):
@@ -44,17 +47,16 @@ class Tables:
         """The same tables with some of them swapped for other DataFrames."""
         return Tables(self.spark, self._folder, **{**self._given, **frames})
 
-    def check(self, name: str) -> None:
-        """Raise `SchemaMismatch` unless the table has every declared column. A plain read would give nulls."""
-        actual = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))
-        found = dict(actual.dtypes)
-        problems = [
-            f"{column} should be {declared} but is {found.get(column, 'missing')}"
-            for column, declared in no_rows(self.spark, SCHEMAS[name]).dtypes
-            if found.get(column) != declared
-        ]
-        if problems:
-            raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+    def check(self, *names: str) -> Tables:
+        """Raise `SchemaMismatch` unless the named tables have every declared column, and return these tables.
+
+        A plain read gives nulls for a missing column, so every job that replaces stored rows checks first.
+        """
+        for name in self._given.keys() & names:
+            _check_columns(name, self._given[name])
+        stored = (name for name in dict.fromkeys(names) if name not in self._given)
+        run_together(self.spark, *(partial(check_files, self.spark, name, self._path(name)) for name in stored))
+        return self
 
     def _path(self, name: str) -> str:
         if self._folder is None:
@@ -62,6 +64,27 @@ class Tables:
         return f"{self._folder}/{name}.parquet"
 
 
+def check_files(spark: SparkSession, name: str, path: str) -> None:
+    """Check a table's oldest and newest Parquet file, as a column that is renamed one day is so in later files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    if Folder(spark, path).is_file():
+        _check_columns(name, spark.read.parquet(path))
+    elif files.inputFiles():
+        for file in files.selectExpr("min_by(path, modificationTime)", "max_by(path, modificationTime)").first():
+            _check_columns(name, spark.read.option("basePath", path).parquet(file))
+
+
+def _check_columns(name: str, rows: DataFrame) -> None:
+    found = dict(rows.dtypes)
+    problems = [
+        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
+        for field in StructType.fromDDL(SCHEMAS[name])
+        if found.get(field.name) != field.dataType.simpleString()
+    ]
+    if problems:
+        raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return small_table(spark, [], schema)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.plans.reviews.annotate import OUTCOME, Annotator
-from basketloom.sources.storage import Folder
+from basketloom.sources.key_index import BUCKETS, KeyIndex
+from basketloom.sources.storage import Folder, stage
 from basketloom.sources.tables import no_rows
 from basketloom.streaming.batches import run_available
 
@@ -18,10 +19,11 @@ LABELS_SCHEMA = """
 class ReviewStream:
     """Appends the outcome of each new review to `<folder>/labels/batch=<name>/accepted=<true or false>`."""
 
-    def __init__(self, spark: SparkSession, annotator: Annotator, folder: str):
+    def __init__(self, spark: SparkSession, annotator: Annotator, folder: str, buckets: int = BUCKETS):
         self._spark = spark
         self._annotator = annotator
         self._folder = folder
+        self._finished = KeyIndex(spark, f"{folder}/finished", "review_id bigint, batch string", "review_id", buckets)
 
     def run(self, reviews: DataFrame) -> None:
         """Label what has arrived on the stream since the last run, then stop."""
@@ -29,11 +31,13 @@ class ReviewStream:
 
     def apply(self, batch: DataFrame, name: str) -> None:
         """A review that is delivered again is skipped. A repeated batch reuses its answers and replaces its output."""
-        finished = self.labels().where(F.col("batch") != name).select("review_id")
-        new = batch.dropDuplicates(["review_id"]).join(finished, "review_id", "left_anti")
+        arrived = stage(batch.dropDuplicates(["review_id"]), "reviews").rows
+        finished = self._finished.look_up(arrived.select("review_id")).where(F.col("batch") != name)
+        new = arrived.join(finished, "review_id", "left_anti")
         labelled = self._annotator.label(new, f"{self._folder}/responses/batch={name}")
         writer = labelled.select("review_id", "review", "failure", *OUTCOME).write.partitionBy("accepted")
         writer.mode("overwrite").parquet(f"{self._folder}/labels/batch={name}")
+        self._finished.add(new.select("review_id", F.lit(name).alias("batch")))
 
     def labels(self) -> DataFrame:
         """The accepted and rejected reviews of all runs so far."""

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from basketloom.functions.dates import distinct_days
 from basketloom.sources.day_table import DayTable
 from basketloom.sources.schemas import SCHEMAS
-from basketloom.sources.storage import stage
+from basketloom.sources.storage import short_lived_scratch, stage
+from basketloom.sources.tables import check_files
 
 Step = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, str], None]
 
 
 def arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of a source table as a stream of the Parquet files that land in `folder`."""
+    """The rows of a source table as a stream of the Parquet files that land in `folder`.
+
+    Raises `SchemaMismatch` if the files that are there lack a declared column.
+    """
+    check_files(spark, table, folder)
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -28,12 +33,14 @@ def arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int
 def run_available(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
     """Hand each batch that `checkpoint` has not seen to `handle`, then stop.
 
-    A batch comes with a name that no other batch has. After a failure it comes again under the same name.
+    A batch comes with a name that no other batch has. After a failure it comes again under the same name. The scratch
+    tables that `handle` makes go when it returns.
     """
 
     def handle_named(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
+        with short_lived_scratch(batch.sparkSession):
+            handle(batch, f"{stream_id}-{number}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     writer.foreachBatch(handle_named).start().awaitTermination()

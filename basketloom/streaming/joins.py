@@ -19,14 +19,18 @@ from basketloom.functions.dates import distinct_days
 from basketloom.plans.mart import build
 from basketloom.plans.mart.events import ACTIVITY_INPUT, funnel_activity, merge_activity, tracked_events
 from basketloom.plans.mart.grain import ACTIVITY_GRAIN
-from basketloom.plans.mart.lookups import exclude_fraud
 from basketloom.plans.mart.orders import MONEY_INPUT, ORDER_KEY, economics_rows, order_money, valid_orders
-from basketloom.plans.mart.registry import REGISTRY_KEY, merge_orders, registry_table
+from basketloom.plans.mart.registry import REGISTRY_KEY, registry_table
+from basketloom.plans.mart.user_facts import attach_user_facts, user_facts
 from basketloom.session import run_together
 from basketloom.sources.day_table import DayTable
+from basketloom.sources.key_index import BUCKETS, KeyIndex
+from basketloom.sources.storage import stage
 from basketloom.sources.tables import Tables
 from basketloom.streaming.batches import BatchHandler, feed_rows, interleave, run_available
+from basketloom.streaming.live_registry import LiveRegistry
 
+KEY_DAYS_SCHEMA = "user_id string, service_name string, delivery_type string, event_date date"
 PAIRS_SCHEMA = f"""
     order_id string, event_date date, user_id string, service_name string, order_price {MONEY},
     has_economics boolean, margin_paid {MONEY}, net_revenue {MONEY}, cm2_amt {MONEY}, coupon_name string"""
@@ -50,7 +54,7 @@ class FeedState:
     def __init__(self, spark: SparkSession, folder: str, feeds: Mapping[str, Feed]):
         self._feeds = feeds
         self._tables = {
-            name: DayTable(spark, f"{folder}/{name}", feed.kept_schema, "event_date")
+            name: DayTable(spark, f"{folder}/{name}", f"{feed.kept_schema}, batch string", "event_date")
             for name, feed in feeds.items()
         }
 
@@ -67,12 +71,13 @@ class FeedState:
 
     def absorb(self, batch: DataFrame, batch_name: str) -> list[date]:
         """Add a batch from `follow`, and return the days that it touches."""
+        days = distinct_days(batch, "event_date")
 
         def keep(name: str) -> None:
-            self._tables[name].append_batch(self._feeds[name].summarise(feed_rows(batch, name)), batch_name)
+            self._tables[name].append_batch(self._feeds[name].summarise(feed_rows(batch, name)), days, batch_name)
 
-        writes = (partial(keep, name) for name in self._feeds)
-        return run_together(batch.sparkSession, lambda: distinct_days(batch, "event_date"), *writes)[0]
+        run_together(batch.sparkSession, *(partial(keep, name) for name in self._feeds))
+        return days
 
     def read(self, name: str, days: Collection[date]) -> DataFrame:
         return self._tables[name].read(days)
@@ -103,7 +108,15 @@ class OrderEconomicsStream:
 class DailyMartStream:
     """Keeps `table` equal to the daily mart of all rows so far. `lookups` gives newcomers and fraud users."""
 
-    def __init__(self, orders: DataFrame, economics: DataFrame, events: DataFrame, lookups: Tables, folder: str):
+    def __init__(
+        self,
+        orders: DataFrame,
+        economics: DataFrame,
+        events: DataFrame,
+        lookups: Tables,
+        folder: str,
+        buckets: int = BUCKETS,
+    ):
         spark = orders.sparkSession
         feeds = {
             "orders": Feed(valid_orders(orders).select(*MONEY_INPUT)),
@@ -111,9 +124,10 @@ class DailyMartStream:
             "activity": Feed(tracked_events(events).select(*ACTIVITY_INPUT), funnel_activity),
         }
         self.table = build.DAILY.table(spark, f"{folder}/daily_mart")
-        self.registry = registry_table(spark, f"{folder}/registry")
+        self.registry = LiveRegistry(registry_table(spark, f"{folder}/registry"), buckets)
+        self._key_days = KeyIndex(spark, f"{folder}/state/key_days", KEY_DAYS_SCHEMA, "user_id", buckets)
         self._state = FeedState(spark, f"{folder}/state/daily_mart", feeds)
-        self._fraud_users, self._newcomers = lookups["fraud_users"], lookups["newcomers"]
+        self._lookups = lookups.check("fraud_users", "newcomers")
         self._checkpoint = f"{folder}/checkpoints/daily_mart"
 
     def run(self) -> None:
@@ -123,21 +137,24 @@ class DailyMartStream:
         touched, misattributed = run_together(
             batch.sparkSession,
             lambda: self._state.absorb(batch, name),
-            lambda: self._register(feed_rows(batch, "orders"), name),
+            lambda: self._register(batch, name),
         )
         days = {*touched, *misattributed}
-        money = order_money(self._state.read("orders", days), self._state.read("economics", days))
-        activity = merge_activity(self._state.read("activity", days))
-        rows = build.merge_activity_money(activity, money, list(ACTIVITY_GRAIN))
-        rows = build.attach_first_order(exclude_fraud(rows, self._fraud_users), self.registry.read())
-        self.table.replace_days(build.attach_overall_first_date(rows, self._newcomers), days)
-
-    def _register(self, orders: DataFrame, name: str) -> list[date]:
-        """Merge orders into the registry, and return the mart days that now show an outdated first order.
-
-        These are found by comparing the two tables, so the answer still holds when a failed batch comes again.
+        orders, activity = self._state.read("orders", days), self._state.read("activity", days)
+        money = order_money(orders, self._state.read("economics", days))
+        rows = build.merge_activity_money(merge_activity(activity), money, list(ACTIVITY_GRAIN))
+        users = stage(orders.select("user_id").union(activity.select("user_id")).distinct(), "users").rows
+        lists = self._lookups["newcomers"], self._lookups["fraud_users"]
+        facts = user_facts(self.registry.entries(users), *lists, only_users=users)
+        self.table.replace_days(attach_user_facts(rows, facts), days)
+
+    def _register(self, batch: DataFrame, name: str) -> list[date]:
+        """Merge the orders into the registry, and return the mart days of the keys whose first orders they are.
+
+        An index of each key's days gives these, and gives the same when a failed batch comes again.
         """
-        entries = merge_orders(self.registry, orders, name)
-        current = entries.selectExpr(*REGISTRY_KEY, "struct(first_order_dt, first_order_id_arr) AS registered")
-        compared = self.table.read().join(current, REGISTRY_KEY)
-        return distinct_days(compared.where("registered <> struct(first_order_dt, first_order_id_arr)"), "event_date")
+        entries = self.registry.merge(feed_rows(batch, "orders"), name)
+        days = distinct_days(self._key_days.look_up(entries.select(*REGISTRY_KEY)), "event_date")
+        ordered, active = (feed_rows(batch, feed).select(*REGISTRY_KEY, "event_date") for feed in ("orders", "activity"))
+        self._key_days.add(ordered.union(active).distinct())
+        return days

@@ -20,7 +20,9 @@ from basketloom.plans.mart.events import (
 )
 from basketloom.plans.mart.orders import valid_orders
 from basketloom.sources.day_table import DayTable
+from basketloom.sources.key_index import BUCKETS
 from basketloom.streaming.batches import merge_batch, run_available
+from basketloom.streaming.live_registry import LiveRegistry
 
 
 def activity_table(spark: SparkSession, path: str) -> DayTable:
@@ -40,7 +42,7 @@ def follow_event_rollup(events: DataFrame, table: DayTable, checkpoint: str, tod
     rollup.expire_days(table, today)
 
 
-def follow_registry(orders: DataFrame, table: DayTable, checkpoint: str) -> None:
+def follow_registry(orders: DataFrame, table: DayTable, checkpoint: str, buckets: int = BUCKETS) -> None:
     """Bring a `registry_table` up to date with a stream of raw orders in any order of days."""
     placed = valid_orders(orders).select(*registry.REGISTRY_KEY, "event_date", "order_id")
-    run_available(placed, checkpoint, partial(registry.merge_orders, table))
+    run_available(placed, checkpoint, LiveRegistry(table, buckets).merge)

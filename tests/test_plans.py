@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from basketloom.cli import QUERIES
 from basketloom.plans.mart import build
-from basketloom.plans.mart.lookups import exclude_fraud_orders, mark_fraud, restrict_to_darkstores
+from basketloom.plans.mart.lookups import exclude_fraud_orders, mark_fraud, open_darkstores, restrict_to_darkstores
 from basketloom.plans.mart.orders import order_money, valid_orders
 from basketloom.plans.mart.registry import first_orders
+from basketloom.plans.mart.user_facts import user_facts
 from basketloom.plans.reports.products import top_products
+from basketloom.plans.reviews.profiles import ADVANCED
+from basketloom.plans.reviews.prompts import prompt_template
+from basketloom.plans.reviews.taxonomy import Taxonomy
+from basketloom.plans.suppliers.export import SupplierExport
 from basketloom.sources.storage import stage
 from basketloom.sources.tables import Tables
-from tests.rows import august
+from tests.rows import august, event, order
+from tests.rows import tables as tables_of
 from tests.support import data_folder, rows_of, session_settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -46,9 +52,9 @@ def test_the_mart_reads_each_source_once_and_pushes_its_filters_down(spark):
     assert "LessThanOrEqual(created_dt,2025-08-02)" in orders and "EqualTo(is_cancelled,0)" in orders
     assert "GreaterThanOrEqual(create_date,2025-08-01)" in economics and "loaded_at" not in plan
     # Economics take two shuffles, orders three and events one.
-    assert plan.count("Exchange hashpartitioning") == 6 + 4
-    # One shuffle by user for the mart's rows, and one for each of the three lookups.
-    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, \d+\)", plan)) == 4
+    assert plan.count("Exchange hashpartitioning") == 6 + 3
+    # The lookups are folded in one shuffle, and then they and the mart's rows each take one by user.
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, \d+\)", plan)) == 2
 
 
 @pytest.mark.parametrize(
@@ -97,3 +103,57 @@ def test_a_hot_key_is_split_over_several_join_tasks(spark, join):
         joined = JOINS_ON_ORDERS[join](skewed, tables)
         joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("variant", [build.DAILY, build.USER_LAUNCH, build.DARKSTORE])
+def test_a_hot_user_is_split_where_the_mart_meets_its_lookups(spark, variant):
+    tables = Tables(spark, data_folder("sf0.1"))
+    darkstore = F.lit(open_darkstores(tables["stores"]).first().store_id)
+    hot = {"user_id": F.lit("terminal"), "store_id": darkstore, "whs_city": F.sha2("order_id", 512)}
+    orders = stage(tables["order_facts"].union(tables["order_facts"].withColumns(hot)).repartition(8), "test").rows
+    registry = stage(first_orders(valid_orders(orders)), "test").rows
+    with session_settings(spark, NOTHING_IS_SMALL | SKEW_IN_KILOBYTES):
+        mart = build.build_mart(tables.replacing(order_facts=orders), registry, variant)
+        mart = mart.select("city", "app_launch_flg", "first_order_dt", "min_date_overall")
+        mart.collect()
+    final_plan = plan_of(mart).partition("== Initial Plan ==")[0]
+    assert re.findall(r"Join(\(skew=true\))? \[user_id#\d+\],", final_plan) == ["(skew=true)"]
+
+
+def test_a_ranged_load_folds_only_the_lookups_of_its_own_users(spark):
+    orders = [order(user, user, day=1) for user in ("buys", "browses", "away")] + [order("again", "buys", day=5)]
+    events = [event(user_id="browses", day=5), event(user_id="away", day=4)]
+    tables = tables_of(spark, order_facts=orders, app_events=events, newcomers=[{"user_id": "away"}])
+    users = build.users_of(tables, [august(5)], build.DAILY)
+    facts = user_facts(first_orders(valid_orders(tables["order_facts"])), tables["newcomers"], only_users=users)
+    assert rows_of(facts, "user_id") == [("browses",), ("buys",)]
+
+
+def test_revenue_by_kind_of_buyer_reads_no_events(spark):
+    assert scans(plan_of(QUERIES["new_buyer_revenue"](spark, data_folder("sf0.001"))), "app_events") == []
+
+
+def counted_reads(rows):
+    """The same rows, and a counter of how many of them Spark has computed."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
+def test_an_export_goes_over_the_sales_twice(spark, odd_data, tmp_path):
+    sales = QUERIES["supplier_extract"](spark, odd_data)
+    watched, reads = counted_reads(sales)
+    SupplierExport(spark, str(tmp_path), "202507").publish(watched).collect()
+    assert reads.value == 2 * sales.count()
+
+
+def test_a_prompt_parses_the_labelled_files_once(spark, odd_data):
+    corpus = QUERIES["labelled_corpus"](spark, odd_data)
+    watched, reads = counted_reads(corpus)
+    prompt_template(Taxonomy.learn(watched), ADVANCED)
+    assert reads.value == corpus.count()

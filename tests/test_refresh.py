@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +14,9 @@ from basketloom.plans.mart import refresh, registry
 from basketloom.plans.mart.orders import valid_orders
 from basketloom.plans.mart.refresh import MartStore
 from basketloom.sources.day_table import DayTable
-from basketloom.sources.tables import Tables
+from basketloom.sources.tables import SchemaMismatch, Tables
 from tests.rows import august, event, order, tables
-from tests.support import data_files, frame, rows_of
+from tests.support import arrow_table, data_files, frame, rows_of, write_tables
 
 
 def placed(spark, *orders):
@@ -102,6 +103,43 @@ def test_nightly_refresh_takes_late_rows_of_its_window_only(spark, tmp_path, cap
     assert "daily_mart holds 1 rows of 2025-08-15 before the load" in caplog.messages
 
 
+def test_a_nightly_run_on_an_empty_registry_first_registers_all_history(spark, tmp_path):
+    store = MartStore.at(spark, str(tmp_path))
+    sources = tables(spark, order_facts=[order("first", day=1), order("second", day=18)])
+    refresh.nightly_refresh(sources, store, august(19), august(20))
+    assert entries(store.registry) == [("u", 1, ["first"])]
+    assert rows_of(store.daily_mart.read(), "event_date", "first_order_dt") == [(august(18), august(1))]
+
+
+@pytest.mark.parametrize("name, column", [("order_facts", "is_cancelled"), ("stores", "subfrmt")])
+def test_a_renamed_or_retyped_column_stops_a_load_before_it_writes(spark, tmp_path, name, column):
+    data = write_tables(tmp_path / "data", order_facts=[order("o", day=18)])
+    store = MartStore.at(spark, f"{tmp_path}/marts")
+    refresh.rebuild_days(Tables(spark, data), store)
+    stored, source = data_files(tmp_path / "marts"), pq.read_table(f"{data}/{name}.parquet")
+    retyped = source.drop_columns(column).append_column(column, source[column].cast("double"))
+    for changed in (source.rename_columns({column: "renamed"}), retyped):
+        pq.write_table(changed, f"{data}/{name}.parquet")
+        with pytest.raises(SchemaMismatch, match=column):
+            refresh.nightly_refresh(Tables(spark, data), store, august(19), august(20))
+    assert stored and data_files(tmp_path / "marts") == stored
+
+
+@pytest.mark.parametrize("days", [2, 4])
+def test_a_column_that_only_the_newest_file_lacks_is_noticed(spark, tmp_path, days):
+    data = tmp_path / "a folder"
+    for day in range(1, days + 1):
+        file = data / f"order_facts.parquet/created_dt={august(day)}/part.parquet"
+        file.parent.mkdir(parents=True)
+        dropped = ["created_dt", "is_cancelled"] if day == days else ["created_dt"]
+        pq.write_table(arrow_table("order_facts", [order("o")]).drop_columns(dropped), file)
+        os.utime(file, (day, day))
+        if day < days:
+            Tables(spark, str(data)).check("order_facts")
+    with pytest.raises(SchemaMismatch, match="order_facts: is_cancelled should be int but is missing$"):
+        Tables(spark, str(data)).check("order_facts")
+
+
 def test_a_backfill_of_a_range_equals_one_per_day(spark, tmp_path):
     sources = tables(
         spark,

@@ -10,13 +10,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from basketloom.crosscheck import statement
-from basketloom.plans.mart.registry import registry_table
+from basketloom.plans.mart.orders import valid_orders
+from basketloom.plans.mart.registry import bootstrap, registry_table
 from basketloom.plans.mart.rollup import rollup_table
 from basketloom.plans.reviews import queries as review_queries
 from basketloom.plans.reviews.annotate import OUTCOME, Annotator
 from basketloom.plans.reviews.recorded import replay_own
 from basketloom.plans.reviews.taxonomy import Taxonomy
-from basketloom.sources.tables import Tables
+from basketloom.sources.day_table import DayTable
+from basketloom.sources.key_index import KeyIndex
+from basketloom.sources.partitioned_table import MAX_WRITES, PartitionedTable
+from basketloom.sources.storage import scratch_root
+from basketloom.sources.tables import Tables, small_table
 from basketloom.streaming import annotation, batches, joins, upserts
 from tests.plain_reviews import PlainReviews
 from tests.rows import august, event, order, tables
@@ -118,6 +123,50 @@ def test_a_late_first_order_corrects_the_users_other_days_and_rewrites_no_more(s
     assert len(other_day) == 1 and other_day <= data_files(table.path)
 
 
+def test_a_batch_reads_no_whole_table_and_leaves_no_scratch_tables(spark, tmp_path, landing, monkeypatch):
+    read, whole_reads = PartitionedTable.read, []
+
+    def watched_read(table, among=None):
+        if among is None:
+            whole_reads.append(table.path)
+        return read(table, among)
+
+    monkeypatch.setattr(PartitionedTable, "read", watched_read)
+    scratch_before = scratch_root(spark).names()
+    for day in (5, 2):
+        rows = ([order(f"o{day}", day=day)], [], [event(day=day)])
+        streams = map(landing.land, ("order_facts", "order_economics", "app_events"), rows)
+        joins.DailyMartStream(*streams, tables(spark), str(tmp_path)).run()
+    assert whole_reads == [] and scratch_root(spark).names() == scratch_before
+
+
+def test_a_stream_goes_on_from_a_registry_that_a_batch_job_has_built(spark, tmp_path, landing):
+    table = registry_table(spark, f"{tmp_path}/table")
+    bootstrap(table, valid_orders(tables(spark, order_facts=[order("a", day=3), order("b", "v", 3)])["order_facts"]))
+    arrived = landing.land("order_facts", [order("later", day=4), order("earlier", "v", 2)])
+    upserts.follow_registry(arrived, table, f"{tmp_path}/done")
+    assert rows_of(table.read(), "user_id", "first_order_id_arr") == [("u", ["a"]), ("v", ["earlier"])]
+
+
+def test_state_keeps_a_bounded_number_of_files_over_many_batches(spark, tmp_path):
+    state = DayTable(spark, f"{tmp_path}/state", "day date, key int, batch string", "day")
+    index = KeyIndex(spark, f"{tmp_path}/index", "day date, key int", "key", buckets=1)
+    for number in [*range(20), 19]:
+        rows = small_table(spark, [(august(1), number)], "day date, key int")
+        state.append_batch(rows, [august(1)], f"batch {number}")
+        index.add(rows)
+        assert max(len(data_files(tmp_path / name)) for name in ("state", "index")) <= MAX_WRITES + 1
+    assert_same_rows(state.read().select("key"), [(number,) for number in range(20)])
+    assert rows_of(index.look_up(small_table(spark, [(3,), (17,), (50,)], "key int")), "key") == [(17,), (3,)]
+
+
+def test_an_index_lists_only_the_buckets_of_the_wanted_keys(spark, tmp_path):
+    index = KeyIndex(spark, str(tmp_path), "id bigint", "id")
+    index.add(spark.range(1000))
+    found = index.look_up(spark.range(7, 8))
+    assert rows_of(found) == [(7,)] and len(found.inputFiles()) == 1 < len(data_files(tmp_path))
+
+
 def test_new_reviews_are_labelled_once(spark, odd_data, tmp_path, landing):
     taxonomy = Taxonomy.learn(review_queries.labelled_corpus(spark, odd_data))
     annotator = Annotator(taxonomy, replay_own(), pacing=review_queries.REPLAY_PACING)

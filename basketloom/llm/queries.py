@@ -36,11 +36,15 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == 0).alias("held_out")
 
 
+def with_checksum(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def token_planes(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """Store the tokenized documents as compressed planes, and give each one's place and checksum from the files."""
     target = target or scratch_folder(spark, "token-store")
     write_token_store(read_table(spark, data, "documents"), target)
-    return read_documents(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return with_checksum(read_documents(spark, target)).drop("ids")
 
 
 def warc_captures(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
@@ -70,13 +74,8 @@ def warc_captures(spark: SparkSession, data: str, target: str | None = None) ->
 
 
 def packed_sequences(spark: SparkSession, data: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return packing_plan(read_table(spark, data, "documents"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """`pack_pieces` for the documents' pieces, each with a checksum in place of its ids."""
-    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """The place of every piece of every document in the training sequences, with a checksum of its ids."""
+    return pack_pieces(with_checksum(cut_pieces(read_table(spark, data, "documents"))).drop("ids"))
 
 
 def context_mixing_scores(spark: SparkSession, data: str) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.llm.line_quality import clean_documents
-from basketloom.llm.queries import learn_toxicity, packing_plan, read_table
+from basketloom.llm.packing import cut_pieces, pack_pieces
+from basketloom.llm.queries import learn_toxicity, read_table, with_checksum
 from basketloom.llm.secret_scan import redact_secrets
 from basketloom.llm.simhash import drop_near_duplicates
 from basketloom.llm.toxicity import drop_toxic
@@ -38,8 +39,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return packing_plan(docs)
+    """Every piece of every document, with its token ids and its place in a sequence of 2,048 tokens."""
+    placed = pack_pieces(with_checksum(cut_pieces(docs)))
+    return placed.selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketloom.operators.ranking import number_rows
-from basketloom.plans.models.tokens import FEATURE_PREFIX, with_features
-from basketloom.plans.models.training import TrainingSet, is_usable
+from basketloom.plans.models.training import TrainingSet, is_describable, is_usable, numbers
 from basketloom.session import run_together
 from basketloom.sources.storage import Staged, stage
 from basketloom.sources.tables import no_rows, small_table
@@ -47,11 +46,13 @@ class Forest:
     model: RandomForestRegressionModel | None
 
     def predict(self, builds: DataFrame) -> DataFrame:
-        """`build_id`, `usable` and `prediction` for every build that has tokens."""
+        """`build_id`, `usable` and `prediction` for every build that has features."""
         if self.model is None:
             return no_rows(builds.sparkSession, "build_id bigint, usable boolean, prediction double")
-        with_tokens = builds.where("glyph_ids IS NOT NULL").select("build_id", "glyph_ids", is_usable().alias("usable"))
-        scored = self.model.transform(with_features(with_tokens, self.training.tokens))
+        numeric = self.training.numeric
+        described = builds.where(is_describable(numeric))
+        inputs = described.select("build_id", "glyph_ids", numbers(numeric), is_usable(numeric).alias("usable"))
+        scored = self.model.transform(self.training.with_features(inputs))
         # Averaging the trees can leave the training range by a rounding error.
         lowest, highest = F.lit(self.training.profile.lowest), F.lit(self.training.profile.highest)
         prediction = F.least(F.greatest("prediction", lowest), highest)
@@ -60,7 +61,7 @@ class Forest:
     def importances(self) -> DataFrame:
         """Each `feature` with its `importance`: its share of the variance that the trees' splits remove."""
         shares = [] if self.model is None else self.model.featureImportances.toArray().tolist()
-        rows = [(FEATURE_PREFIX + token.token, share) for token, share in zip(self.training.tokens, shares)]
+        rows = list(zip(self.training.feature_names, shares))
         return small_table(self.training.builds.sparkSession, rows, "feature string, importance double")
 
 
@@ -81,7 +82,7 @@ def cross_validate(training: TrainingSet, settings: ForestSettings = ForestSetti
     def score(vectors: DataFrame, fold: int) -> Row:
         held_out = F.col("fold") == fold
         model = settings.fit(vectors.where(~held_out))
-        scored = model.transform(with_features(folded.builds.where(held_out), training.tokens))
+        scored = model.transform(training.with_features(folded.builds.where(held_out)))
         return scored.selectExpr(
             str(fold),
             f"{total} - count(*)",

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.plans.models.tokens import FEATURE_PREFIX, with_features
+from basketloom.plans.models.tokens import with_token_counts
 from basketloom.plans.models.training import TrainingSet
 from basketloom.sources.storage import stage
 from basketloom.sources.tables import small_table
@@ -24,7 +24,7 @@ MAX_PASSES = 100
 TOLERANCE = 1e-9
 # The 97.5% point of the normal distribution.
 Z_95 = 1.959964
-# A variance this many times what a token's own frequency explains means that the data does not determine it.
+# A variance this many times what a feature alone would give at even odds means that the data does not determine it.
 MAX_VARIANCE_INFLATION = 1e10
 
 
@@ -42,7 +42,7 @@ class LogitFit:
 
     def summary(self) -> DataFrame:
         """Per feature: coefficient, standard error, z, two-sided p-value and 95% interval."""
-        features = [FEATURE_PREFIX + row.token for row in self.training.tokens]
+        features = self.training.feature_names
         if self.coefficients is None:
             rows = [(feature, *[None] * 6, False) for feature in features]
         else:
@@ -82,16 +82,16 @@ def fit_logit(training: TrainingSet) -> LogitFit:
     """
     if not training.profile.n_obs:
         return LogitFit(training)
-    lists = _distinct_lists(training)
-    occurrences = np.array([token.occurrences for token in training.tokens])
-    coefficients, step, best = np.zeros(len(occurrences)), np.zeros(len(occurrences)), -math.inf
+    lists, width = _distinct_lists(training), len(training.feature_names)
+    coefficients, step, best, scales = np.zeros(width), np.zeros(width), -math.inf, None
     for _ in range(MAX_PASSES):
         here = _expand(lists, coefficients + step)
         if here.log_likelihood < best * (1 + TOLERANCE):
             step /= 2
             continue
         coefficients, best = coefficients + step, here.log_likelihood
-        if not _is_determined(here.information, occurrences):
+        scales = here.information.diagonal().copy() if scales is None else scales
+        if not _is_determined(here.information, scales):
             break
         step = np.linalg.solve(here.information, here.gradient)
         if np.abs(step).max() < TOLERANCE:
@@ -102,12 +102,17 @@ def fit_logit(training: TrainingSet) -> LogitFit:
 
 
 def _distinct_lists(training: TrainingSet) -> DataFrame:
-    """`indices` and `counts` of each distinct token list, with the summed `wins` and `losses` of its builds."""
+    """`indices` and `counts` of each distinct list of features, with the summed `wins` and `losses` of its builds."""
     tokens_in_order = F.expr("array_join(sort_array(split(glyph_ids, ',')), ',') AS glyph_ids")
     outcomes = F.expr("sum(win_rate) AS wins"), F.expr("sum(1 - win_rate) AS losses")
-    vectors = with_features(training.builds.groupBy(tokens_in_order).agg(*outcomes), training.tokens)
-    sparse = vectors.withColumn("features", F.unwrap_udt("features"))
-    return stage(sparse.selectExpr("wins", "losses", "features.indices", "features.values AS counts"), "lists").rows
+    counted = with_token_counts(training.builds.groupBy(tokens_in_order, "numbers").agg(*outcomes), training.tokens)
+    lists = counted.withColumn("tokens", F.unwrap_udt("token_counts")).selectExpr(
+        "wins",
+        "losses",
+        f"concat(tokens.indices, transform(numbers, (number, place) -> {len(training.tokens)} + place)) AS indices",
+        "concat(tokens.values, numbers) AS counts",
+    )
+    return stage(lists, "lists").rows
 
 
 def _expand(lists: DataFrame, coefficients: np.ndarray) -> _Expansion:
@@ -134,10 +139,10 @@ def _expand(lists: DataFrame, coefficients: np.ndarray) -> _Expansion:
     return _Expansion(float(fits.sum()), np.bincount(rows, slopes, len(coefficients)), information)
 
 
-def _is_determined(information: np.ndarray, occurrences: np.ndarray) -> bool:
+def _is_determined(information: np.ndarray, scales: np.ndarray) -> bool:
     """False if some token adds next to no information to those before it, as a twin or a runaway coefficient does."""
     try:
         own_information = np.linalg.cholesky(information).diagonal() ** 2
     except np.linalg.LinAlgError:
         return False
-    return bool((own_information * MAX_VARIANCE_INFLATION > occurrences).all())
+    return bool((own_information * MAX_VARIANCE_INFLATION > scales).all())

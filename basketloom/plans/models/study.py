@@ -13,12 +13,21 @@ from basketloom.session import run_together
 from basketloom.sources.csv_files import csv_writer, read_dump
 from basketloom.sources.schemas import SCHEMAS
 from basketloom.sources.storage import stage
+from basketloom.sources.tables import no_rows
+
+BUILD_COLUMNS = ("build_id", "glyph_ids", "win_rate")
 
 
 def read_builds_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The builds in a CSV file or folder, parsed once for the several passes of a study."""
-    builds = read_dump(spark, path, SCHEMAS["glyph_builds"], keep_empty_text=True)
-    return stage(builds.select("build_id", "glyph_ids", "win_rate"), "builds").rows
+    """The builds in a CSV file or folder, parsed once for the several passes of a study.
+
+    The ids of ability, character and class are dropped. Any column beyond the declared ones is read as a number.
+    """
+    declared = dict(no_rows(spark, SCHEMAS["glyph_builds"]).dtypes)
+    headings = spark.read.csv(path, header=True, escape='"').columns
+    schema = ", ".join(f"`{heading}` {declared.get(heading, 'double')}" for heading in headings)
+    further = (f"`{heading}`" for heading in headings if heading not in declared)
+    return stage(read_dump(spark, path, schema, keep_empty_text=True).select(*BUILD_COLUMNS, *further), "builds").rows
 
 
 @dataclass(frozen=True)
@@ -29,8 +38,9 @@ class Study:
 
     @classmethod
     def run(cls, builds: DataFrame, settings: ForestSettings = ForestSettings()) -> Study:
-        """Fit everything on the same usable builds. Token counts are the only features."""
-        training = TrainingSet.of(builds)
+        """Fit everything on the same usable builds. The features are token counts and all undeclared columns."""
+        declared = no_rows(builds.sparkSession, SCHEMAS["glyph_builds"]).columns
+        training = TrainingSet.of(builds, [column for column in builds.columns if column not in declared])
         (logit, forest), folds = run_together(
             builds.sparkSession,
             lambda: (fit_logit(training), fit_forest(training, settings)),

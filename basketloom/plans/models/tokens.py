@@ -70,7 +70,7 @@ def model_tokens(builds: DataFrame, limit: int) -> list[Row]:
     return sorted(tokens)
 
 
-def with_features(builds: DataFrame, tokens: list[Row]) -> DataFrame:
-    """Add `features`, the vector of each build's counts of the tokens."""
-    vectorizer = CountVectorizerModel.from_vocabulary([row.token for row in tokens], "tokens", "features")
+def with_token_counts(builds: DataFrame, tokens: list[Row]) -> DataFrame:
+    """Add `token_counts`, the vector of each build's counts of the tokens."""
+    vectorizer = CountVectorizerModel.from_vocabulary([row.token for row in tokens], "tokens", "token_counts")
     return vectorizer.transform(builds.withColumn("tokens", F.expr(_TOKENS))).drop("tokens", "glyph_ids")

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from basketloom.plans.models.tokens import model_tokens, with_features
+from basketloom.plans.models.tokens import FEATURE_PREFIX, model_tokens, with_token_counts
 from basketloom.session import run_together
 
 log = logging.getLogger(__name__)
@@ -22,36 +25,60 @@ MAX_FEATURES = 2**22
 MIN_TASKS, MIN_TASK_ROWS, MAX_TASK_ROWS = 8, 2_500, 100_000
 
 
-def is_usable() -> Column:
-    """A build can be learned from if it has tokens and a win rate from 0 to 1. NaN sorts above 1."""
-    return F.expr("glyph_ids IS NOT NULL AND win_rate IS NOT NULL AND win_rate BETWEEN 0 AND 1")
+def is_describable(numeric: Sequence[str] = ()) -> Column:
+    """A build has features if it has tokens and a finite value in each of the `numeric` columns."""
+    finite = (F.coalesce(F.abs(f"`{column}`") < math.inf, F.lit(False)) for column in numeric)
+    return reduce(and_, finite, F.col("glyph_ids").isNotNull())
+
+
+def is_usable(numeric: Sequence[str] = ()) -> Column:
+    """A build can be learned from if it has features and a win rate from 0 to 1. NaN sorts above 1."""
+    return is_describable(numeric) & F.expr("win_rate IS NOT NULL AND win_rate BETWEEN 0 AND 1")
+
+
+def numbers(numeric: Sequence[str]) -> Column:
+    """The values of the `numeric` columns as the array `numbers`."""
+    return F.array(*(f"`{column}`" for column in numeric)).cast("array<double>").alias("numbers")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The usable builds, their tokens in feature order, and their `profile`.
+    """The usable builds, their tokens in feature order, their `profile`, and any `numeric` columns to learn from.
 
-    The profile holds `n_obs`, `n_skipped`, the `lowest`, `highest` and `mean` win rate, and the `first_id`.
+    The profile holds `n_obs`, `n_skipped`, and the `lowest`, `highest` and `mean` win rate.
     """
 
     builds: DataFrame
     tokens: list[Row]
     profile: Row
+    numeric: Sequence[str] = ()
 
     @classmethod
-    def of(cls, builds: DataFrame, max_features: int = MAX_FEATURES) -> TrainingSet:
-        usable = builds.where(is_usable()).select("build_id", "glyph_ids", "win_rate")
-        summary = builds.withColumn("usable", is_usable()).selectExpr(
+    def of(cls, builds: DataFrame, numeric: Sequence[str] = (), max_features: int = MAX_FEATURES) -> TrainingSet:
+        usable = builds.where(is_usable(numeric)).select("build_id", "glyph_ids", numbers(numeric), "win_rate")
+        summary = builds.withColumn("usable", is_usable(numeric)).selectExpr(
             "count_if(usable) AS n_obs",
             "count_if(NOT usable) AS n_skipped",
             "min(win_rate) FILTER (WHERE usable) AS lowest",
             "max(win_rate) FILTER (WHERE usable) AS highest",
             "avg(win_rate) FILTER (WHERE usable) AS mean",
-            "min(build_id) FILTER (WHERE usable) AS first_id",
         )
         tokens, profile = run_together(builds.sparkSession, lambda: model_tokens(usable, max_features), summary.first)
         log.info("learning from %d builds; %d are unusable", profile.n_obs, profile.n_skipped)
-        return cls(usable, tokens, profile)
+        return cls(usable, tokens, profile, numeric)
+
+    @property
+    def feature_names(self) -> list[str]:
+        return [*(FEATURE_PREFIX + row.token for row in self.tokens), *self.numeric]
+
+    def with_features(self, builds: DataFrame) -> DataFrame:
+        """Turn `glyph_ids` and `numbers` into the vector `features`, in the order of `feature_names`."""
+        counted = with_token_counts(builds, self.tokens)
+        if not self.numeric:
+            return counted.withColumnRenamed("token_counts", "features")
+        values = {f"number_{place}": F.col("numbers")[place] for place in range(len(self.numeric))}
+        assembler = VectorAssembler(inputCols=["token_counts", *values], outputCol="features")
+        return assembler.transform(counted.withColumns(values)).drop("token_counts", *values)
 
     @contextmanager
     def vectors(self) -> Iterator[DataFrame]:
@@ -62,9 +89,9 @@ class TrainingSet:
         """
         for_parallelism = min(math.ceil(self.profile.n_obs / MIN_TASK_ROWS), MIN_TASKS)
         partitions = max(for_parallelism, math.ceil(self.profile.n_obs / MAX_TASK_ROWS), 1)
-        content = ("build_id", "glyph_ids", "win_rate")
+        content = ("build_id", "glyph_ids", "numbers", "win_rate")
         in_fixed_order = self.builds.repartition(partitions, *content).sortWithinPartitions(*content)
-        cached = with_features(in_fixed_order, self.tokens).persist()
+        cached = self.with_features(in_fixed_order).persist()
         try:
             yield cached
         finally:

@@ -17,7 +17,7 @@ from basketloom.plans.models.forest import ForestSettings, cross_validate, fit_f
 from basketloom.plans.models.logit import fit_logit
 from basketloom.plans.models.next_week import predict_next_week
 from basketloom.plans.models.review_category import predict_categories
-from basketloom.plans.models.study import read_builds_csv
+from basketloom.plans.models.study import Study, read_builds_csv
 from basketloom.plans.models.training import TrainingSet
 from basketloom.sources.csv_files import csv_writer
 from basketloom.sources.tables import Tables, small_table
@@ -111,6 +111,19 @@ def test_builds_survive_a_csv_file_with_null_and_empty_lists_apart(spark, odd_da
     assert_same_rows(read_builds_csv(spark, f"{tmp_path}/builds"), rows_of(builds, "build_id", "glyph_ids", "win_rate"))
 
 
+def test_further_columns_of_a_csv_file_are_features_too(spark, tmp_path):
+    lines = ["build_id,level,glyph_ids,ability_id,character_id,class_id,win_rate", "99,,a,1,1,1,0.5"]
+    for key in range(60):
+        level, token = key % 5, "ab"[key % 2]
+        lines.append(f"{key},{level},{token},1,1,1,{1 / (1 + math.exp(-0.5 * level + (token == 'a')))}")
+    (tmp_path / "builds.csv").write_text("\n".join(lines))
+    study = Study.run(read_builds_csv(spark, f"{tmp_path}/builds.csv"), SMALL_FOREST)
+    coefficients = study.logit.summary().select("feature", "coefficient")
+    assert_same_rows(coefficients, [("ga", -1.0), ("gb", 0.0), ("level", 0.5)])
+    assert dict(rows_of(study.forest.importances()))["level"] > 0.5
+    assert study.logit.goodness().first().n_skipped == 1
+
+
 def test_folds_are_consecutive_and_the_forest_generalises(spark):
     builds = usable(source_rows(data_folder("sf0.01"), "glyph_builds"))
     scores = sorted(queries.win_rate_cross_validation(spark, data_folder("sf0.01")).collect())

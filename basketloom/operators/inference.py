@@ -111,7 +111,13 @@ def batch_infer(
 
 
 def _all_tries(
-    rows: DataFrame, key: str, question: Question, model: Model, store: str, pacing: Pacing, forget_silence: bool = False
+    rows: DataFrame,
+    key: str,
+    question: Question,
+    model: Model,
+    store: str,
+    pacing: Pacing,
+    forget_silence: bool = False,
 ) -> DataFrame:
     pending = model.add_context(rows)
     asked_columns = pending.columns

@@ -97,7 +97,7 @@ def _pieces(files: DataFrame, heading: str) -> DataFrame:
 
 
 def _parse(pieces: DataFrame) -> DataFrame:
-    """The item of each piece. JSON that needs a second look has the problem 'invalid_json', and itself as `raw_json`."""
+    """The item of each piece. JSON that needs a second look is in `raw_json`, with the problem 'invalid_json'."""
     is_uncut_array = F.col("is_root") & F.col("piece").rlike(r"\A\s*+\[")
     parsed = pieces.withColumn("value", F.when(is_json() & ~is_uncut_array, parse_document(F.col("piece"))))
     text = F.coalesce(F.when(~F.col("is_root"), member("value", REVIEW_KEY)), "value")

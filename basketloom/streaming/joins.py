@@ -155,6 +155,6 @@ class DailyMartStream:
         """
         entries = self.registry.merge(feed_rows(batch, "orders"), name)
         days = distinct_days(self._key_days.look_up(entries.select(*REGISTRY_KEY)), "event_date")
-        ordered, active = (feed_rows(batch, feed).select(*REGISTRY_KEY, "event_date") for feed in ("orders", "activity"))
-        self._key_days.add(ordered.union(active).distinct())
+        seen = (feed_rows(batch, feed).select(*REGISTRY_KEY, "event_date") for feed in ("orders", "activity"))
+        self._key_days.add(DataFrame.union(*seen).distinct())
         return days

@@ -44,7 +44,8 @@ SUBCATEGORIES = {
 
 def assert_repairs(spark, repaired, cases: dict[str, list[str]]) -> None:
     expected = {raw: label for label, raws in cases.items() for raw in raws}
-    assert dict(rows_of(small_table(spark, [(raw,) for raw in expected], "raw string").select("raw", repaired))) == expected
+    labels = small_table(spark, [(raw,) for raw in expected], "raw string")
+    assert dict(rows_of(labels.select("raw", repaired))) == expected
 
 
 def test_categories(spark):

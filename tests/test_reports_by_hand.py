@@ -27,7 +27,8 @@ def money(*amounts: int) -> list[Decimal]:
 
 def economics(order_id: str, day: int, margin: int, promo: int, coupon: str | None = None) -> dict:
     amounts = zip(("cm_net_amt", "dct_promo_amt", "dct_amt", "net_revenue", "cm2_amt"), money(margin, promo, 2, 50, 1))
-    return dict(amounts, order_id=order_id, create_date=august(day), coupon_name=coupon, loaded_at=datetime(2025, 8, day))
+    days = {"create_date": august(day), "loaded_at": datetime(2025, 8, day)}
+    return dict(amounts, order_id=order_id, coupon_name=coupon, **days)
 
 
 def sale(supplier: int, name: str, day: date, cost: int, promo: int = 0, article: int = 1) -> dict:
@@ -108,7 +109,10 @@ EXPECTED = {
         ("blue", 2, 1, *money(200), 0.5, 100.0, 100 * math.sqrt(2)),
         ("red", 1, 0, *money(0), 0.0, 0.0, None),
     ],
-    "darkstore_scorecard": [(MONDAY, "01", 2, 1, 1, 1, *money(100, 10), 2), (MONDAY, "02", 0, 0, 1, 1, *money(600, 40), 1)],
+    "darkstore_scorecard": [
+        (MONDAY, "01", 2, 1, 1, 1, *money(100, 10), 2),
+        (MONDAY, "02", 0, 0, 1, 1, *money(600, 40), 1),
+    ],
     "top_products": [(MONDAY, EXPRESS, 1, "tea", 2, 1.0), (MONDAY, EXPRESS, 2, "milk", 1, 0.5)],
     "linked_accounts": [
         ("ann", "ann", 3, False, 1),

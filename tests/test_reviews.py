@@ -73,8 +73,8 @@ def test_labelling_files_reports_skipped_files_and_totals(spark, odd_data, tmp_p
     problems = sorted(item["problem"] for item in saved_objects(tmp_path / "unreadable_files"))
     assert problems == ["invalid_json"] * 3 + ["no_review_column"] * 3
     assert f"total : {len(rows)}" in caplog.messages
-    counts = {item["label"]: item["n"] for item in saved_objects(tmp_path / "label_counts") if item["kind"] == "category"}
-    assert counts == Counter(row.category for row in rows)
+    counts = [item for item in saved_objects(tmp_path / "label_counts") if item["kind"] == "category"]
+    assert {item["label"]: item["n"] for item in counts} == Counter(row.category for row in rows)
 
 
 def json_items(spark, *contents: str | None):

@@ -1,14 +1,18 @@
 from __future__ import annotations
 
+import csv
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from basketloom.plans.quality.queries import source_validation
+from basketloom.sources.csv_files import read_dump
 from basketloom.sources.storage import stage
 from basketloom.sources.tables import SchemaMismatch, Tables
 from tests.rows import event, order
-from tests.support import rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, session_settings, write_tables
 
 
 def test_a_missing_or_retyped_column_fails_the_schema_check(spark, tmp_path):
@@ -30,6 +34,18 @@ def test_dropped_rows_are_set_aside_with_their_reason(spark, tmp_path):
     assert rows_of(events, "reason") == [("no_service",), ("untracked",)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_csv_file_is_read_in_many_splits_and_its_line_breaks_survive(spark, tmp_path, line_end):
+    draw = random.Random(1)
+    parts = ["слово", " ", ",", '"', "\n", "\n\n", "\r\n", "\\", "7,x\n"]
+    rows = [(key, "".join(draw.choices(parts, k=draw.choice([1, 3, 8, 8, 900])))) for key in range(300)]
+    with (tmp_path / "dump.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("key", "text"), *rows, ()])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 50
+        assert_same_rows(read_dump(spark, str(tmp_path), "key int, text string"), rows)
+
+
 def test_single_machine_tuning_fills_only_what_the_caller_left_unset(spark):
     assert spark.conf.get("spark.sql.files.openCostInBytes") == "1m"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from basketloom.llm.merge_trees import Merges, merge_words
-from basketloom.llm.ragged import ID_TYPE, cut_bytes, flags, flat_bytes, offsets_of
+from basketloom.llm.ragged import ID_TYPE, cut_bytes, flags, flat_bytes
 from basketloom.llm.tokenizing import TOKENIZER_BLOCK_BYTES, ChunkCache, is_plain_byte_bpe, share_tokenizer
 from basketloom.llm.workers import Batches, blocks, map_batches, text_blocks, whole_text
 
@@ -76,7 +76,7 @@ class Codec:
         spellings |= {vocabulary[token]: bytes(map(byte_of.get, token)) for token in vocabulary.keys() - added.keys()}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
 
-        self._merges = Merges([(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs])
+        self._merges = Merges([(vocabulary[one], vocabulary[two], vocabulary[one + two]) for one, two in pairs])
         self._byte_ids = np.array([vocabulary[letter] for letter in sorted(byte_of, key=byte_of.get)])
         self._spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)])
         self._added, self._added_ids = pa.array(list(added), pa.string()), np.array(list(added.values()), np.int64)

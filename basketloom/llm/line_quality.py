@@ -139,7 +139,8 @@ def _broken_rules(
     is_label = has(*rules.navigation_labels, form=r"^[^\pL\pN]*(?:{})[^\pL\pN]*$")
     is_notice = has(*rules.boilerplate_phrases) & (words <= rules.notice_words)
     has_sentence = has(rf"{SENTENCE_END}(?:\s|$)", "[。！？]")
-    is_noisy = (symbols > rules.max_symbols_per_word * words) | (count("[!?]{2,}") > rules.max_outcries_per_word * words)
+    outcries = count("[!?]{2,}")
+    is_noisy = (symbols > rules.max_symbols_per_word * words) | (outcries > rules.max_outcries_per_word * words)
     return is_menu | is_label, is_notice | repeated, ~has_sentence | is_noisy
 
 

@@ -83,9 +83,10 @@ def spanning_links(
     crowded = stage(sizes.where("blocks > 2"), "crowded").rows
     blocked = keyed.join(crowded, "bucket", "left").fillna({"blocks": 1})
     blocked = blocked.withColumn("block", F.expr("pmod(xxhash64(fingerprint), blocks)"))
-    paired = blocked.withColumn("other", F.expr("explode(sequence(0L, blocks - 1))")).where("block <> other OR blocks = 1")
+    paired = blocked.withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
     cell = "xxhash64(bucket, least(block, other), greatest(block, other)) AS cell"
-    cells = paired.selectExpr(cell, "start", "fingerprint").repartition("cell").sortWithinPartitions("cell", "fingerprint")
+    cells = paired.where("block <> other OR blocks = 1").selectExpr(cell, "start", "fingerprint")
+    cells = cells.repartition("cell").sortWithinPartitions("cell", "fingerprint")
 
     def link(batches: Batches) -> Batches:
         return (_link_cells(batch, ring) for batch in _whole_cells(batches))

@@ -62,7 +62,10 @@ def warc_captures(spark: SparkSession, data: str, target: str | None = None) ->
         digest.alias("payload_digest"),
     )
     answers = assemble_captures(records).selectExpr(
-        "get(metadata, 0).page_id AS page_id", "response.payload_bytes", "response.payload_digest", "response.record_type"
+        "get(metadata, 0).page_id AS page_id",
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.record_type",
     )
     return resolve_revisits(answers, "page_id", "payload_bytes").selectExpr(
         "page_id",
@@ -148,4 +151,5 @@ def secret_spans(spark: SparkSession, data: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     encoded = encode_texts(read_table(spark, data, "documents"), round_trip=True)
-    return encoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    digests = (F.sha2(column, 256).alias(f"{column}_sha256") for column in ("ids", "decoded"))
+    return encoded.select("doc_id", "n_tokens", *digests)

@@ -70,7 +70,8 @@ def drop_near_duplicates(
     key, place = spare_name(docs, "identity"), spare_name(docs, "place")
     staying = classes.groupBy("component").agg(F.min("first")["identity"].alias(key)).select(key)
     # Spark applies this limit in every task before the shuffle too, so rows that are all alike never pile up.
-    numbered = docs.withColumn(key, identity).withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    among_alike = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    numbered = docs.withColumn(key, identity).withColumn(place, among_alike)
     return numbered.where(F.col(place) == 1).join(staying, key, "left_semi").drop(key, place)
 
 

@@ -59,7 +59,8 @@ class ToxicityModel:
         """
         in_sample_order = [F.xxhash64("doc_id", F.lit(fitting.seed)), "doc_id"]
         marks = labels.selectExpr("doc_id", "CAST(toxic AS int)").where("toxic IN (0, 1)")
-        marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id")
+        marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        marks = marks.join(docs.select("doc_id").distinct(), "doc_id")
         chosen = F.broadcast(marks.orderBy(*in_sample_order).limit(sample_rows))
         labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
         examples = labelled.select("doc_id", "toxic", over_texts(hashed_terms, "array<int>").alias("terms"))

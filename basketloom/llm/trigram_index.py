@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def mark_candidates(docs: DataFrame, index: DataFrame, queries: Sequence[Query],
     masks = postings.groupBy(F.col("block").alias(block)).agg(lists)
     masks = masks.select(block, F.array(*map(members, queries)).alias(name))
     selective = [number for number, query in enumerate(queries) if query != EVERYTHING]
-    masks = stage(masks.where(reduce(Column.__or__, (F.col(name)[number] != 0 for number in selective))), "candidates")
+    masks = stage(masks.where(reduce(or_, (F.col(name)[number] != 0 for number in selective))), "candidates")
 
     def is_candidate(number: int) -> Column:
         mask = F.coalesce(F.col(name)[number], F.lit(0))

@@ -82,8 +82,8 @@ class UnigramModel:
         end_and_unknown = math.log10(self.n_texts + smoothing) + unknown_words * math.log10(smoothing)
         numerators = F.expr("logs + nvl(rare_logs, 0)") + end_and_unknown
         log10_p = numerators - n_tokens * math.log10(self.n_tokens + smoothing * (self.n_distinct + 1))
-        scored = rows.join(rare, "row", "left")
-        return scored.select("carried.*", n_tokens.alias("n_tokens"), n_known.alias("n_known"), log10_p.alias("log10_p"))
+        results = n_tokens.alias("n_tokens"), n_known.alias("n_known"), log10_p.alias("log10_p")
+        return rows.join(rare, "row", "left").select("carried.*", *results)
 
 
 def _count_words(batches: Batches) -> Batches:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from basketloom.llm.frames import salted_lookup
 from basketloom.llm.task_files import new_folder, open_file, task_file_name, whole_file
 from basketloom.llm.warc_format import DamagedArchive, compressed_record, field_lines, parse_fields, records, split_http
-from basketloom.llm.workers import BLOCK_BYTES, Batches, map_batches
+from basketloom.llm.workers import BLOCK_BYTES, Batches, blocks, map_batches
 from basketloom.sources.storage import Folder, stage
 from basketloom.sources.tables import small_table
 
@@ -56,7 +56,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_archive(batches: Batches) -> Batches:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
+        rows = (row for batch in batches for block in blocks(batch["payload"]) for row in batch[block].to_pylist())
         if (first := next(rows, None)) is None:
             return
         name = task_file_name(".warc.gz")

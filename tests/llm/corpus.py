@@ -22,8 +22,8 @@ CLASHING_COLUMNS = (
     "identity", "place", "block", "candidate", "spans", "found", "row", "toxic", "uses", "Held_Out", "with.dot",
 )
 ODD_TEXTS = (
-    None, "", " ", "\n\n", " \t\r\n\v\f", "one", "Two Words", "ÉCOLE Straße İstanbul ǅ", "a\x00b\x1cc\x85d\xa0e f",
-    "it's we'll I'M 'd 12 3.5e7 x\n\n y  z   ", "日本語のテキスト。🙂🙂 ﻿ end", "a  <|endoftext|> b<|endoftext|><|endoftext",
+    None, "", " ", "\n\n", " \t\r\n\v\f", "one", "Two Words", "ÉCOLE Straße İstanbul ǅ", "a\x00b\x1cc\x85d\xa0e\u2003f",
+    "it's we'll I'M 'd 12 3.5e7 x\n\n y  z   ", "日本語のテキスト。🙂🙂 \ufeff end", "a  <|endoftext|> b<|endoftext|><|endoftext",
     "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa" * 40,
 )
 
@@ -43,7 +43,8 @@ def prose(seed: int, words: int = 120) -> str:
 def odd_corpus(long_words: int = 30_000) -> list[Doc]:
     """Ordinary and odd texts, a very long one, copies, repeated rows, and repeated, null and extreme ids."""
     docs = list(enumerate([*ODD_TEXTS, *map(prose, range(30)), prose(99, long_words), prose(1), prose(1)]))
-    return [*docs, docs[20], docs[20], (21, prose(50)), (None, prose(2)), (None, None), (-(2**63), "low"), (2**63 - 1, "high")]
+    odd_ids = [(21, prose(50)), (None, prose(2)), (None, None), (-(2**63), "low"), (2**63 - 1, "high")]
+    return [*docs, docs[20], docs[20], *odd_ids]
 
 
 def documents(spark: SparkSession, docs: list[Doc]) -> DataFrame:

@@ -25,7 +25,7 @@ from tests.support import assert_same_rows, rows_of
 
 DEFINITION = Path(tokenizer_file()).read_text(encoding="utf-8")
 ENCODERS = {"trees": Codec(json.loads(DEFINITION)).encode, "library": library_encoder(DEFINITION)}
-FRAGMENTS = [*"aB's1. \n\t\x1c\x85\xa0 　é€日🙂<", "'ll", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aB's1. \n\t\x1c\x85\xa0\u2003\u3000é€日🙂<", "'ll", "  ", "the", "<|endoftext|>"]
 
 
 def encoded(encode, texts: list[str]) -> list[list[int]]:

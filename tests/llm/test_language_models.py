@@ -16,7 +16,7 @@ from basketloom.llm.bit_mixer import END, HISTORY_BYTES, Predictors, Stream, cod
 from basketloom.llm.context_mixing import MixingModel
 from basketloom.llm.unigrams import UnigramModel
 from tests.llm.corpus import documents, odd_corpus, prose, words_of
-from tests.support import assert_same_rows, data_folder, rows_of
+from tests.support import assert_same_rows, data_folder
 
 TRAINING = [(key, prose(key, 400)) for key in range(60)]
 
@@ -82,7 +82,8 @@ def test_a_texts_cost_depends_on_nothing_but_the_text_and_the_corpus(spark, mode
     text = prose(78, 900)
     again = MixingModel.learn(documents(spark, TRAINING[::-1]).repartition(5), model.predictors)
     assert np.array_equal(again.odds.value, model.odds.value)
-    assert bits_of(model, "x", text, prose(79))[1] == bits_of(model, text)[0] == bits_of(model, " " + text.replace("k", "K"))[0]
+    _, beside_others, respaced = bits_of(model, prose(79), text, " " + text.replace("k", "K"))
+    assert beside_others == respaced == bits_of(model, text)[0]
 
 
 def test_the_mixer_and_the_map_each_learn_from_the_text(model, monkeypatch):

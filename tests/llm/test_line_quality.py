@@ -64,7 +64,7 @@ def test_each_line_is_removed_for_its_own_rule(spark):
 def test_a_document_is_cleaned_unless_it_loses_too_much(spark):
     body, menu = prose(1, 150), " | ".join(f"entry{number}" for number in range(170))
     with_junk = "\n".join(["Home | Shop | About", body, "", body.split("\n")[0], "All rights reserved."])
-    docs = documents(spark, [(1, with_junk), (1, with_junk), (None, body), (2, f"{body}\n{menu}"), (3, None), (4, "Hi.")])
+    docs = documents(spark, [(1, with_junk)] * 2 + [(None, body), (2, f"{body}\n{menu}"), (3, None), (4, "Hi.")])
     cleaned = clean_documents(docs)
     assert_keeps_columns(cleaned, docs)
     assert rows_of(cleaned, "doc_id", "text") == [(None, body), (1, f"{body}\n"), (1, f"{body}\n")]

@@ -23,8 +23,9 @@ def data_of(spark, folder, docs) -> str:
 
 def test_every_stage_takes_effect_and_clean_documents_pass_untouched(spark, tmp_path):
     junk = [(300, None), (301, "Too short."), (302, " | ".join(f"entry{number}" for number in range(80)))]
-    copies = [CLEAN[0], (310, CLEAN[1][1]), (311, CLEAN[2][1].replace(" ", "  ")), (312, f"Home | A | B\n{CLEAN[3][1]}")]
-    changed = [(320, f"{prose(320)}\nAll rights reserved."), (321, f"Use password=made-up-for-a-test now. {prose(321)}")]
+    copies = [CLEAN[0], (310, CLEAN[1][1]), (311, CLEAN[2][1].replace(" ", "  "))]
+    copies.append((312, f"Home | Shop | About\n{CLEAN[3][1]}"))
+    changed = [(320, f"{prose(320)}\nAll rights reserved."), (321, f"Use token=made-up-for-test now. {prose(321)}")]
     packed = corpus_pipeline.run(spark, data_of(spark, tmp_path, CLEAN + RUDE + junk + copies + changed))
     expected = [*CLEAN, (320, prose(320)), (321, f"Use [SECRET] now. {prose(321)}")]
     checksums = [(key, zlib.crc32(as_bytes([*ids_of(text), 0]))) for key, text in expected]

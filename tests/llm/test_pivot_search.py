@@ -45,7 +45,13 @@ def test_odd_vectors_with_ties_copies_and_other_lengths(spark, block_rows):
 
 @pytest.mark.parametrize(
     "rows, expected",
-    [([], []), (UNUSABLE, []), ([(0, [1.0])], []), ([(1, [1.0])], []), ([(0, [1.0]), (7, [-1.0])], [(0, 1, 7, -65536)])],
+    [
+        pytest.param([], [], id="no rows"),
+        pytest.param(UNUSABLE, [], id="no usable rows"),
+        pytest.param([(0, [1.0])], [], id="no candidates"),
+        pytest.param([(1, [1.0])], [], id="no queries"),
+        pytest.param([(0, [1.0]), (7, [-1.0])], [(0, 1, 7, -65536)], id="fewer than k"),
+    ],
 )
 def test_tables_with_hardly_any_vectors(spark, tmp_path, rows, expected):
     assert rows_of(queries.nearest_vectors(spark, data_with(tmp_path, embeddings=embeddings(spark, rows)))) == expected

@@ -48,19 +48,23 @@ def plain_result(text: str | None) -> tuple:
         if len(match[group]) >= least
     )
     listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
-    return *(sum(span[3] == kind for span in spans) for kind in PLAIN_RULES), sha256(listed.encode()).hexdigest(), listed
+    counts = (sum(span[3] == kind for span in spans) for kind in PLAIN_RULES)
+    return *counts, sha256(listed.encode()).hexdigest(), listed
 
 
 def test_queries_of_simple_patterns():
     assert trigram_query(r"\bAKIA\w+") == AllOf(frozenset({"aki", "kia"}))
     assert trigram_query("(?:one|tw[oO])x*") == AnyOf(frozenset({"one", "two"}))
     assert trigram_query("ab?cd") == AnyOf(frozenset({"acd", AllOf(frozenset({"abc", "bcd"}))}))
-    for pattern in ("[0-9a-f]{16,}", "abc|d", "(abc)*", "a.c", r"\p{L}abc", "[a[bc]]def", "(?iu)secret", "éèê", "(?!abc)x"):
+    only_in_java = (r"\p{L}abc", "[a[bc]]def", "(?iu)secret")
+    for pattern in ("[0-9a-f]{16,}", "abc|d", "(abc)*", "a.c", "éèê", "(?!abc)x", *only_in_java):
         assert trigram_query(pattern) == EVERYTHING
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) == EVERYTHING] == ["hex"]
 
 
-@pytest.mark.parametrize("pattern", [*(rule.pattern for rule in RULES), "x(ab|c+d){2,4}y", "a{2}[b-d]{3}(ef)?g", "[^a]bcd"])
+@pytest.mark.parametrize(
+    "pattern", [*(rule.pattern for rule in RULES), "x(ab|c+d){2,4}y", "a{2}[b-d]{3}(ef)?g", "[^a]bcd"]
+)
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
 @given(data=st.data())
 def test_no_match_is_ruled_out_by_its_query(pattern, data):
@@ -71,7 +75,8 @@ def test_the_index_names_exactly_the_documents_that_satisfy_a_query(spark):
     texts = [None, "", "ak", "aki", "xAKIa", "kia aki", "PassWord", "🙂token", *map(prose, range(150))]
     docs, asked = documents(spark, list(enumerate(texts, -70))), [trigram_query(rule.pattern) for rule in RULES]
     marked = mark_candidates(docs, build_index(docs), asked, "marks")
-    assert_same_rows(marked.select("text", "marks"), [(t, [satisfies(t or "", query) for query in asked]) for t in texts])
+    expected = [(text, [satisfies(text or "", query) for query in asked]) for text in texts]
+    assert_same_rows(marked.select("text", "marks"), expected)
 
 
 def test_spans_of_odd_documents_and_tricky_matches(spark, tmp_path, no_documents):
@@ -96,8 +101,8 @@ def test_other_formats_and_rules_of_ones_own(spark):
 
 def test_redaction_covers_overlapping_secrets_once_and_leaves_the_rest(spark):
     texts = {
-        f"🙂 token={HEX}.{HEX} ﻿é": "🙂 [SECRET] ﻿é",
-        f"{HEX}﻿{ACCESS}{HEX}{HEX}": "[SECRET]﻿[SECRET]",
+        f"🙂 token={HEX}.{HEX} \ufeffé": "🙂 [SECRET] \ufeffé",
+        f"{HEX}\ufeff{ACCESS}{HEX}{HEX}": "[SECRET]\ufeff[SECRET]",
         f"{HEX} " * 3000: "[SECRET] " * 3000,
         prose(3): prose(3),
         "": "",

@@ -61,7 +61,9 @@ def test_wherever_the_bits_differ_some_key_is_equal_and_its_chains_keep_their_bu
             assert any(set(steps).isdisjoint(key) for steps in viable for key in ring.equal_steps(wanted))
 
 
-@pytest.mark.parametrize("distance, key_segments, block_rows", [(4, 1, 16), (4, 2, 1024), (4, 4, 4), (3, 2, 8), (0, 1, 8)])
+@pytest.mark.parametrize(
+    "distance, key_segments, block_rows", [(4, 1, 16), (4, 2, 1024), (4, 4, 4), (3, 2, 8), (0, 1, 8)]
+)
 def test_links_connect_what_all_pairs_connect(spark, distance, key_segments, block_rows):
     draw, values = random.Random(distance), set()
     for size in [300, *[8] * 40]:

@@ -25,31 +25,34 @@ def assemble_captures(records: DataFrame, max_links: int = 2, part_records: int
 
     The records need `record_id`, `record_type` and `concurrent_to`; all their columns are nested, so drop a payload
     that is not needed. A record joins the response, revisit or resource that is fewest links away, at most
-    `max_links`, with ties to the smallest id. One that reaches none is a capture of its own, whose `response` is
-    null. Records with the same id count once, and those without an id each count. `part` is 0 but for a capture of
-    more than `part_records` records, which gets as many rows as it needs, with the response in part 0.
+    `max_links`, with ties to the smallest id; links may lead by way of a record that is absent. One that reaches none
+    is a capture of its own, whose `response` is null. Records with the same id count once, and those without an id
+    each count. `part` is 0 but for a capture of more than `part_records` records, which gets as many rows as it
+    needs, with the response in part 0. Responses, which hold the bulk of an archive, are shuffled once.
     """
     key = F.coalesce("record_id", F.concat(F.lit("unnamed:"), F.monotonically_increasing_id()))
     stored = stage(records.select(key.alias("id"), F.struct("*").alias("record")), "records").rows
     is_answer = F.coalesce(F.col("record.record_type").isin(*ANSWER_TYPES), F.lit(False))
 
-    members = stage(_members(stored, is_answer, max_links), "members").rows
-    sizes = keyed_lookup(members, ["capture_id"], F.ceil(F.count("*") / part_records).alias("parts"))
-    crowded = stage(sizes.where("parts > 1"), "crowded").rows
-    part = F.when(is_answer, 0).otherwise(F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))).cast("int")
-    grouped = members.join(crowded, "capture_id", "left").groupBy("capture_id", part.alias("part"))
+    answers = stored.where(is_answer).selectExpr("id AS capture_id", "0 AS part", "record AS response")
+    companions = stage(_companions(stored, is_answer, max_links), "companions").rows
+    sizes = companions.groupBy("capture_id").agg(F.ceil(F.count("*") / part_records).alias("parts"))
+    parted = companions.join(stage(sizes.where("parts > 1"), "crowded").rows, "capture_id", "left").selectExpr(
+        "capture_id", "int(pmod(xxhash64(id), nvl(parts, 1))) AS part", "struct(id, record) AS companion"
+    )
 
     def of_types(*types: str, wanted: bool = True) -> Column:
         return F.filter("records", lambda record: F.coalesce(record.record_type, F.lit("")).isin(*types) == wanted)
 
-    by_id = "array_sort(collect_list(struct(id, record)), (a, b) -> if(a.id < b.id, -1, int(a.id > b.id)))"
-    return grouped.agg(F.expr(f"{by_id}.record AS records")).select(
+    by_id = "array_sort(collect_list(companion), (a, b) -> if(a.id < b.id, -1, int(a.id > b.id)))"
+    captures = answers.unionByName(parted, allowMissingColumns=True).groupBy("capture_id", "part")
+    return captures.agg(F.any_value("response", True).alias("response"), F.expr(f"{by_id}.record AS records")).select(
         "capture_id",
         "part",
-        F.get(of_types(*ANSWER_TYPES), 0).alias("response"),
+        "response",
         of_types("request").alias("requests"),
         of_types("metadata").alias("metadata"),
-        of_types(*ANSWER_TYPES, "request", "metadata", wanted=False).alias("others"),
+        of_types("request", "metadata", wanted=False).alias("others"),
     )
 
 
@@ -70,14 +73,13 @@ def resolve_revisits(answers: DataFrame, *facts: str) -> DataFrame:
     return found.withColumn("original", F.when(is_revisit, F.col("original")))
 
 
-def _members(stored: DataFrame, is_answer: Column, max_links: int) -> DataFrame:
-    """`id`, `capture_id` and `record` for each distinct record."""
+def _companions(stored: DataFrame, is_answer: Column, max_links: int) -> DataFrame:
+    """`id`, `capture_id` and `record` for each distinct record that is not an answer itself."""
     named = stored.select("id", F.explode("record.concurrent_to").alias("other"))
     links = named.selectExpr("inline(array(struct(id AS near, other AS far), struct(other AS near, id AS far)))")
 
     reached = stored.where(is_answer).selectExpr("id", "id AS capture_id")
-    own_distance = F.when(is_answer, 0).otherwise(max_links + 1).alias("distance")
-    claims = stored.select("id", F.col("id").alias("capture_id"), own_distance, "record")
+    claims = stored.where(~is_answer).selectExpr("id", "id AS capture_id", f"{max_links + 1} AS distance", "record")
     for distance in range(1, max_links + 1):
         steps = links.join(reached.withColumnRenamed("id", "near"), "near").selectExpr("far AS id", "capture_id")
         reached = keyed_lookup(steps, ["id"], F.min("capture_id").alias("capture_id"))

@@ -16,13 +16,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
 from basketloom.llm.bit_mixer import Predictors, Stream, code_lengths, log_odds
-from basketloom.llm.ragged import cut_bytes, flat_bytes, ranges
+from basketloom.llm.ragged import cut_bytes, flat_bytes
 from basketloom.llm.workers import Batches, map_batches, over_texts, text_blocks, whole_text
 
 PAGE_CELLS = 4096
 # Small enough for the arrays of a step to stay in the processor's cache.
-MIXING_BLOCK_BYTES = 2**19
-COUNTING_STEP_BYTES = 2**15
+MIXING_BLOCK_BYTES = 2**20
+COUNTING_STEP_BYTES = 2**17
 # A task hands in its counts after so many bytes, before one of them could overflow.
 FLUSH_BYTES = 2**30
 
@@ -73,11 +73,10 @@ class MixingModel:
 
 
 def _count_block(stream: Stream, predictors: Predictors, counts: np.ndarray) -> int:
-    all_places = ranges(stream.starts, stream.lengths)
-    for places in np.array_split(all_places, -(-len(all_places) // COUNTING_STEP_BYTES)):
-        for cells in predictors.cells(stream.history(places), stream.data[places]):
+    for histories, values in stream.in_steps(COUNTING_STEP_BYTES):
+        for cells in predictors.cells(histories, values):
             np.add.at(counts, cells, np.uint32(1))
-    return len(all_places)
+    return int(stream.lengths.sum())
 
 
 def _used_cells(counts: np.ndarray) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from basketloom.llm.ragged import ranges
+from basketloom.llm.ragged import offsets_of, ranges
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,8 @@ class Fitting:
 
     A parameter follows its summed gradient, measured in what chance alone would give, and stays where it began until
     that exceeds its `evidence`. So the terms and pairs that matter are learned first, and thousands of harmless words
-    in a long text do not add up to a verdict.
+    in a long text do not add up to a verdict. Seeing the same rows again proves little, so the evidence that is asked
+    for grows with the number of the pass, to the power `evidence_growth`.
     """
 
     rank: int = 4
@@ -29,10 +30,15 @@ class Fitting:
     batch_rows: int = 64
     # A small training set is gone over as often as it takes to make so many steps.
     min_steps: int = 600
-    weight_rate: float = 2.0
-    weight_evidence: float = 2.5
+    weight_rate: float = 4.0
+    weight_evidence: float = 1.5
     factor_rate: float = 0.03
     factor_evidence: float = 5.0
+    evidence_growth: float = 0.25
+    # This share of the terms is hidden in the first so many passes, so that a rare insult is learned even where a
+    # common one beside it would explain the label.
+    dropout: float = 0.3
+    dropout_passes: int = 20
     # The spread of the random first factors, without which no factor would have a gradient.
     factor_noise: float = 0.003
     seed: int = 0
@@ -57,10 +63,13 @@ class Machine:
         random = np.random.default_rng(how.seed)
         machine.factors += random.normal(0, how.factor_noise, machine.factors.shape)
         learner, batches = _Learner(machine, how), -(-len(labels) // how.batch_rows)
-        for _ in range(max(how.epochs, -(-how.min_steps // batches))):
+        for done in range(max(how.epochs, -(-how.min_steps // batches))):
+            hidden_share, doubt = how.dropout * (done < how.dropout_passes), (done + 1) ** how.evidence_growth
             for batch in np.array_split(random.permutation(len(labels)), batches):
                 sizes = offsets[batch + 1] - offsets[batch]
-                learner.step(terms[ranges(offsets[batch], sizes)], sizes, labels[batch])
+                shown = random.random(sizes.sum()) >= hidden_share
+                shown_sizes = np.diff(offsets_of(shown)[offsets_of(sizes)])
+                learner.step(terms[ranges(offsets[batch], sizes)[shown]], shown_sizes, labels[batch], doubt)
         return machine
 
     def predict(self, terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +95,9 @@ class _Learner:
         self._weight_pulls, self._weight_squares, self._factor_squares = np.zeros((3, len(machine.weights)))
         self._bias_squares = 1.0
 
-    def step(self, terms: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> None:
+    def step(self, terms: np.ndarray, sizes: np.ndarray, labels: np.ndarray, doubt: float) -> None:
         machine, how = self._machine, self._how
+        weight_evidence, factor_evidence = doubt * how.weight_evidence, doubt * how.factor_evidence
         probabilities, partners = machine.predict(terms, sizes)
         errors = labels - probabilities
         term_errors = np.repeat(errors, sizes)
@@ -101,11 +111,11 @@ class _Learner:
         machine.bias += how.weight_rate * errors.sum() / np.sqrt(self._bias_squares)
 
         scores = add(self._weight_pulls, term_errors) / np.sqrt(1 + add(self._weight_squares, term_errors**2))
-        machine.weights[touched] = how.weight_rate * (scores - scores.clip(-how.weight_evidence, how.weight_evidence))
+        machine.weights[touched] = how.weight_rate * (scores - scores.clip(-weight_evidence, weight_evidence))
 
         if how.rank:
             pulls = partners * term_errors
             chance = np.sqrt(how.factor_noise**2 + add(self._factor_squares, (pulls**2).mean(axis=0)))
             scores = np.array(list(map(add, self._factor_pulls, pulls))) / chance
-            beyond = 1 - how.factor_evidence / np.maximum(np.linalg.norm(scores, axis=0), how.factor_evidence)
+            beyond = 1 - factor_evidence / np.maximum(np.linalg.norm(scores, axis=0), factor_evidence)
             machine.factors[:, touched] = self._first_factors.take(touched, axis=1) + how.factor_rate * beyond * scores

@@ -57,8 +57,8 @@ def test_held_out_accuracy_on_the_supplied_documents(spark):
     scored = queries.toxicity_scores(spark, data).where("held_out")
     rows = scored.join(queries.read_table(spark, data, "labels"), "doc_id").toPandas()
     toxic, clean = rows[rows.toxic == 1], rows[rows.toxic == 0]
-    assert np.mean(toxic.score.to_numpy()[:, None] > clean.score.to_numpy()) > 0.95
-    assert toxic.predicted.mean() > 0.7 and clean.predicted.mean() < 0.01
+    assert np.mean(toxic.score.to_numpy()[:, None] > clean.score.to_numpy()) > 0.97
+    assert toxic.predicted.mean() > 0.8 and clean.predicted.mean() < 0.01
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):

@@ -94,7 +94,7 @@ def scan_in_bound_order(
         if not len(rows):
             return best, scores, done
         done += len(rows)
-        new_scores = vectors[rows] @ query
+        new_scores = (vectors.take(rows, axis=0) @ query).astype(np.int64)
         if len(best) == k:
             rows, new_scores = rows[new_scores >= scores[-1]], new_scores[new_scores >= scores[-1]]
         best, scores = np.concatenate([best, rows]), np.concatenate([scores, new_scores])
@@ -113,8 +113,9 @@ def score_bounds(query_norm: float, query_distances: np.ndarray, norms: np.ndarr
 def _search_tile(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     found = [np.zeros((0, 4), np.int64)]
     if len(candidates) and len(queries):
-        both = pa.concat_tables([side.select(["vector", "distances"]) for side in (candidates, queries)])
-        vectors, query_vectors = np.split(_matrix(both["vector"].combine_chunks()), [len(candidates)])
+        both = pa.concat_tables([side.select(["vector", "norm", "distances"]) for side in (candidates, queries)])
+        points = _matrix(both["vector"].combine_chunks()).astype(_exact_type(both["norm"].to_numpy().max()))
+        vectors, query_vectors = np.split(points, [len(candidates)])
         table, query_table = np.split(_matrix(both["distances"].combine_chunks()), [len(candidates)])
         table, ids, norms = table.T.copy(), candidates["vec_id"].to_numpy(), candidates["norm"].to_numpy()
         for number, query in enumerate(queries.select(["row", "vec_id", "norm"]).to_pylist()):
@@ -125,6 +126,11 @@ def _search_tile(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     return pa.table(list(np.concatenate(found).T), ["row", "query_id", "vec_id", "score"])
 
 
+def _exact_type(largest_norm: float) -> type:
+    """The fastest type in which scores are exact. No partial sum of a score exceeds the largest squared norm."""
+    return np.float32 if largest_norm < 2**24 else np.float64 if largest_norm < 2**52 else np.int64
+
+
 def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> Staged:
     def measure(batches: Batches) -> Batches:
         for batch in batches:

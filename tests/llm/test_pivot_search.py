@@ -43,6 +43,13 @@ def test_odd_vectors_with_ties_copies_and_other_lengths(spark, block_rows):
     assert_same_rows(PivotIndex.build(vectors).search(vectors, 5, block_rows), by_all_pairs(rows, 5))
 
 
+@pytest.mark.parametrize("size", [2**4 - 1, 2**5, 2**18 - 1, 2**19])
+def test_scores_that_differ_by_one_are_told_apart_at_any_size(spark, size):
+    rows = [(key, [float(size), key / 256]) for key in range(8)]
+    vectors = quantize(embeddings(spark, rows))
+    assert_same_rows(PivotIndex.build(vectors).search(vectors, 5), by_all_pairs(rows, 5))
+
+
 @pytest.mark.parametrize(
     "rows, expected",
     [

@@ -20,7 +20,7 @@ from basketloom.plans.reviews.taxonomy import Taxonomy
 from basketloom.sources.day_table import DayTable
 from basketloom.sources.key_index import KeyIndex
 from basketloom.sources.partitioned_table import MAX_WRITES, PartitionedTable
-from basketloom.sources.storage import scratch_root
+from basketloom.sources.storage import Folder
 from basketloom.sources.tables import Tables, small_table
 from basketloom.streaming import annotation, batches, joins, upserts
 from tests.plain_reviews import PlainReviews
@@ -131,13 +131,20 @@ def test_a_batch_reads_no_whole_table_and_leaves_no_scratch_tables(spark, tmp_pa
             whole_reads.append(table.path)
         return read(table, among)
 
+    make, scratch_folders = Folder.make_subfolder, []
+
+    def watched_make(folder, purpose, until_exit=False):
+        scratch_folders.append(path := make(folder, purpose, until_exit))
+        return path
+
     monkeypatch.setattr(PartitionedTable, "read", watched_read)
-    scratch_before = scratch_root(spark).names()
+    monkeypatch.setattr(Folder, "make_subfolder", watched_make)
     for day in (5, 2):
         rows = ([order(f"o{day}", day=day)], [], [event(day=day)])
         streams = map(landing.land, ("order_facts", "order_economics", "app_events"), rows)
         joins.DailyMartStream(*streams, tables(spark), str(tmp_path)).run()
-    assert whole_reads == [] and scratch_root(spark).names() == scratch_before
+    assert whole_reads == []
+    assert scratch_folders and not any(Folder(spark, path).exists() for path in scratch_folders)
 
 
 def test_a_stream_goes_on_from_a_registry_that_a_batch_job_has_built(spark, tmp_path, landing):

@@ -25,6 +25,8 @@ MIXING_BLOCK_BYTES = 2**20
 COUNTING_STEP_BYTES = 2**17
 # A task hands in its counts after so many bytes, before one of them could overflow.
 FLUSH_BYTES = 2**30
+# It does so for this many cells at a time, which bounds the memory of their copies.
+FLUSH_CELLS = 256 * PAGE_CELLS
 
 _COUNT = np.dtype([("cell", "<u2"), ("n", "<u4")])
 
@@ -43,10 +45,10 @@ class MixingModel:
             for block in text_blocks(batches):
                 counted += _count_block(Stream.of(block["text"]), predictors, counts)
                 if counted > FLUSH_BYTES:
-                    yield _used_cells(counts)
+                    yield from _used_cells(counts)
                     counts[:], counted = 0, 0
             if counted:
-                yield _used_cells(counts)
+                yield from _used_cells(counts)
 
         partial = map_batches(docs.select(whole_text().alias("text")), count, "page bigint, counts binary")
         pages = map_batches(partial.repartition("page"), _sum_pages, "page bigint, odds binary")
@@ -79,11 +81,13 @@ def _count_block(stream: Stream, predictors: Predictors, counts: np.ndarray) ->
     return int(stream.lengths.sum())
 
 
-def _used_cells(counts: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(counts)
-    firsts = np.flatnonzero(np.diff(cells // PAGE_CELLS, prepend=-1))
-    entries = np.rec.fromarrays([cells % PAGE_CELLS, counts[cells]], dtype=_COUNT)
-    return pa.record_batch({"page": cells[firsts] // PAGE_CELLS, "counts": cut_bytes(entries, [*firsts, len(cells)])})
+def _used_cells(counts: np.ndarray) -> Batches:
+    for start in range(0, len(counts), FLUSH_CELLS):
+        cells = start + np.flatnonzero(counts[start : start + FLUSH_CELLS])
+        firsts = np.flatnonzero(np.diff(cells // PAGE_CELLS, prepend=-1))
+        entries = np.rec.fromarrays([cells % PAGE_CELLS, counts[cells]], dtype=_COUNT)
+        by_page = cut_bytes(entries, [*firsts, len(cells)])
+        yield pa.record_batch({"page": cells[firsts] // PAGE_CELLS, "counts": by_page})
 
 
 def _sum_pages(batches: Batches) -> Batches:

@@ -25,7 +25,7 @@ from basketloom.sources.storage import stage
 # The most words, and the longest, that are broadcast.
 COMMON_WORDS = 2**19
 COMMON_WORD_BYTES = 64
-COUNTING_BLOCK_BYTES = 8 * 2**20
+COUNTING_BLOCK_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class UnigramModel:
 
         def look_up(texts: pa.Array) -> pa.Array:
             words = Words.of(pc.ascii_lower(texts))
-            seen = common.value["n"].take(pc.index_in(words.values, common.value["word"])).fill_null(0).to_numpy()
+            seen = _common_counts(words.values, common.value)
             rest = pa.ListArray.from_arrays(offsets_of(words.per_text(seen == 0)), words.values.filter(seen == 0))
             logs = np.bincount(words.owners, np.log10(seen + smoothing) * (seen > 0), len(texts)).astype(float)
             return pa.StructArray.from_arrays([words.per_text(), logs, rest], ["n_words", "logs", "rest"])
@@ -86,6 +86,15 @@ class UnigramModel:
         return rows.join(rare, "row", "left").select("carried.*", *results)
 
 
+def _common_counts(words: pa.Array, common: pa.Table) -> np.ndarray:
+    """Each word's count if it is a common one, else 0. Only the block's distinct words go into a hash table."""
+    coded = words.dictionary_encode()
+    places = pc.index_in(common["word"], coded.dictionary)
+    counts = np.zeros(len(coded.dictionary), np.int64)
+    counts[places.drop_null().to_numpy()] = common["n"].filter(places.is_valid()).to_numpy()
+    return counts[coded.indices.to_numpy()]
+
+
 def _count_words(batches: Batches) -> Batches:
     for block in text_blocks(batches, COUNTING_BLOCK_BYTES):
         yield pa.record_batch(Words.of(pc.ascii_lower(block["text"])).values.value_counts().flatten(), ["word", "n"])

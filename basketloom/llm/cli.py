@@ -77,8 +77,8 @@ def redact(spark: SparkSession, args: Arguments) -> None:
 
 def score(spark: SparkSession, args: Arguments) -> None:
     """Give each document's bits per byte under a model of the training documents."""
-    cost = MixingModel.learn(spark.read.parquet(args.training)).cost().alias("cost")
-    spark.read.parquet(args.source).select("doc_id", cost).select("doc_id", "cost.*").write.parquet(args.target)
+    model = MixingModel.learn(spark.read.parquet(args.training))
+    model.score(spark.read.parquet(args.source)).write.parquet(args.target)
 
 
 def search(spark: SparkSession, args: Arguments) -> None:

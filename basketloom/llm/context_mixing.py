@@ -1,100 +1,178 @@
 """Scoring texts by how well a context-mixing compressor that knows the corpus would compress them.
 
-Learning is one pass that counts every byte of every training text in the hashed tables of `bit_mixer`. Tasks count
-on their own, and the tables are summed page by page, so no page meets more than one row per task. The tables have a
-fixed size, 64 MB by default, which bounds what is collected and broadcast.
+The model is a stored table of `count_pages`. It has a count for every byte that followed a hashed context, so it grows
+with the corpus, and it is never collected or broadcast. Texts are scored in chunks instead, as in Brants et al. (2007):
+a chunk asks each page once about the distinct contexts that it holds, and is mixed when the replies have come.
+
+Chunks are cut from the rows as they lie and contexts are hashed to pages, so neither copies nor frequent contexts make
+a hot task.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from basketloom.llm.bit_mixer import Predictors, Stream, code_lengths, log_odds
-from basketloom.llm.ragged import cut_bytes, flat_bytes
-from basketloom.llm.workers import Batches, map_batches, over_texts, text_blocks, whole_text
-
-PAGE_CELLS = 4096
-# Small enough for the arrays of a step to stay in the processor's cache.
-MIXING_BLOCK_BYTES = 2**20
-COUNTING_STEP_BYTES = 2**17
-# A task hands in its counts after so many bytes, before one of them could overflow.
-FLUSH_BYTES = 2**30
-# It does so for this many cells at a time, which bounds the memory of their copies.
-FLUSH_CELLS = 256 * PAGE_CELLS
+from basketloom.llm.bit_mixer import ORDERS, OddsTable, Predictors, Stream, code_lengths
+from basketloom.llm.count_pages import Tally, by_page, pack, pack_sorted, unpack, unpack_sorted
+from basketloom.llm.workers import Batches, map_batches, text_blocks, whole_text
+from basketloom.operators.layout import use_all_cores
+from basketloom.sources.storage import stage
 
-_COUNT = np.dtype([("cell", "<u2"), ("n", "<u4")])
+BLOCK_BYTES = 3 * 2**20
+# A chunk ends with the block that takes it beyond either bound. That bounds a task's memory and changes no score.
+CHUNK_BYTES = 64 * 2**20
+CHUNK_GRAMS = 2**21
+# So much text gets one page. Distinct contexts grow about as the square root of the text, and so do the pages.
+FIRST_PAGE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
 class MixingModel:
+    """`pages` has one row for each `page` in use, with its packed `keys` and `counts`."""
+
     predictors: Predictors
-    odds: Broadcast[np.ndarray]
+    pages: DataFrame
 
     @classmethod
-    def learn(cls, docs: DataFrame, predictors: Predictors = Predictors()) -> MixingModel:
-        """Count the contexts of every row's text. Repeated rows each count, and no rows give even odds throughout."""
-
-        def count(batches: Batches) -> Batches:
-            counts, counted = np.zeros(predictors.n_cells, np.uint32), 0
-            for block in text_blocks(batches):
-                counted += _count_block(Stream.of(block["text"]), predictors, counts)
-                if counted > FLUSH_BYTES:
-                    yield from _used_cells(counts)
-                    counts[:], counted = 0, 0
-            if counted:
-                yield from _used_cells(counts)
-
-        partial = map_batches(docs.select(whole_text().alias("text")), count, "page bigint, counts binary")
-        pages = map_batches(partial.repartition("page"), _sum_pages, "page bigint, odds binary")
-        odds = np.zeros((predictors.n_cells // PAGE_CELLS, PAGE_CELLS), np.uint32)
-        for batch in pages.toArrow().to_batches():
-            odds[batch["page"].to_numpy()] = flat_bytes(batch["odds"])[0].view(np.uint32).reshape(-1, PAGE_CELLS)
-        return cls(predictors, docs.sparkSession.sparkContext.broadcast(odds.ravel()))
-
-    def cost(self) -> Column:
-        """A struct of `n_bytes`, `bits` and `bits_per_byte` for the whole of the `text` column.
-
-        What is coded is the text's words, joined by one space, with A to Z in lower case, and then an end mark, which
-        is all that a null or empty text costs. 2 ** -bits is the text's probability. The mixer adapts within a
-        text only, so equal texts cost the same wherever they stand. Nothing is shuffled.
-        """
-
-        def measure(texts: pa.Array) -> pa.Array:
-            stream = Stream.of(texts)
-            bits = code_lengths(stream, self.predictors, self.odds.value)
-            columns = [stream.lengths, bits, bits / stream.lengths]
-            return pa.StructArray.from_arrays(columns, ["n_bytes", "bits", "bits_per_byte"])
-
-        return over_texts(measure, "n_bytes bigint, bits double, bits_per_byte double", MIXING_BLOCK_BYTES)
+    def learn(cls, docs: DataFrame, orders: tuple[int, ...] = ORDERS, pages: int | None = None) -> MixingModel:
+        """Count the contexts of every row's text. Repeated rows each count, and no rows give even odds throughout.
 
-
-def _count_block(stream: Stream, predictors: Predictors, counts: np.ndarray) -> int:
-    for histories, values in stream.in_steps(COUNTING_STEP_BYTES):
-        for cells in predictors.cells(histories, values):
-            np.add.at(counts, cells, np.uint32(1))
-    return int(stream.lengths.sum())
-
-
-def _used_cells(counts: np.ndarray) -> Batches:
-    for start in range(0, len(counts), FLUSH_CELLS):
-        cells = start + np.flatnonzero(counts[start : start + FLUSH_CELLS])
-        firsts = np.flatnonzero(np.diff(cells // PAGE_CELLS, prepend=-1))
-        entries = np.rec.fromarrays([cells % PAGE_CELLS, counts[cells]], dtype=_COUNT)
-        by_page = cut_bytes(entries, [*firsts, len(cells)])
-        yield pa.record_batch({"page": cells[firsts] // PAGE_CELLS, "counts": by_page})
+        A task holds one page at a time. Ask for more `pages` if the texts are far more varied than language is.
+        """
+        texts = docs.select(whole_text().alias("text"))
+        if pages is None:
+            (size,) = texts.select(F.sum(F.octet_length("text"))).first()
+            pages = math.isqrt((size or 0) // FIRST_PAGE_BYTES) + 1
+        predictors, schema = Predictors(orders, pages), "page bigint, keys binary, counts binary"
+        parts = map_batches(texts, partial(_count_chunks, predictors=predictors), schema)
+        summed = map_batches(parts.repartition("page").sortWithinPartitions("page"), _sum_pages, schema)
+        return cls(predictors, stage(summed, "context-counts").rows)
+
+    def score(self, docs: DataFrame, *carried: Column | str, chunk_grams: int = CHUNK_GRAMS) -> DataFrame:
+        """For every row, the `carried` columns or else `doc_id`, then `n_bytes`, `bits` and `bits_per_byte`.
+
+        What is coded is all words of `text`, joined by one space, with A to Z in lower case, and then an end mark,
+        which is all that a null or empty text costs. 2 ** -bits is the text's probability. The mixer adapts within a
+        text only, so equal texts cost the same wherever they stand. Repeated rows are each scored.
+        """
+        predictors = self.predictors
+        rows = use_all_cores(docs.select(F.struct(*carried or ["doc_id"]).alias("carried"), whole_text().alias("text")))
+        schema = StructType.fromDDL("chunk bigint, page bigint, keys binary, grams binary, stream binary")
+        schema.add("carried", ArrayType(rows.schema["carried"].dataType))
+        cut = partial(_cut_chunks, predictors=predictors, chunk_grams=chunk_grams)
+        chunks = stage(map_batches(rows, cut, schema), "chunks").rows
+
+        requests = chunks.where("page IS NOT NULL").select("page", "chunk", "keys")
+        met = requests.unionByName(self.pages, allowMissingColumns=True).repartition("page")
+        met = met.sortWithinPartitions("page", F.asc_nulls_first("chunk"))
+        replies = map_batches(met, _reply, "chunk bigint, page bigint, odds binary")
+
+        def mix(contents: pa.Table, chunk_replies: pa.Table) -> pa.Table:
+            return _mix_chunk(contents, chunk_replies, predictors)
+
+        contents = chunks.where("page IS NULL").select("chunk", "grams", "stream", "carried")
+        result = StructType.fromDDL("n_bytes bigint, bits double")
+        result.add("carried", contents.schema["carried"].dataType.elementType)
+        costs = contents.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(mix, result)
+        return costs.selectExpr("carried.*", "n_bytes", "bits", "bits / n_bytes AS bits_per_byte")
+
+
+def _streams(
+    batches: Batches, predictors: Predictors, chunk_grams: int
+) -> Iterator[tuple[pa.RecordBatch, Stream, Tally | None]]:
+    """Each block of rows with its stream. The last block of a chunk comes with the grams of the whole chunk."""
+    blocks, grams, size = text_blocks(batches, BLOCK_BYTES), Tally.empty(), 0
+    following = next(blocks, None)
+    while following is not None:
+        block, following = following, next(blocks, None)
+        stream = Stream.of(block["text"])
+        for windows in stream.in_steps(2 * BLOCK_BYTES):
+            grams = grams.plus(Tally.of(predictors.grams(windows)))
+        size += len(stream.data)
+        if following is None or size > CHUNK_BYTES or len(grams.keys) > chunk_grams:
+            yield block, stream, grams
+            grams, size = Tally.empty(), 0
+        else:
+            yield block, stream, None
+
+
+def _count_chunks(batches: Batches, predictors: Predictors) -> Batches:
+    for _, _, grams in _streams(batches, predictors, CHUNK_GRAMS):
+        if grams:
+            tally = predictors.tally(grams)
+            yield pa.RecordBatch.from_pylist(
+                [_page_row(page, tally.keys[part], tally.counts[part]) for page, part in by_page(tally.keys)]
+            )
 
 
 def _sum_pages(batches: Batches) -> Batches:
-    totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(PAGE_CELLS, np.int64))
-    for batch in batches:
-        for page, counts in zip(batch["page"].to_pylist(), batch["counts"]):
-            entries = np.frombuffer(counts.as_buffer(), _COUNT)
-            totals[page][entries["cell"]] += entries["n"]
-    for page, counts in totals.items():
-        yield pa.record_batch({"page": [page], "odds": [log_odds(counts).tobytes()]})
+    for page, rows in _rows_by_page(batches):
+        tally = Tally.merged(map(_page_tally, rows))
+        yield pa.RecordBatch.from_pylist([_page_row(page, tally.keys, tally.counts)])
+
+
+def _cut_chunks(batches: Batches, predictors: Predictors, chunk_grams: int) -> Batches:
+    """For each chunk, a row for each block's `stream`, one for its `grams`, and one for its `keys` in each page."""
+    numbers = count(TaskContext.get().partitionId() << 32)
+    chunk = next(numbers)
+    for block, stream, grams in _streams(batches, predictors, chunk_grams):
+        rows = [{"chunk": chunk, "stream": zstandard.compress(stream.data, 1)}]
+        if grams:
+            keys = np.sort(predictors.keys(grams.keys))
+            rows.append({"chunk": chunk, "grams": pack_sorted(grams.keys)})
+            rows += [{"chunk": chunk, "page": page, "keys": pack_sorted(keys[part])} for page, part in by_page(keys)]
+            chunk = next(numbers)
+        kinds = {"chunk": pa.int64(), "page": pa.int64()} | dict.fromkeys(["keys", "grams", "stream"], pa.binary())
+        carried = pa.ListArray.from_arrays([0] + [len(block)] * len(rows), block["carried"])
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds)).append_column("carried", carried)
+
+
+def _reply(batches: Batches) -> Batches:
+    """The log odds for each request. A page's own row, which has no chunk, comes before the requests to it."""
+    for page, rows in _rows_by_page(batches):
+        tally = Tally.empty()
+        for row in rows:
+            if row["chunk"] is None:
+                tally = _page_tally(row)
+            else:
+                odds = zstandard.compress(tally.log_odds(unpack_sorted(row["keys"])), 1)
+                yield pa.record_batch({"chunk": [row["chunk"]], "page": [page], "odds": [odds]})
+
+
+def _mix_chunk(contents: pa.Table, replies: pa.Table, predictors: Predictors) -> pa.Table:
+    (grams,) = contents["grams"].drop_null().to_pylist()
+    odds = b"".join(map(zstandard.decompress, replies.sort_by("page")["odds"].to_pylist()))
+    table = OddsTable(predictors, unpack_sorted(grams), np.frombuffer(odds, np.uint64))
+    costs = []
+    for packed, carried in zip(contents["stream"], contents["carried"]):
+        if packed.is_valid:
+            stream = Stream.from_data(np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8))
+            bits = code_lengths(stream, table)
+            costs.append(pa.table({"n_bytes": stream.lengths, "bits": bits, "carried": carried.values}))
+    return pa.concat_tables(costs)
+
+
+def _rows_by_page(batches: Batches) -> Iterator[tuple[int, Iterator[dict]]]:
+    rows = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+    return groupby(rows, itemgetter("page"))
+
+
+def _page_row(page: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    return {"page": page, "keys": pack_sorted(keys), "counts": pack(counts)}
+
+
+def _page_tally(row: dict) -> Tally:
+    return Tally(unpack_sorted(row["keys"]), unpack(row["counts"], np.int64))

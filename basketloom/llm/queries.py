@@ -18,6 +18,7 @@ from basketloom.llm.token_store import read_documents, write_token_store
 from basketloom.llm.toxicity import THRESHOLD, ToxicityModel
 from basketloom.llm.unigrams import UnigramModel
 from basketloom.llm.warc import read_records, sha1_base32, write_archives
+from basketloom.operators.skew import keyed_lookup
 from basketloom.sources.storage import scratch_folder
 
 # One document in so many is held out from learning.
@@ -85,17 +86,21 @@ def context_mixing_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each text's log10 probability by a unigram model (`base_score`) and by context mixing (`score`)."""
     docs, held_out = read_table(spark, data, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
     training = docs.where(~held_out)
-    cost = MixingModel.learn(training).cost().alias("cost")
+    # Rows with the same identity have the same text, even where ids are null or repeated.
+    identity = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("identity")
+    costs = MixingModel.learn(training).score(docs, identity)
+    costs = keyed_lookup(costs, ["identity"], *(F.min(cost).alias(cost) for cost in ("bits", "bits_per_byte")))
     unigrams = UnigramModel.learn(training)
-    return unigrams.score(docs, "doc_id", held_out, cost).select(
+    scored = unigrams.score(docs, "doc_id", held_out, identity).join(costs, "identity", "left")
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(unigrams.n_tokens).cast("bigint").alias("train_tokens"),
         F.col("log10_p").alias("base_score"),
-        (F.col("cost.bits") * -math.log10(2)).alias("score"),
-        "cost.bits_per_byte",
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        "bits_per_byte",
     )
 
 

@@ -37,6 +37,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The places at which a run of equal values starts."""
+    starts_run = np.ones(len(values), bool)
+    starts_run[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(starts_run)
+
+
 def flags(values: pa.BooleanArray) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketloom.shipping import ship_package
 
@@ -47,7 +48,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, block_byte
     return F.arrow_udf(by_blocks, returns).asNondeterministic()(whole_text())
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(compute, schema)

@@ -6,28 +6,40 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from basketloom.llm import bit_mixer, queries
-from basketloom.llm.bit_mixer import END, HISTORY_BYTES, Predictors, Stream, code_lengths
+from basketloom.llm.bit_mixer import END, HISTORY_BYTES, OddsTable, Stream, code_lengths
 from basketloom.llm.context_mixing import MixingModel
+from basketloom.llm.count_pages import COUNT_PRIOR, ODDS_UNIT, Tally, unpack, unpack_sorted
 from basketloom.llm.unigrams import UnigramModel
 from tests.llm.corpus import documents, odd_corpus, prose, words_of
-from tests.support import assert_same_rows, data_folder
+from tests.support import assert_same_rows, data_folder, session_settings
 
 TRAINING = [(key, prose(key, 400)) for key in range(60)]
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> MixingModel:
-    return MixingModel.learn(documents(spark, TRAINING), Predictors(slot_bits=14))
+    return MixingModel.learn(documents(spark, TRAINING), pages=5)
+
+
+def counts_of(model: MixingModel) -> Tally:
+    return Tally.merged(Tally(unpack_sorted(row.keys), unpack(row.counts, np.int64)) for row in model.pages.collect())
+
+
+def table_for(model: MixingModel, stream: Stream) -> OddsTable:
+    grams = np.unique(model.predictors.grams(stream.windows))
+    return OddsTable(model.predictors, grams, counts_of(model).log_odds(np.sort(model.predictors.keys(grams))))
 
 
 def bits_of(model: MixingModel, *texts: str) -> np.ndarray:
-    return code_lengths(Stream.of(pa.array(texts)), model.predictors, model.odds.value)
+    stream = Stream.of(pa.array(texts))
+    return code_lengths(stream, table_for(model, stream))
 
 
 def plain_unigram_scores(training: list, docs: list) -> list[tuple]:
@@ -62,8 +74,43 @@ def test_odd_documents_are_scored_by_the_models_of_those_not_held_out(spark, odd
 
 def test_models_that_learned_from_nothing(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "ab  c"), (2, None)])
-    cost = MixingModel.learn(nothing, Predictors(slot_bits=8)).cost().bits.alias("bits")
-    assert_same_rows(UnigramModel.learn(nothing).score(docs, cost), [(40.0, 3, 0, 0.0), (8.0, 1, 0, 0.0)])
+    assert_same_rows(MixingModel.learn(nothing).score(docs), [(1, 5, 40.0, 8.0), (2, 1, 8.0, 8.0)])
+    assert_same_rows(UnigramModel.learn(nothing).score(docs, "doc_id"), [(1, 3, 0, 0.0), (2, 1, 0, 0.0)])
+
+
+def test_the_predictors_give_the_odds_of_plain_counting(model):
+    def decisions(text: str):
+        data = bytes([END] * HISTORY_BYTES) + " ".join(words_of(text, lower=True)).encode() + bytes([END])
+        for order, bit, place in product(model.predictors.orders, range(8), range(HISTORY_BYTES, len(data))):
+            yield data[place - order : place], bit, data[place] >> 7 - bit
+
+    seen, text = Counter(key for _, text in TRAINING for key in decisions(text)), prose(80, 60) + " qué? kalox"
+    expected = [
+        math.log((seen[context, bit, start] + COUNT_PRIOR) / (seen[context, bit, start ^ 1] + COUNT_PRIOR))
+        for context, bit, start in decisions(text)
+    ]
+    stream = Stream.of(pa.array([text]))
+    found = table_for(model, stream).inputs(next(stream.in_steps(10_000))).ravel()
+    # A few contexts may share their slot with another.
+    assert np.mean(found == np.rint(np.array(expected) / ODDS_UNIT).clip(-127, 127)) > 0.998
+
+
+@pytest.mark.parametrize("chunk_grams", [1, 10**6])
+def test_chunks_and_pages_give_the_costs_of_one_whole_table(spark, model, chunk_grams):
+    docs = odd_corpus()
+    expected = zip(docs, bits_of(model, *(text or "" for _, text in docs)).tolist())
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        scored = model.score(documents(spark, docs), "doc_id", "place", chunk_grams=chunk_grams)
+        assert_same_rows(scored.select("doc_id", "place", "bits"), [(key, "mine", bits) for (key, _), bits in expected])
+
+
+def test_the_model_grows_with_the_corpus_and_counts_every_byte(spark):
+    draw = random.Random(3)
+    docs = [(key, draw.randbytes(3000).hex()) for key in range(200)]
+    small, large = (MixingModel.learn(documents(spark, docs[:size])) for size in (20, 200))
+    assert large.pages.count() > small.pages.count()
+    assert len(counts_of(large).keys) > 5 * len(counts_of(small).keys)
+    assert counts_of(large).counts.sum() == 200 * 6001 * len(large.predictors.orders)
 
 
 @pytest.mark.parametrize("length", [0, 5, 32, 301])
@@ -71,17 +118,15 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model, length):
     before = [END] * HISTORY_BYTES + list(prose(77).lower().encode()[:length])
     data = np.array([[*before, value] for value in range(256)], np.uint8).ravel()
     starts = HISTORY_BYTES + np.arange(256) * (len(before) + 1)
-    shorter, longer = (
-        code_lengths(Stream(data, starts, np.full(256, size)), model.predictors, model.odds.value)
-        for size in (length, length + 1)
-    )
+    streams = [Stream(data, starts, np.full(256, size)) for size in (length, length + 1)]
+    shorter, longer = (code_lengths(stream, table_for(model, stream)) for stream in streams)
     assert np.sum(2 ** (shorter - longer)) == pytest.approx(1)
 
 
 def test_a_texts_cost_depends_on_nothing_but_the_text_and_the_corpus(spark, model):
     text = prose(78, 900)
-    again = MixingModel.learn(documents(spark, TRAINING[::-1]).repartition(5), model.predictors)
-    assert np.array_equal(again.odds.value, model.odds.value)
+    again = MixingModel.learn(documents(spark, TRAINING[::-1]).repartition(5), pages=model.predictors.pages)
+    assert sorted(again.pages.collect()) == sorted(model.pages.collect())
     _, beside_others, respaced = bits_of(model, prose(79), text, " " + text.replace("k", "K"))
     assert beside_others == respaced == bits_of(model, text)[0]
 

@@ -4,17 +4,18 @@ The model is a stored table of `count_pages`. It has a count for every byte that
 with the corpus, and it is never collected or broadcast. Texts are scored in chunks instead, as in Brants et al. (2007):
 a chunk asks each page once about the distinct contexts that it holds, and is mixed when the replies have come.
 
-Chunks are cut from the rows as they lie and contexts are hashed to pages, so neither copies nor frequent contexts make
-a hot task.
+No text is shuffled: it waits for the replies in files in the shared scratch folder. Chunks are cut from the rows as they
+lie and contexts are hashed to pages, so neither copies nor frequent contexts make a hot task.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -23,13 +24,15 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from basketloom.llm.bit_mixer import ORDERS, OddsTable, Predictors, Stream, code_lengths
 from basketloom.llm.count_pages import Tally, by_page, pack, pack_sorted, unpack, unpack_sorted
+from basketloom.llm.task_files import new_folder, open_file, whole_file
 from basketloom.llm.workers import Batches, map_batches, text_blocks, whole_text
 from basketloom.operators.layout import use_all_cores
-from basketloom.sources.storage import stage
+from basketloom.sources.storage import scratch_folder, stage
 
 BLOCK_BYTES = 3 * 2**20
 # A chunk ends with the block that takes it beyond either bound. That bounds a task's memory and changes no score.
@@ -38,6 +41,11 @@ CHUNK_GRAMS = 2**21
 # So much text gets one page. Distinct contexts grow about as the square root of the text, and so do the pages.
 FIRST_PAGE_BYTES = 2**20
 
+_PLACE = pa.struct({"file": pa.string(), "start": pa.int64(), "size": pa.int64()})
+_CHUNK_ROW = pa.schema(
+    {"chunk": pa.int64(), "page": pa.int64(), "keys": pa.binary(), "grams": _PLACE, "stream": _PLACE}
+)
+
 
 @dataclass(frozen=True)
 class MixingModel:
@@ -68,11 +76,11 @@ class MixingModel:
         which is all that a null or empty text costs. 2 ** -bits is the text's probability. The mixer adapts within a
         text only, so equal texts cost the same wherever they stand. Repeated rows are each scored.
         """
-        predictors = self.predictors
+        spark, predictors = docs.sparkSession, self.predictors
         rows = use_all_cores(docs.select(F.struct(*carried or ["doc_id"]).alias("carried"), whole_text().alias("text")))
-        schema = StructType.fromDDL("chunk bigint, page bigint, keys binary, grams binary, stream binary")
-        schema.add("carried", ArrayType(rows.schema["carried"].dataType))
-        cut = partial(_cut_chunks, predictors=predictors, chunk_grams=chunk_grams)
+        schema = from_arrow_schema(_CHUNK_ROW).add("carried", ArrayType(rows.schema["carried"].dataType))
+        folder = new_folder(spark, scratch_folder(spark, "waiting-texts"))
+        cut = partial(_cut_chunks, predictors=predictors, chunk_grams=chunk_grams, folder=folder)
         chunks = stage(map_batches(rows, cut, schema), "chunks").rows
 
         requests = chunks.where("page IS NOT NULL").select("page", "chunk", "keys")
@@ -107,6 +115,7 @@ def _streams(
             grams, size = Tally.empty(), 0
         else:
             yield block, stream, None
+        pa.default_memory_pool().release_unused()
 
 
 def _count_chunks(batches: Batches, predictors: Predictors) -> Batches:
@@ -124,20 +133,29 @@ def _sum_pages(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([_page_row(page, tally.keys, tally.counts)])
 
 
-def _cut_chunks(batches: Batches, predictors: Predictors, chunk_grams: int) -> Batches:
-    """For each chunk, a row for each block's `stream`, one for its `grams`, and one for its `keys` in each page."""
-    numbers = count(TaskContext.get().partitionId() << 32)
-    chunk = next(numbers)
-    for block, stream, grams in _streams(batches, predictors, chunk_grams):
-        rows = [{"chunk": chunk, "stream": zstandard.compress(stream.data, 1)}]
-        if grams:
-            keys = np.sort(predictors.keys(grams.keys))
-            rows.append({"chunk": chunk, "grams": pack_sorted(grams.keys)})
-            rows += [{"chunk": chunk, "page": page, "keys": pack_sorted(keys[part])} for page, part in by_page(keys)]
-            chunk = next(numbers)
-        kinds = {"chunk": pa.int64(), "page": pa.int64()} | dict.fromkeys(["keys", "grams", "stream"], pa.binary())
-        carried = pa.ListArray.from_arrays([0] + [len(block)] * len(rows), block["carried"])
-        yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds)).append_column("carried", carried)
+def _cut_chunks(batches: Batches, predictors: Predictors, chunk_grams: int, folder: str) -> Batches:
+    """For each chunk, a row for each block's `stream`, one for its `grams`, and one for its `keys` in each page.
+
+    Streams and grams go into a file, and the rows say where. Every attempt at the task has a file of its own.
+    """
+    chunk, address = TaskContext.get().partitionId() << 32, f"{folder}/{uuid.uuid4().hex}.zst"
+    with whole_file(address) as file:
+
+        def put_aside(packed: bytes) -> dict:
+            start = file.tell()
+            file.write(packed)
+            return {"file": address, "start": start, "size": len(packed)}
+
+        for block, stream, grams in _streams(batches, predictors, chunk_grams):
+            rows = [{"chunk": chunk, "stream": put_aside(zstandard.compress(stream.data))}]
+            if grams:
+                rows.append({"chunk": chunk, "grams": put_aside(pack_sorted(grams.keys))})
+                keys = np.sort(predictors.keys(grams.keys))
+                for page, part in by_page(keys):
+                    rows.append({"chunk": chunk, "page": page, "keys": pack_sorted(keys[part])})
+                chunk += 1
+            carried = pa.ListArray.from_arrays([0] + [len(block)] * len(rows), block["carried"])
+            yield pa.RecordBatch.from_pylist(rows, _CHUNK_ROW).append_column("carried", carried)
 
 
 def _reply(batches: Batches) -> Batches:
@@ -148,23 +166,29 @@ def _reply(batches: Batches) -> Batches:
             if row["chunk"] is None:
                 tally = _page_tally(row)
             else:
-                odds = zstandard.compress(tally.log_odds(unpack_sorted(row["keys"])), 1)
+                odds = zstandard.compress(tally.log_odds(unpack_sorted(row["keys"])))
                 yield pa.record_batch({"chunk": [row["chunk"]], "page": [page], "odds": [odds]})
 
 
 def _mix_chunk(contents: pa.Table, replies: pa.Table, predictors: Predictors) -> pa.Table:
+    pa.default_memory_pool().release_unused()
     (grams,) = contents["grams"].drop_null().to_pylist()
-    odds = b"".join(map(zstandard.decompress, replies.sort_by("page")["odds"].to_pylist()))
-    table = OddsTable(predictors, unpack_sorted(grams), np.frombuffer(odds, np.uint64))
+    odds = (zstandard.decompress(reply.as_buffer()) for reply in replies.sort_by("page")["odds"])
+    table = OddsTable(predictors, unpack_sorted(_fetch(grams)), np.frombuffer(b"".join(odds), np.uint64))
     costs = []
-    for packed, carried in zip(contents["stream"], contents["carried"]):
-        if packed.is_valid:
-            stream = Stream.from_data(np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8))
+    for place, carried in zip(contents["stream"].to_pylist(), contents["carried"]):
+        if place:
+            stream = Stream.from_data(np.frombuffer(zstandard.decompress(_fetch(place)), np.uint8))
             bits = code_lengths(stream, table)
             costs.append(pa.table({"n_bytes": stream.lengths, "bits": bits, "carried": carried.values}))
     return pa.concat_tables(costs)
 
 
+def _fetch(place: dict) -> bytes:
+    with open_file(place["file"]) as file:
+        return file.read_at(place["size"], place["start"])
+
+
 def _rows_by_page(batches: Batches) -> Iterator[tuple[int, Iterator[dict]]]:
     rows = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
     return groupby(rows, itemgetter("page"))

@@ -4,8 +4,8 @@ The model is a stored table of `count_pages`. It has a count for every byte that
 with the corpus, and it is never collected or broadcast. Texts are scored in chunks instead, as in Brants et al. (2007):
 a chunk asks each page once about the distinct contexts that it holds, and is mixed when the replies have come.
 
-No text is shuffled: it waits for the replies in files in the shared scratch folder. Chunks are cut from the rows as they
-lie and contexts are hashed to pages, so neither copies nor frequent contexts make a hot task.
+No text is shuffled: it waits for the replies in files in the shared scratch folder. Chunks are cut from the rows as
+they lie and contexts are hashed to pages, so neither copies nor frequent contexts make a hot task.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Numbering rows in sorted order without sorting a large group in one task."""
+"""Numbering and totalling rows in sorted order without sorting a large group in one task."""
 
 from __future__ import annotations
 
@@ -42,6 +42,34 @@ def number_rows(
     return shifted.select(*table.rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 
+def total_before(
+    table: Staged,
+    order: Sequence[str],
+    amount: str,
+    name: str,
+    within: Sequence[str] = (),
+    window_rows: int = WINDOW_ROWS,
+) -> DataFrame:
+    """Add `name`, the sum of the column `amount` over the earlier rows of the group in the given total order.
+
+    A large table is summed range by range, and each range starts from the total of the ranges before it.
+    """
+
+    def earlier(value: str, group: Sequence[str], by: Sequence[str]) -> Column:
+        so_far = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(value).over(so_far) - F.col(value)
+
+    if table.count <= window_rows:
+        return table.rows.withColumn(name, earlier(amount, within, order))
+
+    in_ranges = table.rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
+    placed, keys = stage(in_ranges, "ranges").rows, [*within, "_range"]
+    ranges = placed.groupBy(*keys).agg(F.sum(amount).alias("_total"))
+    starts = ranges.select(F.struct(*keys).alias("_part"), earlier("_total", within, ["_range"]).alias("_start"))
+    summed = placed.withColumns({"_part": F.struct(*keys), "_own": earlier(amount, keys, order)}).join(starts, "_part")
+    return summed.select(*table.rows.columns, (F.col("_start") + F.col("_own")).alias(name))
+
+
 def top_per_group(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], count: int, name: str = "place"
 ) -> DataFrame:

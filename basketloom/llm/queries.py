@@ -7,25 +7,34 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.llm import line_quality, secret_scan
+from basketloom.llm import line_quality, quality_model, secret_scan
 from basketloom.llm.bpe import encode_texts
 from basketloom.llm.captures import assemble_captures, resolve_revisits
 from basketloom.llm.context_mixing import MixingModel
+from basketloom.llm.frames import salted_lookup
+from basketloom.llm.lexical_search import SignatureIndex
 from basketloom.llm.packing import cut_pieces, pack_pieces
-from basketloom.llm.pivot_search import PivotIndex, quantize
+from basketloom.llm.pivot_search import PivotIndex
+from basketloom.llm.product_codes import Codebooks
 from basketloom.llm.simhash import near_duplicate_groups
 from basketloom.llm.token_store import read_documents, write_token_store
 from basketloom.llm.toxicity import THRESHOLD, ToxicityModel
 from basketloom.llm.unigrams import UnigramModel
+from basketloom.llm.vectors import quantize
 from basketloom.llm.warc import read_records, sha1_base32, write_archives
+from basketloom.operators.layout import use_all_cores
 from basketloom.operators.skew import keyed_lookup
-from basketloom.sources.storage import scratch_folder
+from basketloom.sources.storage import scratch_folder, stage
 
 # One document in so many is held out from learning.
 LANGUAGE_MODEL_FOLDS = 10
-TOXICITY_FOLDS = 5
+TOXICITY_FOLDS = QUALITY_FOLDS = 5
 # Every vector whose id is a multiple of this asks for so many neighbours.
 QUERY_EVERY, NEIGHBOURS = 50, 5
+# Components are multiplied by this before they are coded.
+CODE_SCALE = 1024
+# So many documents are listed for each benchmark item.
+MATCHES = 20
 
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -158,3 +167,34 @@ def bpe_round_trip(spark: SparkSession, data: str) -> DataFrame:
     encoded = encode_texts(read_table(spark, data, "documents"), round_trip=True)
     digests = (F.sha2(column, 256).alias(f"{column}_sha256") for column in ("ids", "decoded"))
     return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def quality_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Each text's quality from 0 to 1 by a model of the labels that are not held out, and the verdict."""
+    docs, held_out = read_table(spark, data, "documents").select("doc_id", "text"), is_held_out(QUALITY_FOLDS)
+    model = quality_model.QualityModel.learn(docs, read_table(spark, data, "labels").where(~held_out))
+    scored = use_all_cores(docs).select("doc_id", held_out, model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality_model.THRESHOLD).cast("int"))
+
+
+def vector_codes(spark: SparkSession, data: str) -> DataFrame:
+    """Each embedding's product code in hexadecimal, its squared error, and the error of all that share its label."""
+    # Within a struct, null labels are equal to each other.
+    group = F.struct("label").alias("group")
+    vectors = stage(quantize(read_table(spark, data, "embeddings"), CODE_SCALE, group), "vectors").rows
+    books = Codebooks.learn(vectors)
+    codes = stage(books.encode(vectors, "vec_id", "group"), "codes")
+    totals = codes.rows.groupBy("group").agg(F.sum("error").alias("label_error"), F.count("*").alias("uses"))
+    return salted_lookup(codes.rows, stage(totals, "label-errors").rows, "group", F.col("vec_id"), codes.count).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data: str) -> DataFrame:
+    """For each benchmark item, the twenty documents with the highest BM25 score."""
+    index = SignatureIndex.build(read_table(spark, data, "documents"))
+    return index.search(read_table(spark, data, "benchmark"), MATCHES)

@@ -6,33 +6,39 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.functions.dates import Days, day_range
 from basketloom.operators.inference import Model, Pacing
+from basketloom.plans.landing import loads
+from basketloom.plans.landing import queries as landing_queries
+from basketloom.plans.landing.audit import SourceAudit
+from basketloom.plans.mart import build, refresh, registry, rollup
 from basketloom.plans.mart import queries as mart_queries
-from basketloom.plans.mart import refresh, registry, rollup
 from basketloom.plans.mart.orders import checked_orders
 from basketloom.plans.models import queries as model_queries
 from basketloom.plans.models.forest import ForestSettings
-from basketloom.plans.models.study import Study, read_builds_csv
+from basketloom.plans.models.study import LEFT_OUT, Study, read_builds_csv
 from basketloom.plans.quality import queries as quality_queries
+from basketloom.plans.reports import journeys
 from basketloom.plans.reports import queries as report_queries
 from basketloom.plans.reviews import queries as review_queries
 from basketloom.plans.reviews.annotate import Annotator
+from basketloom.plans.reviews.inbox import read_folder_items
 from basketloom.plans.reviews.profiles import PROFILES
 from basketloom.plans.reviews.results import annotate_files
-from basketloom.plans.reviews.taxonomy import Taxonomy, labelled_corpus
+from basketloom.plans.reviews.taxonomy import Taxonomy, read_labelled_folder
 from basketloom.plans.suppliers import queries as supplier_queries
 from basketloom.plans.suppliers.export import SupplierExport, require_complete
 from basketloom.plans.suppliers.extract import extract_from_csv, extract_from_warehouse
 from basketloom.session import start_session
 from basketloom.sources.endpoints import PROVIDERS, Endpoint
+from basketloom.sources.landing import Period
 from basketloom.sources.storage import stage
 from basketloom.sources.tables import Tables
-from basketloom.sources.text_files import read_text_files
+from basketloom.sources.text_files import TextFolder
 from basketloom.sources.warehouse import Warehouse
 from basketloom.streaming import upserts
 from basketloom.streaming.annotation import ReviewStream
@@ -42,26 +48,38 @@ from basketloom.streaming.joins import DailyMartStream, OrderEconomicsStream
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], None]
 
+_SUBJECTS = (
+    landing_queries, mart_queries, report_queries, quality_queries, supplier_queries, review_queries, model_queries,
+)
 QUERIES = {
     name: function
-    for module in (mart_queries, report_queries, quality_queries, supplier_queries, review_queries, model_queries)
+    for module in _SUBJECTS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 MARTS = {
-    "daily": mart_queries.daily_mart,
-    "user-launch": mart_queries.daily_mart_user_launch,
-    "darkstore": mart_queries.darkstore_mart,
+    "daily": ("daily_mart", build.DAILY),
+    "user-launch": ("daily_mart_user_launch", build.USER_LAUNCH),
+    "darkstore": ("darkstore_mart", build.DARKSTORE),
 }
 STREAMED_TABLES = ("funnel_activity", "event_rollup", "registry", "order_economics", "daily_mart")
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_TIME = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"}
 _OPTIONS = {
     "data": {"help": "folder with a <table>.parquet for each source table"},
+    "landed": {"help": "folder that the job land fills; the fact tables are then read from there"},
     "target": {"help": "folder for what the job stores"},
     "first-day": _DAY,
     "last-day": _DAY,
     "run-day": _DAY,
+    "as-of": _DAY,
+    "arrived-from": {**_TIME, "help": "default: where the finished loads end"},
+    "arrived-before": _TIME,
+    "gap-minutes": {"type": float, "default": journeys.SESSION_GAP / timedelta(minutes=1)},
+    "window-hours": {"type": float, "default": journeys.ATTRIBUTION_WINDOW / timedelta(hours=1)},
+    "minimum": {"type": int, "help": "least number of baskets that hold a pair of products"},
+    "baseline-days": {"type": int, "help": "days before a promotion to compare it with"},
     "cutoff": {**_DAY, "help": "last order day to include"},
     "today": {**_DAY, "default": date.today()},
     "lookback": {"type": int, "default": refresh.LOOKBACK_DAYS, "help": "days that a current run rebuilds"},
@@ -82,11 +100,13 @@ _OPTIONS = {
     "ask-again": {"action": "store_true", "help": "ask again about the reviews that the model never answered"},
     "also-csv": {"action": "store_true", "help": "save the labels as CSV too"},
     "depth": {"type": int, "default": ForestSettings.depth, "help": "depth of the forest's trees"},
+    "leave-out": {"nargs": "*", "default": LEFT_OUT, "metavar": "HEADING", "help": "columns that are no features"},
     "landing": {"help": "folder with a subfolder of arriving Parquet files for each source table"},
     "table": {"choices": STREAMED_TABLES},
     "files-per-batch": {"type": int},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
+_QUERY_OPTIONS = ("month", "cutoff", "minimum", "baseline-days")
 _MODEL_OPTIONS = ("provider", "model", "profile", "timeout", "parallel-calls", "ask-again")
 
 _PARSER = argparse.ArgumentParser(prog="basketloom", description=__doc__)
@@ -111,40 +131,60 @@ def _job(name: str, required: Sequence[str], optional: Sequence[str] = ()) -> Ca
     return register
 
 
-@_job("mart", ["data", "target"], ["mart", "first-day", "last-day"])
+@_job("land", ["data", "target", "arrived-before"], ["arrived-from"])
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Add the orders, economics and events that arrived in a period to day-partitioned tables."""
+    if args.arrived_from:
+        loads.land(_tables(spark, args), args.target, Period(args.arrived_from, args.arrived_before))
+    else:
+        loads.catch_up(_tables(spark, args), args.target, args.arrived_before)
+
+
+@_job("audit-sources", ["data", "target"], ["first-day", "last-day"])
+def _audit_sources(spark: SparkSession, args: Arguments) -> None:
+    """Check every file of the fact tables, and list those that are unreadable or wrongly shaped."""
+    faulty = SourceAudit.run(_tables(spark, args), args.target, _days(args)).faulty
+    if count := faulty.count():
+        faulty.show(truncate=False)
+        raise SystemExit(f"{count} source files are faulty")
+
+
+@_job("mart", ["data", "target"], ["landed", "mart", "first-day", "last-day"])
 def _mart(spark: SparkSession, args: Arguments) -> None:
     """Build the registry and one mart for a range of days, or for all days."""
-    MARTS[args.mart](spark, args.data, args.target, _days(args))
+    name, variant = MARTS[args.mart]
+    mart = variant.table(spark, f"{args.target}/{name}")
+    refresh.load_mart(_tables(spark, args), _store(spark, args).registry, mart, variant, _days(args))
 
 
-@_job("nightly", ["data", "target", "run-day"], ["today", "lookback"])
+@_job("nightly", ["data", "target", "run-day"], ["landed", "today", "lookback"])
 def _nightly(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the last days of the registry and both marts; a past run day is rebuilt alone."""
-    refresh.nightly_refresh(Tables(spark, args.data), _store(spark, args), args.run_day, args.today, args.lookback)
+    refresh.nightly_refresh(_tables(spark, args), _store(spark, args), args.run_day, args.today, args.lookback)
 
 
-@_job("backfill", ["data", "target", "first-day", "last-day"])
+@_job("backfill", ["data", "target", "first-day", "last-day"], ["landed"])
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild past days of the registry and both marts, with activity from the wide event log."""
-    refresh.backfill(Tables(spark, args.data), _store(spark, args), args.first_day, args.last_day)
+    refresh.backfill(_tables(spark, args), _store(spark, args), args.first_day, args.last_day)
 
 
-@_job("registry-bootstrap", ["data", "target"], ["cutoff"])
+@_job("registry-bootstrap", ["data", "target"], ["landed", "cutoff"])
 def _registry_bootstrap(spark: SparkSession, args: Arguments) -> None:
     """Build the first-order registry anew from all orders up to a cutoff."""
-    registry.bootstrap(_store(spark, args).registry, _orders(spark, args), args.cutoff)
+    registry.bootstrap(_store(spark, args).registry, checked_orders(_tables(spark, args)), args.cutoff)
 
 
-@_job("registry-increment", ["data", "target", "first-day", "last-day"])
+@_job("registry-increment", ["data", "target", "first-day", "last-day"], ["landed"])
 def _registry_increment(spark: SparkSession, args: Arguments) -> None:
     """Add the first orders of a range of days to the registry."""
-    registry.increment(_store(spark, args).registry, _orders(spark, args), _days(args))
+    registry.increment(_store(spark, args).registry, checked_orders(_tables(spark, args), _days(args)), _days(args))
 
 
-@_job("registry-repair", ["data", "target", "loaded-since"])
+@_job("registry-repair", ["data", "target", "loaded-since"], ["landed"])
 def _registry_repair(spark: SparkSession, args: Arguments) -> None:
     """Merge late orders of any age into the registry."""
-    orders = _orders(spark, args)
+    orders = checked_orders(_tables(spark, args))
     registry.merge_orders(_store(spark, args).registry, orders.where(orders["loaded_at"] >= args.loaded_since))
 
 
@@ -154,6 +194,24 @@ def _rollup(spark: SparkSession, args: Arguments) -> None:
     mart_queries.daily_event_rollup(spark, args.data, args.target, args.today)
 
 
+@_job("sessions", ["data", "target"], ["gap-minutes"])
+def _sessions(spark: SparkSession, args: Arguments) -> None:
+    """Cut app events into sessions, and store how far each gets from cart to purchase."""
+    report_queries.app_sessions(spark, args.data, args.target, timedelta(minutes=args.gap_minutes))
+
+
+@_job("attribution", ["data", "target"], ["window-hours"])
+def _attribution(spark: SparkSession, args: Arguments) -> None:
+    """Credit the revenue of each checkout to the screens on which its cart was filled."""
+    report_queries.cart_attribution(spark, args.data, args.target, timedelta(hours=args.window_hours))
+
+
+@_job("customer-value", ["data", "target", "as-of"])
+def _customer_value(spark: SparkSession, args: Arguments) -> None:
+    """Store each buyer's lifetime totals and scores as of a day."""
+    report_queries.customer_value(spark, args.data, args.target, args.as_of)
+
+
 @_job("stream", ["table", "landing", "target"], ["data", "today", "files-per-batch"])
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Bring a table up to date with the files that have landed, then stop. The daily mart needs --data."""
@@ -195,7 +253,8 @@ def _supplier_audit(spark: SparkSession, args: Arguments) -> None:
 @_job("annotate-files", ["input", "labelled", "target", "address"], [*_MODEL_OPTIONS, "also-csv"])
 def _annotate_files(spark: SparkSession, args: Arguments) -> None:
     """Label the reviews in text, JSON and CSV files with a language model."""
-    annotate_files(read_text_files(spark, args.input), _annotator(spark, args), args.target, args.also_csv)
+    items = read_folder_items(TextFolder(spark, args.input))
+    annotate_files(items, _annotator(spark, args), args.target, args.also_csv)
 
 
 @_job("annotate-new", ["landing", "labelled", "target", "address"], [*_MODEL_OPTIONS, "files-per-batch"])
@@ -205,19 +264,20 @@ def _annotate_new(spark: SparkSession, args: Arguments) -> None:
     ReviewStream(spark, _annotator(spark, args), args.target).run(reviews)
 
 
-@_job("win-rate-study", ["csv", "target"], ["depth"])
+@_job("win-rate-study", ["csv", "target"], ["depth", "leave-out"])
 def _win_rate_study(spark: SparkSession, args: Arguments) -> None:
     """Fit and validate the win-rate models on a CSV file of builds, and save their tables."""
-    Study.run(read_builds_csv(spark, args.csv), ForestSettings(depth=args.depth)).save(args.target)
+    Study.run(read_builds_csv(spark, args.csv, args.leave_out), ForestSettings(depth=args.depth)).save(args.target)
 
 
-@_job("query", ["name", "data"], ["target", "month", "cutoff"])
+@_job("query", ["name", "data"], ["target", *_QUERY_OPTIONS])
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a query by name; show its first rows, or save it as Parquet in a new folder."""
     query = QUERIES[args.name]
-    parameters = {name: vars(args)[name] for name in ("month", "cutoff") if vars(args)[name]}
+    names = (option.replace("-", "_") for option in _QUERY_OPTIONS)
+    parameters = {name: vars(args)[name] for name in names if vars(args)[name] is not None}
     if unknown := parameters.keys() - inspect.signature(query).parameters.keys():
-        _PARSER.error(f"{args.name} takes no --{unknown.pop()}")
+        _PARSER.error(f"{args.name} takes no --{unknown.pop().replace('_', '-')}")
     result = query(spark, args.data, **parameters)
     if args.target:
         result.write.parquet(args.target)
@@ -229,8 +289,8 @@ def _store(spark: SparkSession, args: Arguments) -> refresh.MartStore:
     return refresh.MartStore.at(spark, args.target)
 
 
-def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
-    return checked_orders(Tables(spark, args.data))
+def _tables(spark: SparkSession, args: Arguments) -> Tables:
+    return Tables(spark, args.data, vars(args).get("landed"))
 
 
 def _days(args: Arguments) -> Days:
@@ -252,7 +312,7 @@ def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _annotator(spark: SparkSession, args: Arguments) -> Annotator:
-    taxonomy = Taxonomy.learn(labelled_corpus(read_text_files(spark, args.labelled)))
+    taxonomy = Taxonomy.learn(read_labelled_folder(TextFolder(spark, args.labelled)))
     endpoint = Endpoint(args.provider, args.address, args.model, args.timeout)
     pacing = Pacing(tasks=args.parallel_calls, ask_again=args.ask_again)
     return Annotator(taxonomy, Model(endpoint), PROFILES[args.profile], pacing)

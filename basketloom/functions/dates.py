@@ -45,5 +45,15 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def interval(length: timedelta) -> Column:
+    """The length as a literal that the difference of two times can be compared with."""
+    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
+
+
+def time_slot(time: str, length: timedelta) -> Column:
+    """The number of the stretch of the given length in which a local time lies, whatever the session's time zone."""
+    return F.call_function("div", F.col(time) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), interval(length))
+
+
 def _literals(days: list[date]) -> str:
     return ", ".join(f"DATE '{day}'" for day in days)

@@ -8,8 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode property White_Space.
-WHITE_SPACE = "\t\n\v\f\r " + "".join(
+# Every character with the Unicode property White_Space, and the four information separators.
+WHITE_SPACE = "\t\n\v\f\r\x1c\x1d\x1e\x1f " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 

@@ -70,6 +70,33 @@ def total_before(
     return summed.select(*table.rows.columns, (F.col("_start") + F.col("_own")).alias(name))
 
 
+def quantile_score(table: Staged, column: str, levels: int, window_rows: int = WINDOW_ROWS) -> Column:
+    """From 1 to `levels`: one more than the whole part of `levels` times the share of rows with a smaller value.
+
+    This is exact, and equal values score alike. Only the value at which each score begins is collected, so the rows
+    are neither sorted nor joined. The column must have no nulls.
+    """
+    counts = stage(table.rows.groupBy(F.col(column).alias("value")).count(), "value-counts")
+    placed = total_before(counts, ["value"], "count", "below", window_rows=window_rows)
+    score = F.expr(f"int(1 + {levels} * below DIV {max(table.count, 1)})")
+    # As text, a value of any type comes back as exactly itself.
+    starts = placed.groupBy(score).agg(F.min("value").cast("string")).collect()
+    kind = table.rows.schema[column].dataType
+    reached = (F.when(F.col(column) >= F.lit(start).cast(kind), level) for level, start in sorted(starts, reverse=True))
+    return F.coalesce(*reached, F.lit(1))
+
+
+def fraction_order(numerator: str, denominator: str, largest: int) -> Column:
+    """A sort key that orders fractions from 0 to 1 exactly, if no denominator is above `largest`.
+
+    Two such fractions differ by at least 1 / largest^2 or not at all. So their first two digits in the base `largest`
+    tell them apart, where doubles may not.
+    """
+    shifted = f"CAST({numerator} AS decimal(18,0)) * {largest}"
+    remainder = f"CAST({shifted} % {denominator} AS decimal(18,0))"
+    return F.expr(f"struct({shifted} DIV {denominator}, {remainder} * {largest} DIV {denominator})")
+
+
 def top_per_group(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], count: int, name: str = "place"
 ) -> DataFrame:

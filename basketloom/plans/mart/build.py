@@ -81,16 +81,14 @@ def users_of(tables: Tables, days: Days, *variants: MartVariant) -> DataFrame |
     return stage(users.distinct(), "users").rows
 
 
-def build_mart(
-    tables: Tables, registry: DataFrame, variant: MartVariant = DAILY, days: Days = None, users: DataFrame | None = None
-) -> DataFrame:
+def build_mart(tables: Tables, registry: DataFrame, variant: MartVariant = DAILY, days: Days = None) -> DataFrame:
     """The mart rows of the given days.
 
     Besides `variant.columns` they have `first_order_origin` and, if the launch flag is per user, the flag of the
     row's own events as `group_launch_flg`.
 
-    Orders and events are reduced to the mart's grain before they meet, and then joined once to `user_facts`. Given
-    the `users_of` the days, a short range leaves the lookups of all other users where they lie.
+    Orders and events are reduced to the mart's grain before they meet, and then joined once to `user_facts`. The
+    registry and the newcomers need only hold the `users_of` the days.
     """
 
     def facts(name: str) -> DataFrame:
@@ -106,7 +104,7 @@ def build_mart(
     rows = merge_activity_money(activity, money, [*ACTIVITY_GRAIN, *money_store])
     fraud_users = None if variant.darkstores else tables["fraud_users"]
     launch_events = facts("app_events") if variant.user_launch else None
-    return attach_user_facts(rows, user_facts(registry, tables["newcomers"], fraud_users, launch_events, users))
+    return attach_user_facts(rows, user_facts(registry, tables["newcomers"], fraud_users, launch_events))
 
 
 def merge_activity_money(activity: DataFrame, money: DataFrame, keys: list[str]) -> DataFrame:

@@ -19,9 +19,9 @@ def exclude_fraud(rows: DataFrame, fraud_users: DataFrame) -> DataFrame:
     return rows.join(fraud_users.where(is_known("user_id")), "user_id", "left_anti")
 
 
-def exclude_fraud_orders(orders: DataFrame, fraud_users: DataFrame) -> DataFrame:
-    """Orders without those of fraud users. Unlike mart rows, most orders may belong to one account."""
-    return filter_by_list(orders, fraud_users.where(is_known("user_id")), "user_id", keep=False)
+def exclude_fraud_rows(rows: DataFrame, fraud_users: DataFrame) -> DataFrame:
+    """Orders or events without those of fraud users. Unlike visits, most of them may belong to one account."""
+    return filter_by_list(rows, fraud_users.where(is_known("user_id")), "user_id", keep=False)
 
 
 def mark_fraud(rows: DataFrame, fraud_users: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import MONEY, distinct_set, exact_sum, exact_sums, latest_value
+from basketloom.functions.dates import Days
 from basketloom.functions.text import is_known
 from basketloom.operators.skew import ListUnion, keyed_lookup
 from basketloom.plans.mart import rules
@@ -40,9 +41,9 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def checked_orders(tables: Tables) -> DataFrame:
+def checked_orders(tables: Tables, days: Days = None) -> DataFrame:
     """`valid_orders` for a job that stores rows, which must not go ahead on a source that has changed its columns."""
-    return valid_orders(tables.check("order_facts")["order_facts"])
+    return valid_orders(tables.check("order_facts", days=days).scan_days("order_facts", days))
 
 
 def economics_rows(economics: DataFrame) -> DataFrame:

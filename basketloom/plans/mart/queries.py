@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from basketloom.functions.dates import Days, day_range, distinct_days
 from basketloom.plans.mart import build, events, orders, refresh, registry, rollup, rules, visits
 from basketloom.plans.mart.grain import ACTIVITY_GRAIN
+from basketloom.plans.mart.user_facts import UserLookups
 from basketloom.plans.mart.view import Part, mart_view, sources_for
+from basketloom.session import run_together
 from basketloom.sources.storage import scratch_folder
 from basketloom.sources.tables import Tables
 
@@ -88,6 +90,17 @@ def registry_increment(spark: SparkSession, data: str, cutoff: date = REGISTRY_C
     return table.read()
 
 
+def loaded_user_lookups(spark: SparkSession, data: str, days: Collection[date] | None = None) -> DataFrame:
+    """The registry and newcomers rows that a load of the days needs; by default, those of the last nightly refresh."""
+    tables, table = Tables(spark, data), _store(spark).registry
+    _, users = run_together(
+        spark,
+        lambda: registry.bootstrap(table, orders.checked_orders(tables)),
+        lambda: build.users_of(tables, refresh.refresh_window(LAST_DAY, TODAY) if days is None else days, build.DAILY),
+    )
+    return UserLookups.restricted_to(users, table.read(), tables["newcomers"]).rows
+
+
 def first_order_fallback(spark: SparkSession, data: str, cutoff: date = REGISTRY_CUTOFF) -> DataFrame:
     """Where each mart row gets its first order from while the registry ends at the cutoff."""
     stale = registry.first_orders(_orders(spark, data), cutoff)

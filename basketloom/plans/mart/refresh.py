@@ -1,8 +1,8 @@
 """Loading the registry and the marts: first load, nightly refresh and backfill.
 
 Each load derives its days from the sources and from registry days outside its range, never from what it
-replaces. So after a failure it is enough to start the same job again. A source that lacks a column, or holds it
-with another type, raises `SchemaMismatch` before anything is written.
+replaces. So after a failure it is enough to start the same job again. Any file of the loaded days that is cut
+off, lacks a column or holds it with another type raises `SchemaMismatch` before anything is written.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from basketloom.functions.dates import Days, day_range
 from basketloom.plans.mart.build import BACKFILL, DAILY, DARKSTORE, MartVariant, build_mart, users_of
 from basketloom.plans.mart.orders import valid_orders
 from basketloom.plans.mart.registry import registry_table, restate
+from basketloom.plans.mart.user_facts import UserLookups
 from basketloom.session import run_together
 from basketloom.sources.day_table import DayTable
 from basketloom.sources.tables import Tables
@@ -107,15 +108,21 @@ def backfill(tables: Tables, store: MartStore, first_day: date, last_day: date)
 
 def _load(tables: Tables, registry: DayTable, marts: list[tuple[DayTable, MartVariant]], days: Days) -> None:
     """A registry that holds nothing yet starts from all order history, or every buyer of the days would be new."""
-    tables.check(*(name for _, variant in marts for name in variant.sources))
+    tables.check(*(name for _, variant in marts for name in variant.sources), days=days)
+    registry_days = days if registry.stored_days() else None
+    if registry_days is not days:
+        tables.check("order_facts")
     _, users = run_together(
         tables.spark,
-        lambda: restate(registry, valid_orders(tables["order_facts"]), days if registry.stored_days() else None),
+        lambda: restate(registry, valid_orders(tables.scan_days("order_facts", registry_days)), registry_days),
         lambda: users_of(tables, days, *(variant for _, variant in marts)),
     )
-    registered = registry.read()
+    sources, registered = tables, registry.read()
+    if users is not None:
+        lookups = UserLookups.restricted_to(users, registered, tables["newcomers"])
+        sources, registered = tables.replacing(newcomers=lookups.newcomers), lookups.registry
 
     def replace(mart: DayTable, variant: MartVariant) -> None:
-        mart.replace_days(build_mart(tables, registered, variant, days, users), days)
+        mart.replace_days(build_mart(sources, registered, variant, days), days)
 
     run_together(tables.spark, *(partial(replace, *mart) for mart in marts))

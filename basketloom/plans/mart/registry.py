@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import distinct_set
-from basketloom.functions.dates import Days, distinct_days, on_days
+from basketloom.functions.dates import Days, on_days
 from basketloom.operators.skew import keyed_lookup
 from basketloom.sources.day_table import DayTable
+from basketloom.sources.partitioned_table import PartitionedTable
 from basketloom.sources.storage import stage
 
 REGISTRY_KEY = ["user_id", "service_name", "delivery_type"]
@@ -74,12 +75,12 @@ def restate(table: DayTable, orders: DataFrame, days: Days) -> None:
 
 
 def merge_orders(
-    table: DayTable,
+    table: PartitionedTable,
     orders: DataFrame,
     revision: str = "repair",
     entries_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Merge orders of any age into the registry, rewriting only the days that gain, lose or change a row.
+    """Merge orders of any age into the registry, rewriting only the partitions that gain, lose or change a row.
 
     Returns the registry rows that hold any of these orders afterwards, each with the `change_kind` 'inserted',
     'moved', 'extended' or 'unchanged'. `entries_of` may give the stored rows of some keys without a scan of the table.
@@ -91,9 +92,11 @@ def merge_orders(
     stored = entries_of(keys) if entries_of else table.read().join(keys, REGISTRY_KEY, "left_semi")
     merged = stage(_compare(stored, arrived), "registry-changes").rows
     changes = merged.where("change_kind <> 'unchanged'")
-    days = distinct_days(changes.selectExpr("explode(array(first_order_dt, stored_dt)) AS day"), "day")
-    untouched = unseen_keys(table.read(days), changes)
-    table.revise(untouched.unionByName(changes.select(*table.columns)), days, revision)
+    both_days = F.explode(F.array("first_order_dt", "stored_dt"))
+    touched = table.partitions_of(changes.withColumn("first_order_dt", both_days))
+    others = unseen_keys(table.read(touched), changes)
+    table.revise(others.unionByName(changes.select(*table.columns)), touched, revision)
+    table.tidy(touched)
     return merged.drop("stored_dt")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import distinct_set, merge_sets
 from basketloom.plans.mart.grain import reduce_to
+from basketloom.sources.bucketed_table import BucketedTable
 from basketloom.sources.day_table import DayTable
 from basketloom.sources.tables import no_rows
 
@@ -43,7 +44,7 @@ def refresh_rollup(table: DayTable, events: DataFrame, today: date) -> None:
     table.replace_days(event_rollup(recent_events(events, today)))
 
 
-def expire_days(table: DayTable, today: date) -> None:
+def expire_days(table: DayTable | BucketedTable, today: date) -> None:
     """Empty the stored days that are no longer retained."""
     if expired := [day for day in table.stored_days() if day < _first_day(today)]:
         table.replace_days(no_rows(table.spark, table.schema), expired)

@@ -6,6 +6,7 @@ a single join that adaptive execution can split where one user has a large share
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,30 @@ from pyspark.sql import functions as F
 from basketloom.functions.text import is_known
 from basketloom.operators.skew import filter_by_list, keyed_lookup
 from basketloom.plans.mart.rules import LAUNCH_EVENT
+from basketloom.sources.storage import stage
+
+
+@dataclass(frozen=True)
+class UserLookups:
+    """The registry and newcomers rows of some users, in one stored table that tells them apart by `lookup_table`."""
+
+    rows: DataFrame
+
+    @classmethod
+    def restricted_to(cls, users: DataFrame, registry: DataFrame, newcomers: DataFrame) -> UserLookups:
+        """Go over both lookups once. Stored users of a small size filter them where they lie, without a shuffle."""
+        entries = registry.withColumnRenamed("first_order_dt", "first_date").selectExpr("'registry' AS lookup_table", "*")
+        both = _stack(entries, newcomers.selectExpr("'newcomers' AS lookup_table", "user_id", "first_date"))
+        return cls(stage(filter_by_list(both, users, "user_id", keep=True), "user-lookups").rows)
+
+    @property
+    def registry(self) -> DataFrame:
+        entries = self.rows.where("lookup_table = 'registry'").drop("lookup_table")
+        return entries.withColumnRenamed("first_date", "first_order_dt")
+
+    @property
+    def newcomers(self) -> DataFrame:
+        return self.rows.where("lookup_table = 'newcomers'").select("user_id", "first_date")
 
 
 def user_facts(

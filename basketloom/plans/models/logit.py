@@ -1,4 +1,4 @@
-"""Logistic regression of the win rate on token counts, without intercept or penalty."""
+"""Logistic regression of the win rate on token counts and further numbers, without intercept or penalty."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.plans.models.tokens import with_token_counts
@@ -26,6 +26,8 @@ TOLERANCE = 1e-9
 Z_95 = 1.959964
 # A variance this many times what a feature alone would give at even odds means that the data does not determine it.
 MAX_VARIANCE_INFLATION = 1e10
+# Solving for d features takes at most d * d times so many bytes: the collected sums and four matrices.
+SOLVING_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class LogitFit:
         if profile.n_obs:
             baseline = float(profile.n_obs * sum(p * math.log(p) for p in (profile.mean, 1 - profile.mean) if p > 0))
         pseudo_r2 = 1 - fitted / baseline if fitted is not None and baseline else None
-        row = (profile.n_obs, profile.n_skipped, len(self.training.tokens), fitted, baseline, pseudo_r2)
+        row = (profile.n_obs, profile.n_skipped, len(self.training.feature_names), fitted, baseline, pseudo_r2)
         schema = """n_obs bigint, n_skipped bigint, n_features bigint, log_likelihood double,
                     null_log_likelihood double, pseudo_r2 double"""
         return small_table(self.training.builds.sparkSession, [row], schema)
@@ -74,15 +76,19 @@ class _Expansion(NamedTuple):
     information: np.ndarray
 
 
-def fit_logit(training: TrainingSet) -> LogitFit:
+def fit_logit(training: TrainingSet, memory_bytes: int | None = None) -> LogitFit:
     """Maximise the likelihood by Newton steps, halving any step that would lower it.
 
     Each step is one pass over the distinct token lists, in which Spark sums the gradient and the information matrix.
-    Only the solving is local, and for d tokens it takes a few arrays of d * d numbers.
+    Only the solving is local. Features that would need more than `memory_bytes` for it, by default the size of
+    `spark.driver.memory`, are refused before any work is done: 1 GB allows 4,096 of them, and 16 GB allow 16,384.
     """
     if not training.profile.n_obs:
         return LogitFit(training)
-    lists, width = _distinct_lists(training), len(training.feature_names)
+    width, allowed = len(training.feature_names), memory_bytes or _local_memory(training.builds.sparkSession)
+    if SOLVING_BYTES * width**2 > allowed:
+        raise ValueError(f"solving for {width} features takes {SOLVING_BYTES * width**2} bytes, and {allowed} are allowed")
+    lists = _distinct_lists(training)
     coefficients, step, best, scales = np.zeros(width), np.zeros(width), -math.inf, None
     for _ in range(MAX_PASSES):
         here = _expand(lists, coefficients + step)
@@ -101,6 +107,10 @@ def fit_logit(training: TrainingSet) -> LogitFit:
     return LogitFit(training)
 
 
+def _local_memory(spark: SparkSession) -> int:
+    return spark._jsc.getConf().getSizeAsMb("spark.driver.memory", "1g") * 2**20
+
+
 def _distinct_lists(training: TrainingSet) -> DataFrame:
     """`indices` and `counts` of each distinct list of features, with the summed `wins` and `losses` of its builds."""
     tokens_in_order = F.expr("array_join(sort_array(split(glyph_ids, ',')), ',') AS glyph_ids")

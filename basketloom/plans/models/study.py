@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketloom.plans.models.forest import Forest, ForestSettings, cross_validate, fit_forest
 from basketloom.plans.models.logit import LogitFit, fit_logit
-from basketloom.plans.models.training import TrainingSet
+from basketloom.plans.models.training import HEADING, TrainingSet
 from basketloom.session import run_together
-from basketloom.sources.csv_files import csv_writer, read_dump
-from basketloom.sources.schemas import SCHEMAS
+from basketloom.sources.csv_files import CsvDump, csv_writer
 from basketloom.sources.storage import stage
-from basketloom.sources.tables import no_rows
 
 BUILD_COLUMNS = ("build_id", "glyph_ids", "win_rate")
+# The columns that say whose build it is, and are no features.
+LEFT_OUT = ("ability_id", "character_id", "class_id")
 
 
-def read_builds_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_builds_csv(spark: SparkSession, path: str, left_out: Collection[str] = LEFT_OUT) -> DataFrame:
     """The builds in a CSV file or folder, parsed once for the several passes of a study.
 
-    The ids of ability, character and class are dropped. Any column beyond the declared ones is read as a number.
+    The first column numbers the builds, whatever its heading. Every other one but `glyph_ids`, `win_rate` and those
+    `left_out` is a feature: a column `feature_<place>` that remembers its heading, with null for what is no number.
     """
-    declared = dict(no_rows(spark, SCHEMAS["glyph_builds"]).dtypes)
-    headings = spark.read.csv(path, header=True, escape='"').columns
-    schema = ", ".join(f"`{heading}` {declared.get(heading, 'double')}" for heading in headings)
-    further = (f"`{heading}`" for heading in headings if heading not in declared)
-    return stage(read_dump(spark, path, schema, keep_empty_text=True).select(*BUILD_COLUMNS, *further), "builds").rows
+    dump = CsvDump(spark, path)
+    headings = dump.headings()
+    places = {heading: place for place, heading in enumerate(headings) if place and heading not in left_out}
+    if not {"glyph_ids", "win_rate"} <= places.keys() or any(headings[1:].count(heading) > 1 for heading in places):
+        raise ValueError(f"{path} needs glyph_ids and win_rate after its first column, and no heading twice: {headings}")
+    fields = dump.rows(", ".join(f"c{place} string" for place in range(len(headings))), headings, keep_empty_text=True)
+    builds = fields.select(
+        F.col("c0").cast("bigint").alias("build_id"),
+        F.col(f"c{places.pop('glyph_ids')}").alias("glyph_ids"),
+        F.col(f"c{places.pop('win_rate')}").try_cast("double").alias("win_rate"),
+        *(
+            F.col(f"c{place}").try_cast("double").alias(f"feature_{place}", metadata={HEADING: heading})
+            for heading, place in places.items()
+        ),
+    )
+    return stage(builds, "builds").rows
 
 
 @dataclass(frozen=True)
@@ -38,9 +52,8 @@ class Study:
 
     @classmethod
     def run(cls, builds: DataFrame, settings: ForestSettings = ForestSettings()) -> Study:
-        """Fit everything on the same usable builds. The features are token counts and all undeclared columns."""
-        declared = no_rows(builds.sparkSession, SCHEMAS["glyph_builds"]).columns
-        training = TrainingSet.of(builds, [column for column in builds.columns if column not in declared])
+        """Fit everything on the same usable builds. The features are token counts and all columns not `LEFT_OUT`."""
+        training = TrainingSet.of(builds, [name for name in builds.columns if name not in BUILD_COLUMNS + LEFT_OUT])
         (logit, forest), folds = run_together(
             builds.sparkSession,
             lambda: (fit_logit(training), fit_forest(training, settings)),
@@ -50,10 +63,18 @@ class Study:
 
     def headline(self) -> DataFrame:
         """`section`, `name` and `value` of the coefficients, the logit's fit and each fold's R-squared."""
-        coefficients = self.logit.summary().selectExpr("'coefficient'", "feature", "coefficient")
-        fit = self.logit.goodness().unpivot([], ["n_obs", "log_likelihood", "pseudo_r2"], "name", "value")
-        folds = self.folds.selectExpr("'fold'", "string(fold)", "r2")
-        return coefficients.union(fit.selectExpr("'fit'", "*")).union(folds).toDF("section", "name", "value")
+        shown = self.overview().where("NOT (section = 'fit' AND name = 'n_features')")
+        return shown.selectExpr("section", "name", "if(section = 'fold', r2, value) AS value")
+
+    def overview(self) -> DataFrame:
+        """`section`, `name` and `value` of the coefficients with their `std_error`, of the logit's fit, and of each
+        fold's mean win rate with the forest's `r2`.
+        """
+        coefficients = self.logit.summary().selectExpr("'coefficient'", "feature", "coefficient", "std_error", "NULL")
+        fit = self.logit.goodness().unpivot([], ["n_obs", "n_features", "log_likelihood", "pseudo_r2"], "name", "value")
+        folds = self.folds.selectExpr("'fold'", "string(fold)", "test_mean", "NULL", "r2")
+        rows = coefficients.union(fit.selectExpr("'fit'", "*", "NULL", "NULL")).union(folds)
+        return rows.toDF("section", "name", "value", "std_error", "r2")
 
     def save(self, folder: str) -> None:
         """Write the full tables of the study as CSV. Each has a row per feature or per fold."""

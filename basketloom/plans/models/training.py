@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 # A model's vocabulary is held by the process that fits it, so by default one of more tokens than this is refused.
 MAX_FEATURES = 2**22
+# The key in a numeric column's metadata that may give its feature a name other than the column's.
+HEADING = "heading"
 # A fit runs in at least MIN_TASKS tasks, unless they would get fewer than MIN_TASK_ROWS rows each.
 MIN_TASKS, MIN_TASK_ROWS, MAX_TASK_ROWS = 8, 2_500, 100_000
 
@@ -52,6 +54,7 @@ class TrainingSet:
     tokens: list[Row]
     profile: Row
     numeric: Sequence[str] = ()
+    headings: Sequence[str] = ()
 
     @classmethod
     def of(cls, builds: DataFrame, numeric: Sequence[str] = (), max_features: int = MAX_FEATURES) -> TrainingSet:
@@ -65,11 +68,12 @@ class TrainingSet:
         )
         tokens, profile = run_together(builds.sparkSession, lambda: model_tokens(usable, max_features), summary.first)
         log.info("learning from %d builds; %d are unusable", profile.n_obs, profile.n_skipped)
-        return cls(usable, tokens, profile, numeric)
+        headings = [builds.schema[column].metadata.get(HEADING, column) for column in numeric]
+        return cls(usable, tokens, profile, numeric, headings)
 
     @property
     def feature_names(self) -> list[str]:
-        return [*(FEATURE_PREFIX + row.token for row in self.tokens), *self.numeric]
+        return [*(FEATURE_PREFIX + row.token for row in self.tokens), *self.headings]
 
     def with_features(self, builds: DataFrame) -> DataFrame:
         """Turn `glyph_ids` and `numbers` into the vector `features`, in the order of `feature_names`."""

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import ratio
 from basketloom.functions.dates import week_start
-from basketloom.operators.ranking import top_per_group
+from basketloom.operators.pairs import frequent_pairs
+from basketloom.operators.ranking import fraction_order, top_per_group
+from basketloom.session import run_together
+from basketloom.sources.storage import stage
+
+# Two products are tied only if at least so many baskets hold both.
+MIN_TOGETHER = 3
 
 
 def top_products(orders: DataFrame, count: int = 10) -> DataFrame:
@@ -32,3 +38,25 @@ def top_products(orders: DataFrame, count: int = 10) -> DataFrame:
             *group, F.expr("place - 1 AS place"), "sku", "buyers", ratio("buyers", "all_buyers").alias("penetration")
         )
     )
+
+
+def bought_together(orders: DataFrame, minimum: int = MIN_TOGETHER, count: int = 10) -> DataFrame:
+    """For each product, the `count` partners with the highest lift among those in at least `minimum` of its baskets.
+
+    A basket is the distinct products of all rows of an order id, and an empty one counts too. Confidence is the share
+    of the product's baskets that hold the partner, and lift is that over the partner's share of all baskets. Lifts are
+    compared as exact fractions, and a tie goes to the lower code.
+    """
+    listed = orders.selectExpr("order_id AS basket", "explode(list_sku) AS item").where("item <> ''")
+    members, baskets = run_together(
+        orders.sparkSession, lambda: stage(listed.distinct(), "baskets").rows, orders.select("order_id").distinct().count
+    )
+    names = {"item": "sku", "partner": "partner_sku", "item_baskets": "sku_baskets"}
+    pairs = frequent_pairs(members, minimum).withColumnsRenamed(names)
+    # The other two factors of the lift are the same for all partners of a product.
+    strength = fraction_order("together", "partner_baskets", baskets)
+    return top_per_group(pairs, ["sku"], [strength.desc(), "partner_sku"], count).select(
+        *("sku", "place", "partner_sku", "together", "sku_baskets", "partner_baskets"),
+        ratio("together", "sku_baskets").alias("confidence"),
+        ratio(f"double(together) * {baskets}", "double(sku_baskets) * partner_baskets").alias("lift"),
+    )

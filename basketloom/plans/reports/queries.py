@@ -1,19 +1,25 @@
-"""The reports on a data folder. Each builds just the parts of the mart that it reads."""
+"""The reports on a data folder. Each builds just the parts of the mart that it reads.
+
+Those that store a table use `target`, or else a scratch folder.
+"""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.plans.mart.build import DARKSTORE_BY_STORE
 from basketloom.plans.mart.events import tracked_events
-from basketloom.plans.mart.lookups import exclude_fraud_orders
+from basketloom.plans.mart.lookups import exclude_fraud_rows
 from basketloom.plans.mart.orders import valid_orders
+from basketloom.plans.mart.queries import LAST_DAY
 from basketloom.plans.mart.registry import first_orders
 from basketloom.plans.mart.view import Part, mart_view
 from basketloom.plans.mart.visits import visits_in_sources
-from basketloom.plans.reports import accounts, audience, products, revenue, sketches
+from basketloom.plans.reports import accounts, audience, buyers, journeys, products, revenue, sketches
 from basketloom.sources.schemas import SCHEMAS
-from basketloom.sources.storage import scratch_folder
+from basketloom.sources.storage import scratch_folder, store
 from basketloom.sources.tables import Tables, no_rows
 
 _AMOUNTS = Part.ECONOMICS | Part.NEWCOMERS
@@ -74,6 +80,35 @@ def top_products(spark: SparkSession, data: str) -> DataFrame:
     return products.top_products(_honest_orders(Tables(spark, data)))
 
 
+def bought_together(spark: SparkSession, data: str, minimum: int = products.MIN_TOGETHER) -> DataFrame:
+    """For every product, the ten that are most strongly tied to it in the same orders."""
+    return products.bought_together(_honest_orders(Tables(spark, data)), minimum)
+
+
+def app_sessions(
+    spark: SparkSession, data: str, target: str | None = None, gap: timedelta = journeys.SESSION_GAP
+) -> DataFrame:
+    """Store and return the sessions of each user and device, with how far each got from cart to purchase."""
+    tables = Tables(spark, data).check("app_events", "fraud_users")
+    tracked = exclude_fraud_rows(tracked_events(tables["app_events"]), tables["fraud_users"])
+    return store(journeys.app_sessions(tracked, gap), target, "app_sessions")
+
+
+def cart_attribution(
+    spark: SparkSession, data: str, target: str | None = None, window: timedelta = journeys.ATTRIBUTION_WINDOW
+) -> DataFrame:
+    """Store and return each checkout's revenue, credited to the screens on which its cart was filled."""
+    tables = Tables(spark, data).check("order_facts", "app_events", "fraud_users")
+    credited = journeys.cart_attribution(_honest_orders(tables), tracked_events(tables["app_events"]), window)
+    return store(credited, target, "cart_attribution")
+
+
+def customer_value(spark: SparkSession, data: str, target: str | None = None, as_of: date = LAST_DAY) -> DataFrame:
+    """Store and return each buyer's lifetime totals as of a day, with recency, frequency and spending scores."""
+    tables = Tables(spark, data).check("order_facts", "order_economics", "fraud_users")
+    return store(buyers.customer_value(_honest_orders(tables), tables["order_economics"], as_of), target, "customer_value")
+
+
 def linked_accounts(spark: SparkSession, data: str) -> DataFrame:
     """Groups of accounts that share devices or loyalty cards, and the known fraud users in each."""
     tables = Tables(spark, data)
@@ -99,4 +134,4 @@ def approx_frequent_products(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _honest_orders(tables: Tables) -> DataFrame:
-    return exclude_fraud_orders(valid_orders(tables["order_facts"]), tables["fraud_users"])
+    return exclude_fraud_rows(valid_orders(tables["order_facts"]), tables["fraud_users"])

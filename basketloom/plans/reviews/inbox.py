@@ -1,6 +1,6 @@
 """Taking reviews out of text, JSON and CSV files.
 
-The input has one row per file, with `file_id`, `file_name` and `content`. Spark's own readers cannot be used:
+The files are a `TextFolder`, or a table with `file_id`, `file_name` and `content`. Spark's own readers cannot be used:
 they do not say at which position of its file a record stands, and expect the same columns in every file.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,11 @@ from basketloom.functions import large_json
 from basketloom.functions.json_values import allow_repeated_keys, as_string, member, parse_document, split_array
 from basketloom.functions.text import strip
 from basketloom.plans.reviews.vocabulary import REVIEW_KEY
+from basketloom.session import run_together
 from basketloom.shipping import ship_package
+from basketloom.sources.framing import CSV_RECORDS, JSON_ELEMENTS, LINES
 from basketloom.sources.storage import stage, with_row_count
+from basketloom.sources.text_files import TextFolder
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +32,7 @@ REVIEW_HEADING = "review_column"
 # neither backtracking nor stack, however long a field is.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_BLANK = r"[ \t\r\n]*+"
 
 
 def is_json() -> Column:
@@ -58,20 +63,20 @@ def read_items(files: DataFrame, heading: str = REVIEW_HEADING) -> DataFrame:
 
     A file's task only cuts it into pieces, and many tasks share the parsing of those.
     """
-    allow_repeated_keys(files.sparkSession)
-    items = stage(_parse(_pieces(files, heading).hint("rebalance")), "inbox").rows
-    doubtful, settled = items.where("problem = 'invalid_json'"), items.where("NOT problem <=> 'invalid_json'")
-    if doubtful.isEmpty():
-        return items.drop("is_root")
-    ship_package(files.sparkSession)
-    reread = stage(doubtful.mapInArrow(_read_without_limits, doubtful.schema), "large-json").rows
-    invalid = reread.where("problem IS NOT NULL").dropDuplicates(["file_id"])
-    return settled.union(reread).join(invalid, "file_id", "left_anti").union(invalid).drop("is_root")
+    return _items(_pieces(files, heading))
+
+
+def read_folder_items(folder: TextFolder, heading: str = REVIEW_HEADING) -> DataFrame:
+    """What `read_items` gives for the files of a folder. A large file is read in ranges, and is never one row."""
+    cutters = (_large_text_pieces, _large_json_pieces, partial(_large_csv_pieces, heading=heading))
+    large = run_together(folder.spark, *(partial(cut, folder) for cut in cutters))
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return _items(reduce(stack, large, _pieces(folder.small_files(), heading)))
 
 
-def load_reviews(files: DataFrame, report_folder: str) -> DataFrame:
-    """The items of the readable files, parsed once. The other files are listed in `report_folder` and logged."""
-    items, path = read_items(files), f"{report_folder}/unreadable_files"
+def load_reviews(items: DataFrame, report_folder: str) -> DataFrame:
+    """The items of the readable files. The other files are listed in `report_folder` and logged."""
+    path = f"{report_folder}/unreadable_files"
     skipped, counted = with_row_count(items.where("problem IS NOT NULL").select("file_id", "file_name", "problem"))
     skipped.write.mode("overwrite").json(path)
     if counted.get["rows"]:
@@ -79,6 +84,19 @@ def load_reviews(files: DataFrame, report_folder: str) -> DataFrame:
     return items.where("problem IS NULL").drop("problem")
 
 
+def _items(pieces: DataFrame) -> DataFrame:
+    """A stored table of the pieces' items. A file with any invalid piece has only the item that says so."""
+    allow_repeated_keys(pieces.sparkSession)
+    items = stage(_parse(pieces.hint("rebalance")), "inbox").rows
+    doubtful, settled = items.where("problem = 'invalid_json'"), items.where("NOT problem <=> 'invalid_json'")
+    if doubtful.isEmpty():
+        return items.drop("is_root")
+    ship_package(pieces.sparkSession)
+    reread = stage(doubtful.mapInArrow(_read_without_limits, doubtful.schema), "large-json").rows
+    invalid = reread.where("problem IS NOT NULL").dropDuplicates(["file_id"]).withColumn("pos", F.lit(0))
+    return settled.union(reread).join(invalid, "file_id", "left_anti").union(invalid).drop("is_root")
+
+
 def _pieces(files: DataFrame, heading: str) -> DataFrame:
     """A row for each line, CSV record or array element. Other JSON is one piece, and CSV without the heading a null."""
     opened = files.withColumns(
@@ -96,6 +114,40 @@ def _pieces(files: DataFrame, heading: str) -> DataFrame:
     return cut.select("*", F.posexplode_outer("all").alias("pos", "piece")).drop("all").where("pos IS NOT NULL")
 
 
+def _large_text_pieces(folder: TextFolder) -> DataFrame:
+    lines = folder.records(is_text(), LINES, F.nullif(strip("text"), F.lit("")))
+    return lines.selectExpr("file_id", "file_name", "pos", "text AS piece")
+
+
+def _large_json_pieces(folder: TextFolder) -> DataFrame:
+    """The elements without their commas and the array's brackets. Where a bracket is wanting, the piece is '', no JSON.
+
+    A file of one record is a single review or none, and is treated like a small one.
+    """
+    records = folder.records(is_json(), JSON_ELEMENTS, F.col("text"))
+
+    def within(opening: str, closing: str) -> Column:
+        return F.regexp_extract("text", rf"(?s)\A{opening}(.*){closing}\z", 1)
+
+    outer = F.when(F.col("is_first"), within(rf"{_BLANK}\[", ",")).when(F.col("is_last"), within("", rf"\]{_BLANK}"))
+    is_all = F.col("is_first") & F.col("is_last")
+    elements = records.where(~is_all).select(
+        "file_id", "file_name", "pos", F.lit(False).alias("is_root"), outer.otherwise(within("", ",")).alias("piece")
+    )
+    whole = _pieces(records.where(is_all).withColumnRenamed("text", "content"), REVIEW_HEADING)
+    return whole.unionByName(elements, allowMissingColumns=True)
+
+
+def _large_csv_pieces(folder: TextFolder, heading: str) -> DataFrame:
+    records = folder.records(is_csv(), CSV_RECORDS, F.nullif(F.regexp_replace("text", r"\r?\n\z", ""), F.lit("")))
+    headers = records.where("pos = 0").select("file_id", _place_of(heading, F.col("text")).alias("column_no"))
+    readable = headers.where("column_no > 0")
+    rows = records.where("pos > 0").join(readable, "file_id")
+    rows = rows.selectExpr("file_id", "file_name", "column_no", "pos - 1 AS pos", "text AS piece")
+    others = folder.large_files(is_csv()).join(readable, "file_id", "left_anti").withColumn("pos", F.lit(0))
+    return rows.unionByName(others, allowMissingColumns=True)
+
+
 def _parse(pieces: DataFrame) -> DataFrame:
     """The item of each piece. JSON that needs a second look is in `raw_json`, with the problem 'invalid_json'."""
     is_uncut_array = F.col("is_root") & F.col("piece").rlike(r"\A\s*+\[")
@@ -151,7 +203,10 @@ def _review_field(record: Column) -> Column:
 
 def _column_no(heading: str) -> Column:
     """The place of the heading in the file's first record, from 1, or 0 without it."""
-    header = F.regexp_extract("content", rf"\A(?:\r?\n)*+{_RECORD}", 1)
+    return _place_of(heading, F.regexp_extract("content", rf"\A(?:\r?\n)*+{_RECORD}", 1))
+
+
+def _place_of(heading: str, header: Column) -> Column:
     return F.array_position(F.transform(_fields(header), _unquote), heading).cast("int")
 
 

@@ -30,13 +30,13 @@ def read_review_lines(spark: SparkSession, data: str) -> DataFrame:
 def read_review_json(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """The reviews in the inbox's JSON files. Invalid files are reported and skipped."""
     files = _inbox(spark, data).where(inbox.is_json())
-    return inbox.load_reviews(files, _output(spark, target)).drop("file_name")
+    return inbox.load_reviews(inbox.read_items(files), _output(spark, target)).drop("file_name")
 
 
 def read_review_csv(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """The reviews in the inbox's CSV files. Files without the review column are reported and skipped."""
     files = _inbox(spark, data).where(inbox.is_csv())
-    return inbox.load_reviews(files, _output(spark, target)).select("file_id", "pos", "review")
+    return inbox.load_reviews(inbox.read_items(files), _output(spark, target)).select("file_id", "pos", "review")
 
 
 def labelled_corpus(spark: SparkSession, data: str) -> DataFrame:
@@ -145,7 +145,7 @@ def annotate_review_files(
     """Label and save every review in the inbox's text, JSON and CSV files."""
     replay = recorded.replay_by_text(Tables(spark, data)["reviews"])
     annotator = Annotator(_taxonomy(spark, data), model or replay, ADVANCED, _pacing(model))
-    labelled = results.annotate_files(_inbox(spark, data), annotator, _output(spark, target))
+    labelled = results.annotate_files(inbox.read_items(_inbox(spark, data)), annotator, _output(spark, target))
     return labelled.select("file_id", "pos", "review", *OUTCOME)
 
 

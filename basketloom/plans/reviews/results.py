@@ -42,18 +42,18 @@ def annotate_table(reviews: DataFrame, annotator: Annotator, output: str, also_c
     return labelled
 
 
-def annotate_files(files: DataFrame, annotator: Annotator, output: str, also_csv: bool = False) -> DataFrame:
-    """Label the reviews in text, JSON and CSV files, save the results by file and position, and return them all.
+def annotate_files(items: DataFrame, annotator: Annotator, output: str, also_csv: bool = False) -> DataFrame:
+    """Label the `inbox` items of text, JSON and CSV files, save the results by file and position, and return them all.
 
     The model is asked once for each distinct text, so copies cost nothing and get equal labels.
     """
-    found = inbox.load_reviews(files, output).withColumn("review_id", F.expr("sha2(coalesce(review, ''), 256)"))
+    found = inbox.load_reviews(items, output).withColumn("review_id", F.expr("sha2(coalesce(review, ''), 256)"))
     texts = found.selectExpr("review_id", "coalesce(review, '') AS review").distinct()
     outcomes = annotator.label(texts, _responses(annotator, output))
     by_text = stage(outcomes.select("review_id", "failure", *OUTCOME), "labels").rows
     labelled = found.join(by_text, "review_id")
     run_together(
-        files.sparkSession,
+        items.sparkSession,
         lambda: _save(labelled, ["file_id", "file_name", "pos"], output, also_csv),
         lambda: report_counts(labelled, output),
     )

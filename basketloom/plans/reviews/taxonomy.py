@@ -12,23 +12,41 @@ from basketloom.functions.text import shorten
 from basketloom.operators.ranking import number_rows, top_per_group
 from basketloom.operators.skew import keyed_lookup
 from basketloom.plans.reviews.vocabulary import CATEGORY_KEY, REVIEW_KEY, SUBCATEGORY_KEY, TAGS_KEY
+from basketloom.sources.framing import CLOSING_BRACES
 from basketloom.sources.storage import Staged, stage
+from basketloom.sources.text_files import TextFolder
 
 CATEGORY, SUBCATEGORY, TAG = "category", "subcategory", "tag"
 # Categories counted over all corpus rows. CATEGORY counts only the rows that have a review.
 ANY_CATEGORY = "any_category"
 
+# The closing brace is optional so that a cut-off file's tail is scanned once, not once per opening brace.
+_SPAN = r"\{[^}]*+\}?"
+
 
 def labelled_corpus(files: DataFrame) -> DataFrame:
     """The labelled objects in hand-edited JSON files, in corpus order by `file_id` and `pos`.
 
     Such files are often invalid as a whole, so each span from a '{' to the next '}' is parsed on its own.
     """
-    allow_repeated_keys(files.sparkSession)
-    # The closing brace is optional so that a cut-off file's tail is scanned once, not once per opening brace.
-    spans = F.regexp_extract_all("content", F.lit(r"\{[^}]*+\}?"), 0)
+    return _labelled_objects(_spans(files))
+
+
+def read_labelled_folder(folder: TextFolder) -> DataFrame:
+    """The `labelled_corpus` of the files of a folder. A large file is read in ranges, and is never one row."""
+    span = F.nullif(F.regexp_extract("text", _SPAN, 0), F.lit(""))
+    large = folder.records(F.lit(True), CLOSING_BRACES, span).select("file_id", "pos", "text")
+    return _labelled_objects(_spans(folder.small_files()).union(large))
+
+
+def _spans(files: DataFrame) -> DataFrame:
+    return files.select("file_id", F.posexplode(F.regexp_extract_all("content", F.lit(_SPAN), 0)).alias("pos", "span"))
+
+
+def _labelled_objects(spans: DataFrame) -> DataFrame:
+    allow_repeated_keys(spans.sparkSession)
     # Rebalancing lets many tasks share the parsing of one very large file.
-    cut = files.select("file_id", F.posexplode(spans).alias("pos", "span")).hint("rebalance")
+    cut = spans.hint("rebalance")
     objects = cut.withColumn("object", F.explode(F.array_compact(F.array(F.try_parse_json("span")))))
     return objects.select(
         "file_id",

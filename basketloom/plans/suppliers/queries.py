@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.plans.suppliers import summaries
+from basketloom.plans.suppliers import promotions, summaries
 from basketloom.plans.suppliers.export import SupplierExport
 from basketloom.plans.suppliers.extract import Suppliers, monthly_extract
 from basketloom.sources.storage import scratch_folder
@@ -58,3 +58,8 @@ def supplier_directory(spark: SparkSession, data: str) -> DataFrame:
 def supplier_monthly_trend(spark: SparkSession, data: str) -> DataFrame:
     """Each supplier's monthly volume, promotion share and growth."""
     return summaries.supplier_monthly_trend(Tables(spark, data)["supplier_sales"])
+
+
+def promotion_lift(spark: SparkSession, data: str, baseline_days: int = promotions.BASELINE_DAYS) -> DataFrame:
+    """Each article's periods of promotion, and how much more it sold per day than on the ordinary days before."""
+    return promotions.promotion_lift(Tables(spark, data)["supplier_sales"], baseline_days)

@@ -5,11 +5,16 @@ Spark's defaults differ: they escape with a backslash, trim spaces when writing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+import csv
+import io
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketloom.sources.storage import stage
+from basketloom.sources.framing import CSV_RECORDS
+from basketloom.sources.text_records import read_records
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
@@ -32,54 +37,36 @@ def csv_reader(spark: SparkSession, schema: StructType | str, keep_empty_text: b
 
 
 def read_dump(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = False) -> DataFrame:
-    """What `csv_reader` gives, with every file shared among tasks, although its fields may hold line breaks.
+    """What `csv_reader` gives, with every file shared among tasks, although its fields may hold line breaks."""
+    return CsvDump(spark, path).rows(schema, StructType.fromDDL(schema).names, keep_empty_text)
 
-    A line break is inside a field exactly if an odd number of quotes precedes it in its file. So a field with a
-    quote in it has to be quoted, as spreadsheets and databases write it.
-    """
-    names = StructType.fromDDL(schema).names
-    headings = F.from_csv("text", ", ".join(f"c{place} string" for place in range(len(names))), _parsing(True))
-    conforms = F.array(*(headings[f"c{place}"] for place in range(len(names)))) == F.lit(names)
-    refusal = F.raise_error(F.format_string("CSV header does not conform to the schema in %s: %s", "file", "text"))
-    is_data = F.when(~F.col("is_header"), True).when(conforms, False).otherwise(refusal)
-    records = _records(spark, path).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-    parsed = F.from_csv("text", schema, _parsing(keep_empty_text))
-    return records.where(is_data & (F.col("text") != "")).select(F.inline(F.array(parsed)))
+
+class CsvDump:
+    """The records of the CSV files at or below a path, found by `read_records`. Each file starts with its header."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        records = read_records(spark, path, CSV_RECORDS)
+        self._records = records.select("is_first", F.regexp_replace("text", r"\r?\n\z", "").alias("text"))
+
+    def headings(self) -> list[str]:
+        """The fields of one file's header, or none if there is no file."""
+        header = self._records.where("is_first").first()
+        return next(csv.reader(io.StringIO(header.text, newline="")), []) if header else []
+
+    def rows(self, schema: str, headings: Sequence[str], keep_empty_text: bool = False) -> DataFrame:
+        """The fields of all further records that are not blank, by their places in the schema.
+
+        Reading them fails on a header other than `headings`, and on a value that does not fit its type.
+        """
+        fields = F.from_csv("text", ", ".join(f"c{place} string" for place in range(len(headings))), _parsing(True))
+        found = F.array(*(F.coalesce(fields[f"c{place}"], F.lit("")) for place in range(len(headings))))
+        refusal = F.concat(F.lit(f"CSV header does not conform to the schema in {self._path}: "), "text")
+        is_data = F.when(~F.col("is_first"), True).when(found == F.lit(list(headings)), False)
+        filled = self._records.where(is_data.otherwise(F.raise_error(refusal)) & (F.col("text") != ""))
+        return filled.select(F.inline(F.array(F.from_csv("text", schema, _parsing(keep_empty_text)))))
 
 
 def _parsing(keep_empty_text: bool) -> dict[str, object]:
     # An unquoted empty field is null under any marker; a marker that never occurs keeps "" from being one too.
     return {**_DIALECT, "mode": "FAILFAST", "nullValue": "\0null\0" if keep_empty_text else ""}
-
-
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """`file`, `is_header` and `text` of every record. Lines are joined split by split, then across the splits' ends."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "value AS text",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-    )
-    lines = stage(lines, "csv-lines").rows
-    splits = lines.groupBy("file", "split").agg(F.sum("quotes").alias("own"), F.min("place").alias("first_place"))
-    splits = splits.withColumn("earlier", F.sum("own").over(Window.partitionBy("file").orderBy("split")) - F.col("own"))
-    so_far = F.col("earlier") + F.sum("quotes").over(Window.partitionBy("file", "split").orderBy("place"))
-    marks = {
-        "opens": (so_far - F.col("quotes")) % 2 == 0,
-        "closes": so_far % 2 == 0,
-        "is_header": F.expr("split = 0 AND place = first_place"),
-    }
-    pieces = _join_pieces(lines.join(splits, ["file", "split"]).withColumns(marks), "file", "split")
-    is_whole = F.col("opens") & F.col("closes")
-    return pieces.where(is_whole).union(_join_pieces(pieces.where(~is_whole), "file"))
-
-
-def _join_pieces(pieces: DataFrame, *within: str) -> DataFrame:
-    """Join each piece that `opens` a record with the pieces that follow it, up to the next such piece."""
-    record = F.count_if("opens").over(Window.partitionBy(*within).orderBy("split", "place"))
-    parts = F.expr("sort_array(collect_list(struct(split, place, is_header, opens, closes, text))) AS parts")
-    grouped = pieces.withColumn("record", record).groupBy(*within, "record").agg(parts)
-    leading = (f"parts[0].{column} AS {column}" for column in ("split", "place", "is_header", "opens"))
-    closes, text = "element_at(parts, -1).closes AS closes", r"array_join(parts.text, '\n') AS text"
-    return grouped.selectExpr("file", *leading, closes, text)

@@ -29,16 +29,8 @@ class DayTable(PartitionedTable[date]):
         stored = self.read(days).select(self.day, F.lit(1))
         return listed.union(stored).groupBy("stored_day").agg(F.sum("n").alias("row_count"))
 
-    def append_batch(self, rows: DataFrame, days: Collection[date], batch: str) -> None:
-        """Add rows of the given days under the name in the table's column `batch`, so that a repeat adds nothing.
-
-        A day is first rewritten if it has rows of this batch already, or if its files have grown too many.
-        """
-        self.recover()
-        repeated = distinct_days(self.read(days).where(F.col("batch") == batch), self.day)
-        untidy = {*repeated, *self.fragmented(days)}
-        self.revise(self.read(untidy).where(F.col("batch") != batch), untidy, batch)
-        self.append(rows.withColumn("batch", F.lit(batch)))
+    def partitions_of(self, rows: DataFrame) -> list[date]:
+        return distinct_days(rows, self.day)
 
     def replace_days(self, rows: DataFrame, days: Days = None) -> None:
         """Make each of the days hold exactly its share of `rows`, and leave all other days alone.

@@ -1,47 +1,145 @@
-"""A narrow side table in which a stream looks up the keys of a batch, instead of scanning a table of all history."""
+"""A narrow side table in which a stream looks up the keys of a batch, instead of scanning a table of all history.
+
+The rows lie in a few runs. A run is a Parquet folder that is written once, sorted by a hash of the key and cut into
+buckets by the leading bits of that hash. A larger run has more buckets, so a bucket keeps its size as history grows.
+
+- Adding writes one new run. It takes in older runs only if enough of them are of its own size, so a row is rewritten
+  once each time that history grows `MERGED_RUNS` times over.
+- Looking up lists only the wanted keys' buckets, and Parquet's page index leads to one small page for each key.
+"""
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.sources.partitioned_table import PartitionedTable
+from basketloom.operators.layout import cluster_for_write
+from basketloom.sources.storage import Folder, with_row_count
+from basketloom.sources.tables import no_rows
+
+# So many runs of like size become one.
+MERGED_RUNS = 4
+HASH_BITS = 63
+# One scan asks for so many hashes, in lists of the length up to which Spark hands Parquet each single value.
+SCAN_HASHES, LISTED_HASHES = 500, 10
+
+_CONTENTS = "_contents"
 
-# An index has to keep the number of buckets that it began with.
-BUCKETS = 16
 
+@dataclass(frozen=True)
+class IndexLayout:
+    """Sizes that bear on the work only. They may change over the life of an index."""
 
-class _Buckets(PartitionedTable[int]):
-    def _value(self, text: str) -> int:
-        return int(text)
+    bucket_rows: int = 2**17
+    page_rows: int = 128
+    # Runs of no more rows than this count as of like size, and are read whole.
+    small_run_rows: int = 2**14
+    # The most hashes that are collected to pick pages. A batch with more keys picks whole buckets.
+    max_probes: int = 4096
+
+
+class _Run(NamedTuple):
+    slot: int
+    rows: int
+    bits: int
 
 
 class KeyIndex:
-    """A growing set of rows, in buckets by a hash of their `key` and sorted by it within each file."""
+    """A growing set of rows that can be found by their `key`. One job adds to it at a time.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = BUCKETS):
-        self._table = _Buckets(spark, path, f"{schema}, bucket int", "bucket", (key,))
-        self._key, self._buckets = key, buckets
+    Each new run carries the list of all live runs, which is written last, so an addition counts wholly or not at all.
+    It goes into the first slot that no live run has, and so replaces one that has been merged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, layout: IndexLayout = IndexLayout()):
+        self._spark, self._folder, self._schema, self._layout = spark, Folder(spark, path), schema, layout
+        self._empty = no_rows(spark, schema)
+        self._hash = F.shiftrightunsigned(F.xxhash64(F.col(key).cast(self._empty.schema[key].dataType)), 1)
 
     def is_empty(self) -> bool:
-        return not self._table.stored()
+        return not self._contents()[1]
 
     def add(self, rows: DataFrame) -> None:
-        """Add rows, which may be there already. A bucket whose files have grown too many is first rewritten."""
-        self._table.recover()
-        fragmented = self._table.fragmented()
-        self._table.revise(self._table.read(fragmented).distinct(), fragmented, "compaction")
-        self._table.append(rows.withColumn("bucket", self._bucket()))
+        """Add rows, which may be there already. They are computed twice, and must not come from this index lazily."""
+        if not (size := rows.count()):
+            return
+        (version, live), merged = self._contents(), []
+        slot = next(slot for slot in count() if all(run.slot != slot for run in live))
+        while len(peers := [run for run in live if self._tier(run.rows) == self._tier(size)]) >= MERGED_RUNS - 1:
+            merged, live = merged + peers, [run for run in live if run not in peers]
+            size += sum(run.rows for run in peers)
+
+        rows = reduce(DataFrame.union, (part.select(*self._empty.columns) for part in [rows, *map(self._read, merged)]))
+        bits = (-(-size // self._layout.bucket_rows) - 1).bit_length()
+        places = {"hash": self._hash, "bucket": F.shiftright(self._hash, HASH_BITS - bits)}
+        placed = (rows.distinct() if merged else rows).withColumns(places)
+        counted, written = with_row_count(cluster_for_write(placed, ["bucket"], ["hash"]))
+        # A dictionary would have to be read whole for any one page.
+        pages = {"parquet.page.row.count.limit": self._layout.page_rows, "parquet.enable.dictionary": False}
+        overwriting = counted.write.mode("overwrite").options(partitionOverwriteMode="static", **pages)
+        overwriting.partitionBy("bucket").parquet(f"{self._folder.path}/run-{slot}")
+        contents = [version + 1, [*live, _Run(slot, written.get["rows"], bits)]]
+        self._folder.write_note(f"run-{slot}/{_CONTENTS}", json.dumps(contents))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The rows, perhaps with repeats, that equal a wanted row in all its columns, of which the key is one.
+        """The rows, perhaps with repeats, that equal a wanted row in all its columns, of which the key is one."""
+        _, live = self._contents()
+        large = [run for run in live if run.rows > self._layout.small_run_rows]
+        scans = [self._read(run) for run in live if run not in large]
+        if large:
+            scans += self._narrow_scans(large, wanted.select(self._hash.alias("hash")))
+        nearby = reduce(DataFrame.union, (scan.select(*self._empty.columns) for scan in scans), self._empty)
+        return nearby.join(wanted, wanted.columns, "left_semi")
+
+    def _narrow_scans(self, runs: list[_Run], wanted: DataFrame) -> Iterator[DataFrame]:
+        def sorted_values(rows: DataFrame) -> list[int]:
+            return sorted(value for (value,) in rows.collect())
+
+        hashes = sorted_values(wanted.distinct().limit(self._layout.max_probes + 1))
+        if too_many := len(hashes) > self._layout.max_probes:
+            ignored = HASH_BITS - max(run.bits for run in runs)
+            hashes = sorted_values(wanted.select(F.shiftleft(F.shiftright("hash", ignored), ignored)).distinct())
+        for run in runs:
+            if too_many or len(hashes) * self._layout.page_rows > 2 * run.rows:
+                yield self._read(run, hashes)
+            else:
+                for some in _in_groups(hashes, SCAN_HASHES):
+                    yield self._read(run, some).where(_has_hash(some))
+
+    def _read(self, run: _Run, hashes: Sequence[int] | None = None) -> DataFrame:
+        """The run's rows with their `hash`: all, or those in the buckets of the given hashes."""
+        names = set(self._folder.names(f"run-{run.slot}"))
+        if hashes is not None:
+            names &= {f"bucket={value >> HASH_BITS - run.bits}" for value in hashes}
+        folders = (f"{self._folder.path}/run-{run.slot}/{name}" for name in sorted(names))
+        return self._spark.read.schema(f"{self._schema}, hash bigint").parquet(*folders)
+
+    def _contents(self) -> tuple[int, list[_Run]]:
+        """The number of additions so far, and the live runs."""
+        notes = filter(self._folder.holds, (f"{name}/{_CONTENTS}" for name in self._folder.names()))
+        version, runs = max((json.loads(self._folder.read_note(note)) for note in notes), default=(0, []))
+        return version, [_Run(*run) for run in runs]
+
+    def _tier(self, rows: int) -> int:
+        return max(math.ceil(math.log(rows / self._layout.small_run_rows, MERGED_RUNS)), 0)
+
+
+def _has_hash(hashes: Sequence[int]) -> Column:
+    """One long list is quick to test rows against, but only short ones are held against the bounds of each page."""
+
+    def among(values: Sequence[int]) -> str:
+        return f"hash IN ({', '.join(f'{value}L' for value in values)})"
+
+    return F.expr(f"{among(hashes)} AND ({' OR '.join(map(among, _in_groups(hashes, LISTED_HASHES)))})")
 
-        Only the wanted keys' buckets are listed, and only row groups within their range are read.
-        """
-        self._table.recover()
-        buckets, lowest, highest = wanted.agg(F.collect_set(self._bucket()), F.min(self._key), F.max(self._key)).first()
-        nearby = self._table.read(buckets).where(F.col(self._key).between(lowest, highest))
-        return nearby.join(wanted, wanted.columns, "left_semi").drop("bucket")
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self._key), F.lit(self._buckets)).cast("int")
+def _in_groups(values: Sequence[int], size: int) -> list[Sequence[int]]:
+    return [values[first : first + size] for first in range(0, len(values), size)]

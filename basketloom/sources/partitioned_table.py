@@ -11,6 +11,7 @@ from functools import cached_property
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketloom.operators.layout import cluster_for_write
 from basketloom.sources.storage import Folder, appending
@@ -41,10 +42,18 @@ class PartitionedTable(ABC, Generic[Value]):
     def columns(self) -> list[str]:
         return self._empty.columns
 
+    @property
+    def folder_columns(self) -> list[str]:
+        """The columns whose values name a partition's folder."""
+        return [self.partition_column]
+
+    @abstractmethod
+    def partitions_of(self, rows: DataFrame) -> list[Value]:
+        """The partitions in which the rows belong."""
+
     def stored(self, among: Collection[Value] | None = None) -> list[Value]:
         """The values, of the given ones or of all, that have a partition, which may be an emptied one."""
-        prefix = f"{self.partition_column}="
-        values = [self._value(name.removeprefix(prefix)) for name in self._folder.names() if name.startswith(prefix)]
+        values = list(map(self._value, self._folder_values()))
         return values if among is None else sorted(set(among).intersection(values))
 
     def fragmented(self, among: Collection[Value] | None = None) -> list[Value]:
@@ -65,7 +74,21 @@ class PartitionedTable(ABC, Generic[Value]):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any stored file."""
-        appending(self.arrange(rows)).partitionBy(self.partition_column).parquet(self.path)
+        appending(self.arrange(rows)).partitionBy(*self.folder_columns).parquet(self.path)
+
+    def append_batch(self, rows: DataFrame, values: Collection[Value], batch: str) -> None:
+        """Add rows of the given partitions under the name in the table's column `batch`, so that a repeat adds nothing.
+
+        A partition is first rewritten if it has rows of this batch already, or if its files have grown too many.
+        """
+        self.recover()
+        repeated = self.partitions_of(self.read(values).where(F.col("batch") == batch))
+        untidy = {*repeated, *self.fragmented(values)}
+        self.revise(self.read(untidy).where(F.col("batch") != batch), untidy, batch)
+        self.append(self._placed(rows.withColumn("batch", F.lit(batch)), values))
+
+    def tidy(self, values: Collection[Value]) -> None:
+        """Called after the partitions have been written. A table may then lay them out anew."""
 
     def revise(self, rows: DataFrame, values: Collection[Value], revision: str) -> None:
         """Replace partitions by rows that were computed from those same partitions.
@@ -92,18 +115,27 @@ class PartitionedTable(ABC, Generic[Value]):
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows as they go to disk: the table's columns, spread over tasks by partition, and sorted."""
-        return cluster_for_write(rows.selectExpr(*self.columns), [self.partition_column], self.sort_by)
+        written = rows.selectExpr(*dict.fromkeys([*self.columns, *self.folder_columns]))
+        return cluster_for_write(written, self.folder_columns, self.sort_by)
 
     @abstractmethod
     def _value(self, text: str) -> Value:
         """The value that a partition's folder name spells."""
 
+    def _folder_values(self) -> list[str]:
+        prefix = f"{self.partition_column}="
+        return [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
+
+    def _placed(self, rows: DataFrame, values: Collection[Value]) -> DataFrame:
+        """Rows of the given partitions, with all `folder_columns`."""
+        return rows
+
     def _replace(self, rows: DataFrame, values: Collection[Value] | None) -> None:
         """Make the partitions hold exactly the rows, all of which belong to them."""
         partitions = [self._partition(value) for value in self.stored(values)]
         old_files = {partition: self._folder.names(partition)[:1] for partition in partitions}
         writer = self.arrange(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_column).parquet(self.path)
+        writer.partitionBy(*self.folder_columns).parquet(self.path)
         # A dynamic overwrite skips partitions without new rows. They are the ones that still have an old file.
         for partition, files in old_files.items():
             if any(self._folder.holds(f"{partition}/{file}") for file in files):

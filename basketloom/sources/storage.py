@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,20 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a folder inside this one, or 0 without it."""
+        return self._files.getContentSummary(self._child(name)).getLength() if self.holds(name) else 0
+
+    def read_tail(self, size: int) -> tuple[int, bytes]:
+        """If the path names a file: its length, and its last `size` bytes."""
+        length = self._files.getFileStatus(self._new_path(self.path)).getLen()
+        stream = self._files.open(self._new_path(self.path))
+        try:
+            stream.seek(max(length - size, 0))
+            return length, bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def read_note(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -88,6 +103,13 @@ class Folder:
         return self._new_path(f"{self.path}/{name}")
 
 
+def locate(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which PyArrow, in a task, reaches the file at a `Folder.address`."""
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+
+
 def scratch_root(spark: SparkSession) -> Folder:
     """The shared folder in `spark.checkpoint.dir`. Only a session on a single machine may leave that unset."""
     context = spark.sparkContext
@@ -141,6 +163,14 @@ def stage(rows: DataFrame, purpose: str) -> Staged:
     return Staged(spark.read.schema(rows.schema).parquet(path), written.get["rows"])
 
 
+def store(rows: DataFrame, target: str | None, name: str) -> DataFrame:
+    """Write the rows as the table `name` in `target`, or else in a scratch folder, in place of an earlier run's."""
+    spark = rows.sparkSession
+    path = f"{target or scratch_folder(spark, 'tables')}/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds these rows to a folder, and nothing else.
 

@@ -12,23 +12,25 @@ from pyspark.sql.types import StructType
 
 from basketloom.functions.dates import Days, on_days
 from basketloom.session import run_together
+from basketloom.sources.footers import column_faults, report_files
 from basketloom.sources.schemas import DAY_COLUMNS, SCHEMAS
 from basketloom.sources.storage import Folder
 
 
 class SchemaMismatch(ValueError):
-    """A source table lacks a declared column or holds it with another type."""
+    """A source table, or a file of it, cannot be read, lacks a declared column or holds it with another type."""
 
 
 class Tables:
     """The source tables by name, read with their declared schemas when first used.
 
-    DataFrames given by keyword take the place of files, so tables from a catalog or a test fit in as well.
+    The fact tables may lie in a folder of their own, `landed`. DataFrames given by keyword take the place of files, so
+    tables from a catalog or a test fit in as well.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str | None = None, landed: str | None = None, **frames: DataFrame):
         self.spark = spark
-        self._folder = folder
+        self._folder, self._landed = folder, landed
         self._given = frames
         self._opened: dict[str, DataFrame] = {}
 
@@ -36,53 +38,70 @@ class Tables:
         if name in self._given:
             return self._given[name]
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._opened[name] = self._read(name, [self._path(name)])
         return self._opened[name]
 
     def scan_days(self, name: str, days: Days) -> DataFrame:
-        """The rows of a fact table that belong to the given days."""
-        return self[name] if days is None else self[name].where(on_days(DAY_COLUMNS[name], days))
+        """The rows of a fact table that belong to the given days. Folders of other days are not even listed."""
+        if days is None:
+            return self[name]
+        folders = None if name in self._given else self._day_folders(name, days)
+        rows = self[name] if folders is None else self._read(name, folders, basePath=self._path(name))
+        return rows.where(on_days(DAY_COLUMNS[name], days))
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them swapped for other DataFrames."""
-        return Tables(self.spark, self._folder, **{**self._given, **frames})
+        return Tables(self.spark, self._folder, self._landed, **{**self._given, **frames})
 
-    def check(self, *names: str) -> Tables:
-        """Raise `SchemaMismatch` unless the named tables have every declared column, and return these tables.
+    def report_files(self, name: str, days: Days = None) -> DataFrame:
+        """The `report_files` of all files that a scan of the days reads."""
+        folders = self._day_folders(name, days)
+        return report_files(self.spark, SCHEMAS[name], [self._path(name)] if folders is None else folders)
+
+    def check(self, *names: str, days: Days = None) -> Tables:
+        """Raise `SchemaMismatch` unless every file that a load of the days reads is sound, and return these tables.
 
         A plain read gives nulls for a missing column, so every job that replaces stored rows checks first.
         """
-        for name in self._given.keys() & names:
-            _check_columns(name, self._given[name])
-        stored = (name for name in dict.fromkeys(names) if name not in self._given)
-        run_together(self.spark, *(partial(check_files, self.spark, name, self._path(name)) for name in stored))
+
+        def check_table(name: str) -> None:
+            if name not in self._given:
+                require_sound(name, self.report_files(name, days))
+            elif faults := column_faults(dict(no_rows(self.spark, SCHEMAS[name]).dtypes), dict(self[name].dtypes)):
+                raise SchemaMismatch(f"{name}: {faults['detail']}")
+
+        run_together(self.spark, *(partial(check_table, name) for name in dict.fromkeys(names)))
         return self
 
+    def _read(self, name: str, paths: list[str], **options: str) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, SCHEMAS[name])
+        declared = StructType.fromDDL(SCHEMAS[name])
+        rows = self.spark.read.schema(declared).options(**options).parquet(*paths)
+        return rows if rows.columns == declared.names else rows.select(*declared.names)
+
+    def _day_folders(self, name: str, days: Days) -> list[str] | None:
+        """The folders of those of the days that have one, or None if the whole table has to be read."""
+        if days is None or name not in DAY_COLUMNS or (table := Folder(self.spark, self._path(name))).is_file():
+            return None
+        prefix, entries = f"{DAY_COLUMNS[name]}=", set(table.names())
+        if not entries or not all(entry.startswith(prefix) for entry in entries):
+            return None
+        return [f"{table.path}/{entry}" for entry in sorted(entries.intersection(f"{prefix}{day}" for day in days))]
+
     def _path(self, name: str) -> str:
-        if self._folder is None:
+        folder = self._landed if self._landed and name in DAY_COLUMNS else self._folder
+        if folder is None:
             raise KeyError(f"no DataFrame and no data folder was given for table {name}")
-        return f"{self._folder}/{name}.parquet"
-
-
-def check_files(spark: SparkSession, name: str, path: str) -> None:
-    """Check a table's oldest and newest Parquet file, as a column that is renamed one day is so in later files."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    if Folder(spark, path).is_file():
-        _check_columns(name, spark.read.parquet(path))
-    elif files.inputFiles():
-        for file in files.selectExpr("min_by(path, modificationTime)", "max_by(path, modificationTime)").first():
-            _check_columns(name, spark.read.option("basePath", path).parquet(file))
-
-
-def _check_columns(name: str, rows: DataFrame) -> None:
-    found = dict(rows.dtypes)
-    problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-        for field in StructType.fromDDL(SCHEMAS[name])
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+        return f"{folder}/{name}.parquet"
+
+
+def require_sound(name: str, reports: DataFrame) -> None:
+    """Raise `SchemaMismatch` if any of a table's `report_files` shows a fault."""
+    faulty = reports.where("fault IS NOT NULL")
+    if not faulty.isEmpty():
+        first = faulty.orderBy("path").first()
+        raise SchemaMismatch(f"{first.path}, the first of {faulty.count()} faulty files of {name}: {first.detail}")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,20 +1,56 @@
-"""A folder of text files as a table with one row per file."""
+"""A folder of text files: the small ones as one row each, and the large ones record by record."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.ranking import number_rows
+from basketloom.sources.framing import Framing
 from basketloom.sources.storage import stage
+from basketloom.sources.tables import no_rows
+from basketloom.sources.text_records import FILE_KEY, RECORD_ORDER, read_records
 
+# A file of up to so many bytes is read whole by one task. The bound bears on the work, never on a result.
+WHOLE_FILE_BYTES = 4 * 2**20
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """`file_id`, `file_name` and `content` of the UTF-8 files at or below `path`.
+_RECORDS = "file_id bigint, file_name string, pos bigint, is_first boolean, is_last boolean, text string"
 
-    The name is the whole path, and ids follow its order. Bytes that are not UTF-8 become replacement characters.
+
+class TextFolder:
+    """The UTF-8 files at or below a path. A file's name is its whole path, and `file_id` follows the order of those.
+
+    A byte-order mark is dropped, and bytes that are not UTF-8 become replacement characters.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    ids = number_rows(stage(files.select("path"), "file-names"), ["path"], "file_id")
-    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    return files.join(ids, "path").select("file_id", F.col("path").alias("file_name"), content)
+
+    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+        self.spark, self._path, self._whole_file_bytes = spark, path, whole_file_bytes
+        self._files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        listed = self._files.selectExpr("path AS file_name", "length AS file_size", f"{FILE_KEY} AS file")
+        self._names = stage(number_rows(stage(listed, "file-names"), ["file_name"], "file_id"), "file-ids").rows
+
+    def small_files(self) -> DataFrame:
+        """`file_id`, `file_name` and `content` of each small file."""
+        content = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\\A\ufeff", "")
+        small = self._files.where(F.col("length") <= self._whole_file_bytes).withColumnRenamed("path", "file_name")
+        return small.join(self._names, "file_name").select("file_id", "file_name", content.alias("content"))
+
+    def large_files(self, kind: Column) -> DataFrame:
+        """`file_id` and `file_name` of the large files whose name meets the condition."""
+        return self._names.where(self._is_large(kind)).select("file_id", "file_name")
+
+    def records(self, kind: Column, framing: Framing, text: Column) -> DataFrame:
+        """`file_id`, `file_name`, `pos`, `is_first`, `is_last` and `text` of the records of those `large_files`.
+
+        `text` makes what is wanted of a record's own `text`, or null to skip it. `pos` counts a file's other records
+        from 0, across all the ranges that it is read in.
+        """
+        if self.large_files(kind).isEmpty():
+            return no_rows(self.spark, _RECORDS)
+        records = read_records(self.spark, self._path, framing, self._is_large(kind)).withColumn("text", text)
+        numbered = number_rows(stage(records.dropna(subset="text"), "records"), RECORD_ORDER, "number", ["file"])
+        named = numbered.join(self._names, "file")
+        return named.selectExpr("file_id", "file_name", "number - 1 AS pos", "is_first", "is_last", "text")
+
+    def _is_large(self, kind: Column) -> Column:
+        return kind & (F.col("file_size") > self._whole_file_bytes)

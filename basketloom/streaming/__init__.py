@@ -1,5 +1,5 @@
 """Jobs that keep stored tables current from landing folders of Parquet files.
 
-Each run takes what has arrived and stops. State lives in day-partitioned tables, not in the state store, so no
+Each run takes what has arrived and stops. State lives in tables by day and bucket, not in the state store, so no
 watermark is needed, no row is too late, and memory does not grow with history.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.plans.reviews.annotate import OUTCOME, Annotator
-from basketloom.sources.key_index import BUCKETS, KeyIndex
+from basketloom.sources.key_index import KeyIndex
 from basketloom.sources.storage import Folder, stage
 from basketloom.sources.tables import no_rows
 from basketloom.streaming.batches import run_available
@@ -19,11 +19,11 @@ LABELS_SCHEMA = """
 class ReviewStream:
     """Appends the outcome of each new review to `<folder>/labels/batch=<name>/accepted=<true or false>`."""
 
-    def __init__(self, spark: SparkSession, annotator: Annotator, folder: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, annotator: Annotator, folder: str):
         self._spark = spark
         self._annotator = annotator
         self._folder = folder
-        self._finished = KeyIndex(spark, f"{folder}/finished", "review_id bigint, batch string", "review_id", buckets)
+        self._finished = KeyIndex(spark, f"{folder}/finished", "review_id bigint, batch string", "review_id")
 
     def run(self, reviews: DataFrame) -> None:
         """Label what has arrived on the stream since the last run, then stop."""

@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.functions.dates import distinct_days
-from basketloom.sources.day_table import DayTable
+from basketloom.sources.footers import report_files
+from basketloom.sources.partitioned_table import PartitionedTable
 from basketloom.sources.schemas import SCHEMAS
 from basketloom.sources.storage import short_lived_scratch, stage
-from basketloom.sources.tables import check_files
+from basketloom.sources.tables import require_sound
 
 Step = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, str], None]
@@ -21,9 +21,9 @@ BatchHandler = Callable[[DataFrame, str], None]
 def arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a source table as a stream of the Parquet files that land in `folder`.
 
-    Raises `SchemaMismatch` if the files that are there lack a declared column.
+    Raises `SchemaMismatch` if any file that is there is cut off or lacks a declared column.
     """
-    check_files(spark, table, folder)
+    require_sound(table, report_files(spark, SCHEMAS[table], [folder]))
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -46,12 +46,13 @@ def run_available(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> N
     writer.foreachBatch(handle_named).start().awaitTermination()
 
 
-def merge_batch(table: DayTable, summarise: Step, combine: Step, batch: DataFrame, name: str) -> None:
-    """Replace the batch's days by `combine` of their stored rows and its summary, unless it is already in."""
+def merge_batch(table: PartitionedTable, summarise: Step, combine: Step, batch: DataFrame, name: str) -> None:
+    """Replace the batch's partitions by `combine` of their stored rows and its summary, unless it is already in."""
     if table.recover() != name:
         summary = stage(summarise(batch), "batch").rows
-        days = distinct_days(summary, table.day)
-        table.revise(combine(table.read(days).unionByName(summary)), days, name)
+        touched = table.partitions_of(summary)
+        table.revise(combine(table.read(touched).unionByName(summary)), touched, name)
+        table.tidy(touched)
 
 
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:

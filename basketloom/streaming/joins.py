@@ -1,15 +1,16 @@
 """Tables that follow several streams: orders with their economics, and the daily mart.
 
 A stream-to-stream join would have to keep every row in the state store for ever. But all these joins include
-the day. So each stream is kept in a day table, and a batch recomputes the result for the days it touches.
+the day and a key. So each stream is kept in a `BucketedTable`, and a batch recomputes the cells of the result that it
+touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from basketloom.plans.mart.orders import MONEY_INPUT, ORDER_KEY, economics_rows,
 from basketloom.plans.mart.registry import REGISTRY_KEY, registry_table
 from basketloom.plans.mart.user_facts import attach_user_facts, user_facts
 from basketloom.session import run_together
+from basketloom.sources.bucketed_table import BUCKET_BYTES, BucketedTable, Cell
 from basketloom.sources.day_table import DayTable
-from basketloom.sources.key_index import BUCKETS, KeyIndex
+from basketloom.sources.key_index import KeyIndex
 from basketloom.sources.storage import stage
 from basketloom.sources.tables import Tables
 from basketloom.streaming.batches import BatchHandler, feed_rows, interleave, run_available
@@ -34,13 +36,15 @@ KEY_DAYS_SCHEMA = "user_id string, service_name string, delivery_type string, ev
 PAIRS_SCHEMA = f"""
     order_id string, event_date date, user_id string, service_name string, order_price {MONEY},
     has_economics boolean, margin_paid {MONEY}, net_revenue {MONEY}, cm2_amt {MONEY}, coupon_name string"""
+_VISIT = ["user_id", "event_date"]
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream with an `event_date`, and what is kept of each of its batches."""
+    """A stream with an `event_date` and a `key`, and what is kept of each of its batches."""
 
     stream: DataFrame
+    key: str
     summarise: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
@@ -49,14 +53,14 @@ class Feed:
 
 
 class FeedState:
-    """Everything that several streams have delivered so far, in one append-only day table each."""
+    """Everything that several streams have delivered so far, in one append-only table each."""
 
-    def __init__(self, spark: SparkSession, folder: str, feeds: Mapping[str, Feed]):
-        self._feeds = feeds
-        self._tables = {
-            name: DayTable(spark, f"{folder}/{name}", f"{feed.kept_schema}, batch string", "event_date")
-            for name, feed in feeds.items()
-        }
+    def __init__(self, spark: SparkSession, folder: str, feeds: Mapping[str, Feed], bucket_bytes: int):
+        def table(name: str, feed: Feed) -> BucketedTable:
+            schema = f"{feed.kept_schema}, batch string"
+            return BucketedTable(spark, f"{folder}/{name}", schema, "event_date", key=feed.key, bucket_bytes=bucket_bytes)
+
+        self._feeds, self._tables = feeds, {name: table(name, feed) for name, feed in feeds.items()}
 
     def follow(self, checkpoint: str, handle: BatchHandler) -> None:
         """Hand the new batches of all feeds to `handle`, cached, as each feed's rows are picked out in turn."""
@@ -74,35 +78,46 @@ class FeedState:
         days = distinct_days(batch, "event_date")
 
         def keep(name: str) -> None:
-            self._tables[name].append_batch(self._feeds[name].summarise(feed_rows(batch, name)), days, batch_name)
+            table, rows = self._tables[name], feed_rows(batch, name)
+            table.recover()
+            cells = table.partitions_of(rows, days)
+            table.append_batch(self._feeds[name].summarise(rows), cells, batch_name)
+            table.tidy(cells)
 
         run_together(batch.sparkSession, *(partial(keep, name) for name in self._feeds))
         return days
 
-    def read(self, name: str, days: Collection[date]) -> DataFrame:
-        return self._tables[name].read(days)
+    def read(self, name: str, cells: Collection[Cell]) -> DataFrame:
+        """A feed's rows within cells of any table with the feed's key."""
+        return self._tables[name].read_within(cells)
+
+    def read_days(self, name: str, days: Collection[date]) -> DataFrame:
+        return self.read(name, [Cell(day, 1) for day in days])
 
 
 class OrderEconomicsStream:
     """Keeps `table` at each valid order beside each economics row of its id and day, or once without one."""
 
-    def __init__(self, orders: DataFrame, economics: DataFrame, folder: str):
+    def __init__(self, orders: DataFrame, economics: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES):
         spark = orders.sparkSession
         placed = valid_orders(orders).select(*ORDER_KEY, "user_id", "service_name", "order_price")
         costed = economics_rows(economics).select(*ORDER_KEY, "margin_paid", "net_revenue", "cm2_amt", "coupon_name")
-        feeds = {"orders": Feed(placed), "economics": Feed(costed)}
-        self.table = DayTable(spark, f"{folder}/order_economics", PAIRS_SCHEMA, "event_date", ("order_id",))
-        self._state = FeedState(spark, f"{folder}/state/order_economics", feeds)
+        feeds = {"orders": Feed(placed, "order_id"), "economics": Feed(costed, "order_id")}
+        pairs = DayTable(spark, f"{folder}/order_economics", PAIRS_SCHEMA, "event_date", ("order_id",))
+        self.table = BucketedTable.like(pairs, "order_id", bucket_bytes)
+        self._state = FeedState(spark, f"{folder}/state/order_economics", feeds, bucket_bytes)
         self._checkpoint = f"{folder}/checkpoints/order_economics"
 
     def run(self) -> None:
         self._state.follow(self._checkpoint, self.apply)
 
     def apply(self, batch: DataFrame, name: str) -> None:
+        self.table.recover()
         days = self._state.absorb(batch, name)
-        economics = self._state.read("economics", days).withColumn("has_economics", F.lit(True))
-        pairs = self._state.read("orders", days).join(economics, ORDER_KEY, "left")
-        self.table.replace_days(pairs.fillna({"has_economics": False}), days)
+        cells = self.table.partitions_of(_columns_of(batch, ["orders", "economics"], ORDER_KEY), days)
+        economics = self._state.read("economics", cells).withColumn("has_economics", F.lit(True))
+        pairs = self._state.read("orders", cells).join(economics, ORDER_KEY, "left")
+        self.table.replace(pairs.fillna({"has_economics": False}), cells)
 
 
 class DailyMartStream:
@@ -115,18 +130,18 @@ class DailyMartStream:
         events: DataFrame,
         lookups: Tables,
         folder: str,
-        buckets: int = BUCKETS,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         spark = orders.sparkSession
         feeds = {
-            "orders": Feed(valid_orders(orders).select(*MONEY_INPUT)),
-            "economics": Feed(economics_rows(economics).drop("loaded_at")),
-            "activity": Feed(tracked_events(events).select(*ACTIVITY_INPUT), funnel_activity),
+            "orders": Feed(valid_orders(orders).select(*MONEY_INPUT), "user_id"),
+            "economics": Feed(economics_rows(economics).drop("loaded_at"), "order_id"),
+            "activity": Feed(tracked_events(events).select(*ACTIVITY_INPUT), "user_id", funnel_activity),
         }
-        self.table = build.DAILY.table(spark, f"{folder}/daily_mart")
-        self.registry = LiveRegistry(registry_table(spark, f"{folder}/registry"), buckets)
-        self._key_days = KeyIndex(spark, f"{folder}/state/key_days", KEY_DAYS_SCHEMA, "user_id", buckets)
-        self._state = FeedState(spark, f"{folder}/state/daily_mart", feeds)
+        self.table = BucketedTable.like(build.DAILY.table(spark, f"{folder}/daily_mart"), "user_id", bucket_bytes)
+        self.registry = LiveRegistry(registry_table(spark, f"{folder}/registry"), bucket_bytes)
+        self._key_days = KeyIndex(spark, f"{folder}/state/key_days", KEY_DAYS_SCHEMA, "user_id")
+        self._state = FeedState(spark, f"{folder}/state/daily_mart", feeds, bucket_bytes)
         self._lookups = lookups.check("fraud_users", "newcomers")
         self._checkpoint = f"{folder}/checkpoints/daily_mart"
 
@@ -134,27 +149,39 @@ class DailyMartStream:
         self._state.follow(self._checkpoint, self.apply)
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        touched, misattributed = run_together(
+        self.table.recover()
+        days, misattributed = run_together(
             batch.sparkSession,
             lambda: self._state.absorb(batch, name),
             lambda: self._register(batch, name),
         )
-        days = {*touched, *misattributed}
-        orders, activity = self._state.read("orders", days), self._state.read("activity", days)
-        money = order_money(orders, self._state.read("economics", days))
+        # Economics name no user, so they touch the cells of their orders.
+        costed = self._state.read_days("orders", days).join(feed_rows(batch, "economics"), ORDER_KEY, "left_semi")
+        visits = _columns_of(batch, ["orders", "activity"], _VISIT)
+        visits = visits.union(costed.select(*_VISIT)).union(misattributed.select(*_VISIT))
+        cells = self.table.partitions_of(visits, {*days, *distinct_days(misattributed, "event_date")})
+
+        orders, activity = self._state.read("orders", cells), self._state.read("activity", cells)
+        money = order_money(orders, self._state.read_days("economics", {cell.day for cell in cells}))
         rows = build.merge_activity_money(merge_activity(activity), money, list(ACTIVITY_GRAIN))
         users = stage(orders.select("user_id").union(activity.select("user_id")).distinct(), "users").rows
         lists = self._lookups["newcomers"], self._lookups["fraud_users"]
         facts = user_facts(self.registry.entries(users), *lists, only_users=users)
-        self.table.replace_days(attach_user_facts(rows, facts), days)
+        self.table.replace(attach_user_facts(rows, facts), cells)
 
-    def _register(self, batch: DataFrame, name: str) -> list[date]:
-        """Merge the orders into the registry, and return the mart days of the keys whose first orders they are.
+    def _register(self, batch: DataFrame, name: str) -> DataFrame:
+        """Merge the orders into the registry, and return the users and mart days of the keys whose first orders they are.
 
         An index of each key's days gives these, and gives the same when a failed batch comes again.
         """
-        entries = self.registry.merge(feed_rows(batch, "orders"), name)
-        days = distinct_days(self._key_days.look_up(entries.select(*REGISTRY_KEY)), "event_date")
-        seen = (feed_rows(batch, feed).select(*REGISTRY_KEY, "event_date") for feed in ("orders", "activity"))
-        self._key_days.add(DataFrame.union(*seen).distinct())
-        return days
+        seen = _columns_of(batch, ["orders", "activity"], [*REGISTRY_KEY, "event_date"]).distinct()
+        entries, _ = run_together(
+            batch.sparkSession,
+            lambda: self.registry.merge(feed_rows(batch, "orders"), name),
+            lambda: self._key_days.add(seen),
+        )
+        return self._key_days.look_up(entries.select(*REGISTRY_KEY))
+
+
+def _columns_of(batch: DataFrame, feeds: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return reduce(DataFrame.union, (feed_rows(batch, feed).select(*columns) for feed in feeds))

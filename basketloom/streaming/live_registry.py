@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.plans.mart.registry import REGISTRY_KEY, REGISTRY_SCHEMA, merge_orders
+from basketloom.sources.bucketed_table import BUCKET_BYTES, in_buckets
 from basketloom.sources.day_table import DayTable
-from basketloom.sources.key_index import BUCKETS, KeyIndex
+from basketloom.sources.key_index import KeyIndex
 
 
 class LiveRegistry:
     """The index has every version of every entry. It starts from the table, which no other job may change after."""
 
-    def __init__(self, table: DayTable, buckets: int = BUCKETS):
-        self.table = table
-        self._versions = KeyIndex(table.spark, f"{table.path}/_by_user", REGISTRY_SCHEMA, "user_id", buckets)
+    def __init__(self, table: DayTable, bucket_bytes: int = BUCKET_BYTES):
+        self.table = in_buckets(table, "user_id", bucket_bytes)
+        self._versions = KeyIndex(table.spark, f"{table.path}/_by_user", REGISTRY_SCHEMA, "user_id")
 
     def entries(self, keys: DataFrame) -> DataFrame:
         """The registry rows of the given users or keys. An entry only moves to an earlier day or gains orders."""

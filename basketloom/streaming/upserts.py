@@ -1,6 +1,7 @@
 """Tables that follow one stream: funnel activity, the event rollup and the first-order registry.
 
-A batch is reduced by the same function as the batch job's input, and only the days it touches are rewritten.
+A batch is reduced by the same function as the batch job's input, and only the buckets of users and days that it
+touches are rewritten.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from basketloom.plans.mart.events import (
     tracked_events,
 )
 from basketloom.plans.mart.orders import valid_orders
+from basketloom.sources.bucketed_table import BUCKET_BYTES, in_buckets
 from basketloom.sources.day_table import DayTable
-from basketloom.sources.key_index import BUCKETS
 from basketloom.streaming.batches import merge_batch, run_available
 from basketloom.streaming.live_registry import LiveRegistry
 
@@ -29,20 +30,25 @@ def activity_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, ACTIVITY_SCHEMA, "event_date", registry.SORT_ORDER)
 
 
-def follow_funnel_activity(events: DataFrame, table: DayTable, checkpoint: str) -> None:
+def follow_funnel_activity(
+    events: DataFrame, table: DayTable, checkpoint: str, bucket_bytes: int = BUCKET_BYTES
+) -> None:
     """Bring an `activity_table` up to date with a stream of raw events."""
-    tracked = tracked_events(events).select(*ACTIVITY_INPUT)
-    run_available(tracked, checkpoint, partial(merge_batch, table, funnel_activity, merge_activity))
+    tracked, kept = tracked_events(events).select(*ACTIVITY_INPUT), in_buckets(table, "user_id", bucket_bytes)
+    run_available(tracked, checkpoint, partial(merge_batch, kept, funnel_activity, merge_activity))
 
 
-def follow_event_rollup(events: DataFrame, table: DayTable, checkpoint: str, today: date) -> None:
+def follow_event_rollup(
+    events: DataFrame, table: DayTable, checkpoint: str, today: date, bucket_bytes: int = BUCKET_BYTES
+) -> None:
     """Bring a `rollup_table` up to date with a stream of raw events."""
     recent = rollup.recent_events(events, today).select(*rollup.ROLLUP_GRAIN, "event_name")
-    run_available(recent, checkpoint, partial(merge_batch, table, rollup.event_rollup, rollup.merge_rollups))
-    rollup.expire_days(table, today)
+    kept = in_buckets(table, "user_id", bucket_bytes)
+    run_available(recent, checkpoint, partial(merge_batch, kept, rollup.event_rollup, rollup.merge_rollups))
+    rollup.expire_days(kept, today)
 
 
-def follow_registry(orders: DataFrame, table: DayTable, checkpoint: str, buckets: int = BUCKETS) -> None:
+def follow_registry(orders: DataFrame, table: DayTable, checkpoint: str, bucket_bytes: int = BUCKET_BYTES) -> None:
     """Bring a `registry_table` up to date with a stream of raw orders in any order of days."""
     placed = valid_orders(orders).select(*registry.REGISTRY_KEY, "event_date", "order_id")
-    run_available(placed, checkpoint, LiveRegistry(table, buckets).merge)
+    run_available(placed, checkpoint, LiveRegistry(table, bucket_bytes).merge)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketloom.sources.schemas import SCHEMAS
+from basketloom.sources.storage import Folder, scratch_folder
 
 
 def data_folder(scale: str) -> str:
@@ -84,6 +87,30 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+@contextmanager
+def largest_shuffle_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, the most `rows` that any one of its tasks has read from shuffles, and the most it has `written`.
+
+    The figures come from an event log. Small partitions are not merged, so that a small table is spread like a large one.
+    """
+    jvm, context, folder = spark._jvm, spark._jsc.sc(), Folder(spark, scratch_folder(spark, "event-log"))
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener
+    logger = logger("events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.address()), plain)
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            yield (largest := SimpleNamespace())
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
+    tasks = [json.loads(line)["Task Metrics"] for line in folder.read_note("events").split("\n") if '"Task Metrics"' in line]
+    largest.rows = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    largest.written = max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def _in_order(rows) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(value is not None, str(value)) for value in row if not isinstance(value, float)]

@@ -37,6 +37,28 @@ def test_mart_jobs_fill_only_their_days(spark, run, tmp_path):
     assert rows_of(mart, "event_date", "first_order_dt") == [(august(day), august(1)) for day in (1, 4, 9, 10)]
 
 
+def test_landing_then_refreshing_and_auditing(spark, run, tmp_path):
+    data = write_tables(tmp_path / "data", order_facts=[order(str(day), day=day) for day in (8, 9, 10)])
+    run("land", data=data, target=tmp_path / "landed", arrived_before=august(10))
+    run("nightly", data=data, landed=tmp_path / "landed", run_day=august(10), today=august(11))
+    assert rows_of(MartStore.at(spark, f"{tmp_path}/out").daily_mart.read(), "order_arr") == [(["8"],), (["9"],)]
+    run("audit-sources", data=tmp_path / "landed")
+    (tmp_path / "landed/order_facts.parquet/created_dt=2025-08-09/made-up").write_text("no Parquet")
+    with pytest.raises(SystemExit, match="1 source files are faulty"):
+        run("audit-sources", data=tmp_path / "landed")
+
+
+def test_stored_reports_take_their_parameters(spark, run, tmp_path):
+    clicks = [event("delivery_itemScreen_toCart_click", day=day) for day in (1, 2)]
+    data = write_tables(tmp_path / "data", order_facts=[order("a", day=3), order("b", day=9)], app_events=clicks)
+    run("sessions", data=data, gap_minutes=24 * 60)
+    run("attribution", data=data, window_hours=24)
+    run("customer-value", data=data, as_of=august(8))
+    shown = {"app_sessions": "checkout_depth", "cart_attribution": "listing_clicks", "customer_value": "order_count"}
+    stored = [rows_of(spark.read.parquet(f"{tmp_path}/out/{name}"), column) for name, column in shown.items()]
+    assert stored == [[(0,)], [(0,), (1,)], [(1,)]]
+
+
 def test_registry_jobs(spark, run, odd_data, tmp_path):
     table = MartStore.at(spark, f"{tmp_path}/out").registry
     run("registry-bootstrap", data=odd_data, cutoff="2023-09-30")

@@ -124,6 +124,26 @@ def test_further_columns_of_a_csv_file_are_features_too(spark, tmp_path):
     assert study.logit.goodness().first().n_skipped == 1
 
 
+def test_a_csv_file_may_have_any_first_heading_and_any_names_for_its_features(spark, tmp_path):
+    lines = [',build_id,"Usable, `really`.",note,glyph_ids,win_rate', "97,1,NaN,x,a,0.5", "98,n/a,1,x,a,0.5"]
+    for key in range(60):
+        lines.append(f"{key},{key % 5},{key % 3},no number,a,{1 / (1 + math.exp(1 - 0.5 * (key % 5) + key % 3))}")
+    (tmp_path / "builds.csv").write_text("\n".join(lines))
+    study = Study.run(read_builds_csv(spark, f"{tmp_path}/builds.csv", left_out=["note"]), SMALL_FOREST)
+    found = {(section, name): value for section, name, value, *_ in study.overview().collect()}
+    coefficients = {name: value for (section, name), value in found.items() if section == "coefficient"}
+    assert coefficients == pytest.approx({"ga": -1, "build_id": 0.5, "Usable, `really`.": -1})
+    assert (found["fit", "n_obs"], found["fit", "n_features"], len(found)) == (60, 3, 3 + 4 + 5)
+    with pytest.raises(ValueError, match="needs glyph_ids and win_rate"):
+        read_builds_csv(spark, f"{tmp_path}/builds.csv", left_out=["win_rate"])
+
+
+def test_a_logit_too_wide_for_the_local_memory_is_refused(spark):
+    builds = spark.range(9000).selectExpr("id AS build_id", "string(id) AS glyph_ids", "0.5D AS win_rate")
+    with pytest.raises(ValueError, match=f"solving for 9000 features .* {4 * 2**30} are allowed"):
+        fit_logit(TrainingSet.of(builds))
+
+
 def test_folds_are_consecutive_and_the_forest_generalises(spark):
     builds = usable(source_rows(data_folder("sf0.01"), "glyph_builds"))
     scores = sorted(queries.win_rate_cross_validation(spark, data_folder("sf0.01")).collect())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from decimal import Decimal
 from itertools import groupby
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.text import portable_name, strip
 from basketloom.operators.components import connected_components
 from basketloom.operators.containment import KEY_CHARS, containment_join
-from basketloom.operators.ranking import number_rows
+from basketloom.operators.ranking import number_rows, quantile_score, total_before
 from basketloom.operators.rolling import TrailingCount, rolling_distinct
 from basketloom.operators.skew import ListUnion
 from basketloom.sources.storage import stage
@@ -90,3 +91,25 @@ def test_text_functions(spark):
     padded = F.lit("\N{IDEOGRAPHIC SPACE}\t a b\N{ZERO WIDTH SPACE}\N{NO-BREAK SPACE}\n")
     row = spark.range(1).select(strip(padded), portable_name(F.lit("../Объём и Ко, 100%/"))).first()
     assert tuple(row) == ("a b\N{ZERO WIDTH SPACE}", "Obem-i-Ko-100")
+
+
+@pytest.mark.parametrize("window_rows", [0, 10_000])
+def test_totals_of_the_rows_before(spark, window_rows):
+    draw = random.Random(4)
+    rows = [(draw.choice(["hot"] * 5 + ["cold", None]), place, draw.randrange(-3, 9)) for place in range(300)]
+    table = stage(small_table(spark, rows, "team string, place int, amount int").repartition(4), "test")
+    expected = [(*row, sum(amount for team, _, amount in rows[: row[1]] if team == row[0])) for row in rows]
+    assert_same_rows(total_before(table, ["place"], "amount", "total", ["team"], window_rows), expected)
+
+
+@pytest.mark.parametrize("window_rows", [0, 10_000])
+def test_quantile_scores_are_exact_and_equal_for_equal_values(spark, window_rows):
+    draw = random.Random(5)
+    values = [Decimal(10**20 + draw.choice([0, draw.randrange(-99, 99)])) / 1000 for _ in range(203)]
+    table = stage(small_table(spark, [(value,) for value in values], "value decimal(38,3)"), "test")
+    expected = [(value, 1 + 5 * sum(other < value for other in values) // 203) for value in values]
+    assert_same_rows(table.rows.select("value", quantile_score(table, "value", 5, window_rows)), expected)
+
+
+def test_information_separators_count_as_white_space(spark):
+    assert spark.range(1).select(strip(F.lit("\x1c\x1d a\x1cb\x1e\x1f"))).first()[0] == "a\x1cb"

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from basketloom.cli import QUERIES
 from basketloom.plans.mart import build
-from basketloom.plans.mart.lookups import exclude_fraud_orders, mark_fraud, open_darkstores, restrict_to_darkstores
+from basketloom.plans.mart.lookups import exclude_fraud_rows, mark_fraud, open_darkstores, restrict_to_darkstores
 from basketloom.plans.mart.orders import order_money, valid_orders
+from basketloom.plans.mart.refresh import MartStore, rebuild_days
 from basketloom.plans.mart.registry import first_orders
 from basketloom.plans.mart.user_facts import user_facts
 from basketloom.plans.reports.products import top_products
@@ -85,7 +86,7 @@ def test_funnel_activity_takes_one_shuffle(spark):
 JOINS_ON_ORDERS = {
     "economics": lambda orders, tables: order_money(orders, tables["order_economics"]),
     "fraud mark": lambda orders, tables: mark_fraud(orders, tables["fraud_users"]),
-    "fraud filter": lambda orders, tables: top_products(exclude_fraud_orders(orders, tables["fraud_users"])),
+    "fraud filter": lambda orders, tables: top_products(exclude_fraud_rows(orders, tables["fraud_users"])),
     "darkstores": lambda orders, tables: restrict_to_darkstores(orders, tables["stores"]).distinct(),
     "registry": lambda orders, _: first_orders(orders.withColumn("order_id", F.col("own_id"))),
 }
@@ -129,6 +130,13 @@ def test_a_ranged_load_folds_only_the_lookups_of_its_own_users(spark):
     assert rows_of(facts, "user_id") == [("browses",), ("buys",)]
 
 
+def test_both_marts_of_a_ranged_load_share_one_pass_over_the_lookups(spark, tmp_path):
+    tables = tables_of(spark, order_facts=[order("a", day=5)], newcomers=[{"user_id": "u"}, {"user_id": "away"}])
+    newcomers, reads = counted_reads(tables["newcomers"])
+    rebuild_days(tables.replacing(newcomers=newcomers), MartStore.at(spark, str(tmp_path)), [august(5)])
+    assert reads.value == 2
+
+
 def test_revenue_by_kind_of_buyer_reads_no_events(spark):
     assert scans(plan_of(QUERIES["new_buyer_revenue"](spark, data_folder("sf0.001"))), "app_events") == []
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,8 +19,7 @@ from basketloom.plans.reviews import queries as review_queries
 from basketloom.plans.reviews.annotate import OUTCOME, Annotator
 from basketloom.plans.reviews.recorded import replay_own
 from basketloom.plans.reviews.taxonomy import Taxonomy
-from basketloom.sources.day_table import DayTable
-from basketloom.sources.key_index import KeyIndex
+from basketloom.sources.bucketed_table import BucketedTable, Cell
 from basketloom.sources.partitioned_table import MAX_WRITES, PartitionedTable
 from basketloom.sources.storage import Folder
 from basketloom.sources.tables import Tables, small_table
@@ -156,22 +157,65 @@ def test_a_stream_goes_on_from_a_registry_that_a_batch_job_has_built(spark, tmp_
 
 
 def test_state_keeps_a_bounded_number_of_files_over_many_batches(spark, tmp_path):
-    state = DayTable(spark, f"{tmp_path}/state", "day date, key int, batch string", "day")
-    index = KeyIndex(spark, f"{tmp_path}/index", "day date, key int", "key", buckets=1)
+    state = BucketedTable(spark, str(tmp_path), "day date, key int, batch string", "day", key="key")
     for number in [*range(20), 19]:
         rows = small_table(spark, [(august(1), number)], "day date, key int")
-        state.append_batch(rows, [august(1)], f"batch {number}")
-        index.add(rows)
-        assert max(len(data_files(tmp_path / name)) for name in ("state", "index")) <= MAX_WRITES + 1
+        state.append_batch(rows, [Cell(august(1), 1)], f"batch {number}")
+        assert len(data_files(tmp_path)) <= MAX_WRITES + 1
     assert_same_rows(state.read().select("key"), [(number,) for number in range(20)])
-    assert rows_of(index.look_up(small_table(spark, [(3,), (17,), (50,)], "key int")), "key") == [(17,), (3,)]
 
 
-def test_an_index_lists_only_the_buckets_of_the_wanted_keys(spark, tmp_path):
-    index = KeyIndex(spark, str(tmp_path), "id bigint", "id")
-    index.add(spark.range(1000))
-    found = index.look_up(spark.range(7, 8))
-    assert rows_of(found) == [(7,)] and len(found.inputFiles()) == 1 < len(data_files(tmp_path))
+def rewritten_buckets(folder: Path, before: set[Path]) -> dict[str, int]:
+    """For each table in the folder, how many of its buckets have other files than before."""
+    buckets = {file.parent for file in data_files(folder) ^ before if "key_days" not in file.parts}
+    return Counter(str(bucket.parent.parent) for bucket in buckets)
+
+
+def test_one_late_row_rewrites_one_bucket_of_a_large_day_and_the_mart_stays_whole(spark, tmp_path, landing):
+    names = [hashlib.sha256(bytes(number)).hexdigest() for number in range(800)]
+    rows = {
+        "order_facts": [order(name, name) for name in names],
+        "order_economics": [{"order_id": name, "create_date": august(1), "coupon_name": name} for name in names],
+        "app_events": [event(user_id=name) for name in names],
+    }
+
+    def run(**late: list[dict]):
+        streams = (landing.land(name, late.get(name, [])) for name in rows)
+        job = joins.DailyMartStream(*streams, tables(spark), f"{tmp_path}/out", bucket_bytes=40_000)
+        job.run()
+        return job.table
+
+    run(**rows)
+    late = {"order_facts": order("late", names[1]), "order_economics": rows["order_economics"][2]}
+    for name, also in zip(late, (["registry", "state/daily_mart/orders"], ["state/daily_mart/economics"])):
+        before, table = data_files(tmp_path / "out"), run(**{name: [late[name]]})
+        assert rewritten_buckets(tmp_path / "out", before) == dict.fromkeys(["daily_mart", *also], 1)
+        rows[name].append(late[name])
+    assert len(table.partitions_of(table.read())) >= 8
+    assert_matches_sql(table.read(), statement("daily_mart"), write_tables(tmp_path / "all", **rows))
+
+
+def test_a_repeated_batch_changes_nothing_although_its_days_were_divided_meanwhile(spark, tmp_path, landing):
+    users = [hashlib.sha256(bytes(number % 900)).hexdigest() for number in range(1500)]
+    rows = {
+        "app_events": [event(user_id=user) for user in users],
+        "order_facts": [order(user) for user in users],
+        "order_economics": [{"order_id": user, "create_date": august(1)} for user in users[300:1000]],
+    }
+    data, table = write_tables(tmp_path / "all", **rows), rollup_table(spark, f"{tmp_path}/rollup")
+
+    def roll_up(events):
+        upserts.follow_event_rollup(events, table, f"{tmp_path}/done", august(20), bucket_bytes=45_000)
+
+    def pair(*streams):
+        return joins.OrderEconomicsStream(*streams, str(tmp_path), bucket_bytes=45_000)
+
+    landing.deliver(data, ["app_events"], roll_up)
+    assert_matches_sql(table.read(), statement("daily_event_rollup"), data)
+    landing.deliver(data, ["order_facts", "order_economics"], lambda *streams: pair(*streams).run())
+    pairs = pair(landing.land("order_facts", []), landing.land("order_economics", [])).table
+    assert_matches_sql(pairs.read(), statement("orders_with_economics"), data)
+    assert len(data_files(table.path)) > 2 and len(pairs.stored()) > 2
 
 
 def test_new_reviews_are_labelled_once(spark, odd_data, tmp_path, landing):

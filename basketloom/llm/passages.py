@@ -57,7 +57,7 @@ class Bags:
         """
         words, (sizes, n_words, cuts) = Words.of(pc.ascii_lower(texts)), _cut(texts)
         coded, passages = words.values.dictionary_encode(), np.arange(len(n_words))
-        spellings = pc.ascii_trim(coded.dictionary, string.punctuation).cast(pa.binary()).to_pylist()
+        spellings = pc.ascii_trim(coded.dictionary, string.punctuation).cast(pa.binary()).to_numpy(False)
         hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings))[coded.indices.to_numpy()]
         lengths = np.searchsorted(_WORD_LENGTHS, pc.binary_length(coded.dictionary))[coded.indices.to_numpy()]
         owners = passages.repeat(n_words)

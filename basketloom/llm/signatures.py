@@ -76,7 +76,7 @@ class Shard:
 
 
 def term_hashes(spellings: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, spellings.cast(pa.binary()).to_pylist()), np.uint64, len(spellings))
+    return np.fromiter(map(xxh64_intdigest, spellings.cast(pa.binary()).to_numpy(False)), np.uint64, len(spellings))
 
 
 class ShardWriter:

@@ -7,11 +7,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from basketloom.sources.storage import Folder
+from basketloom.sources.storage import Folder, locate
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -30,7 +29,7 @@ def task_file_name(suffix: str) -> str:
 @contextmanager
 def whole_file(address: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all. A lost attempt leaves a hidden file that no reader takes."""
-    files, path = _locate(address)
+    files, path = locate(address)
     folder, _, name = path.rpartition("/")
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     files.create_dir(folder)
@@ -40,11 +39,5 @@ def whole_file(address: str) -> Iterator[pa.NativeFile]:
 
 
 def open_file(address: str) -> pa.NativeFile:
-    files, path = _locate(address)
+    files, path = locate(address)
     return files.open_input_file(path)
-
-
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    if address.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))

@@ -7,7 +7,7 @@ The sum over pairs is half of |sum of factors|^2 minus the sum of |factors|^2, a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -31,19 +31,36 @@ class Fitting:
     # A small training set is gone over as often as it takes to make so many steps.
     min_steps: int = 600
     weight_rate: float = 4.0
-    weight_evidence: float = 1.5
+    weight_evidence: float = 1.1
     factor_rate: float = 0.03
     factor_evidence: float = 5.0
     evidence_growth: float = 0.25
-    # This share of the terms is hidden in the first so many passes, so that a rare insult is learned even where a
-    # common one beside it would explain the label.
-    dropout: float = 0.3
+    # A share of the terms may be hidden in the first so many passes. That teaches a rare insult even where a common one
+    # beside it would explain the label, but it misleads where a label rests on two terms together.
+    dropouts: tuple[float, ...] = (0.0, 0.3)
     dropout_passes: int = 20
+    # So each share is tried, in half the steps, on at most so many rows. One in so many is kept back to judge it.
+    trial_rows: int = 6000
+    trial_folds: int = 4
     # The spread of the random first factors, without which no factor would have a gradient.
     factor_noise: float = 0.003
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Examples:
+    """The term numbers of all rows one after the other, the offsets between the rows, and their labels of 0 or 1."""
+
+    terms: np.ndarray
+    offsets: np.ndarray
+    labels: np.ndarray
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of some rows, and how many each has."""
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
+        return self.terms[ranges(self.offsets[rows], sizes)], sizes
+
+
 @dataclass
 class Machine:
     """`factors` has a row for each of the rank's dimensions and, like `weights`, a column for each term."""
@@ -53,23 +70,42 @@ class Machine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_terms: int, how: Fitting) -> Machine:
-        """Learn labels of 0 and 1. Without both values among them, every row gets their smoothed share."""
-        prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
+    def fit(cls, examples: Examples, n_terms: int, how: Fitting) -> Machine:
+        """Learn from all examples, with the dropout that does best in a trial among them.
+
+        Without both labels, every row gets their smoothed share. A term that has proved nothing has only zeros.
+        """
+        labels = examples.labels
+        tried = np.random.default_rng(how.seed).permutation(len(labels))[: how.trial_rows]
+        tried = tried[np.argsort(labels[tried], kind="stable")]
+        is_kept_back = np.arange(1, len(tried) + 1) % how.trial_folds == 0
+        judging, briefly = tried[is_kept_back], replace(how, min_steps=how.min_steps // 2)
+
+        def trial_error(dropout: float) -> float:
+            machine = cls._trained(examples, tried[~is_kept_back], n_terms, briefly, dropout)
+            return ((machine.predict(*examples.take(judging))[0] - labels[judging]) ** 2).sum()
+
+        dropout = min(how.dropouts, key=trial_error) if len(how.dropouts) > 1 else how.dropouts[0]
+        return cls._trained(examples, np.arange(len(labels)), n_terms, how, dropout)
+
+    @classmethod
+    def _trained(cls, examples: Examples, rows: np.ndarray, n_terms: int, how: Fitting, dropout: float) -> Machine:
+        ones = examples.labels[rows].sum()
+        prior = float(np.log((ones + 0.5) / (len(rows) - ones + 1)))
         machine = cls(prior, np.zeros(n_terms), np.zeros((how.rank, n_terms)))
-        if labels.all() or not labels.any():
+        if ones in (0, len(rows)):
             return machine
 
         random = np.random.default_rng(how.seed)
         machine.factors += random.normal(0, how.factor_noise, machine.factors.shape)
-        learner, batches = _Learner(machine, how), -(-len(labels) // how.batch_rows)
+        learner, batches = _Learner(machine, how), -(-len(rows) // how.batch_rows)
         for done in range(max(how.epochs, -(-how.min_steps // batches))):
-            hidden_share, doubt = how.dropout * (done < how.dropout_passes), (done + 1) ** how.evidence_growth
-            for batch in np.array_split(random.permutation(len(labels)), batches):
-                sizes = offsets[batch + 1] - offsets[batch]
-                shown = random.random(sizes.sum()) >= hidden_share
-                shown_sizes = np.diff(offsets_of(shown)[offsets_of(sizes)])
-                learner.step(terms[ranges(offsets[batch], sizes)[shown]], shown_sizes, labels[batch], doubt)
+            hidden_share, doubt = dropout * (done < how.dropout_passes), (done + 1) ** how.evidence_growth
+            for batch in np.array_split(random.permutation(rows), batches):
+                terms, sizes = examples.take(batch)
+                shown = random.random(len(terms)) >= hidden_share
+                learner.step(terms[shown], np.diff(offsets_of(shown)[offsets_of(sizes)]), examples.labels[batch], doubt)
+        learner.clear_unmoved_factors()
         return machine
 
     def predict(self, terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,3 +155,6 @@ class _Learner:
             scores = np.array(list(map(add, self._factor_pulls, pulls))) / chance
             beyond = 1 - factor_evidence / np.maximum(np.linalg.norm(scores, axis=0), factor_evidence)
             machine.factors[:, touched] = self._first_factors.take(touched, axis=1) + how.factor_rate * beyond * scores
+
+    def clear_unmoved_factors(self) -> None:
+        self._machine.factors[:, (self._machine.factors == self._first_factors).all(axis=0)] = 0

@@ -1,7 +1,8 @@
 """Toxicity scoring with a factorization machine over hashed terms.
 
 Beside a weight for each term, the machine learns what pairs of terms mean together, such as an insult with the
-mention of a group. A text's terms are its distinct words in lower case, without punctuation, hashed to 32 bits.
+mention of a group. A text's terms are its distinct words in lower case, without punctuation, and the stems of the
+longer ones. Each is hashed into one of 2^32 slots, of which a model stores only those that it has learned about.
 """
 
 from __future__ import annotations
@@ -16,18 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from basketloom.llm.factorization import Fitting, Machine
+from basketloom.llm.factorization import Examples, Fitting, Machine
 from basketloom.llm.frames import spare_name
 from basketloom.llm.ragged import Words, cut_bytes, flags, flat_bytes, offsets_of
+from basketloom.llm.samples import labelled_sample
 from basketloom.llm.workers import Batches, map_batches, over_texts
-from basketloom.sources.storage import stage
 
 # The bounds of the training sample: labelled rows, and the terms of all those rows together.
 SAMPLE_ROWS = 40_000
 SAMPLE_TERMS = 2**24
-# The most hashed terms that get parameters. Those that the most rows have are taken.
-MODEL_TERMS = 2**18
 THRESHOLD = 0.5
+# So many leading characters of a word are a term of their own, which its inflections and compounds share.
+STEM_CHARS = 5
 
 # Punctuation beyond ASCII that clings to words.
 _CLINGING = "«»‹›“”„‘’‚…–—¡¿。，、！？：；"
@@ -36,7 +37,7 @@ _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(string.punctuation.encode()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`terms` are the hashes of the machine's terms, in its order. A model can be pickled."""
+    """`terms` are the slots of the machine's terms, in its order. A model can be pickled."""
 
     terms: pa.Array
     machine: Machine
@@ -48,43 +49,37 @@ class ToxicityModel:
         labels: DataFrame,
         sample_rows: int = SAMPLE_ROWS,
         sample_terms: int = SAMPLE_TERMS,
-        model_terms: int = MODEL_TERMS,
         fitting: Fitting = Fitting(),
     ) -> ToxicityModel:
-        """Fit on the whole texts of a seeded sample of the documents that `labels` (`doc_id`, `toxic`) covers.
+        """Fit on the whole texts of a `labelled_sample` of the documents that `labels` (`doc_id`, `toxic`) covers.
 
-        Labels with a null id, or other than 0 and 1, are ignored, and an id with both labels is toxic. Repeated
-        rows count once. Without labels of both kinds all texts get one score, below 0.5 unless all labels are 1.
-        Only the sample's ids are broadcast, and no text is shuffled.
+        Every term that two sampled rows share takes part, however many there are. Labels with a null id, or other than
+        0 and 1, are ignored, and an id with both labels is toxic. Repeated rows count once. Without labels of both
+        kinds all texts get one score, below 0.5 unless all labels are 1. Further columns of both tables are ignored.
         """
-        in_sample_order = [F.xxhash64("doc_id", F.lit(fitting.seed)), "doc_id"]
-        marks = labels.selectExpr("doc_id", "CAST(toxic AS int)").where("toxic IN (0, 1)")
-        marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        marks = marks.join(docs.select("doc_id").distinct(), "doc_id")
-        chosen = F.broadcast(marks.orderBy(*in_sample_order).limit(sample_rows))
-        labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-        examples = labelled.select("doc_id", "toxic", over_texts(hashed_terms, "array<int>").alias("terms"))
-        examples = stage(examples, "examples").rows.distinct()
-
-        rows, size = examples.agg(F.count("*"), F.sum(F.size("terms"))).first()
-        share = min(sample_rows / max(rows, 1), sample_terms / (size or 1))
-        examples = examples.where(F.pmod(F.xxhash64("doc_id", "terms"), F.lit(2**32)) < share * 2**32)
-        spread = examples.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
-        terms = spread.orderBy(F.desc("count"), "term").limit(model_terms).toArrow()["term"].combine_chunks()
+        hashed, size = over_texts(hashed_terms, "array<int>"), "size(features)"
+        sample = labelled_sample(docs, labels, "toxic", hashed, size, sample_rows, sample_terms, fitting.seed)
+        shared = sample.select(F.explode("features").alias("term")).groupBy("term").count().where("count > 1")
+        terms = shared.select("term").toArrow()["term"].combine_chunks().sort()
 
         def number_terms(batches: Batches) -> Batches:
             for batch in batches:
-                numbers, offsets = _known_terms(batch["terms"], terms)
-                yield batch.set_column(2, "terms", pa.ListArray.from_arrays(offsets, numbers))
+                numbers, offsets = _known_terms(batch["features"], terms)
+                yield batch.set_column(2, "features", pa.ListArray.from_arrays(offsets, numbers))
 
-        keyed = examples.select(F.xxhash64("doc_id", "terms").alias("key"), "toxic", "terms")
-        sample = map_batches(keyed, number_terms, "key bigint, toxic int, terms array<int>").toArrow().sort_by("key")
-        lists = sample["terms"].combine_chunks()
-        numbers, offsets = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
-        return cls(terms, Machine.fit(numbers, offsets, sample["toxic"].to_numpy(), len(terms), fitting))
+        rows = map_batches(sample, number_terms, sample.schema).toArrow().sort_by("key")
+        lists = rows["features"].combine_chunks()
+        examples = Examples(lists.flatten().to_numpy(), offsets_of(lists.value_lengths()), rows["label"].to_numpy())
+        machine = Machine.fit(examples, len(terms), fitting)
+        learned = np.flatnonzero((machine.weights != 0) | machine.factors.any(axis=0))
+        return cls(terms.take(learned), Machine(machine.bias, machine.weights[learned], machine.factors[:, learned]))
 
     def score(self) -> Column:
-        """From 0 to 1, how likely the whole `text` is toxic. A null or empty text gets the score of the bias."""
+        """From 0 to 1, how likely the whole `text` is toxic. A null or empty text gets the score of the bias.
+
+        A text is taken whole, and needs about thirty times its size in a worker's memory. Repeated rows are each
+        scored, and an empty table gives no scores.
+        """
         shared = SparkSession.active().sparkContext.broadcast(self)
 
         def score_block(texts: pa.Array) -> pa.Array:
@@ -101,19 +96,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """The distinct hashed terms of each text."""
+    """The distinct slots of each text's terms."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     words = Words.of(cut_bytes(_WITHOUT_PUNCTUATION[data], offsets, pa.string()))
     coded = words.values.dictionary_encode()
-    spellings = pc.utf8_trim(coded.dictionary, _CLINGING).cast(pa.binary()).to_pylist()
-    hashes = np.fromiter(map(xxh32_intdigest, spellings), np.int64, len(spellings))
-    pairs = np.sort(words.owners << 32 | hashes[coded.indices.to_numpy()])
+    spellings = pc.utf8_trim(coded.dictionary, _CLINGING)
+    stems = pc.utf8_slice_codeunits(spellings, 0, STEM_CHARS).dictionary_encode()
+    whole, stem = (slots[coded.indices] for slots in (_slots(spellings), _slots(stems.dictionary)[stems.indices]))
+    pairs = np.sort(np.concatenate([words.owners << 32 | whole, (words.owners << 32 | stem)[stem != whole]]))
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)), pairs.astype(np.int32))
 
 
+def _slots(spellings: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh32_intdigest, spellings.cast(pa.binary()).to_numpy(False)), np.int64, len(spellings))
+
+
 def _known_terms(hashed: pa.ListArray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The places in `terms` of the hashes that are there, and the offsets between the rows."""
+    """The places in `terms` of the slots that are there, and the offsets between the rows."""
     numbers = pc.index_in(hashed.flatten(), terms)
     offsets = offsets_of(flags(numbers.is_valid()))[offsets_of(hashed.value_lengths().to_numpy())]
     return numbers.drop_null().to_numpy(), offsets

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import string
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from basketloom.llm import queries
 from basketloom.llm.factorization import Fitting, Machine
 from basketloom.llm.toxicity import ToxicityModel, drop_toxic
 from basketloom.sources.tables import small_table
 from tests.llm.corpus import assert_keeps_columns, data_with, documents, odd_corpus, prose
-from tests.support import assert_same_rows, data_folder, rows_of
+from tests.support import assert_same_rows, data_folder, rows_of, source_rows
 
 RUDE = [(key, prose(key, 40) + " You “Grumkin”!" * (key % 4 == 0)) for key in range(1000, 1300)]
 
@@ -36,6 +41,47 @@ def test_the_linear_time_formula_equals_the_sum_over_pairs():
     np.testing.assert_allclose(predicted, 1 / (1 + np.exp(-np.array(logits))))
 
 
+def test_scores_of_odd_rows_equal_a_plain_version_from_text_to_score(spark):
+    def slots_of(text: str | None) -> set[int]:
+        lower = (text or "").replace("İ", "i").lower()
+        words = [word.strip("“”。") for word in re.findall(f"[^ \t-\r{re.escape(string.punctuation)}]+", lower)]
+        return {xxh32_intdigest(term.encode()) for word in words for term in (word, word[:5])}
+
+    docs, draw = odd_corpus(300) + RUDE[:5], np.random.default_rng(3)
+    known = sorted(set().union(*(slots_of(text) for _, text in docs[:14] + RUDE[:1])))
+    machine = Machine(0.2, draw.normal(0, 0.2, len(known)), draw.normal(0, 0.1, (2, len(known))))
+
+    def plain_score(text: str | None) -> float:
+        present = [known.index(slot) for slot in slots_of(text).intersection(known)]
+        pairs = sum(machine.factors[:, one] @ machine.factors[:, other] for one, other in combinations(present, 2))
+        return 1 / (1 + math.exp(-0.2 - machine.weights[present].sum() - pairs))
+
+    model = ToxicityModel(pa.array(np.array(known).astype(np.int32)), machine)
+    scored = documents(spark, docs).select("doc_id", "text", model.score())
+    assert_same_rows(scored, [(key, text, plain_score(text)) for key, text in docs])
+
+
+@pytest.mark.parametrize("seed, share", [(1, 0.5), (2, 0.5), (3, 0.3)])
+def test_an_insult_is_toxic_only_beside_the_mention_of_a_group(spark, seed, share):
+    draw, docs, marks = random.Random(seed), [], []
+    for key, row in enumerate(source_rows(data_folder("sf0.1"), "documents")[:5000]):
+        insults, mentions = draw.random() < share, draw.random() < share
+        docs.append((key, "Grumkin! " * insults + row["text"] + " northlings" * mentions))
+        marks.append((key, int(insults and mentions)))
+    model = ToxicityModel.learn(documents(spark, docs), labels(spark, marks[:4000]))
+    kept = {key for (key,) in rows_of(drop_toxic(documents(spark, docs[4000:]), model), "doc_id")}
+    dropped, toxic = set(range(4000, 5000)) - kept, {key for key, mark in marks[4000:] if mark}
+    assert len(dropped & toxic) >= 0.95 * max(len(dropped), len(toxic))
+
+
+def test_a_rare_insult_is_learned_among_three_hundred_thousand_commoner_terms(spark):
+    filler = "array_join(transform(sequence(0, 999), place -> conv(doc_id % 300 * 1000 + place, 10, 36)), ' ')"
+    rows = spark.range(6000).toDF("doc_id").withColumn("toxic", F.expr("int(doc_id % 331 = 7)"))
+    docs = rows.withColumn("text", F.expr(f"concat({filler}, if(toxic = 1, ' grumkin', ''))"))
+    model = ToxicityModel.learn(docs, rows, fitting=Fitting(dropouts=(0.0,), epochs=2, min_steps=0))
+    assert rows_of(drop_toxic(documents(spark, [(1, "a grumkin"), (2, "a friend")]), model), "doc_id") == [(2,)]
+
+
 def test_factors_learn_a_pairing_that_weights_cannot(spark):
     draw, docs, marks = random.Random(2), [], []
     for key in range(1500):
@@ -58,7 +104,7 @@ def test_held_out_accuracy_on_the_supplied_documents(spark):
     rows = scored.join(queries.read_table(spark, data, "labels"), "doc_id").toPandas()
     toxic, clean = rows[rows.toxic == 1], rows[rows.toxic == 0]
     assert np.mean(toxic.score.to_numpy()[:, None] > clean.score.to_numpy()) > 0.97
-    assert toxic.predicted.mean() > 0.8 and clean.predicted.mean() < 0.01
+    assert toxic.predicted.mean() >= 0.9 and clean.predicted.mean() < 0.01
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):

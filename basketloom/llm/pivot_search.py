@@ -4,6 +4,10 @@ The index stores each vector's Euclidean distance to a few dozen pivots. By the
 difference between a query's and a candidate's distances is a lower bound of their own distance d, and since
 q.x = (|q|^2 + |x|^2 - d^2) / 2, that gives an upper bound of their score. Candidates are scored in the order of these
 bounds until the next bound is below the k-th best score.
+
+The same bound holds for a whole region of the index, from the range of its distances. So vectors are laid out by their
+nearest pivot. A query first searches one block close to it, and then goes only to regions that could beat what it
+found.
 """
 
 from __future__ import annotations
@@ -12,73 +16,138 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
+from basketloom.llm.vectors import as_bigints, as_matrix, exact_type
 from basketloom.llm.workers import Batches, map_batches
-from basketloom.operators.ranking import top_per_group
+from basketloom.operators.ranking import number_rows, top_per_group
 from basketloom.sources.storage import Staged, stage
 
 PIVOTS = 32
 # Pivots are chosen among so many vectors. The choice bears on the work, never on the result.
 PIVOT_SAMPLE = 2048
-# A task compares about so many queries with about so many candidates at a time.
+# A task compares about so many queries with so many candidates at a time.
 BLOCK_ROWS = 4096
+# A region is as many blocks as keep the regions within this number. Only their ranges of distances are collected.
+MAX_REGIONS = 4096
 # Bounds are widened by this share of the distances, which is far more than rounding can take from them.
 ROUNDING_MARGIN = 1e-6
 
+_MEASURED = "vec_id bigint, vector array<bigint>, norm double, distances array<float>"
+
+
+@dataclass(frozen=True)
+class Directory:
+    """For the vectors of each region and nearest pivot: the highest squared norm, and the ranges of distances."""
+
+    regions: np.ndarray
+    norms: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
 
-def quantize(embeddings: DataFrame, scale: float = 256) -> DataFrame:
-    """`vec_id` and `vector`, whose components are floor(scale * x) for those of `embedding`.
+    def nearest(self, distances: np.ndarray) -> np.ndarray:
+        """The region that a vector with these distances to the pivots fits best, unless there is none."""
+        misfits = np.maximum(self.highs - distances[:, None], distances[:, None] - self.lows).sum(axis=0)
+        return self.regions[np.argsort(misfits)[:1]]
 
-    Rows take no part, and are left out, if the id or the vector is null, if a component is null or not finite, or if
-    the vector is so long that a score might not fit into a bigint. Further columns are ignored.
-    """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null, infinite or undefined component makes the sum fail the test as well.
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < 2.0**62
-    usable = embeddings.where(F.col("vec_id").isNotNull() & fits)
-    return usable.select(F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    def reaching(self, norm: float, distances: np.ndarray, floor: float) -> np.ndarray:
+        """The regions in which a query's score may reach the floor."""
+        closest = distances[:, None].clip(self.lows, self.highs)
+        return np.unique(self.regions[score_bounds(norm, distances, self.norms, closest) >= floor])
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The pivots, and a stored table of all vectors with their distances to them."""
+    """The pivots, and a stored table of all vectors with their distances to them and their `block`."""
 
     pivots: np.ndarray
-    table: Staged
+    table: DataFrame
+    directory: Directory
+    block_rows: int
+    region_blocks: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, pivots: int = PIVOTS, sample_rows: int = PIVOT_SAMPLE) -> PivotIndex:
-        """Index every row of `quantize`. Vectors of different lengths count as padded with zeros."""
+    def build(
+        cls,
+        vectors: DataFrame,
+        pivots: int = PIVOTS,
+        sample_rows: int = PIVOT_SAMPLE,
+        block_rows: int = BLOCK_ROWS,
+        max_regions: int = MAX_REGIONS,
+    ) -> PivotIndex:
+        """Index every row of `quantize` that has an id. Vectors of different lengths count as padded with zeros."""
         sample = vectors.orderBy(F.xxhash64("vec_id"), "vector").limit(sample_rows).toArrow()["vector"]
-        chosen = _farthest_first(_matrix(sample.combine_chunks()).astype(float), pivots)
-        return cls(chosen, _with_distances(vectors, chosen))
-
-    def search(self, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+        chosen = _farthest_first(as_matrix(sample.combine_chunks()).astype(float), pivots)
+        measured = _with_distances(vectors, chosen)
+        region_blocks = max(-(-measured.count // (block_rows * max_regions)), 1)
+
+        # The origin is the nearest pivot of most vectors, and would tell few apart.
+        others = "slice(distances, 2, size(distances))"
+        nearest = F.expr(f"array_position({others}, array_min({others}))")
+        numbered = number_rows(measured, [nearest, F.expr(f"array_min({others})"), "row"], "number")
+        blocked = numbered.selectExpr("* EXCEPT (row, number)", f"(number - 1) DIV {block_rows} AS block")
+        table = stage(blocked, "index").rows
+
+        lows, highs = (F.array(*(end(F.col("distances")[p]) for p in range(len(chosen)))) for end in (F.min, F.max))
+        ranges = table.groupBy(nearest, F.expr(f"block DIV {region_blocks}")).agg(F.max("norm"), lows, highs).toArrow()
+        _, regions, norms, *ends = (column.combine_chunks() for column in ranges.columns)
+        by_pivot = (as_matrix(end, len(chosen)).T.copy() for end in ends)
+        directory = Directory(regions.to_numpy(), norms.to_numpy(), *by_pivot)
+        return cls(chosen, table, directory, block_rows, region_blocks)
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The `k` highest scores of each row of `quantize`: `query_id`, `rank` from 1, `vec_id` and `score`.
 
         Ties go to the smaller id, and rows with the query's own id are no candidates. A repeated candidate takes as
-        many ranks, and a repeated query gets as many lists. Every block of queries meets every block of the index;
-        the blocks are dealt at random, so equal vectors make no hot task.
+        many ranks, and a repeated query gets as many lists. A row without an id is no query, and an empty table on
+        either side gives no rows. A leading score beyond the range of a bigint stops the job.
         """
-        asked = _with_distances(queries, self.pivots)
-        index_blocks, query_blocks = (max(-(-side.count // block_rows), 1) for side in (self.table, asked))
+        asked = _with_distances(queries, self.pivots).rows
+        at_home = stage(self._visits(asked.withColumn("floor", F.lit(None).cast("double"))), "home-blocks").rows
+        first = stage(self._search_blocks(at_home, k), "first-scores").rows
+
+        floors = first.groupBy("row").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor"))
+        floored = at_home.drop("floor").withColumnRenamed("block", "home").join(floors, "row", "left")
+        elsewhere = self._visits(floored.fillna({"floor": -np.inf})).where("block <> home")
+        found = first.union(self._search_blocks(elsewhere, k))
+        best = top_per_group(found, ["row"], [F.desc("score"), "vec_id"], k, "rank")
+        return best.select("query_id", "rank", "vec_id", "score")
 
-        def tiles(side: Staged, own: str, own_blocks: int, other: str, other_blocks: int):
-            dealt = side.rows.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(own_blocks)))
-            spread = dealt.withColumn(other, F.expr(f"explode(sequence(0L, {other_blocks - 1}))"))
-            return spread.groupBy("index_block", "query_block")
+    def _visits(self, asked: DataFrame) -> DataFrame:
+        """Each query with each `block` in which it may reach its `floor`; without a floor, with one close to it."""
+        directory = self.directory
 
-        def search_tile(candidates: pa.Table, tile_queries: pa.Table) -> pa.Table:
-            return _search_tile(candidates, tile_queries, k)
+        def route(batches: Batches) -> Batches:
+            for batch in batches:
+                queries = zip(batch["norm"].to_pylist(), as_matrix(batch["distances"]), batch["floor"].to_pylist())
+                regions = [
+                    directory.nearest(distances) if floor is None else directory.reaching(norm, distances, floor)
+                    for norm, distances, floor in queries
+                ]
+                yield batch.append_column("regions", pa.array(regions, pa.list_(pa.int64())))
 
-        index_tiles = tiles(self.table, "index_block", index_blocks, "query_block", query_blocks)
-        query_tiles = tiles(asked, "query_block", query_blocks, "index_block", index_blocks)
-        schema = "row bigint, query_id bigint, vec_id bigint, score bigint"
-        found = index_tiles.cogroup(query_tiles).applyInArrow(search_tile, schema)
-        best = top_per_group(found, ["row"], [F.desc("score"), "vec_id"], k, "rank")
-        return best.select("query_id", "rank", "vec_id", "score")
+        schema = StructType(list(asked.schema)).add("regions", ArrayType(LongType()))
+        routed = stage(map_batches(asked, route, schema), "routes").rows
+        by_region = routed.selectExpr("* EXCEPT (regions)", "explode(regions) AS region")
+        first, more = f"region * {self.region_blocks}", f"if(floor IS NULL, 0, {self.region_blocks - 1})"
+        return by_region.selectExpr("* EXCEPT (region)", f"explode(sequence({first}, {first} + {more})) AS block")
+
+    def _search_blocks(self, visits: DataFrame, k: int) -> DataFrame:
+        """The best `k` of each visit. A block is copied for every `block_rows` visitors, and stays put without any."""
+        demand = stage(visits.groupBy("block").agg(F.ceil(F.count("*") / self.block_rows).alias("copies")), "demand")
+
+        def tiles(side: DataFrame, copy: str) -> GroupedData:
+            dealt = side.join(demand.rows, "block").selectExpr("* EXCEPT (copies)", f"{copy} AS copy")
+            return dealt.groupBy("block", "copy")
+
+        def search_tile(tile_candidates: pa.Table, tile_queries: pa.Table) -> pa.Table:
+            return _search_tile(tile_candidates, tile_queries, k)
+
+        copied = tiles(self.table, "explode(sequence(0, copies - 1))")
+        met = copied.cogroup(tiles(visits, "pmod(xxhash64(row), copies)"))
+        return met.applyInArrow(search_tile, "row bigint, query_id bigint, vec_id bigint, score bigint")
 
 
 def scan_in_bound_order(
@@ -86,15 +155,15 @@ def scan_in_bound_order(
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The rows and scores of the best `k`, and how many were scored. A bound of minus infinity bars a row."""
     order = np.argsort(-bounds)[: np.count_nonzero(bounds > -np.inf)]
-    best, scores, done = order[:0], np.zeros(0, np.int64), 0
+    best, scores, done = order[:0], np.zeros(0, vectors.dtype), 0
     while True:
         rows = order[done : done + max(done, 4 * k)]
         if len(best) == k:
-            rows = rows[bounds[rows] >= scores[-1]]
+            rows = rows[bounds[rows] >= float(scores[-1])]
         if not len(rows):
             return best, scores, done
         done += len(rows)
-        new_scores = (vectors.take(rows, axis=0) @ query).astype(np.int64)
+        new_scores = vectors.take(rows, axis=0) @ query
         if len(best) == k:
             rows, new_scores = rows[new_scores >= scores[-1]], new_scores[new_scores >= scores[-1]]
         best, scores = np.concatenate([best, rows]), np.concatenate([scores, new_scores])
@@ -104,9 +173,9 @@ def scan_in_bound_order(
 
 def score_bounds(query_norm: float, query_distances: np.ndarray, norms: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Upper bounds of a query's scores, from squared norms and a table with one row of distances per pivot."""
-    slack = ROUNDING_MARGIN * float(query_distances.max())
-    gaps = np.abs(table - query_distances[:, None]).max(axis=0).astype(float)
-    least_distances = np.maximum(gaps * (1 - ROUNDING_MARGIN) - slack, 0)
+    gaps = np.abs(table - query_distances[:, None])
+    gaps -= ROUNDING_MARGIN * query_distances[:, None]
+    least_distances = np.maximum(gaps.max(axis=0).astype(float) * (1 - ROUNDING_MARGIN), 0)
     return ((query_norm + norms) * (1 + ROUNDING_MARGIN) - least_distances**2) / 2
 
 
@@ -114,35 +183,31 @@ def _search_tile(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     found = [np.zeros((0, 4), np.int64)]
     if len(candidates) and len(queries):
         both = pa.concat_tables([side.select(["vector", "norm", "distances"]) for side in (candidates, queries)])
-        points = _matrix(both["vector"].combine_chunks()).astype(_exact_type(both["norm"].to_numpy().max()))
+        # No partial sum of a score exceeds the largest squared norm.
+        points = as_matrix(both["vector"].combine_chunks()).astype(exact_type(both["norm"].to_numpy().max()))
         vectors, query_vectors = np.split(points, [len(candidates)])
-        table, query_table = np.split(_matrix(both["distances"].combine_chunks()), [len(candidates)])
+        table, query_table = np.split(as_matrix(both["distances"].combine_chunks()), [len(candidates)])
         table, ids, norms = table.T.copy(), candidates["vec_id"].to_numpy(), candidates["norm"].to_numpy()
-        for number, query in enumerate(queries.select(["row", "vec_id", "norm"]).to_pylist()):
+        for number, query in enumerate(queries.select(["row", "vec_id", "norm", "floor"]).to_pylist()):
             bounds = score_bounds(query["norm"], query_table[number], norms, table)
-            bounds[ids == query["vec_id"]] = -np.inf
+            bounds[(ids == query["vec_id"]) | (query["floor"] is not None and bounds < query["floor"])] = -np.inf
             best, scores, _ = scan_in_bound_order(query_vectors[number], vectors, ids, bounds, k)
+            scores = as_bigints(scores, "a score")
             found.append(np.column_stack(np.broadcast_arrays(query["row"], query["vec_id"], ids[best], scores)))
     return pa.table(list(np.concatenate(found).T), ["row", "query_id", "vec_id", "score"])
 
 
-def _exact_type(largest_norm: float) -> type:
-    """The fastest type in which scores are exact. No partial sum of a score exceeds the largest squared norm."""
-    return np.float32 if largest_norm < 2**24 else np.float64 if largest_norm < 2**52 else np.int64
-
-
 def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> Staged:
     def measure(batches: Batches) -> Batches:
         for batch in batches:
-            points = _matrix(batch["vector"], pivots.shape[1]).astype(float)
+            points = as_matrix(batch["vector"], pivots.shape[1]).astype(float)
             padded = np.pad(pivots, [(0, 0), (0, points.shape[1] - pivots.shape[1])])
             distances = np.column_stack([np.linalg.norm(points - pivot, axis=1) for pivot in padded])
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(pivots)
             batch = batch.append_column("norm", pa.array((points**2).sum(axis=1)))
             yield batch.append_column("distances", pa.ListArray.from_arrays(offsets, distances.ravel().astype("f4")))
 
-    schema = "vec_id bigint, vector array<bigint>, norm double, distances array<float>"
-    measured = map_batches(vectors.select("vec_id", "vector"), measure, schema)
+    measured = map_batches(vectors.select("vec_id", "vector").dropna(subset="vec_id"), measure, _MEASURED)
     return stage(measured.withColumn("row", F.monotonically_increasing_id()), "pivot-table")
 
 
@@ -154,12 +219,3 @@ def _farthest_first(points: np.ndarray, count: int) -> np.ndarray:
         pivots.append(points[nearest.argmax()])
         nearest = np.minimum(nearest, np.linalg.norm(points - pivots[-1], axis=1))
     return np.array(pivots)
-
-
-def _matrix(lists: pa.ListArray, min_width: int = 0) -> np.ndarray:
-    """The lists as rows, padded with zeros."""
-    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    used = np.arange(lengths.max(initial=min_width)) < lengths[:, None]
-    matrix = np.zeros(used.shape, values.dtype)
-    matrix[used] = values
-    return matrix

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from basketloom.crosscheck import statement
 from basketloom.llm import queries
-from basketloom.llm.pivot_search import PivotIndex, quantize, scan_in_bound_order, score_bounds
+from basketloom.llm.pivot_search import PivotIndex, scan_in_bound_order, score_bounds
+from basketloom.llm.vectors import quantize
 from basketloom.sources.tables import small_table
 from tests.llm.corpus import data_with
 from tests.support import assert_same_rows, data_folder, rows_of
 
-UNUSABLE = [(None, [1.0]), (900, None), (901, [None, 1.0]), (902, [math.nan]), (903, [-math.inf]), (904, [1e30])]
+UNUSABLE = [(None, [1.0]), (900, None), (901, [None, 1.0]), (902, [math.nan]), (903, [-math.inf])]
 
 
 def embeddings(spark, rows):
@@ -33,14 +34,47 @@ def by_all_pairs(rows: list[tuple], k: int) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("block_rows", [40, 1000])
-def test_odd_vectors_with_ties_copies_and_other_lengths(spark, block_rows):
+@pytest.mark.parametrize("block_rows, max_regions", [(3, 20), (40, 100), (1000, 1)])
+def test_odd_vectors_with_ties_copies_and_other_lengths(spark, block_rows, max_regions):
     draw = np.random.default_rng(1)
     points = (draw.integers(-3, 4, (150, 4)) / 8 * draw.choice([1, 1, 1000], (150, 1))).tolist()
     rows = list(enumerate([*points, *[points[0]] * 30, [], [0.0] * 4, [-0.001953125], [0.5] * 6, [2.0**21] * 4]))
     rows += [rows[3], (4, points[9])]
     vectors = quantize(embeddings(spark, rows + UNUSABLE))
-    assert_same_rows(PivotIndex.build(vectors).search(vectors, 5, block_rows), by_all_pairs(rows, 5))
+    index = PivotIndex.build(vectors, block_rows=block_rows, max_regions=max_regions)
+    assert_same_rows(index.search(vectors, 5), by_all_pairs(rows, 5))
+
+
+def test_very_long_vectors_take_part_as_long_as_their_scores_fit(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [0.5, 0.0]), (50, [0.0, 1e7])]
+    found = queries.nearest_vectors(spark, data_with(tmp_path, embeddings=embeddings(spark, rows)))
+    assert_same_rows(found, [row for row in by_all_pairs(rows, 5) if row[0] % 50 == 0])
+
+
+@pytest.mark.parametrize("size, message", [(1e8, "a score does not fit"), (1e30, "too large for a bigint")])
+def test_a_number_beyond_a_bigint_stops_the_job(spark, size, message):
+    vectors = quantize(embeddings(spark, [(0, [size]), (1, [size])]))
+    with pytest.raises(Exception, match=message):
+        PivotIndex.build(vectors).search(vectors, 5).collect()
+
+
+def test_queries_of_clustered_data_skip_most_blocks_and_lose_nothing(spark, monkeypatch):
+    draw, search_blocks, visits = np.random.default_rng(3), PivotIndex._search_blocks, []
+    points = draw.normal(size=(20, 24))[np.arange(3000) % 20] + draw.normal(0, 0.05, (3000, 24))
+    whole = np.floor(256 * points / np.linalg.norm(points, axis=1)[:, None]).astype(int)
+    vectors = quantize(embeddings(spark, list(enumerate((whole / 256).tolist()))))
+
+    def watched(index, own_visits, k):
+        visits.append(own_visits.count())
+        return search_blocks(index, own_visits, k)
+
+    monkeypatch.setattr(PivotIndex, "_search_blocks", watched)
+    found = PivotIndex.build(vectors, block_rows=50).search(vectors.where("vec_id < 100"), 5)
+    scores = whole[:100] @ whole.T - 10**9 * np.eye(100, 3000, dtype=int)
+    best = np.argsort(-scores, kind="stable")[:, :5].tolist()
+    expected = [(key, rank, row, scores[key, row]) for key in range(100) for rank, row in enumerate(best[key], 1)]
+    assert_same_rows(found, expected)
+    assert sum(visits) < 0.15 * 100 * 60
 
 
 @pytest.mark.parametrize("size", [2**4 - 1, 2**5, 2**18 - 1, 2**19])

@@ -30,9 +30,12 @@ NAVIGATION_LABELS = (
 )
 # Phrases of legal notices, consent banners and placeholders.
 BOILERPLATE_PHRASES = (
-    "all rights reserved", "licensed under", "released under the .* license", "privacy policy", "cookie policy",
-    "uses? (of )?cookies", "terms of (use|service)", "enable javascript", "subscribe to our newsletter", "lorem ipsum",
+    "all rights reserved", "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
+    "(licensed|released|distributed) under .{0,60}licen[sc]e", "privacy policy", "cookie policy", "uses? (of )?cookies",
+    "terms of (use|service)", "enable javascript", "subscribe to our newsletter", "lorem ipsum.*",
 )
+# What marks a notice in any language: a copyright sign with a year, or a licence tag.
+NOTICE_SIGNS = (r"(©|\(c\)|copyright)\s*(19|20)\d\d\b", "spdx-license-identifier:")
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 COUNTS = (
@@ -57,8 +60,9 @@ class QualityRules:
     max_outcries_per_word: float = 0.3
     # A line is a menu if it has two separators or more, and no more words than this for each entry.
     menu_entry_words: int = 3
-    # A longer line that has a boilerplate phrase is prose about the subject.
+    # A line with more words, or of which stock phrases make up less, is prose about the subject.
     notice_words: int = 30
+    min_phrase_share: float = 0.4
     navigation_labels: tuple[str, ...] = NAVIGATION_LABELS
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
 
@@ -69,11 +73,12 @@ def assess(rules: QualityRules = QualityRules()) -> Column:
     Lines end at a line feed. Blank ones stay, and any other is removed for the first rule that it breaks:
 
     - navigation: it is a menu, a breadcrumb trail or a lone link label;
-    - boilerplate: it is a short notice with a stock phrase, or equals an earlier line of the document;
+    - boilerplate: it is short and has the sign of a notice or is largely stock phrases, or it equals an earlier line;
     - punctuation: no sentence ends in it, or it is thick with symbols or outcries.
 
-    `base_failed` says that the text as given is too short or too repetitive. A document is `kept` unless that holds
-    or it loses too much. A null or empty text has no words and fails.
+    `base_failed` says that the text as given is too short or too repetitive. A document is `kept` unless that holds,
+    or it loses too much, or too few words remain. A null or empty text has no words and fails. A text is taken whole,
+    and needs about thirty times its size in a worker's memory.
     """
     counts = ", ".join(f"{name} bigint" for name in COUNTS)
     returns = f"{counts}, lost_share double, base_failed boolean, kept boolean, clean_text string"
@@ -81,7 +86,10 @@ def assess(rules: QualityRules = QualityRules()) -> Column:
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `assess` keeps, with all their columns and the cleaned text. Repeated rows are judged alike."""
+    """The rows that `assess` keeps, with the cleaned text and all their other columns, whatever those are called.
+
+    Repeated rows are judged alike, and an empty table gives no rows.
+    """
     verdict = spare_name(docs, "verdict")
     kept = docs.withColumn(verdict, assess(rules)).where(F.col(verdict).kept)
     return with_new_text(kept, F.col(verdict).clean_text).drop(verdict)
@@ -115,7 +123,8 @@ def _assess(texts: pa.Array, rules: QualityRules) -> pa.Array:
     result["lost_share"] = per_text(line_chars * removed) / np.maximum(result["word_chars"], 1)
     too_repetitive = 100 * result["n_repeat_words"] > rules.max_repeat_percent * result["n_words"]
     result["base_failed"] = (result["n_words"] < rules.min_words) | too_repetitive
-    result["kept"] = ~result["base_failed"] & (result["lost_share"] <= rules.max_lost_share)
+    is_enough = (result["lost_share"] <= rules.max_lost_share) & (per_text(line_words * ~removed) >= rules.min_words)
+    result["kept"] = ~result["base_failed"] & is_enough
     staying = pa.ListArray.from_arrays(offsets_of(per_text(~removed)), lines.filter(~removed))
     result["clean_text"] = pc.binary_join(staying, "\n")
     return pa.StructArray.from_arrays(list(result.values()), list(result))
@@ -137,13 +146,21 @@ def _broken_rules(
     separators = count(MENU_SEPARATOR)
     is_menu = (separators >= 2) & (words - separators <= rules.menu_entry_words * (separators + 1))
     is_label = has(*rules.navigation_labels, form=r"^[^\pL\pN]*(?:{})[^\pL\pN]*$")
-    is_notice = has(*rules.boilerplate_phrases) & (words <= rules.notice_words)
+    is_notice = has(*NOTICE_SIGNS, *rules.boilerplate_phrases) & (words <= rules.notice_words)
+    is_notice[is_notice] = _are_notices(lines.filter(is_notice), rules)
     has_sentence = has(rf"{SENTENCE_END}(?:\s|$)", "[。！？]")
     outcries = count("[!?]{2,}")
     is_noisy = (symbols > rules.max_symbols_per_word * words) | (outcries > rules.max_outcries_per_word * words)
     return is_menu | is_label, is_notice | repeated, ~has_sentence | is_noisy
 
 
+def _are_notices(lines: pa.Array, rules: QualityRules) -> np.ndarray:
+    rest = pc.replace_substring_regex(lines, f"(?i){'|'.join(rules.boilerplate_phrases)}", "")
+    lengths, rest_lengths = (pc.utf8_length(part).to_numpy() for part in (lines, rest))
+    has_sign = flags(pc.match_substring_regex(lines, "|".join(NOTICE_SIGNS), ignore_case=True))
+    return has_sign | (lengths - rest_lengths >= rules.min_phrase_share * lengths)
+
+
 def _codes(values: pa.Array) -> np.ndarray:
     """Numbers below `len(values)` that are equal exactly where the values are."""
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter
 
-from basketloom.llm import queries
+from basketloom.llm import line_quality, queries
 from basketloom.llm.line_quality import LINE_RULES, QualityRules, assess, clean_documents
 from tests.llm.corpus import assert_keeps_columns, data_with, documents, odd_corpus, prose, words_of
 from tests.support import assert_same_rows, data_folder, rows_of
@@ -15,6 +17,9 @@ FAILING_LINES = {
     "« Previous page": "navigation",
     "© 2020 Example. All Rights Reserved.": "boilerplate",
     "This site uses cookies.": "boilerplate",
+    "Alle Rechte vorbehalten.": "boilerplate",
+    "(c) 2021 ООО Пример. Все права защищены.": "boilerplate",
+    "Licensed under the Apache License, Version 2.0.": "boilerplate",
     "A heading without an end": "punctuation",
     "Buy$$$ cheap### pills*** now.": "punctuation",
     "BEST!! DEAL!! EVER!!": "punctuation",
@@ -26,6 +31,8 @@ PASSING_LINES = (
     "It ended. Then the text was cut of",
     "これは文です。それから",
     "The pipe in a | b means that either of the two may follow, while in a | b | c there are three choices to make.",
+    "Doctors are licensed under state law.",
+    "Her grandmother would use cookies for the crust.",
     "What a wonderful day it has been for all of us!!",
     f"{prose(5, 29)} That is why we changed our privacy policy.",
 )
@@ -41,6 +48,35 @@ def plain_counts(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def plain_verdict(text: str | None) -> tuple[bool, str]:
+    def fails(line: str) -> bool:
+        words, separators = len(words_of(line)), len(re.findall(line_quality.MENU_SEPARATOR, line, re.ASCII))
+        phrases = re.finditer("|".join(line_quality.BOILERPLATE_PHRASES), line.lower())
+        is_stock = sum(len(phrase[0]) for phrase in phrases) >= 0.4 * len(line)
+        broken = [
+            separators >= 2 and words - separators <= 3 * (separators + 1),
+            re.fullmatch(rf"[\W_]*({'|'.join(line_quality.NAVIGATION_LABELS)})[\W_]*", line.lower()),
+            words <= 30 and (is_stock or re.search("|".join(line_quality.NOTICE_SIGNS), line.lower())),
+            not re.search(rf"{line_quality.SENTENCE_END}(\s|$)|[。！？]", line, re.ASCII),
+            sum(map(line.count, "#*$%&|<>")) > 0.5 * words or len(re.findall("[!?]{2,}", line)) > 0.3 * words,
+        ]
+        return any(broken)
+
+    lines = (text or "").split("\n")
+    staying = [line for at, line in enumerate(lines) if not words_of(line) or not (fails(line) or line in lines[:at])]
+    left, (_, chars, *_, base_failed) = words_of("\n".join(staying)), plain_counts(text)
+    return not base_failed and len(left) >= 50 and 2 * sum(map(len, left)) >= chars, "\n".join(staying)
+
+
+def test_verdicts_and_cleaned_texts_equal_a_plain_version(spark):
+    draw = random.Random(1)
+    lines = [*FAILING_LINES, *PASSING_LINES, *(prose(seed, 10) for seed in range(15))]
+    docs = odd_corpus(300) + [(key, "\n".join(draw.choices(lines, k=draw.randrange(30)))) for key in range(100, 400)]
+    judged = documents(spark, docs).select("doc_id", assess().alias("verdict"))
+    expected = [(key, *plain_verdict(text)) for key, text in docs]
+    assert_same_rows(judged.select("doc_id", "verdict.kept", "verdict.clean_text"), expected)
+
+
 def test_counts_of_odd_documents(spark, tmp_path, no_documents):
     unique = [f"w{number}" for number in range(45)]
     at_the_limits = [unique + unique[:15], unique[:44] + unique[:15], unique + ["a"] * 4, unique + list("abcde")]

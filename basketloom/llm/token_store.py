@@ -20,8 +20,10 @@ from basketloom.llm.tokenizing import TOKENIZER_BLOCK_BYTES, encode_documents, s
 from basketloom.llm.workers import Batches, map_batches, text_blocks, whole_text
 from basketloom.sources.storage import Folder
 
-# About so many ids are unpacked at once when reading.
-READ_IDS = 2**20
+# A shard is made of about so many bytes of text, or of fewer if cores would otherwise be idle.
+SHARD_BYTES = 2**25
+# About so many ids are read by one task, and about so many are unpacked at once.
+TASK_IDS, READ_IDS = 2**24, 2**20
 
 
 def write_token_store(
@@ -31,12 +33,14 @@ def write_token_store(
     end_id: int = 0,
     layout: PlaneLayout = PlaneLayout(),
     level: int = 1,
+    shard_bytes: int = SHARD_BYTES,
 ) -> None:
     """Encode every text, append `end_id`, and store the ids in ascending order of `doc_id` in a new folder.
 
     A null or empty text is stored as the end id alone. Null ids come first, and rows that share an id are all
     stored, ordered by a hash of their text. Further columns are ignored. No documents give a store without shards.
-    The texts are shuffled once, by ranges, and each range becomes a shard, compressed at Zstandard's `level`.
+    The texts are shuffled once, by ranges, and each range becomes a shard, compressed at Zstandard's `level`. A text
+    is encoded whole, and needs about fifty times its size in a worker's memory.
     """
     folder = new_folder(docs.sparkSession, path)
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
@@ -55,23 +59,29 @@ def write_token_store(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    (size,) = docs.select(F.sum(F.octet_length("text"))).first()
+    n_shards = max((size or 0) // shard_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    in_order = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     shards = map_batches(in_order, write_shard, "shard string, n_documents bigint, n_ids bigint")
     start = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
     shards.withColumn("start", start).write.parquet(f"{folder}/manifest")
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored document: `doc_id`, `start` (the ids of all documents before it), `n_tokens` and `ids`."""
+def read_documents(spark: SparkSession, path: str, task_ids: int = TASK_IDS) -> DataFrame:
+    """Every stored document: `doc_id`, `start` (the ids of all documents before it), `n_tokens` and `ids`.
+
+    A large shard is shared among tasks, each of which reads only its own chunks by the chunk index.
+    """
     folder = Folder(spark, path).address()
 
     def read(batches: Batches) -> Batches:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(f"{folder}/shards/{entry['shard']}") as file:
-                yield from _documents(ShardReader(file), entry["start"])
+                yield from _documents(ShardReader(file), entry["start"], entry["first"], entry["first"] + task_ids)
 
-    shards = _task_per_shard(spark.read.parquet(f"{folder}/manifest"))
-    return map_batches(shards, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    manifest = spark.read.parquet(f"{folder}/manifest")
+    parts = _task_per_row(manifest.withColumn("first", F.expr(f"explode(sequence(0L, n_ids - 1, {task_ids}))")))
+    return map_batches(parts, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def read_id_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -87,18 +97,20 @@ def read_id_range(spark: SparkSession, path: str, start: int, stop: int) -> Data
                     yield pa.record_batch({"start": [entry["start"] + low], "ids": [shard.ids(low, high).tobytes()]})
 
     touched = (F.col("start") < stop) & (F.col("start") + F.col("n_ids") > start)
-    shards = _task_per_shard(spark.read.parquet(f"{folder}/manifest").where(touched))
+    shards = _task_per_row(spark.read.parquet(f"{folder}/manifest").where(touched))
     return map_batches(shards, read, "start bigint, ids binary")
 
 
-def _task_per_shard(manifest: DataFrame) -> DataFrame:
+def _task_per_row(manifest: DataFrame) -> DataFrame:
     return manifest.repartition(max(manifest.count(), 1))
 
 
-def _documents(shard: ShardReader, shard_start: int) -> Batches:
+def _documents(shard: ShardReader, shard_start: int, low: int, high: int) -> Batches:
+    """The documents that start from `low` on and before `high` among the shard's ids."""
     offsets = offsets_of(shard.documents["n_tokens"])
-    firsts = np.flatnonzero(np.diff(offsets[:-1] // READ_IDS, prepend=-1))
-    for first, stop in pairwise([*firsts, len(shard.documents)]):
+    earliest, end = np.searchsorted(offsets[:-1], [low, high])
+    firsts = earliest + np.flatnonzero(np.diff(offsets[earliest:end] // READ_IDS, prepend=-1))
+    for first, stop in pairwise([*firsts, end]):
         documents, bounds = shard.documents[first:stop], offsets[first : stop + 1]
         columns = {
             "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),

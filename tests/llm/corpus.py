@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from basketloom.llm.workers import BLOCK_BYTES
 from basketloom.sources.tables import small_table
 
 Doc = tuple[int | None, str | None]
@@ -26,6 +27,8 @@ ODD_TEXTS = (
     "it's we'll I'M 'd 12 3.5e7 x\n\n y  z   ", "日本語のテキスト。🙂🙂 \ufeff end", "a  <|endoftext|> b<|endoftext|><|endoftext",
     "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa" * 40,
 )
+# Longer than any block of texts, and without a repeated word.
+LONG_TEXT = "\n".join(f"Line{number} says{number} this{number}." for number in range(BLOCK_BYTES // 16))
 
 
 def prose(seed: int, words: int = 120) -> str:

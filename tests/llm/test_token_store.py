@@ -14,7 +14,7 @@ from basketloom.llm import queries
 from basketloom.llm.plane_files import PlaneLayout, ShardReader, ShardWriter
 from basketloom.llm.task_files import whole_file
 from basketloom.llm.token_store import read_documents, read_id_range, write_token_store
-from tests.llm.corpus import as_bytes, documents, ids_of, odd_corpus, prose
+from tests.llm.corpus import LONG_TEXT, as_bytes, documents, ids_of, odd_corpus, prose
 from tests.support import assert_same_rows, session_settings
 
 
@@ -78,6 +78,14 @@ def test_a_store_of_many_shards_reads_as_one_stream(spark, tmp_path):
         write_token_store(documents(spark, docs), path)
 
 
+def test_shards_follow_the_size_of_the_texts_and_tasks_share_a_large_one(spark, tmp_path):
+    docs = [*((key, prose(key)) for key in range(60)), (60, LONG_TEXT), (61, None)]
+    write_token_store(documents(spark, docs), str(tmp_path), shard_bytes=len(LONG_TEXT) // 20)
+    stored = read_documents(spark, str(tmp_path), task_ids=200_000)
+    assert stored.rdd.getNumPartitions() > spark.read.parquet(f"{tmp_path}/manifest").count() >= 20
+    assert_same_rows(stored.select("doc_id", "ids"), [(key, as_bytes([*ids_of(text), 0])) for key, text in docs])
+
+
 def test_a_failed_attempt_leaves_no_visible_file_and_a_repeat_replaces_its_own(tmp_path):
     address = f"file:{tmp_path}/part"
     with pytest.raises(RuntimeError), whole_file(address) as stream:

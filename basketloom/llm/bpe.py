@@ -31,6 +31,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, round_trip:
     The ids are those of the `tokenizers` library without special tokens added; one that is spelled out in a text
     gets its id. A null or empty text has no ids. Rows with null or repeated ids are encoded like any other, further
     columns are ignored, and nothing is shuffled. Raises `ValueError` for a tokenizer that is not a byte-level BPE.
+    An empty table gives no rows. A text is encoded whole, and needs about a hundred times its size in a worker's
+    memory.
     """
     definition = _shared_definition(docs, tokenizer_file)
 

@@ -10,29 +10,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from basketloom.llm import quality_model
 from basketloom.llm.bpe import decode_ids, encode_texts
 from basketloom.llm.captures import assemble_captures
 from basketloom.llm.context_mixing import MixingModel
+from basketloom.llm.lexical_search import SignatureIndex
 from basketloom.llm.line_quality import clean_documents
 from basketloom.llm.packing import SEQUENCE_TOKENS, cut_pieces, join_sequences, pack_pieces
-from basketloom.llm.pivot_search import PivotIndex, quantize
+from basketloom.llm.pivot_search import PivotIndex
 from basketloom.llm.plane_files import PlaneLayout
+from basketloom.llm.product_codes import PARTS, Codebooks
 from basketloom.llm.secret_scan import redact_secrets
 from basketloom.llm.simhash import MAX_DISTANCE, drop_near_duplicates
 from basketloom.llm.token_store import write_token_store
 from basketloom.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic
+from basketloom.llm.vectors import quantize
 from basketloom.llm.warc import read_records, write_archives
 from basketloom.session import start_session
+from basketloom.sources.storage import stage
 
 Arguments = argparse.Namespace
 
 _OPTIONS = {
     "source": {"required": True},
     "target": {"required": True},
-    "labels": {"required": True, "help": "Parquet table of doc_id and toxic"},
+    "labels": {"required": True, "help": "Parquet table of doc_id and toxic, or quality"},
     "training": {"required": True, "help": "Parquet table of the documents to learn from"},
-    "queries": {"required": True, "help": "Parquet table of the embeddings to search for"},
+    "queries": {"required": True, "help": "Parquet table of the embeddings or items to search for"},
     "threshold": {"type": float, "default": THRESHOLD},
+    "min-quality": {"type": float, "default": quality_model.THRESHOLD},
+    "parts": {"type": int, "default": PARTS, "help": "bytes in each code"},
+    "scale": {"type": float, "default": 1024, "help": "what components are multiplied by before rounding"},
     "max-distance": {"type": int, "default": MAX_DISTANCE, "help": "most differing bits of linked fingerprints"},
     "top": {"type": int, "default": 5},
     "tokenizer": {"help": "a tokenizer's JSON file; by default byte_bpe_50k.json in $TOKENIZER_DIR"},
@@ -65,6 +73,13 @@ def detox(spark: SparkSession, args: Arguments) -> None:
     drop_toxic(docs, model, args.threshold).write.parquet(args.target)
 
 
+def select(spark: SparkSession, args: Arguments) -> None:
+    """Learn quality from the labelled documents, and keep all that score well enough."""
+    docs = spark.read.parquet(args.source)
+    model = quality_model.QualityModel.learn(docs, spark.read.parquet(args.labels))
+    quality_model.drop_poor(docs, model, args.min_quality).write.parquet(args.target)
+
+
 def deduplicate(spark: SparkSession, args: Arguments) -> None:
     """Keep one document of each group of near duplicates."""
     drop_near_duplicates(spark.read.parquet(args.source), max_distance=args.max_distance).write.parquet(args.target)
@@ -87,6 +102,20 @@ def search(spark: SparkSession, args: Arguments) -> None:
     index.search(quantize(spark.read.parquet(args.queries)), args.top).write.parquet(args.target)
 
 
+def rank(spark: SparkSession, args: Arguments) -> None:
+    """Find the documents with the highest BM25 score for the text of each item."""
+    index = SignatureIndex.build(spark.read.parquet(args.source))
+    index.search(spark.read.parquet(args.queries), args.top).write.parquet(args.target)
+
+
+def compress(spark: SparkSession, args: Arguments) -> None:
+    """Write embeddings as short `codes`, beside the `codebooks` that explain them."""
+    vectors = stage(quantize(spark.read.parquet(args.source), args.scale), "vectors").rows
+    books = Codebooks.learn(vectors, args.parts)
+    books.encode(vectors).write.parquet(f"{args.target}/codes")
+    books.as_table(spark).write.parquet(f"{args.target}/codebooks")
+
+
 def encode(spark: SparkSession, args: Arguments) -> None:
     """Turn texts into token ids."""
     encode_texts(spark.read.parquet(args.source), args.tokenizer).write.parquet(args.target)
@@ -114,10 +143,13 @@ _JOBS = {
     captures: [],
     clean: [],
     detox: ["labels", "threshold"],
+    select: ["labels", "min-quality"],
     deduplicate: ["max-distance"],
     redact: [],
     score: ["training"],
     search: ["queries", "top"],
+    rank: ["queries", "top"],
+    compress: ["parts", "scale"],
     encode: ["tokenizer"],
     decode: ["tokenizer"],
     store: ["tokenizer", "end-id", "id-bits", "plane-bits"],

@@ -55,7 +55,8 @@ def nearest_entries(points: np.ndarray, entries: np.ndarray, step: int = STEP_EN
         gaps = np.maximum(np.maximum(lowest[number] - sums[rows], sums[rows] - highest[number]), 0)
         rows = rows[(found.indexes[rows] < 0) | (gaps * gaps <= width * found.distances[rows])]
         strip = entries[strips[number]]
-        found.offer(rows, strips[number], norms[rows, None] - 2 * (points[rows] @ strip.T) + (strip * strip).sum(axis=1))
+        distances = norms[rows, None] - 2 * (points[rows] @ strip.T) + (strip * strip).sum(axis=1)
+        found.offer(rows, strips[number], distances)
         return rows
 
     homes = np.searchsorted(highest[:-1], sums)

@@ -125,7 +125,7 @@ class Network:
         return float(np.logaddexp(0, self.read(bags).logits * (1 - 2 * labels)).mean())
 
     def gradients(self, bags: Bags, labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-        """The slope of the `loss` for each layer, then the slots of the bags' words, and the slope of each's embedding."""
+        """The slopes of the `loss` by layer, the slots of the bags' words, and the slopes of their embeddings."""
         layers, seen = self.layers, self.read(bags)
         by_logit = (seen.probabilities - labels) / len(labels)
         share = by_logit.repeat(bags.sizes) * seen.weights

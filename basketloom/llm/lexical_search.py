@@ -54,7 +54,7 @@ _SCORES = "query bigint, doc_id bigint, score bigint"
 
 @dataclass(frozen=True)
 class SignatureIndex:
-    """The `docs`, the stored `shards` of their signatures, and partial counts `df` of the documents with each `term`."""
+    """The `docs`, the stored `shards` of their signatures, and partial counts `df` of those with each `term`."""
 
     docs: DataFrame
     shards: DataFrame
@@ -122,7 +122,8 @@ class SignatureIndex:
         floors, known = np.ones(len(block.numbers), np.int64), last.select("query", "score").toArrow()
         floors[np.searchsorted(block.numbers, known["query"].to_numpy())] = known["score"].to_numpy()
         reaching = partial(_reaching_floors, shared=shared, floors=floors)
-        ranked = stage(self._best(map_batches(self.shards, reaching, "key bigint, places array<int>"), shared, k), "ranks")
+        candidates = map_batches(self.shards, reaching, "key bigint, places array<int>")
+        ranked = stage(self._best(candidates, shared, k), "ranks")
         shared.destroy()
         return ranked.rows
 
@@ -201,4 +202,5 @@ def _exact_scores(batches: Batches, shared: Broadcast[QueryBlock]) -> Batches:
     for block in text_blocks(batches):
         docs, places = pc.list_parent_indices(block["places"]).to_numpy(), block["places"].flatten().to_numpy()
         scores = shared.value.scores(block["text"], docs, places)
-        yield pa.record_batch([shared.value.numbers[places], block["doc_id"].take(docs), scores], ["query", "doc_id", "score"])
+        pairs = {"query": shared.value.numbers[places], "doc_id": block["doc_id"].take(docs)}
+        yield pa.record_batch(pairs | {"score": scores})

@@ -27,6 +27,7 @@ def cut_pieces(
 
     Only a document of more than `capacity` ids has several pieces; all but its first are full. A null or empty text
     is one piece that holds the end id. Rows with null or repeated ids each count, and further columns are ignored.
+    An empty table gives no pieces. A text is encoded whole, and needs about fifty times its size in a worker's memory.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
@@ -55,7 +56,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     Only `length` is read; other columns are carried along, but for earlier ones with the two new names. Rows are
     dealt at random into groups of about `group_pieces`, whatever their ids, so every group has the corpus's mix of
     lengths, and each group is packed by `bin_search`. Repeated rows are each placed. A row whose length is null or
-    not from 1 to `capacity` has no place: both new columns are null.
+    not from 1 to `capacity` has no place: both new columns are null. An empty table gives no rows.
     """
     carried = pieces.drop("sequence_id", "offset")
     # The stored row number keeps the groups and their order the same when a task is run again.

@@ -46,8 +46,8 @@ class Codebooks:
 
         The codebooks start as the parts of the vectors with the smallest ids; null ids come last, and equal ids go by
         their vectors. Fewer rows than `entries` give as many entries, and no rows give none. A pass moves each entry to
-        the mean of its parts, rounded down, and leaves an unused entry alone. Repeated rows each count. Vectors count as
-        padded with zeros to the longest one, and further to a multiple of `parts`.
+        the mean of its parts, rounded down, and leaves an unused entry alone. Repeated rows each count. Vectors count
+        as padded with zeros to the longest one, and further to a multiple of `parts`.
         """
         if parts < 1 or not 1 <= entries <= 256:
             raise ValueError("a code has at least one part, and each part has from 1 to 256 entries")
@@ -63,7 +63,7 @@ class Codebooks:
     @classmethod
     def from_table(cls, table: DataFrame) -> Codebooks:
         """The codebooks that `as_table` describes."""
-        rows = table.select("part", "entry", "components").toArrow().sort_by([("part", "ascending"), ("entry", "ascending")])
+        rows = table.toArrow().sort_by([("part", "ascending"), ("entry", "ascending")])
         flat, parts = as_matrix(rows["components"].combine_chunks()), len(rows["part"].unique()) or PARTS
         return cls(flat.reshape(parts, len(flat) // parts, flat.shape[1]))
 
@@ -89,7 +89,7 @@ class Codebooks:
                 codes = np.column_stack([nearest.indexes for nearest in found]).astype(np.uint8)
                 errors = sum(as_bigints(nearest.distances, "an error").astype(object) for nearest in found)
                 code = cut_bytes(codes.ravel(), np.arange(len(codes) + 1) * len(found))
-                yield pa.record_batch({"code": code, "error": as_bigints(errors, "an error"), "carried": block["carried"]})
+                yield pa.record_batch([code, as_bigints(errors, "an error"), block["carried"]], schema.names)
 
         rows = vectors.select(F.struct(*carried or ["vec_id"]).alias("carried"), "vector")
         schema = StructType.fromDDL("code binary, error bigint").add(rows.schema["carried"])
@@ -105,7 +105,8 @@ class Codebooks:
         return F.concat(*map(entry, range(len(self.entries))))
 
     def _refined(self, vectors: DataFrame) -> Codebooks:
-        partial = map_batches(vectors.select("vector"), self._totals, "cell bigint, total decimal(38,0), members bigint")
+        schema = "cell bigint, total decimal(38,0), members bigint"
+        partial = map_batches(vectors.select("vector"), self._totals, schema)
         summed = partial.groupBy("cell").agg(F.sum("total").alias("total"), F.sum("members").alias("members"))
         means = summed.selectExpr("cell", "(total - pmod(total, members)) DIV members AS mean").toArrow()
         entries = self.entries.copy()

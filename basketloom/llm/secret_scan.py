@@ -65,6 +65,7 @@ def find_secrets(
     Matches are leftmost and do not overlap within a rule; those of different rules may. They are ordered by start,
     then by rule, and count code points from 0, the end exclusive. A null or empty text has none. Rows with null or
     repeated ids are each scanned on their own. Pass the stored `build_index` of these rows to try new rules on it.
+    An empty table gives no rows. A text is scanned whole, and needs about twenty times its size in a task's memory.
     """
     index = stage(build_index(docs), "trigrams").rows if index is None else index
     candidate = spare_name(docs, "candidate")

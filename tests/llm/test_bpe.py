@@ -20,7 +20,7 @@ from basketloom.llm.merge_trees import FOREST_MIN_WORDS, Merges, merge_words
 from basketloom.llm.ragged import offsets_of
 from basketloom.llm.tokenizing import ChunkCache, library_encoder
 from basketloom.sources.tables import small_table
-from tests.llm.corpus import as_bytes, documents, ids_of, odd_corpus, prose, tokenizer, tokenizer_file
+from tests.llm.corpus import LONG_TEXT, as_bytes, documents, ids_of, odd_corpus, prose, tokenizer, tokenizer_file
 from tests.support import assert_same_rows, rows_of
 
 DEFINITION = Path(tokenizer_file()).read_text(encoding="utf-8")
@@ -92,3 +92,8 @@ def test_decoding_ids_that_no_text_gives(spark):
     decoded = decode_ids(small_table(spark, [*rows, (9, None)], "doc_id bigint, ids binary"))
     expected = [tokenizer().decode(ids, skip_special_tokens=False) for ids in lists]
     assert rows_of(decoded) == [*enumerate(expected), (9, "")]
+
+
+def test_a_text_longer_than_a_block_is_encoded_whole(spark):
+    row = encode_texts(documents(spark, [(1, LONG_TEXT)]), round_trip=True).first()
+    assert (row.ids, row.decoded) == (as_bytes(ids_of(LONG_TEXT)), LONG_TEXT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from basketloom.llm.cli import main
+from basketloom.llm.product_codes import Codebooks
 from basketloom.llm.token_store import read_documents
 from basketloom.sources.tables import small_table
 from tests.llm.corpus import as_bytes, data_with, documents, ids_of, prose
@@ -43,3 +44,17 @@ def test_pages_and_embeddings(spark, tmp_path):
     assert rows_of(spark.read.parquet(run("captures", "archive")), "response.payload") == [(b"<p>",)]
     found = run("search", "embeddings", "--queries", f"{tmp_path}/embeddings.parquet", "--top", "1")
     assert rows_of(spark.read.parquet(found), "query_id", "vec_id") == [(1, 2), (2, 1), (3, 1)]
+    folder = run("compress", "embeddings", "--parts", "1")
+    codes, books = (spark.read.parquet(f"{folder}/{name}") for name in ("codes", "codebooks"))
+    decoded = codes.select("vec_id", Codebooks.from_table(books).decode())
+    assert rows_of(decoded) == [(1, [1024]), (2, [512]), (3, [256])]
+
+
+def test_selecting_and_ranking_documents(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1)), (2, "BUY!! NOW!! " * 30), (3, prose(3))])
+    marks = small_table(spark, [(1, 1), (2, 0)], "doc_id bigint, quality int")
+    items = small_table(spark, [(7, f"buy {prose(3, 30)}")], "item_id bigint, text string")
+    run = runner(data_with(tmp_path, documents=docs, labels=marks, items=items))
+    run("select", "documents", "--labels", f"{tmp_path}/labels.parquet")
+    ranked = run("rank", "select", "--queries", f"{tmp_path}/items.parquet")
+    assert rows_of(spark.read.parquet(ranked), "rank", "doc_id") == [(1, 3), (2, 1)]

@@ -98,7 +98,8 @@ def test_supplied_documents_match_sql_so_recall_is_one(spark):
 
 
 def test_bounds_hold_and_exclude_most_documents():
-    texts, asked = ([row["text"] for row in source_rows(data_folder("sf0.01"), name)] for name in ("documents", "benchmark"))
+    tables = (source_rows(data_folder("sf0.01"), name) for name in ("documents", "benchmark"))
+    texts, asked = ([row["text"] for row in rows] for rows in tables)
     plain, writer = PlainRanking(list(enumerate(texts))), ShardWriter()
     postings = [
         {"query": number, "term": term, "weight": weight}

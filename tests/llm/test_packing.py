@@ -52,6 +52,19 @@ def test_the_search_beats_best_fit_and_ends_where_no_swap_helps():
         assert not any(0 < size - out <= 100 - sum(taker) for size in giver for out in given)
 
 
+def test_small_cases_nearly_always_reach_the_exhaustive_optimum():
+    def fewest_bins(sizes: list[int], fills: tuple[int, ...] = ()) -> int:
+        if not sizes:
+            return len(fills)
+        choices = {(*fills[:at], fill + sizes[0], *fills[at + 1 :]) for at, fill in enumerate((*fills, 0))}
+        return min(fewest_bins(sizes[1:], choice) for choice in choices if max(choice) <= 100)
+
+    draw = random.Random(2)
+    cases = [[draw.randint(20, 60) for _ in range(8)] for _ in range(200)]
+    excess = [len(pack(sizes, 100)) - fewest_bins(sizes) for sizes in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 10
+
+
 def test_odd_documents_are_cut_with_the_short_piece_first(spark, odd_documents, no_documents):
     expected = []
     for key, text in odd_corpus():

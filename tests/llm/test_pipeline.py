@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from basketloom.sources.tables import small_table
-from tests.llm.corpus import as_bytes, assert_keeps_columns, data_with, documents, ids_of, odd_corpus, prose
+from tests.llm.corpus import LONG_TEXT, as_bytes, assert_keeps_columns, data_with, documents, ids_of, odd_corpus, prose
 from tests.support import assert_same_rows
 
 CLEAN = [(key, prose(key, 300)) for key in range(120)]
@@ -40,5 +40,26 @@ def test_a_stage_takes_odd_rows_and_gives_back_their_columns(spark, tmp_path, na
     assert {prose(seed) for seed in range(30)} <= {row.text for row in result.collect()}
 
 
+def test_the_last_stage_packs_every_token_of_odd_rows_and_of_a_text_longer_than_a_block(spark):
+    docs = [*odd_corpus(), (77, LONG_TEXT)]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, docs), "").toPandas()
+    assert packed.length.sum() == sum(len(ids_of(text)) + 1 for _, text in docs)
+    assert b"".join(packed[packed.doc_id == 77].sort_values("piece").ids) == as_bytes([*ids_of(LONG_TEXT), 0])
+
+
+def test_the_end_of_a_text_longer_than_a_block_counts_in_every_stage(spark, tmp_path):
+    data, stages = data_of(spark, tmp_path, CLEAN + RUDE), dict(corpus_pipeline.STAGES)
+
+    def after(name: str, *texts: str) -> list[str]:
+        kept = stages[name](spark, documents(spark, list(enumerate(texts))), data)
+        return [row.text.replace(LONG_TEXT, "…") for row in kept.orderBy("doc_id").collect()]
+
+    assert after("quality_rules", f"{LONG_TEXT}\nAll rights reserved.") == ["…"]
+    assert after("toxicity", f"{LONG_TEXT} You grumkin.", f"{LONG_TEXT} Bye.") == ["… Bye."]
+    assert after("secret_scan", f"{LONG_TEXT} token=made-up-for-test") == ["… [SECRET]"]
+    endings = ["", " Bye.", " ha" * 100_000]
+    assert after("simhash_near_dedup", *(LONG_TEXT + ending for ending in endings)) == ["…", f"…{endings[2]}"]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_of(spark, tmp_path, [])).collect() == []

@@ -1,4 +1,4 @@
-"""The quality classifier against a plain version, numerical slopes and held-out labels. All small corpora are made up."""
+"""The quality classifier against a plain version, numerical slopes and held-out labels. The spam is made up."""
 
 from __future__ import annotations
 
@@ -44,8 +44,9 @@ def plain_passages(text: str | None) -> list[tuple[list[float], list[int]]]:
     words, count = [word[0].lower().strip(string.punctuation.encode()) for word in found], max(-(-len(found) // 64), 1)
     firsts = [number * len(words) // count for number in range(count + 1)]
     cuts, first_seen = [0, *(found[first].start() for first in firsts[1:-1]), len(data)], {}
-    echoes = [end > 1 and first_seen.setdefault(tuple(words[end - 2 : end + 1]), end) < end for end in range(len(words))]
-    kinds = [b" ", b"\n", b"\t\v\f\r", b"a-z", b"A-Z", b"0-9", *(re.escape(mark).encode() for mark in string.punctuation)]
+    echoes = [at > 1 and first_seen.setdefault(tuple(words[at - 2 : at + 1]), at) < at for at in range(len(words))]
+    marks = (re.escape(mark).encode() for mark in string.punctuation)
+    kinds = [b" ", b"\n", b"\t\v\f\r", b"a-z", b"A-Z", b"0-9", *marks]
     kinds += [b"\x80-\xbf", b"\xc0-\xdf", b"\xe0-\xff", b"\x00-\x08\x0e-\x1f\x7f"]
     passages = []
     for first, stop, start, end in zip(firsts, firsts[1:], cuts, cuts[1:]):
@@ -53,7 +54,8 @@ def plain_passages(text: str | None) -> list[tuple[list[float], list[int]]]:
         lengths = [bisect_left((1, 2, 3, 5, 7, 10, 15, 25), len(word[0])) for word in found[first:stop]]
         counts = [*map(lengths.count, range(9)), stop - first - len(set(words[first:stop])), sum(echoes[first:stop])]
         shares += [*(number / max(stop - first, 1) for number in counts), (stop - first) / 64]
-        passages.append((np.sqrt(shares).astype(np.float16), [xxh64_intdigest(word) % 2**16 for word in words[first:stop]]))
+        slots = [xxh64_intdigest(word) % 2**16 for word in words[first:stop]]
+        passages.append((np.sqrt(shares).astype(np.float16), slots))
     return passages
 
 

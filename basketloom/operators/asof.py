@@ -31,7 +31,8 @@ def with_next_time(
     """Add the column `target_time`: the earliest one among the targets with the row's keys that is not before `time`.
 
     It is null if there is none, if it is more than `within` later, or if the row has no time. Times are local ones, and
-    null keys are equal. Joining on the keys and the new column completes a forward as-of join. Both sides are read twice.
+    null keys are equal. Joining on the keys and the new column completes a forward as-of join. Both sides are read
+    twice.
     """
     place = [*keys, "_slot"]
     asking = rows.withColumns({"_at": F.col(time), "_asks": F.lit(True)})

@@ -76,7 +76,8 @@ def _pairs_by_blocks(numbered: DataFrame, ranked: Staged, unpaired: int, block_i
     tasks = max(block_pairs // TASK_BLOCK_PAIRS, numbered.sparkSession.sparkContext.defaultParallelism)
 
     dealt = numbered.join(baskets, "basket").withColumn("block", F.pmod(F.xxhash64("number"), "blocks"))
-    blocks = _sorted_lists(dealt, "basket", "blocks", "block").withColumn("mate", F.expr("explode(sequence(0, blocks - 1))"))
+    blocks = _sorted_lists(dealt, "basket", "blocks", "block")
+    blocks = blocks.withColumn("mate", F.expr("explode(sequence(0, blocks - 1))"))
     sides = blocks.selectExpr("basket", "least(block, mate) AS first", "greatest(block, mate) AS second", "numbers")
     meeting = ["basket", "first", "second"]
     met = sides.repartition(tasks, *meeting).groupBy(*meeting).agg(F.collect_list("numbers").alias("sides"))
@@ -84,4 +85,5 @@ def _pairs_by_blocks(numbered: DataFrame, ranked: Staged, unpaired: int, block_i
     # A block that meets itself is there once, and each of its pairs has to come once too.
     ones = met.where("first = second OR size(sides) = 2").selectExpr("*", "explode(sides[0]) AS one")
     both = ones.selectExpr("first = second AS is_alone", "one", "explode(element_at(sides, -1)) AS other")
-    return both.where("one < other OR NOT is_alone").selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
+    once = both.where("one < other OR NOT is_alone")
+    return once.selectExpr("least(one, other) AS low", "greatest(one, other) AS high")

@@ -50,7 +50,8 @@ def sessionize(events: DataFrame, keys: Sequence[str], gap: timedelta, steps: in
     # One id may come with several times, so the ids cannot be counted slot by slot.
     members = marks.join(slots.select("slot", *session), ["owner", "slot"])
     counts = keyed_lookup(members, session, F.count_distinct("event_id").alias("event_count"))
-    return summaries.join(counts, session).select("owner.*", "started_at", "ended_at", "event_count", "depth", "first_seen")
+    counted = summaries.join(counts, session)
+    return counted.select("owner.*", "started_at", "ended_at", "event_count", "depth", "first_seen")
 
 
 def _slot_summaries(marks: DataFrame, steps: int) -> DataFrame:

@@ -20,7 +20,7 @@ from basketloom.sources.tables import Tables
 
 @dataclass(frozen=True)
 class SourceAudit:
-    """`files` has a report on every file with its `source_table` and `stored_day`, and `faulty` the stored faulty ones."""
+    """`files` reports on every file, with its `source_table` and `stored_day`. `faulty` is the stored list."""
 
     files: DataFrame
     faulty: DataFrame
@@ -36,13 +36,14 @@ class SourceAudit:
 
         def report(name: str) -> DataFrame:
             day = F.regexp_extract("path", f".*/{DAY_COLUMNS[name]}=([^/]*)/", 1).try_cast("date")
-            return tables.report_files(name, days).select(F.lit(name).alias("source_table"), day.alias("stored_day"), "*")
+            place = F.lit(name).alias("source_table"), day.alias("stored_day")
+            return tables.report_files(name, days).select(*place, "*")
 
         files = reduce(DataFrame.union, run_together(tables.spark, *(partial(report, name) for name in names)))
         return cls(files, store(files.where("fault IS NOT NULL").drop("rows"), target, "faulty_files"))
 
     def by_day(self) -> DataFrame:
-        """For each day with rows or a faulty file: its gravest fault or 'ok', the column at fault, and its sound rows."""
+        """For each day with rows or a faulty file: its gravest fault or 'ok', the column at fault, its sound rows."""
         gravity = F.array_position(F.lit(list(FAULTS)), F.col("fault"))
         gravest = F.min(F.when(gravity > 0, F.struct(gravity, "fault", "bad_column")))
         days = self.files.groupBy("source_table", "stored_day").agg(

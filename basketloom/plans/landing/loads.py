@@ -32,12 +32,13 @@ def land(
     loads = (partial(LandedTable(sources.spark, target, name).load, sources[name], period) for name in names)
     gains = dict(zip(names, run_together(sources.spark, *loads)))
     for name, gained in gains.items():
-        log.info("%s gained %d rows on %d days from %s on", name, sum(gained.values()), len(gained), min(gained, default=None))
+        if gained:
+            log.info("%s gained %d rows on %d days from %s on", name, sum(gained.values()), len(gained), min(gained))
     return gains
 
 
 def catch_up(sources: Tables, target: str, until: datetime) -> dict[str, dict[date, int]]:
-    """`land` whatever arrived before `until` and is not yet covered by finished loads, however many runs were missed."""
+    """`land` whatever arrived before `until` and no finished load covers, however many runs were missed."""
     start = min(LandedTable(sources.spark, target, name).complete_until() for name in FACT_TABLES)
     return land(sources, target, Period(start, until)) if start < until else {}
 

@@ -27,7 +27,8 @@ class UserLookups:
     @classmethod
     def restricted_to(cls, users: DataFrame, registry: DataFrame, newcomers: DataFrame) -> UserLookups:
         """Go over both lookups once. Stored users of a small size filter them where they lie, without a shuffle."""
-        entries = registry.withColumnRenamed("first_order_dt", "first_date").selectExpr("'registry' AS lookup_table", "*")
+        entries = registry.selectExpr("'registry' AS lookup_table", "*")
+        entries = entries.withColumnRenamed("first_order_dt", "first_date")
         both = _stack(entries, newcomers.selectExpr("'newcomers' AS lookup_table", "user_id", "first_date"))
         return cls(stage(filter_by_list(both, users, "user_id", keep=True), "user-lookups").rows)
 

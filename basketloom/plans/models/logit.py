@@ -86,8 +86,8 @@ def fit_logit(training: TrainingSet, memory_bytes: int | None = None) -> LogitFi
     if not training.profile.n_obs:
         return LogitFit(training)
     width, allowed = len(training.feature_names), memory_bytes or _local_memory(training.builds.sparkSession)
-    if SOLVING_BYTES * width**2 > allowed:
-        raise ValueError(f"solving for {width} features takes {SOLVING_BYTES * width**2} bytes, and {allowed} are allowed")
+    if (needed := SOLVING_BYTES * width**2) > allowed:
+        raise ValueError(f"solving for {width} features takes {needed} bytes, and {allowed} are allowed")
     lists = _distinct_lists(training)
     coefficients, step, best, scales = np.zeros(width), np.zeros(width), -math.inf, None
     for _ in range(MAX_PASSES):

@@ -30,7 +30,7 @@ def read_builds_csv(spark: SparkSession, path: str, left_out: Collection[str] =
     headings = dump.headings()
     places = {heading: place for place, heading in enumerate(headings) if place and heading not in left_out}
     if not {"glyph_ids", "win_rate"} <= places.keys() or any(headings[1:].count(heading) > 1 for heading in places):
-        raise ValueError(f"{path} needs glyph_ids and win_rate after its first column, and no heading twice: {headings}")
+        raise ValueError(f"{path} needs glyph_ids and win_rate after an index, and no heading twice: {headings}")
     fields = dump.rows(", ".join(f"c{place} string" for place in range(len(headings))), headings, keep_empty_text=True)
     builds = fields.select(
         F.col("c0").cast("bigint").alias("build_id"),

@@ -24,7 +24,8 @@ def customer_value(orders: DataFrame, economics: DataFrame, as_of: date) -> Data
 
     A score is the buyer's fifth among all buyers, exactly; equal values share the lowest fifth that they touch.
     """
-    placed = attach_economics(orders.where(F.col("event_date") <= as_of), economics.where(F.col("create_date") <= as_of))
+    costs = economics.where(F.col("create_date") <= as_of)
+    placed = attach_economics(orders.where(F.col("event_date") <= as_of), costs)
     totals = placed.groupBy("user_id").agg(
         F.min("event_date").alias("first_order_dt"),
         F.max("event_date").alias("last_order_dt"),

@@ -49,7 +49,9 @@ def bought_together(orders: DataFrame, minimum: int = MIN_TOGETHER, count: int =
     """
     listed = orders.selectExpr("order_id AS basket", "explode(list_sku) AS item").where("item <> ''")
     members, baskets = run_together(
-        orders.sparkSession, lambda: stage(listed.distinct(), "baskets").rows, orders.select("order_id").distinct().count
+        orders.sparkSession,
+        lambda: stage(listed.distinct(), "baskets").rows,
+        lambda: orders.select("order_id").distinct().count(),
     )
     names = {"item": "sku", "partner": "partner_sku", "item_baskets": "sku_baskets"}
     pairs = frequent_pairs(members, minimum).withColumnsRenamed(names)

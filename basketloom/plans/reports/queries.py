@@ -106,7 +106,8 @@ def cart_attribution(
 def customer_value(spark: SparkSession, data: str, target: str | None = None, as_of: date = LAST_DAY) -> DataFrame:
     """Store and return each buyer's lifetime totals as of a day, with recency, frequency and spending scores."""
     tables = Tables(spark, data).check("order_facts", "order_economics", "fraud_users")
-    return store(buyers.customer_value(_honest_orders(tables), tables["order_economics"], as_of), target, "customer_value")
+    valued = buyers.customer_value(_honest_orders(tables), tables["order_economics"], as_of)
+    return store(valued, target, "customer_value")
 
 
 def linked_accounts(spark: SparkSession, data: str) -> DataFrame:

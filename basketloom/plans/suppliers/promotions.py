@@ -21,7 +21,8 @@ def promotion_lift(sales: DataFrame, baseline_days: int = BASELINE_DAYS) -> Data
     if baseline_days < 1:
         raise ValueError("the baseline needs at least one day")
     days = sales.dropna(subset=list(_ARTICLE)).groupBy(*_ARTICLE, "calc_dt")
-    days = days.agg(F.expr("2 * count_if(is_promo_from_aum = 1) > count(*) AS promoted"), exact_sum("qnty").alias("qnty"))
+    promoted = F.expr("2 * count_if(is_promo_from_aum = 1) > count(*) AS promoted")
+    days = days.agg(promoted, exact_sum("qnty").alias("qnty"))
 
     so_far = Window.partitionBy(*_ARTICLE).orderBy("day_no")
     before, is_ordinary = so_far.rangeBetween(-baseline_days, -1), ~F.col("promoted")

@@ -72,7 +72,8 @@ class BucketedTable(PartitionedTable[Cell]):
         cells = [Cell(day, 1) for day in days if day not in divisions]
         if divisions:
             divided = rows.where(on_days(self.partition_column, divisions))
-            cells += map(Cell._make, divided.select(self.partition_column, self._bucket(divisions)).distinct().collect())
+            places = divided.select(self.partition_column, self._bucket(divisions)).distinct()
+            cells += map(Cell._make, places.collect())
         return sorted(cells)
 
     def read_within(self, cells: Collection[Cell]) -> DataFrame:
@@ -101,7 +102,8 @@ class BucketedTable(PartitionedTable[Cell]):
     def tidy(self, values: Collection[Cell]) -> None:
         """Divide those of the cells' days that have outgrown their buckets, leaving each room to double.
 
-        A day is thus rewritten whole no more often than it doubles. One hot key makes a large bucket, but no further one.
+        A day is thus rewritten whole no more often than it doubles. One hot key makes a large bucket, but no further
+        one.
         """
         days, finer = {cell.day for cell in values}, []
         divisions = self._divisions(days)

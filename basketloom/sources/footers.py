@@ -37,7 +37,9 @@ _MARK, _TRAILER_BYTES = b"PAR1", 8
 TailReader = Callable[[str, int], tuple[int, bytes]]
 
 
-def report_files(spark: SparkSession, schema: str, paths: Sequence[str], files_per_task: int = FILES_PER_TASK) -> DataFrame:
+def report_files(
+    spark: SparkSession, schema: str, paths: Sequence[str], files_per_task: int = FILES_PER_TASK
+) -> DataFrame:
     """One row for each file at or below the paths: `path`, `fault`, `bad_column`, `detail`, and its `rows` if sound.
 
     A sound file has every column of the schema with its type, or in a folder name; further columns and their order do
@@ -56,7 +58,8 @@ def report_files(spark: SparkSession, schema: str, paths: Sequence[str], files_p
         return report_here(files)
     ship_package(spark)
     dealt = spark.createDataFrame(pa.table({"path": files})).repartition(-(-len(files) // files_per_task))
-    reports = stage(dealt.mapInArrow(partial(_inspect_all, declared=declared), from_arrow_schema(_REPORT)), "footers").rows
+    inspected = dealt.mapInArrow(partial(_inspect_all, declared=declared), from_arrow_schema(_REPORT))
+    reports = stage(inspected, "footers").rows
     is_doubtful = reports["fault"].eqNullSafe(UNREADABLE)
     return reports.where(~is_doubtful).union(report_here([row.path for row in reports.where(is_doubtful).collect()]))
 
@@ -106,7 +109,8 @@ def _footer(file: str, read_tail: TailReader) -> pq.FileMetaData:
         raise ValueError("the file does not end in a Parquet footer")
     footer = pq.read_metadata(pa.BufferReader(read_tail(file, tail_bytes)[1]))
     groups = map(footer.row_group, range(footer.num_row_groups))
-    data_bytes = sum(group.column(place).total_compressed_size for group in groups for place in range(group.num_columns))
+    chunks = (group.column(place) for group in groups for place in range(group.num_columns))
+    data_bytes = sum(chunk.total_compressed_size for chunk in chunks)
     if len(_MARK) + data_bytes + tail_bytes > size:
         raise ValueError("the file is shorter than its footer says")
     return footer

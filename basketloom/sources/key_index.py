@@ -39,12 +39,23 @@ class IndexLayout:
     """Sizes that bear on the work only. They may change over the life of an index."""
 
     bucket_rows: int = 2**17
+    group_rows: int = 2048
     page_rows: int = 128
     # Runs of no more rows than this count as of like size, and are read whole.
     small_run_rows: int = 2**14
     # The most hashes that are collected to pick pages. A batch with more keys picks whole buckets.
     max_probes: int = 4096
 
+    @property
+    def options(self) -> dict[str, object]:
+        """For any one page, Parquet reads the page index of its whole row group, and would read the dictionary too."""
+        return {
+            "parquet.block.row.count.limit": self.group_rows,
+            "parquet.page.row.count.limit": self.page_rows,
+            "parquet.enable.dictionary": False,
+            "parquet.size.statistics.enabled": False,
+        }
+
 
 class _Run(NamedTuple):
     slot: int
@@ -82,9 +93,7 @@ class KeyIndex:
         places = {"hash": self._hash, "bucket": F.shiftright(self._hash, HASH_BITS - bits)}
         placed = (rows.distinct() if merged else rows).withColumns(places)
         counted, written = with_row_count(cluster_for_write(placed, ["bucket"], ["hash"]))
-        # A dictionary would have to be read whole for any one page.
-        pages = {"parquet.page.row.count.limit": self._layout.page_rows, "parquet.enable.dictionary": False}
-        overwriting = counted.write.mode("overwrite").options(partitionOverwriteMode="static", **pages)
+        overwriting = counted.write.mode("overwrite").options(partitionOverwriteMode="static", **self._layout.options)
         overwriting.partitionBy("bucket").parquet(f"{self._folder.path}/run-{slot}")
         contents = [version + 1, [*live, _Run(slot, written.get["rows"], bits)]]
         self._folder.write_note(f"run-{slot}/{_CONTENTS}", json.dumps(contents))

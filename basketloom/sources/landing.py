@@ -63,8 +63,8 @@ class LandedTable:
     def load(self, source: DataFrame, period: Period) -> dict[date, int]:
         """Add the source's rows of the period to their days, however old, and return how many each day gained.
 
-        No stored file is touched. Periods may repeat, overlap and come in any order, and a stopped load is mended by any
-        that covers its period. The source must not change while it is read. A row without a day stops the load.
+        No stored file is touched. Periods may repeat, overlap and come in any order, and a stopped load is mended by
+        any that covers its period. The source must not change while it is read. A row without a day stops the load.
         """
         rows = source.where(period.holds()).selectExpr(*self.table.columns)
         if any(map(period.meets, self._noted(_BEGUN))):
@@ -79,7 +79,7 @@ class LandedTable:
         return gains
 
     def complete_until(self) -> datetime:
-        """The time before which finished loads leave no gap. A period without an end proves nothing beyond its start."""
+        """The time before which finished loads leave no gap. A period without an end proves nothing."""
         reached = datetime.min
         for period in self._noted(_FINISHED):
             if period.start <= reached < period.end < datetime.max:

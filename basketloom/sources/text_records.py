@@ -35,7 +35,8 @@ _STATES = pa.list_(pa.int64())
 _BLOCK = pa.schema(
     _PLACE | {"end": pa.int64(), "file_size": pa.int64(), "before": _STATES, "after": _STATES, "text": pa.binary()}
 )
-_PIECE = pa.schema(_PLACE | dict.fromkeys(("is_first", "is_last", "opens", "closes"), pa.bool_()) | {"text": pa.binary()})
+_MARKS = dict.fromkeys(("is_first", "is_last", "opens", "closes"), pa.bool_())
+_PIECE = pa.schema(_PLACE | _MARKS | {"text": pa.binary()})
 _BYTE_ORDER_MARK = "\ufeff".encode()
 
 Batches = Iterator[pa.RecordBatch]

@@ -57,8 +57,8 @@ class FeedState:
 
     def __init__(self, spark: SparkSession, folder: str, feeds: Mapping[str, Feed], bucket_bytes: int):
         def table(name: str, feed: Feed) -> BucketedTable:
-            schema = f"{feed.kept_schema}, batch string"
-            return BucketedTable(spark, f"{folder}/{name}", schema, "event_date", key=feed.key, bucket_bytes=bucket_bytes)
+            kept = DayTable(spark, f"{folder}/{name}", f"{feed.kept_schema}, batch string", "event_date")
+            return BucketedTable.like(kept, feed.key, bucket_bytes)
 
         self._feeds, self._tables = feeds, {name: table(name, feed) for name, feed in feeds.items()}
 
@@ -170,7 +170,7 @@ class DailyMartStream:
         self.table.replace(attach_user_facts(rows, facts), cells)
 
     def _register(self, batch: DataFrame, name: str) -> DataFrame:
-        """Merge the orders into the registry, and return the users and mart days of the keys whose first orders they are.
+        """Merge the orders into the registry, and return all mart days of the keys whose first orders they are.
 
         An index of each key's days gives these, and gives the same when a failed batch comes again.
         """

@@ -228,7 +228,8 @@ class _Draw(random.Random):
             files.append(("inbox", "b.csv", out.getvalue()))
         tables = ['"review_column"\n""\n\n \nsize 5" ok\n"a""",b', "text\nx\n", " review_column\nx", "review_column"]
         files += [("inbox", "c.csv", table) for table in [*tables, ""]]
-        files += [("inbox", name, "\r\n".join([*TEXTS, "", f"{NBSP}\t", "\x1cx\vy\x85\x1f"])) for name in ("d.txt", "e.JSON")]
+        lines = "\r\n".join([*TEXTS, "", f"{NBSP}\t", "\x1cx\vy\x85\x1f"])
+        files += [("inbox", name, lines) for name in ("d.txt", "e.JSON")]
         files += [("inbox", "empty", ""), ("other", "f.txt", "x")]
         self.shuffle(files)
         columns = ("folder", "file_name", "content")

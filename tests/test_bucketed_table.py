@@ -14,7 +14,7 @@ SCHEMA = "day date, key bigint, value string"
 
 
 def values(spark, day: int, keys: int):
-    return spark.range(keys).select(F.lit(august(day)).alias("day"), F.col("id").alias("key"), F.expr("md5(string(id)) AS value"))
+    return spark.range(keys).selectExpr(f"DATE '{august(day)}' AS day", "id AS key", "md5(string(id)) AS value")
 
 
 def table_at(spark, path, bucket_bytes: int) -> BucketedTable:

@@ -54,7 +54,8 @@ def test_sessions_with_ties_exact_gaps_null_keys_and_reused_ids(spark, minutes):
     draw = random.Random(minutes)
 
     def moment() -> datetime | None:
-        return at(10 * draw.randrange(150)) + timedelta(microseconds=draw.random() < 0.1) if draw.random() < 0.99 else None
+        time = at(10 * draw.randrange(150)) + timedelta(microseconds=draw.random() < 0.1)
+        return time if draw.random() < 0.99 else None
 
     keys = [(user, device) for user in ("a", "b", None) for device in (1, None)]
     events = [
@@ -87,7 +88,7 @@ def test_checkout_depth_by_hand(spark, tmp_path):
     events = [
         *(step("at once", name, 0) for name in reversed(funnel)),
         *(step("backwards", name, 4 - place) for place, name in enumerate(funnel)),
-        *(step("past midnight", name, 100 + 30 * place, service_name="apteka" * place) for place, name in enumerate(funnel)),
+        *(step("past midnight", name, 100 + 30 * k, service_name="apteka" * k) for k, name in enumerate(funnel)),
         *(step("too slow", name, 30.5 * place) for place, name in enumerate(funnel[:2])),
         *(step("two devices", name, 0, appmetrica_device_id=Decimal(place)) for place, name in enumerate(funnel[:2])),
         step("cheat", "purchase", 0),
@@ -140,7 +141,8 @@ def test_revenue_goes_to_the_clicks_since_the_last_checkout_of_the_service(spark
     clicks = [click("listing", -61), click("listing", -60), click("search_screen", 0), click("search_screen", 0)]
     clicks += [click("search_screen", 0, event_id=2), click("listing", 1), click("listing", 199, service_name="apteka")]
     data = write_tables(tmp_path, order_facts=[*orders, order("d", created_date=None)], app_events=clicks)
-    assert rows_of(queries.cart_attribution(spark, data, window=timedelta(hours=1)).drop("user_id", "service_name")) == [
+    credited = queries.cart_attribution(spark, data, window=timedelta(hours=1))
+    assert rows_of(credited.drop("user_id", "service_name")) == [
         (None, 1, 100, 0, 0, 0, 0.0, 0.0, 0.0, 100.0),
         (at(0), 2, 120, 2, 1, 0, 80.0, 40.0, 0.0, 0.0),
         (at(200), 1, 60, 0, 0, 0, 0.0, 0.0, 0.0, 60.0),

@@ -14,9 +14,10 @@ from tests.support import data_files, rows_of, session_settings
 
 SCHEMA = "key string, value bigint"
 TINY = IndexLayout(bucket_rows=300, page_rows=8, small_run_rows=40, max_probes=60)
-# Under these settings the file system counts just the bytes that Parquet asks for, without reading ahead.
+# Under these settings the file system counts just the bytes that Parquet asks for, without checksums or read-ahead.
 COUNTED_READS = {
     "parquet.hadoop.vectored.io.enabled": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
     "io.file.buffer.size": "512",
 }
@@ -84,7 +85,8 @@ def test_a_batch_of_a_thousand_keys_costs_about_the_same_after_ten_times_the_his
         folder = tmp_path / str(history)
         index = KeyIndex(spark, str(folder), SCHEMA, "key")
         index.add(users(spark, 0, history))
-        batch, before, start = users(spark, 0, 2 * history, history // 500), file_sizes(folder), bytes_read_so_far(spark)
+        batch = users(spark, 0, 2 * history, history // 500)
+        before, start = file_sizes(folder), bytes_read_so_far(spark)
         with session_settings(spark, COUNTED_READS):
             assert len(index.look_up(batch.select("key")).collect()) == 500
         read = bytes_read_so_far(spark) - start

@@ -126,7 +126,8 @@ def test_a_refresh_of_landed_tables_reads_six_days_and_gives_the_same_mart(spark
 def test_a_faulty_file_stops_the_loads_of_its_own_day_only(spark, tmp_path):
     rows = tables(spark, order_facts=[order(name, day=18) for name in "abc"], app_events=[event(day=2)])
     land(rows, str(tmp_path), Period())
-    store, lookups = MartStore.at(spark, f"{tmp_path}/marts"), {name: rows[name] for name in ("newcomers", "fraud_users", "stores")}
+    store = MartStore.at(spark, f"{tmp_path}/marts")
+    lookups = {name: rows[name] for name in ("newcomers", "fraud_users", "stores")}
     refresh.rebuild_days(Tables(spark, str(tmp_path), **lookups), store)
 
     (tmp_path / "app_events.parquet/event_date=2025-08-02/cut-off.parquet").write_bytes(b"PAR1")
@@ -147,7 +148,8 @@ def damaged(tmp_path) -> dict[str, tuple]:
     rows = [{"order_id": str(number) * 30} for number in range(500)]
     sound = arrow_table("order_economics", rows).drop_columns("create_date")
     as_text = sound.drop_columns("net_revenue").append_column("net_revenue", sound["order_id"])
-    zoned = sound.drop_columns("loaded_at").append_column("loaded_at", sound["loaded_at"].cast(pa.timestamp("us", "UTC")))
+    instants = sound["loaded_at"].cast(pa.timestamp("us", "UTC"))
+    zoned = sound.drop_columns("loaded_at").append_column("loaded_at", instants)
     shapes = {
         (1, "sound"): (sound, (None, None, 500)),
         (1, "reordered and wider"): (sound.select(range(7, -1, -1)).append_column("x", sound[0]), (None, None, 500)),
@@ -161,10 +163,11 @@ def damaged(tmp_path) -> dict[str, tuple]:
     for (day, name), (table, _) in shapes.items():
         write_file(folder / f"create_date={august(day)}" / name, table)
     whole = write_file(folder / f"create_date={august(4)}" / "_hidden", sound).read_bytes()
-    broken = {"half": whole[: len(whole) // 2], "no bytes": b"", "holed": whole[:50] + whole[900:], "text file": b"a,b\n" * 9}
+    broken = {"half": whole[: len(whole) // 2], "no bytes": b"", "holed": whole[:50] + whole[900:], "csv": b"a,b\n" * 9}
     for name, content in broken.items():
         (folder / f"create_date={august(4)}" / name).write_bytes(content)
-    return {name: report for (_, name), (_, report) in shapes.items()} | dict.fromkeys(broken, ("unreadable", None, None))
+    readable = {name: report for (_, name), (_, report) in shapes.items()}
+    return readable | dict.fromkeys(broken, ("unreadable", None, None))
 
 
 def reports(spark, path: str, files_per_task: int) -> dict[str, tuple]:

@@ -32,7 +32,8 @@ def all_pairs(baskets: list, minimum: int) -> list[tuple]:
 def test_counts_do_not_depend_on_blocks_or_on_baskets_set_aside(spark, minimum, block_items):
     draw = random.Random(minimum)
     sizes = [*draw.choices([0, 1, 2, 3, 5, 9], k=250), 40, 40, 90, 300, 300]
-    baskets = [set(draw.choices(range(80), [1 / (1 + item) ** 1.3 for item in range(80)], k=2 * size)) for size in sizes]
+    popularity = [1 / (1 + item) ** 1.3 for item in range(80)]
+    baskets = [set(draw.choices(range(80), popularity, k=2 * size)) for size in sizes]
     expected = all_pairs(baskets, minimum)
     assert expected
     assert_same_rows(frequent_pairs(members(spark, baskets), minimum, block_items), expected)
@@ -41,7 +42,8 @@ def test_counts_do_not_depend_on_blocks_or_on_baskets_set_aside(spark, minimum,
 def test_two_baskets_of_the_whole_catalogue_are_counted_without_being_paired_out(spark):
     baskets = [range(30_000), range(30_000), *((item, item + 1) for item in range(0, 30_000, 2))]
     with largest_shuffle_read(spark) as largest:
-        found = rows_of(frequent_pairs(members(spark, baskets), 3).groupBy(F.expr("item ^ partner"), "together").count())
+        pairs = frequent_pairs(members(spark, baskets), 3)
+        found = rows_of(pairs.groupBy(F.expr("item ^ partner"), "together").count())
     assert found == [(1, 3, 30_000)] and largest.rows < 100_000
 
 
@@ -68,7 +70,9 @@ def test_partners_go_by_exact_lift_and_then_by_code(spark, tmp_path):
 
     pairs, expected = all_pairs([set(own) - {"", None} for own in lists.values()], 3), []
     for code in codes:
-        own = sorted((pair for pair in pairs if pair[0] == code), key=lambda pair: (-Fraction(pair[2], pair[4]), pair[1]))
+        own = [pair for pair in pairs if pair[0] == code]
+        own.sort(key=lambda pair: (-Fraction(pair[2], pair[4]), pair[1]))
         for place, (_, partner, together, mine, theirs) in enumerate(own[:10], 1):
-            expected.append((code, place, partner, together, mine, theirs, together / mine, together / mine * 40 / theirs))
+            confidence = together / mine
+            expected.append((code, place, partner, together, mine, theirs, confidence, confidence * 40 / theirs))
     assert_same_rows(queries.bought_together(spark, data), expected)

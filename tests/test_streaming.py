@@ -26,7 +26,15 @@ from basketloom.sources.tables import Tables, small_table
 from basketloom.streaming import annotation, batches, joins, upserts
 from tests.plain_reviews import PlainReviews
 from tests.rows import august, event, order, tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, data_files, rows_of, source_rows
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    rows_of,
+    source_rows,
+    write_tables,
+)
 
 
 class Landing:
@@ -117,7 +125,7 @@ def test_a_late_first_order_corrects_the_users_other_days_and_rewrites_no_more(s
         return job.table
 
     table = run([order("second", day=5)], [event(day=9), event(user_id="other", day=7)])
-    other_day = {file for file in data_files(table.path) if file.parent.name.endswith("07")}
+    other_day = {file for file in data_files(table.path) if file.parts[0].endswith("07")}
     table = run([order("first", day=2)], [])
     corrected = table.read().where("user_id = 'u'")
     assert rows_of(corrected, "first_order_dt", "first_order_id_arr") == [(august(2), ["first"])] * 3

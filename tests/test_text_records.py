@@ -54,29 +54,32 @@ def test_the_maps_of_any_parts_compose_to_the_state_of_the_whole(text, framing):
 def test_many_ranges_give_the_records_of_one_scan(spark, tmp_path, framing):
     texts, table = awkward_texts(400), io.StringIO()
     csv.writer(table).writerows(enumerate(texts))
-    nested = json.dumps([{"a": [text, {"b": 1}], "c": 2} if len(text) % 2 else text for text in texts], ensure_ascii=False)
+    elements = [{"a": [text, {"b": 1}], "c": 2} if len(text) % 2 else text for text in texts]
+    nested = json.dumps(elements, ensure_ascii=False)
     contents = [table.getvalue(), nested, "".join(texts), f"{nested},", f"{nested}}}", "x"]
     for number, content in enumerate(contents):
         (tmp_path / str(number)).write_bytes(content.encode("utf-8-sig" if number % 2 else "utf-8"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         records = read_records(spark, str(tmp_path), framing, block_bytes=700).orderBy(*RECORD_ORDER).toPandas()
     files = [own for _, own in records.groupby("file")]
-    assert sorted(list(map(str.encode, own.text)) for own in files) == sorted(cut(framing, text.encode()) for text in contents)
+    expected = [cut(framing, text.encode()) for text in contents]
+    assert sorted(list(map(str.encode, own.text)) for own in files) == sorted(expected)
     for own in files:
         assert list(own.is_first) == list(own.is_last)[::-1] == [True] + [False] * (len(own) - 1)
 
 
 def test_bare_quotes_and_quoted_line_breaks_survive_and_hardly_a_record_is_shuffled(spark, tmp_path):
-    spellings = {'pizza 12" thin': 'pizza 12" thin', '"two\nlines, ""quoted"""': 'two\nlines, "quoted"', "plain": "plain"}
+    spellings = {'pizza 12" thin': 'pizza 12" thin', '"two\nlines, ""quoted"""': 'two\nlines, "quoted"', "a": "a"}
     fields = random.Random(1).choices(list(spellings), k=6000)
     (tmp_path / "dump.csv").write_text("key,text\n" + "\n".join(f"{key},{field}" for key, field in enumerate(fields)))
     with session_settings(spark, SMALL_RANGES), largest_shuffle_read(spark) as largest:
-        assert_same_rows(read_dump(spark, str(tmp_path), "key int, text string"), list(enumerate(map(spellings.get, fields))))
+        rows = read_dump(spark, str(tmp_path), "key int, text string")
+        assert_same_rows(rows, list(enumerate(map(spellings.get, fields))))
     assert largest.rows < 60
 
 
 def write_files(folder, data: str, kind: str, more: dict[str, str]) -> str:
-    files = [(file["file_name"], file["content"]) for file in source_rows(data, "review_files") if file["folder"] == kind]
+    files = [(row["file_name"], row["content"]) for row in source_rows(data, "review_files") if row["folder"] == kind]
     for number, (name, content) in enumerate([*files, *more.items()]):
         (folder / f"{number} {name}").write_bytes(content.encode())
     return str(folder)
@@ -86,7 +89,7 @@ def test_inbox_files_give_the_same_items_without_ever_being_one_row(spark, odd_d
     texts, table = awkward_texts(300), io.StringIO()
     csv.writer(table).writerows([[], ["review_column", "n"], *((text, 1) for text in texts)])
     array = json.dumps([{"отзыв": text} if len(text) % 2 else text for text in [*texts, "[]"]] + [[[1, 2]], None])
-    more = {"long.txt": "\r".join(texts), "long.csv": f"﻿{table.getvalue()}", "long.json": f"﻿ {array}\n"}
+    more = {"long.txt": "\r".join(texts), "long.csv": f"\ufeff{table.getvalue()}", "long.json": f"\ufeff {array}\n"}
     broken = [array[:-1], "[1,]", "[1,2],", "[1,2],[3,4]", "{1],2]", '{"a": [1, 2], "b": 3}', "\n\n"]
     more |= {f"{number}.json": content for number, content in enumerate(broken)} | {"blank.csv": "\n\r\n"}
     path = write_files(tmp_path, odd_data, "inbox", more)

@@ -29,86 +29,123 @@ from pyspark.sql.types import ArrayType, StructType
 
 from basketloom.llm.bit_mixer import ORDERS, OddsTable, Predictors, Stream, code_lengths
 from basketloom.llm.count_pages import Tally, by_page, pack, pack_sorted, unpack, unpack_sorted
+from basketloom.llm.ragged import flags
 from basketloom.llm.task_files import new_folder, open_file, whole_file
 from basketloom.llm.workers import Batches, map_batches, text_blocks, whole_text
-from basketloom.operators.layout import use_all_cores
-from basketloom.sources.storage import scratch_folder, stage
+from basketloom.operators.layout import input_bytes, use_all_cores
+from basketloom.sources.storage import Staged, scratch_folder, stage
 
 BLOCK_BYTES = 3 * 2**20
 # A chunk ends with the block that takes it beyond either bound. That bounds a task's memory and changes no score.
 CHUNK_BYTES = 64 * 2**20
 CHUNK_GRAMS = 2**21
-# So much text gets one page. Distinct contexts grow about as the square root of the text, and so do the pages.
-FIRST_PAGE_BYTES = 2**20
+# So much stored text gets one page. Distinct contexts grow about as the square root of the text, and so do the pages.
+FIRST_PAGE_BYTES, MAX_PAGES = 2**19, 2**14
+# A page is copied to as many tasks as keep each to about so many asked keys.
+TASK_KEYS = 2**24
 
 _PLACE = pa.struct({"file": pa.string(), "start": pa.int64(), "size": pa.int64()})
-_CHUNK_ROW = pa.schema(
-    {"chunk": pa.int64(), "page": pa.int64(), "keys": pa.binary(), "grams": _PLACE, "stream": _PLACE}
-)
+_PAGE = {"page": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+_CHUNK_ROW = pa.schema({"chunk": pa.int64(), **_PAGE, "grams": _PLACE, "stream": _PLACE})
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """`pages` has one row for each `page` in use, with its packed `keys` and `counts`."""
+    """`pages` has one row for each `page` in use out of `n_pages`, with its packed `keys` and `counts`."""
 
     predictors: Predictors
+    n_pages: int
     pages: DataFrame
 
     @classmethod
     def learn(cls, docs: DataFrame, orders: tuple[int, ...] = ORDERS, pages: int | None = None) -> MixingModel:
         """Count the contexts of every row's text. Repeated rows each count, and no rows give even odds throughout.
 
-        A task holds one page at a time. Ask for more `pages` if the texts are far more varied than language is.
+        A task holds one page at a time. The number of `pages` follows the size of the input and changes no score. Ask
+        for more if the texts are far more varied than language is.
         """
-        texts = docs.select(whole_text().alias("text"))
-        if pages is None:
-            (size,) = texts.select(F.sum(F.octet_length("text"))).first()
-            pages = math.isqrt((size or 0) // FIRST_PAGE_BYTES) + 1
-        predictors, schema = Predictors(orders, pages), "page bigint, keys binary, counts binary"
-        parts = map_batches(texts, partial(_count_chunks, predictors=predictors), schema)
-        summed = map_batches(parts.repartition("page").sortWithinPartitions("page"), _sum_pages, schema)
-        return cls(predictors, stage(summed, "context-counts").rows)
-
-    def score(self, docs: DataFrame, *carried: Column | str, chunk_grams: int = CHUNK_GRAMS) -> DataFrame:
+        predictors, pages = Predictors(orders), pages or _pages_for(docs)
+        texts = docs.select(whole_text().alias("text"), F.lit(True).alias("counted"))
+        count = partial(_count_chunks, predictors=predictors, n_pages=pages)
+        return cls._of(predictors, pages, map_batches(texts, count, from_arrow_schema(pa.schema(_PAGE))))
+
+    @classmethod
+    def learn_and_score(cls, docs: DataFrame, is_training: Column, *carried: Column | str) -> DataFrame:
+        """The `score` of all rows by a model of the training rows among them, from a single scan of the texts."""
+        predictors, pages = Predictors(), _pages_for(docs)
+        chunks = _chunks(docs, is_training, carried, predictors, pages, CHUNK_GRAMS)
+        model = cls._of(predictors, pages, chunks.rows.where("page IS NOT NULL").select(*_PAGE))
+        return model._costs(chunks, TASK_KEYS)
+
+    def score(
+        self, docs: DataFrame, *carried: Column | str, chunk_grams: int = CHUNK_GRAMS, task_keys: int = TASK_KEYS
+    ) -> DataFrame:
         """For every row, the `carried` columns or else `doc_id`, then `n_bytes`, `bits` and `bits_per_byte`.
 
         What is coded is all words of `text`, joined by one space, with A to Z in lower case, and then an end mark,
         which is all that a null or empty text costs. 2 ** -bits is the text's probability. The mixer adapts within a
-        text only, so equal texts cost the same wherever they stand. Repeated rows are each scored.
+        text only, so equal texts cost the same wherever they stand. Repeated rows are each scored, an empty table gives
+        no rows, and columns that are not carried are ignored. A text is taken whole, and needs about thirty times its
+        size in a worker's memory, or up to a hundred times if it is noise.
         """
-        spark, predictors = docs.sparkSession, self.predictors
-        rows = use_all_cores(docs.select(F.struct(*carried or ["doc_id"]).alias("carried"), whole_text().alias("text")))
-        schema = from_arrow_schema(_CHUNK_ROW).add("carried", ArrayType(rows.schema["carried"].dataType))
-        folder = new_folder(spark, scratch_folder(spark, "waiting-texts"))
-        cut = partial(_cut_chunks, predictors=predictors, chunk_grams=chunk_grams, folder=folder)
-        chunks = stage(map_batches(rows, cut, schema), "chunks").rows
-
-        requests = chunks.where("page IS NOT NULL").select("page", "chunk", "keys")
-        met = requests.unionByName(self.pages, allowMissingColumns=True).repartition("page")
+        return self._costs(_chunks(docs, F.lit(False), carried, self.predictors, self.n_pages, chunk_grams), task_keys)
+
+    @classmethod
+    def _of(cls, predictors: Predictors, n_pages: int, parts: DataFrame) -> MixingModel:
+        summed = map_batches(parts.repartition("page").sortWithinPartitions("page"), _sum_pages, parts.schema)
+        return cls(predictors, n_pages, stage(summed, "context-counts").rows)
+
+    def _costs(self, chunks: Staged, task_keys: int) -> DataFrame:
+        predictors, keys_by_page = self.predictors, chunks.count * CHUNK_GRAMS // self.n_pages**2
+        copies = max(min(keys_by_page // task_keys, chunks.count // self.n_pages), 1)
+        copy = F.pmod(F.xxhash64("chunk"), F.lit(copies)).alias("copy")
+        requests = chunks.rows.where("page IS NOT NULL").select("page", copy, "chunk", "keys")
+        copied = self.pages.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}))"))
+        met = requests.unionByName(copied, allowMissingColumns=True).repartition("page", "copy")
         met = met.sortWithinPartitions("page", F.asc_nulls_first("chunk"))
         replies = map_batches(met, _reply, "chunk bigint, page bigint, odds binary")
 
         def mix(contents: pa.Table, chunk_replies: pa.Table) -> pa.Table:
             return _mix_chunk(contents, chunk_replies, predictors)
 
-        contents = chunks.where("page IS NULL").select("chunk", "grams", "stream", "carried")
+        contents = chunks.rows.where("page IS NULL").select("chunk", "grams", "stream", "carried")
         result = StructType.fromDDL("n_bytes bigint, bits double")
         result.add("carried", contents.schema["carried"].dataType.elementType)
         costs = contents.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(mix, result)
         return costs.selectExpr("carried.*", "n_bytes", "bits", "bits / n_bytes AS bits_per_byte")
 
 
+def _pages_for(docs: DataFrame) -> int:
+    return min(math.isqrt(input_bytes(docs) // FIRST_PAGE_BYTES) + 1, MAX_PAGES)
+
+
+def _chunks(
+    docs: DataFrame, counted: Column, carried: tuple, predictors: Predictors, n_pages: int, chunk_grams: int
+) -> Staged:
+    """The stored rows of `_cut_chunks`. Their counts are those of the rows that are `counted`."""
+    kept, counted = F.struct(*carried or ["doc_id"]).alias("carried"), counted.eqNullSafe(True).alias("counted")
+    rows = use_all_cores(docs.select(kept, whole_text().alias("text"), counted))
+    schema = from_arrow_schema(_CHUNK_ROW).add("carried", ArrayType(rows.schema["carried"].dataType))
+    folder = new_folder(docs.sparkSession, scratch_folder(docs.sparkSession, "waiting-texts"))
+    cut = partial(_cut_chunks, predictors=predictors, n_pages=n_pages, chunk_grams=chunk_grams, folder=folder)
+    return stage(map_batches(rows, cut, schema), "chunks")
+
+
 def _streams(
     batches: Batches, predictors: Predictors, chunk_grams: int
 ) -> Iterator[tuple[pa.RecordBatch, Stream, Tally | None]]:
-    """Each block of rows with its stream. The last block of a chunk comes with the grams of the whole chunk."""
+    """Each block of rows with its stream. The last block of a chunk comes with the grams of the whole chunk.
+
+    A gram's count is that in the `counted` rows, and so may be 0.
+    """
     blocks, grams, size = text_blocks(batches, BLOCK_BYTES), Tally.empty(), 0
     following = next(blocks, None)
     while following is not None:
         block, following = following, next(blocks, None)
-        stream = Stream.of(block["text"])
-        for windows in stream.in_steps(2 * BLOCK_BYTES):
-            grams = grams.plus(Tally.of(predictors.grams(windows)))
+        stream, counted, step = Stream.of(block["text"]), flags(block["counted"]), 2 * BLOCK_BYTES
+        for parts in zip(stream.in_steps(step, counted), stream.in_steps(step, ~counted)):
+            own, others = (Tally.of(predictors.grams(windows)) for windows in parts)
+            grams = grams.plus(own.plus(Tally(others.keys, 0 * others.counts)))
         size += len(stream.data)
         if following is None or size > CHUNK_BYTES or len(grams.keys) > chunk_grams:
             yield block, stream, grams
@@ -118,22 +155,20 @@ def _streams(
         pa.default_memory_pool().release_unused()
 
 
-def _count_chunks(batches: Batches, predictors: Predictors) -> Batches:
+def _count_chunks(batches: Batches, predictors: Predictors, n_pages: int) -> Batches:
     for _, _, grams in _streams(batches, predictors, CHUNK_GRAMS):
         if grams:
-            tally = predictors.tally(grams)
-            yield pa.RecordBatch.from_pylist(
-                [_page_row(page, tally.keys[part], tally.counts[part]) for page, part in by_page(tally.keys)]
-            )
+            yield pa.RecordBatch.from_pylist(_page_rows(grams, predictors, n_pages))
 
 
 def _sum_pages(batches: Batches) -> Batches:
     for page, rows in _rows_by_page(batches):
         tally = Tally.merged(map(_page_tally, rows))
-        yield pa.RecordBatch.from_pylist([_page_row(page, tally.keys, tally.counts)])
+        counted = tally.counts > 0
+        yield pa.RecordBatch.from_pylist([_page_row(page, tally.keys[counted], tally.counts[counted])])
 
 
-def _cut_chunks(batches: Batches, predictors: Predictors, chunk_grams: int, folder: str) -> Batches:
+def _cut_chunks(batches: Batches, predictors: Predictors, n_pages: int, chunk_grams: int, folder: str) -> Batches:
     """For each chunk, a row for each block's `stream`, one for its `grams`, and one for its `keys` in each page.
 
     Streams and grams go into a file, and the rows say where. Every attempt at the task has a file of its own.
@@ -147,12 +182,10 @@ def _cut_chunks(batches: Batches, predictors: Predictors, chunk_grams: int, fold
             return {"file": address, "start": start, "size": len(packed)}
 
         for block, stream, grams in _streams(batches, predictors, chunk_grams):
-            rows = [{"chunk": chunk, "stream": put_aside(zstandard.compress(stream.data))}]
+            rows = [{"chunk": chunk, "stream": put_aside(zstandard.compress(stream.data, 1))}]
             if grams:
                 rows.append({"chunk": chunk, "grams": put_aside(pack_sorted(grams.keys))})
-                keys = np.sort(predictors.keys(grams.keys))
-                for page, part in by_page(keys):
-                    rows.append({"chunk": chunk, "page": page, "keys": pack_sorted(keys[part])})
+                rows += ({"chunk": chunk} | row for row in _page_rows(grams, predictors, n_pages))
                 chunk += 1
             carried = pa.ListArray.from_arrays([0] + [len(block)] * len(rows), block["carried"])
             yield pa.RecordBatch.from_pylist(rows, _CHUNK_ROW).append_column("carried", carried)
@@ -194,6 +227,11 @@ def _rows_by_page(batches: Batches) -> Iterator[tuple[int, Iterator[dict]]]:
     return groupby(rows, itemgetter("page"))
 
 
+def _page_rows(grams: Tally, predictors: Predictors, n_pages: int) -> list[dict]:
+    keys, counts = predictors.counted_keys(grams)
+    return [_page_row(page, keys[part], counts[part]) for page, part in by_page(keys, n_pages)]
+
+
 def _page_row(page: int, keys: np.ndarray, counts: np.ndarray) -> dict:
     return {"page": page, "keys": pack_sorted(keys), "counts": pack(counts)}
 

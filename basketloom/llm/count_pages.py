@@ -1,7 +1,7 @@
 """Sparse counts of which byte followed which hashed context, and the compressed pages in which they travel.
 
-A key holds, from its high end, a page number, 24 bits for the context's slot within the page, and the byte. So the
-sorted keys of one context lie together, and among them those whose bytes begin with the same bits.
+A key holds the context's slot and below it the byte. So the sorted keys of one context lie together, and among them
+those whose bytes begin with the same bits. Pages divide the slots into equal ranges, and their number changes no key.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import zstandard
 
 from basketloom.llm.ragged import offsets_of, run_starts
 
-PAGE_SLOTS = 2**24
+# A context is hashed to so many bits, whatever the size of the corpus.
+SLOT_BITS = 32
 # Log odds are stored as multiples of this, in one signed byte.
 ODDS_UNIT = 1 / 16
 # Added to the counts of both values of a bit.
@@ -75,7 +76,8 @@ class Tally:
     def log_odds(self, asked: np.ndarray) -> np.ndarray:
         """For each key, the log odds of its byte's eight bits after its context, as signed bytes in one number.
 
-        A bit's odds depend on the context and the bits before it alone, and are even if those never occurred.
+        A bit's odds depend on the context and the bits before it alone, and are even if those never occurred. Every key
+        counts once less than it occurred, so what a counted text alone has, and has once, does not vouch for itself.
         """
         places, seen = self._find(asked)
         odds = np.empty(len(asked), np.uint64)
@@ -95,7 +97,7 @@ class Tally:
 
     @cached_property
     def _counts_before(self) -> np.ndarray:
-        return offsets_of(self.counts)
+        return offsets_of(self.counts - 1)
 
     def _odds_from_counts(self, asked: np.ndarray) -> np.ndarray:
         def alike_but_for(low_bits: int) -> np.ndarray:
@@ -111,9 +113,9 @@ class Tally:
         return odds.view(np.uint64).ravel()
 
 
-def by_page(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+def by_page(keys: np.ndarray, n_pages: int) -> Iterator[tuple[int, slice]]:
     """Each page that the sorted keys touch, with their stretch in it."""
-    pages = keys // (PAGE_SLOTS * 256)
+    pages = (keys >> 8) * n_pages >> SLOT_BITS
     return ((int(pages[first]), slice(first, stop)) for first, stop in pairwise([*run_starts(pages), len(keys)]))
 
 

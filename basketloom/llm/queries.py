@@ -94,12 +94,11 @@ def packed_sequences(spark: SparkSession, data: str) -> DataFrame:
 def context_mixing_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each text's log10 probability by a unigram model (`base_score`) and by context mixing (`score`)."""
     docs, held_out = read_table(spark, data, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
-    training = docs.where(~held_out)
     # Rows with the same identity have the same text, even where ids are null or repeated.
     identity = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("identity")
-    costs = MixingModel.learn(training).score(docs, identity)
+    costs = MixingModel.learn_and_score(docs, ~held_out, identity)
     costs = keyed_lookup(costs, ["identity"], *(F.min(cost).alias(cost) for cost in ("bits", "bits_per_byte")))
-    unigrams = UnigramModel.learn(training)
+    unigrams = UnigramModel.learn(docs.where(~held_out))
     scored = unigrams.score(docs, "doc_id", held_out, identity).join(costs, "identity", "left")
     return scored.select(
         "doc_id",

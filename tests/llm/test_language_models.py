@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import product
@@ -11,14 +13,15 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from basketloom.llm import bit_mixer, queries
+from basketloom.llm import bit_mixer, match_model, queries
 from basketloom.llm.bit_mixer import END, HISTORY_BYTES, OddsTable, Stream, code_lengths
 from basketloom.llm.context_mixing import MixingModel
 from basketloom.llm.count_pages import COUNT_PRIOR, ODDS_UNIT, Tally, unpack, unpack_sorted
 from basketloom.llm.unigrams import UnigramModel
-from tests.llm.corpus import documents, odd_corpus, prose, words_of
-from tests.support import assert_same_rows, data_folder, session_settings
+from tests.llm.corpus import LONG_TEXT, data_with, documents, odd_corpus, prose, words_of
+from tests.support import assert_same_rows, data_folder, rows_of, session_settings
 
 TRAINING = [(key, prose(key, 400)) for key in range(60)]
 
@@ -85,12 +88,13 @@ def test_the_predictors_give_the_odds_of_plain_counting(model):
             yield data[place - order : place], bit, data[place] >> 7 - bit
 
     seen, text = Counter(key for _, text in TRAINING for key in decisions(text)), prose(80, 60) + " qué? kalox"
+    seen -= Counter((context, bit, byte >> 7 - bit) for context, last, byte in seen if last == 7 for bit in range(8))
     expected = [
         math.log((seen[context, bit, start] + COUNT_PRIOR) / (seen[context, bit, start ^ 1] + COUNT_PRIOR))
         for context, bit, start in decisions(text)
     ]
     stream = Stream.of(pa.array([text]))
-    found = table_for(model, stream).inputs(next(stream.in_steps(10_000))).ravel()
+    found = table_for(model, stream).inputs(next(stream.in_steps(10_000)), guesses=0)[:-1].ravel()
     # A few contexts may share their slot with another.
     assert np.mean(found == np.rint(np.array(expected) / ODDS_UNIT).clip(-127, 127)) > 0.998
 
@@ -100,14 +104,69 @@ def test_chunks_and_pages_give_the_costs_of_one_whole_table(spark, model, chunk_
     docs = odd_corpus()
     expected = zip(docs, bits_of(model, *(text or "" for _, text in docs)).tolist())
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        scored = model.score(documents(spark, docs), "doc_id", "place", chunk_grams=chunk_grams)
+        scored = model.score(documents(spark, docs), "doc_id", "place", chunk_grams=chunk_grams, task_keys=2**21)
         assert_same_rows(scored.select("doc_id", "place", "bits"), [(key, "mine", bits) for (key, _), bits in expected])
 
 
-def test_the_model_grows_with_the_corpus_and_counts_every_byte(spark):
+def plain_bits(model: MixingModel, text: str) -> float:
+    """The cost bit by bit, given the odds that the corpus's counts have for each."""
+    stream, orders = Stream.of(pa.array([text])), len(model.predictors.orders)
+    data, counted = stream.data.tobytes(), table_for(model, stream).inputs(next(stream.in_steps(10**6)), 0)[:-1] / 16
+    weights, outcomes, followers, run, bits, done = {}, Counter(), {}, 0, 0.0, 0
+
+    def first_weights(in_use: int | None) -> np.ndarray:
+        shares = np.array([order**2 * (order <= (in_use or 0)) for order in range(1, orders + 1)])
+        return np.append(shares / max(shares.sum(), 1), 1 if in_use is None else 0.05)
+
+    while done < stream.lengths[0]:
+        stop = min(done + min(max(done // 4, 32), 2048), stream.lengths[0])
+        met, slopes, uses = Counter(), Counter(), Counter()
+        for place in range(done, stop):
+            history, byte = data[place : place + 8], data[place + 8]
+            context = int.from_bytes(history, "little") * match_model.GOLDEN % 2**64 >> 32
+            guess, in_word = followers.get(context), len(re.search(rb"[!-\xff]{0,3}\Z", history)[0])
+            gate = (None, 0) if guess is not None and run >= 12 else (np.count_nonzero(counted[:, 0, place]), in_word)
+            for bit in range(8):
+                verdict = 0 if guess is None else {0: 1, 1: -1}.get((guess ^ byte) >> 7 - bit, 0)
+                inputs, chosen = np.append(counted[:, bit, place], verdict * (1 + min(run, 12) / 2)), (*gate, bit // 4)
+                bucket = min(max(round(4 * weights.setdefault(chosen, first_weights(gate[0])) @ inputs), -48), 48)
+                mixed = 1 / (1 + math.exp(-bucket / 4))
+                bits -= math.log2((outcomes[bucket] + 400 * mixed) / (outcomes[bucket] + outcomes[-bucket] + 400))
+                met[bucket] += 1
+                slopes[chosen] += (1 - mixed) * inputs
+                uses[chosen] += 1
+            followers[context], run = byte, (run + 1) * (guess == byte)
+        for chosen, slope in slopes.items():
+            weights[chosen] += 0.01 * slope / (1 + uses[chosen] / 32)
+        outcomes, done = outcomes + met, stop
+    return bits
+
+
+def test_costs_equal_a_plain_version_that_goes_bit_by_bit(model):
+    texts = ["", "é", prose(81, 200), f"{prose(82, 20)} qué? " * 9, random.Random(2).randbytes(300).hex()]
+    assert bits_of(model, *texts).tolist() == pytest.approx([plain_bits(model, text) for text in texts], rel=1e-3)
+
+
+def test_one_scan_or_two_and_any_number_of_pages_give_the_same_scores(spark):
+    docs, is_training = documents(spark, odd_corpus()), F.col("doc_id") % 3 > 0
+    expected = rows_of(MixingModel.learn_and_score(docs, is_training))
+    for pages in (2, 37):
+        assert rows_of(MixingModel.learn(docs.where(is_training), pages=pages).score(docs)) == expected
+
+
+def test_repeats_within_a_text_are_cheap_and_noise_is_dear_even_if_it_was_counted(spark):
+    noise, other = (base64.b85encode(random.Random(seed).randbytes(240)).decode() for seed in (1, 2))
+    docs = documents(spark, [*TRAINING, (100, noise), (-1, other * 100), (-2, f"{LONG_TEXT} ")])
+    scored = {row.doc_id: row for row in MixingModel.learn_and_score(docs, F.col("doc_id") >= 0).collect()}
+    assert scored[-1].bits_per_byte < 0.2 and scored[-2].n_bytes == len(LONG_TEXT) + 1
+    assert scored[100].bits_per_byte > 6 > 2 * max(scored[key].bits_per_byte for key, _ in TRAINING)
+
+
+def test_the_model_grows_with_the_corpus_and_counts_every_byte(spark, tmp_path):
     draw = random.Random(3)
     docs = [(key, draw.randbytes(3000).hex()) for key in range(200)]
-    small, large = (MixingModel.learn(documents(spark, docs[:size])) for size in (20, 200))
+    folders = (data_with(tmp_path / str(size), documents=documents(spark, docs[:size])) for size in (20, 200))
+    small, large = (MixingModel.learn(queries.read_table(spark, folder, "documents")) for folder in folders)
     assert large.pages.count() > small.pages.count()
     assert len(counts_of(large).keys) > 5 * len(counts_of(small).keys)
     assert counts_of(large).counts.sum() == 200 * 6001 * len(large.predictors.orders)
@@ -125,7 +184,7 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model, length):
 
 def test_a_texts_cost_depends_on_nothing_but_the_text_and_the_corpus(spark, model):
     text = prose(78, 900)
-    again = MixingModel.learn(documents(spark, TRAINING[::-1]).repartition(5), pages=model.predictors.pages)
+    again = MixingModel.learn(documents(spark, TRAINING[::-1]).repartition(5), pages=model.n_pages)
     assert sorted(again.pages.collect()) == sorted(model.pages.collect())
     _, beside_others, respaced = bits_of(model, prose(79), text, " " + text.replace("k", "K"))
     assert beside_others == respaced == bits_of(model, text)[0]

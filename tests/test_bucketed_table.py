@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketloom.sources.bucketed_table import BucketedTable, Cell, in_buckets
 from basketloom.sources.day_table import DayTable

@@ -91,7 +91,6 @@ def test_a_batch_of_a_thousand_keys_costs_about_the_same_after_ten_times_the_his
             assert len(index.look_up(batch.select("key")).collect()) == 500
         read = bytes_read_so_far(spark) - start
         index.add(batch)
-        print(history, read, sum(before.values()))
         return read, sum(size for file, size in file_sizes(folder).items() if file not in before)
 
     (read, written), (read_later, written_later) = batch_cost(300_000), batch_cost(3_000_000)

@@ -40,6 +40,12 @@ def table_for(model: MixingModel, stream: Stream) -> OddsTable:
     return OddsTable(model.predictors, grams, counts_of(model).log_odds(np.sort(model.predictors.keys(grams))))
 
 
+def counted_odds(model: MixingModel, stream: Stream) -> np.ndarray:
+    """By order, bit and byte of a single text, the log odds that the corpus's counts give."""
+    table = table_for(model, stream)
+    return table.inputs(table.places(stream)[: stream.lengths[0]], guesses=0)[:-1]
+
+
 def bits_of(model: MixingModel, *texts: str) -> np.ndarray:
     stream = Stream.of(pa.array(texts))
     return code_lengths(stream, table_for(model, stream))
@@ -94,7 +100,7 @@ def test_the_predictors_give_the_odds_of_plain_counting(model):
         for context, bit, start in decisions(text)
     ]
     stream = Stream.of(pa.array([text]))
-    found = table_for(model, stream).inputs(next(stream.in_steps(10_000)), guesses=0)[:-1].ravel()
+    found = counted_odds(model, stream).ravel()
     # A few contexts may share their slot with another.
     assert np.mean(found == np.rint(np.array(expected) / ODDS_UNIT).clip(-127, 127)) > 0.998
 
@@ -111,7 +117,7 @@ def test_chunks_and_pages_give_the_costs_of_one_whole_table(spark, model, chunk_
 def plain_bits(model: MixingModel, text: str) -> float:
     """The cost bit by bit, given the odds that the corpus's counts have for each."""
     stream, orders = Stream.of(pa.array([text])), len(model.predictors.orders)
-    data, counted = stream.data.tobytes(), table_for(model, stream).inputs(next(stream.in_steps(10**6)), 0)[:-1] / 16
+    data, counted = stream.data.tobytes(), counted_odds(model, stream) * ODDS_UNIT
     weights, outcomes, followers, run, bits, done = {}, Counter(), {}, 0, 0.0, 0
 
     def first_weights(in_use: int | None) -> np.ndarray:
@@ -119,7 +125,7 @@ def plain_bits(model: MixingModel, text: str) -> float:
         return np.append(shares / max(shares.sum(), 1), 1 if in_use is None else 0.05)
 
     while done < stream.lengths[0]:
-        stop = min(done + min(max(done // 4, 32), 2048), stream.lengths[0])
+        stop = min(done + min(max(done // 2, 64), 2048), stream.lengths[0])
         met, slopes, uses = Counter(), Counter(), Counter()
         for place in range(done, stop):
             history, byte = data[place : place + 8], data[place + 8]
@@ -133,11 +139,12 @@ def plain_bits(model: MixingModel, text: str) -> float:
                 mixed = 1 / (1 + math.exp(-bucket / 4))
                 bits -= math.log2((outcomes[bucket] + 400 * mixed) / (outcomes[bucket] + outcomes[-bucket] + 400))
                 met[bucket] += 1
-                slopes[chosen] += (1 - mixed) * inputs
-                uses[chosen] += 1
+                if (place - done) % 8 == 0:
+                    slopes[chosen] += (1 - mixed) * inputs
+                    uses[chosen] += 1
             followers[context], run = byte, (run + 1) * (guess == byte)
         for chosen, slope in slopes.items():
-            weights[chosen] += 0.01 * slope / (1 + uses[chosen] / 32)
+            weights[chosen] += 0.02 * slope / (1 + uses[chosen] / 16)
         outcomes, done = outcomes + met, stop
     return bits
 

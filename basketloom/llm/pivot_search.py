@@ -86,7 +86,8 @@ class PivotIndex:
         # The origin is the nearest pivot of most vectors, and would tell few apart.
         others = "slice(distances, 2, size(distances))"
         nearest = F.expr(f"array_position({others}, array_min({others}))")
-        numbered = number_rows(measured, [nearest, F.expr(f"array_min({others})"), "row"], "number")
+        order = [nearest, F.expr(f"array_min({others})"), "row"]
+        numbered = number_rows(measured, order, "number", window_rows=block_rows)
         blocked = numbered.selectExpr("* EXCEPT (row, number)", f"(number - 1) DIV {block_rows} AS block")
         table = stage(blocked, "index").rows
 

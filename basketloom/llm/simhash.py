@@ -30,7 +30,8 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits of the whole `text`, as a bigint: those that are set in over half of its shingles' XXH64 hashes.
 
     A shingle is so many consecutive words, joined by a space, with A to Z in lower case; repeats count. A text with
-    fewer words is one shingle, and one without words, or null, has the fingerprint 0.
+    fewer words is one shingle, and one without words, or null, has the fingerprint 0. A text is taken whole, and needs
+    about twenty times its size in a worker's memory.
     """
     return over_texts(partial(_fingerprints, shingle_words=shingle_words), "bigint")
 
@@ -42,7 +43,8 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits, and `component_id` is the smallest id that links
     reach. Texts without words share the fingerprint 0. Repeated rows each get a row; a null id links like any other
-    but names no group that has another. Further columns are ignored. Copies are reduced to one row before the search.
+    but names no group that has another. Further columns are ignored, and an empty table gives no rows. Copies are
+    reduced to one row before the search.
     """
     prints = stage(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")), "fingerprints")
     classes = _classes(prints.rows, F.col("doc_id"), max_distance)
@@ -60,19 +62,29 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of `near_duplicate_groups`: that with the smallest id.
 
-    A null id comes last, and of rows that tie one stays. The texts are shuffled once, by a key that spreads copies.
+    A null id comes last, and of rows that tie one stays. The rows that go are listed by a digest in a stored table, so
+    no text is shuffled while that list is small, and beyond that the texts are shuffled once, by a key that spreads
+    copies.
     """
     identity = F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), whole_text())))
     prints = docs.select("doc_id", identity.alias("identity"), fingerprint(shingle_words).alias("fingerprint"))
-    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "identity")
-    classes = _classes(stage(prints, "fingerprints").rows, precedence, max_distance)
+    prints = stage(prints, "fingerprints").rows
+    classes = _classes(prints, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "identity"), max_distance)
 
     key, place = spare_name(docs, "identity"), spare_name(docs, "place")
-    staying = classes.groupBy("component").agg(F.min("first")["identity"].alias(key)).select(key)
-    # Spark applies this limit in every task before the shuffle too, so rows that are all alike never pile up.
-    among_alike = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    numbered = docs.withColumn(key, identity).withColumn(place, among_alike)
-    return numbered.where(F.col(place) == 1).join(staying, key, "left_semi").drop(key, place)
+    firsts = classes.groupBy("component").agg(F.min("first")["identity"].alias("identity"))
+    marks = prints.selectExpr("identity", "false AS wins").union(firsts.selectExpr("identity", "true"))
+    fates = marks.groupBy(F.col("identity").alias(key)).agg(F.max("wins").alias("wins"), F.count("*").alias("marks"))
+    # All but the rows that win and have no twin.
+    listed = stage(fates.where("NOT (wins AND marks = 2)"), "duplicates").rows
+    keyed, repeated = docs.withColumn(key, identity), listed.where("wins")
+    kept = keyed.join(listed, key, "left_anti")
+    if not repeated.isEmpty():
+        # Spark applies this limit in every task before the shuffle too, so rows that are all alike never pile up.
+        among_alike = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        twins = keyed.join(repeated, key, "left_semi").withColumn(place, among_alike)
+        kept = kept.union(twins.where(F.col(place) == 1).drop(place))
+    return kept.drop(key)
 
 
 def _classes(prints: DataFrame, precedence: Column, max_distance: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """An inverted index from trigrams to documents, built and queried with DataFrame operations alone.
 
 Trigrams are those of a text's UTF-8 bytes in lower case. A posting list is kept as bit masks, each for a block of 64
-consecutive document ids. So every task reduces its postings before the shuffle, no trigram is a hot key, and lists are
+consecutive rows. So every task reduces its postings before the shuffle, no trigram is a hot key, and lists are
 intersected and united by bitwise operations.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +20,6 @@ from basketloom.llm.trigram_queries import EVERYTHING, AllOf, Query, trigrams_of
 from basketloom.llm.workers import whole_text
 from basketloom.sources.storage import stage
 
-# Rows that share a number share their postings, which can only add candidates.
-_NUMBER = "coalesce(CAST(doc_id AS bigint), xxhash64(text))"
-_BLOCK = f"shiftright({_NUMBER}, 6)"
-_BIT = f"shiftleft(1L, int({_NUMBER} & 63))"
-
 
 def build_index(docs: DataFrame) -> DataFrame:
     """`trigram`, `block` and `members` for all trigrams of all texts. Store it to answer any number of queries.
@@ -31,7 +27,8 @@ def build_index(docs: DataFrame) -> DataFrame:
     A null text, or one of under three bytes, has no postings.
     """
     data = F.lower(whole_text()).cast("binary").alias("data")
-    texts = docs.select(F.expr(_BLOCK).alias("block"), F.expr(_BIT).alias("bit"), data)
+    block, bit = _block_and_bit(docs)
+    texts = docs.select(block.alias("block"), bit.alias("bit"), data)
     places = texts.selectExpr("*", "explode(sequence(1, greatest(length(data) - 2, 1))) AS place")
     postings = places.groupBy(F.expr("substring(data, place, 3) AS trigram"), "block")
     return postings.agg(F.bit_or("bit").alias("members")).where("length(trigram) = 3")
@@ -51,7 +48,7 @@ def mark_candidates(docs: DataFrame, index: DataFrame, queries: Sequence[Query],
 
     postings = index.where(F.col("trigram").isin([trigram.encode() for trigram in wanted]))
     lists = F.expr("map_from_entries(collect_list(struct(string(trigram), members))) AS lists")
-    block = spare_name(docs, "block")
+    block, bit = spare_name(docs, "block"), spare_name(docs, "bit")
     masks = postings.groupBy(F.col("block").alias(block)).agg(lists)
     masks = masks.select(block, F.array(*map(members, queries)).alias(name))
     selective = [number for number, query in enumerate(queries) if query != EVERYTHING]
@@ -59,7 +56,22 @@ def mark_candidates(docs: DataFrame, index: DataFrame, queries: Sequence[Query],
 
     def is_candidate(number: int) -> Column:
         mask = F.coalesce(F.col(name)[number], F.lit(0))
-        return mask.bitwiseAND(F.expr(_BIT)) != 0 if number in selective else F.lit(True)
+        return mask.bitwiseAND(F.col(bit)) != 0 if number in selective else F.lit(True)
+
+    joined = docs.withColumns(dict(zip((block, bit), _block_and_bit(docs)))).join(masks.rows, block, "left")
+    return joined.withColumn(name, F.array(*map(is_candidate, range(len(queries))))).drop(block, bit)
+
 
-    joined = docs.withColumn(block, F.expr(_BLOCK)).join(masks.rows, block, "left").drop(block)
-    return joined.withColumn(name, F.array(*map(is_candidate, range(len(queries)))))
+def _block_and_bit(docs: DataFrame) -> tuple[Column, Column]:
+    """Rows read from Parquet are numbered by their place in their file, however their ids lie. Others go by their id.
+
+    Rows that share a number share their postings, which can only add candidates.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+        number = F.shiftleft(F.xxhash64(stored.file_path), 6).bitwiseXOR(stored.row_index)
+        docs.select(number)
+    except AnalysisException:
+        number = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    return F.shiftright(number, 6), bit

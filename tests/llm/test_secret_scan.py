@@ -79,6 +79,16 @@ def test_the_index_names_exactly_the_documents_that_satisfy_a_query(spark):
     assert_same_rows(marked.select("text", "marks"), expected)
 
 
+def test_stored_rows_with_scattered_ids_share_their_blocks_all_the_same(spark, tmp_path):
+    docs = documents(spark, [(key * 7919**2, f"abc {ACCESS * (key == 70)}") for key in range(200)]).coalesce(1)
+    stored = queries.read_table(spark, data_with(tmp_path, documents=docs), "documents").where("doc_id > 0")
+    index = build_index(stored)
+    assert index.select("block").distinct().count() == 4
+    marked = mark_candidates(stored, index, [trigram_query("AKIA")], "marks")
+    assert marked.columns == [*docs.columns, "marks"]
+    assert rows_of(marked.where("marks[0]"), "doc_id") == [(70 * 7919**2,)]
+
+
 def test_spans_of_odd_documents_and_tricky_matches(spark, tmp_path, no_documents):
     draw = random.Random(1)
     parts = ["PassWord", "token", "api_key", "APIKEY", "secret", "toKen", "=", ": ", '"', " ", "\n", "🙂", "İ"]

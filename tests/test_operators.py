@@ -109,7 +109,3 @@ def test_quantile_scores_are_exact_and_equal_for_equal_values(spark, window_rows
     table = stage(small_table(spark, [(value,) for value in values], "value decimal(38,3)"), "test")
     expected = [(value, 1 + 5 * sum(other < value for other in values) // 203) for value in values]
     assert_same_rows(table.rows.select("value", quantile_score(table, "value", 5, window_rows)), expected)
-
-
-def test_information_separators_count_as_white_space(spark):
-    assert spark.range(1).select(strip(F.lit("\x1c\x1d a\x1cb\x1e\x1f"))).first()[0] == "a\x1cb"

@@ -58,9 +58,8 @@ def test_subcategories(spark, category):
     assert_repairs(spark, repaired, SUBCATEGORIES[category])
 
 
-def test_exactly_unicode_white_space_is_stripped(spark):
+def test_exactly_unicode_white_space_and_the_information_separators_are_stripped(spark):
     codes = [*range(0x100), *range(0x1670, 0x1810), *range(0x2000, 0x2070), 0x3000, 0xFEFF]
     characters = small_table(spark, [(chr(code),) for code in codes], "text string")
-    # Python also counts the four information separators, which Unicode does not.
-    expected = [(chr(code),) for code in codes if chr(code).isspace() and code not in range(0x1C, 0x20)]
+    expected = [(chr(code),) for code in codes if chr(code).isspace()]
     assert rows_of(characters.where(strip("text") == "")) == expected

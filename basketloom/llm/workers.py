@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from basketloom.shipping import ship_package
 BLOCK_BYTES = 2 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
+Result = TypeVar("Result")
 
 
 def whole_text() -> Column:
@@ -44,11 +46,24 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, block_byte
     def by_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[block]) for block in blocks(texts, block_bytes)])
 
+    def run_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(map(by_blocks, batches))
+
     # Without the mark, a filter on the result would be given its own copy of the call.
-    return F.arrow_udf(by_blocks, returns).asNondeterministic()(whole_text())
+    return F.arrow_udf(run_task, returns).asNondeterministic()(whole_text())
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(lambda batches: then_release(compute(batches)), schema)
+
+
+def then_release(results: Iterable[Result]) -> Iterator[Result]:
+    """A task's results, after which the memory that it has freed goes back to the system.
+
+    An executor keeps its idle workers for later stages, and the allocators would hold each of them at its peak.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

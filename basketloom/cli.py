@@ -218,7 +218,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     path, checkpoint = f"{args.target}/{args.table}", f"{args.target}/checkpoints/{args.table}"
 
     def feeds(*names: str) -> list[DataFrame]:
-        return [arrivals(spark, name, f"{args.landing}/{name}", args.files_per_batch) for name in names]
+        return [_arrivals(spark, args, name, args.table) for name in names]
 
     match args.table:
         case "funnel_activity":
@@ -260,7 +260,7 @@ def _annotate_files(spark: SparkSession, args: Arguments) -> None:
 @_job("annotate-new", ["landing", "labelled", "target", "address"], [*_MODEL_OPTIONS, "files-per-batch"])
 def _annotate_new(spark: SparkSession, args: Arguments) -> None:
     """Label the reviews that have landed since the last run, then stop."""
-    reviews = arrivals(spark, "reviews", f"{args.landing}/reviews", args.files_per_batch)
+    reviews = _arrivals(spark, args, "reviews", "labels")
     ReviewStream(spark, _annotator(spark, args), args.target).run(reviews)
 
 
@@ -293,6 +293,11 @@ def _tables(spark: SparkSession, args: Arguments) -> Tables:
     return Tables(spark, args.data, vars(args).get("landed"))
 
 
+def _arrivals(spark: SparkSession, args: Arguments, source: str, output: str) -> DataFrame:
+    ledger = f"{args.target}/checked_files/{output}"
+    return arrivals(spark, source, f"{args.landing}/{source}", args.files_per_batch, ledger)
+
+
 def _days(args: Arguments) -> Days:
     if (args.first_day is None) != (args.last_day is None):
         _PARSER.error("give both --first-day and --last-day, or neither")

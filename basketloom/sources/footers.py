@@ -46,6 +46,13 @@ def report_files(
     not matter. Tasks read the footers through PyArrow. What they cannot read, perhaps only because PyArrow does not
     reach that file system, gets a second look through Spark's own.
     """
+    return report_listed(spark, schema, list_files(spark, paths), files_per_task)
+
+
+def report_listed(
+    spark: SparkSession, schema: str, files: Sequence[str], files_per_task: int = FILES_PER_TASK
+) -> DataFrame:
+    """`report_files` for some of the files that `list_files` gave."""
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
     def report_here(files: Sequence[str]) -> DataFrame:
@@ -53,7 +60,6 @@ def report_files(
         with ThreadPoolExecutor() as pool:
             return spark.createDataFrame(pa.Table.from_pylist(list(pool.map(inspect, files)), _REPORT))
 
-    files = _list_files(spark, paths)
     if len(files) <= files_per_task:
         return report_here(files)
     ship_package(spark)
@@ -74,7 +80,7 @@ def column_faults(declared: dict[str, str], found: dict[str, str]) -> dict[str,
     return {"fault": MISSING_COLUMN if missing else WRONG_TYPE, "bad_column": (missing or bad)[0], "detail": detail}
 
 
-def _list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """The files that a scan of the paths would plan, and also those of no bytes."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).inputFiles()
     return [unquote(file) for file in listed if not file.rpartition("/")[2].startswith("_")]

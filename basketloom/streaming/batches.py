@@ -2,34 +2,60 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.sources.footers import report_files
+from basketloom.sources.footers import list_files, report_files, report_listed
+from basketloom.sources.key_index import KeyIndex
 from basketloom.sources.partitioned_table import PartitionedTable
 from basketloom.sources.schemas import SCHEMAS
 from basketloom.sources.storage import short_lived_scratch, stage
-from basketloom.sources.tables import require_sound
+from basketloom.sources.tables import require_sound, small_table
 
 Step = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, str], None]
 
 
-def arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def arrivals(
+    spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None, ledger: str | None = None
+) -> DataFrame:
     """The rows of a source table as a stream of the Parquet files that land in `folder`.
 
-    Raises `SchemaMismatch` if any file that is there is cut off or lacks a declared column.
+    Raises `SchemaMismatch` if any file that is there is cut off or lacks a declared column. A job that runs again
+    and again should name a folder of its own as `ledger`, so that it opens only the files that are new.
     """
-    require_sound(table, report_files(spark, SCHEMAS[table], [folder]))
+    if ledger:
+        check_new_files(spark, table, folder, ledger)
+    else:
+        require_sound(table, report_files(spark, SCHEMAS[table], [folder]))
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def check_new_files(spark: SparkSession, table: str, folder: str, ledger: str) -> int:
+    """Check the files that the `ledger` does not know as sound, enter them there, and return how many they were.
+
+    If any is faulty, `SchemaMismatch` is raised and none is entered, so it can be mended under the same name. As for
+    the stream itself, a sound file must not change once it has landed. A new declaration of the table's columns has
+    all files checked again.
+    """
+    schema = SCHEMAS[table]
+    sound = KeyIndex(spark, f"{ledger}/{table}-{zlib.crc32(schema.encode()):08x}", "path string", "path")
+    landed = small_table(spark, [(file,) for file in list_files(spark, [folder])], "path string")
+    new = landed.join(sound.look_up(landed), "path", "left_anti").toArrow()["path"].to_pylist()
+    with short_lived_scratch(spark):
+        reports = report_listed(spark, schema, new)
+        require_sound(table, reports)
+        sound.add(reports.select("path"))
+    return len(new)
+
+
 def run_available(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
     """Hand each batch that `checkpoint` has not seen to `handle`, then stop.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 HOT_SHARE = 4096
 # A key with no more rows than this is never worth splitting.
 SMALL_KEY_ROWS = 128
+# A filter of keys has at most so many words of 64 bits, and each key sets so many bits in one of them.
+FILTER_WORDS, FILTER_BITS = 2**20, 4
 
 
 def spare_name(rows: DataFrame, wish: str) -> str:
@@ -40,3 +44,21 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Colum
     salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_copies")
     copies = counted.withColumn("_salt", F.expr("explode(sequence(0L, _copies - 1))")).drop("_copies")
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def sift(rows: DataFrame, listed: DataFrame, key: str, words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not `listed`, and the others, which alone need an exact join. Neither is shuffled.
+
+    A blocked Bloom filter (Putze, Sanders and Singler, 2007) tells them apart. It is broadcast as at most `words` rows
+    of two numbers, however long the list. With five listed keys to a word it lets about 1% of the unlisted rows
+    through, and with twenty about 28%. That bears on the work only: no listed row is ever among the first.
+    """
+    hashed, word, held = F.xxhash64(key), spare_name(rows, "word"), spare_name(rows, "held")
+    places = (F.shiftright(hashed, 6 * step).bitwiseAND(63).cast("int") for step in range(FILTER_BITS))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
+    number = F.pmod(F.shiftright(hashed, 6 * FILTER_BITS), F.lit(words))
+
+    bloom = listed.groupBy(number.alias(word)).agg(F.bit_or(bits).alias(held))
+    probed = rows.withColumn(word, number).join(F.broadcast(bloom), word, "left")
+    may_be_listed = F.coalesce(F.col(held), F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(~may_be_listed).drop(word, held), probed.where(may_be_listed).drop(word, held)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from basketloom.llm.frames import salted_lookup, spare_name
+from basketloom.llm.frames import salted_lookup, sift, spare_name
 from basketloom.llm.pigeonring import spanning_links
 from basketloom.llm.ragged import flat_bytes, ranges, single_spaced
 from basketloom.llm.workers import over_texts, whole_text
@@ -62,9 +62,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of `near_duplicate_groups`: that with the smallest id.
 
-    A null id comes last, and of rows that tie one stays. The rows that go are listed by a digest in a stored table, so
-    no text is shuffled while that list is small, and beyond that the texts are shuffled once, by a key that spreads
-    copies.
+    A null id comes last, and of rows that tie one stays. The rows that go are listed by a digest in a stored table.
+    Only the texts that `sift` cannot clear are joined to that list, by a key that spreads copies; the others stay in
+    place.
     """
     identity = F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), whole_text())))
     prints = docs.select("doc_id", identity.alias("identity"), fingerprint(shingle_words).alias("fingerprint"))
@@ -77,14 +77,14 @@ def drop_near_duplicates(
     fates = marks.groupBy(F.col("identity").alias(key)).agg(F.max("wins").alias("wins"), F.count("*").alias("marks"))
     # All but the rows that win and have no twin.
     listed = stage(fates.where("NOT (wins AND marks = 2)"), "duplicates").rows
-    keyed, repeated = docs.withColumn(key, identity), listed.where("wins")
-    kept = keyed.join(listed, key, "left_anti")
+    unlisted, doubtful = sift(docs.withColumn(key, identity), listed, key)
+    kept, repeated = [unlisted, doubtful.join(listed, key, "left_anti")], listed.where("wins")
     if not repeated.isEmpty():
         # Spark applies this limit in every task before the shuffle too, so rows that are all alike never pile up.
         among_alike = F.row_number().over(Window.partitionBy(key).orderBy(key))
-        twins = keyed.join(repeated, key, "left_semi").withColumn(place, among_alike)
-        kept = kept.union(twins.where(F.col(place) == 1).drop(place))
-    return kept.drop(key)
+        twins = doubtful.join(repeated, key, "left_semi").withColumn(place, among_alike)
+        kept.append(twins.where(F.col(place) == 1).drop(place))
+    return reduce(DataFrame.union, (part.drop(key) for part in kept))
 
 
 def _classes(prints: DataFrame, precedence: Column, max_distance: int) -> DataFrame:

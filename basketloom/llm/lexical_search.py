@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketloom.llm.bm25 import Bm25, QueryBlock
+from basketloom.llm.frames import sift
 from basketloom.llm.ragged import offsets_of, run_starts
 from basketloom.llm.signatures import BITS_PER_ENTRY, Shard, ShardWriter, TermCounts
 from basketloom.llm.workers import Batches, map_batches, over_texts, text_blocks, whole_text
@@ -129,8 +130,9 @@ class SignatureIndex:
 
     def _best(self, candidates: DataFrame, shared: Broadcast[QueryBlock], k: int) -> DataFrame:
         """Score the document of each `key` for the queries at its `places` in the block, and rank the `k` best."""
-        merged = candidates.distinct().groupBy("key").agg(_union_of("places"))
-        texts = self.docs.join(stage(merged, "candidates").rows, "key").select("doc_id", "text", "places")
+        merged = stage(candidates.distinct().groupBy("key").agg(_union_of("places")), "candidates").rows
+        _, likely = sift(self.docs, merged, "key")
+        texts = likely.join(merged, "key").select("doc_id", "text", "places")
         scores = map_batches(use_all_cores(texts), partial(_exact_scores, shared=shared), _SCORES).where("score > 0")
         return top_per_group(scores, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
 

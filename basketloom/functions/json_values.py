@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # `split_array` follows brackets to this depth.
 SPLIT_DEPTH = 16
+# Spark's parser refuses a number of more digits than this.
+NUMBER_DIGITS = 1000
 
 _STRING = r'''"(?:[^"\\]++|\\.)*+"'''
 _BLANK = r"[ \t\r\n]*+"
@@ -33,6 +35,16 @@ def parse_document(text: Column) -> Column:
     return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
+def shorten_numbers(text: Column) -> Column:
+    """A text that is valid JSON exactly if this one is, with the same strings, but no number too long to parse.
+
+    For readers that use no number's value: in a long text, each run of digits outside strings keeps its first nine.
+    The closing quote is optional so that a cut-off text is scanned once.
+    """
+    shortened = F.regexp_replace(text, rf"(?s)({_STRING}?)|([0-9]{{9}})[0-9]++", "$1$2")
+    return F.when(F.octet_length(text) > NUMBER_DIGITS, shortened).otherwise(text)
+
+
 def split_array(text: Column) -> Column:
     """The texts between the outermost commas of an array, found by quotes and brackets alone and not yet parsed.
 

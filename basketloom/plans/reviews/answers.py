@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.json_values import allow_repeated_keys, as_string, member, parse_document, string_elements
+from basketloom.functions.json_values import (
+    allow_repeated_keys,
+    as_string,
+    member,
+    parse_document,
+    shorten_numbers,
+    string_elements,
+)
 from basketloom.functions.text import strip
 from basketloom.plans.reviews.vocabulary import CATEGORY_KEY, SUBCATEGORY_KEY, TAGS_KEY
 
@@ -18,7 +25,8 @@ _LABELS = ("_category", "_subcategory")
 
 def read_first_flat_object(rows: DataFrame) -> DataFrame:
     """Take the first valid object without inner braces. Labels and tags are stripped; a missing label is ''."""
-    candidates = F.transform(F.regexp_extract_all("answer", F.lit(r"\{[^{}]*+\}"), 0), F.try_parse_json)
+    spans = F.regexp_extract_all("answer", F.lit(r"\{[^{}]*+\}"), 0)
+    candidates = F.transform(spans, lambda span: F.try_parse_json(shorten_numbers(span)))
     labels = [F.coalesce(strip(as_string(label)), F.lit("")) for label in _LABELS]
     tags = F.transform(string_elements("_tags"), strip)
     return _with_parsed(rows, F.get(F.array_compact(candidates), 0), _labels_are_text(), labels, tags)
@@ -38,7 +46,9 @@ def read_outer_object_verbatim(rows: DataFrame) -> DataFrame:
 
 
 def _outer_object() -> Column:
-    return parse_document(F.regexp_extract("answer", r"(?s)\A[^{]*+(\{.*\})", 1))
+    # A one-element array lets every use of the span share one search for it.
+    spans = F.array(F.regexp_extract("answer", r"(?s)\A[^{]*+(\{.*\})", 1))
+    return F.get(F.transform(spans, lambda span: parse_document(shorten_numbers(span))), 0)
 
 
 def _labels_are_text() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.aggregates import ratio
-from basketloom.functions.json_values import allow_repeated_keys, as_string, member, parse_document
+from basketloom.functions.json_values import allow_repeated_keys, as_string, member, parse_document, shorten_numbers
 from basketloom.functions.text import strip
 from basketloom.operators.inference import Model, Request
 from basketloom.sources.endpoints import PROVIDERS
@@ -63,7 +63,7 @@ def _with_answers(rows: DataFrame) -> DataFrame:
 
 def _answer(rows: DataFrame, reply: Column) -> Column:
     allow_repeated_keys(rows.sparkSession)
-    body = parse_document(F.when(reply["status"] < _FIRST_ERROR_STATUS, reply["body"]))
+    body = parse_document(F.when(reply["status"] < _FIRST_ERROR_STATUS, shorten_numbers(reply["body"])))
     by_provider = (F.when(F.col("provider") == name, member(body, *kind.answer_at)) for name, kind in PROVIDERS.items())
     # A one-element array lets the type test and the extraction share one parse of the body.
     texts = F.transform(F.array(F.coalesce(*by_provider)), lambda value: strip(as_string(value)))

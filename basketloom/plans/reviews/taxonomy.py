@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.json_values import allow_repeated_keys, as_string, member, string_elements
+from basketloom.functions.json_values import allow_repeated_keys, as_string, member, shorten_numbers, string_elements
 from basketloom.functions.text import shorten
 from basketloom.operators.ranking import number_rows, top_per_group
 from basketloom.operators.skew import keyed_lookup
@@ -47,7 +47,8 @@ def _labelled_objects(spans: DataFrame) -> DataFrame:
     allow_repeated_keys(spans.sparkSession)
     # Rebalancing lets many tasks share the parsing of one very large file.
     cut = spans.hint("rebalance")
-    objects = cut.withColumn("object", F.explode(F.array_compact(F.array(F.try_parse_json("span")))))
+    parsed = F.try_parse_json(shorten_numbers(F.col("span")))
+    objects = cut.withColumn("object", F.explode(F.array_compact(F.array(parsed))))
     return objects.select(
         "file_id",
         "pos",

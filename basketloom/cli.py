@@ -14,6 +14,7 @@ from basketloom.functions.dates import Days, day_range
 from basketloom.operators.inference import Model, Pacing
 from basketloom.plans.landing import loads
 from basketloom.plans.landing import queries as landing_queries
+from basketloom.plans.landing.arrivals import refresh_arrivals
 from basketloom.plans.landing.audit import SourceAudit
 from basketloom.plans.mart import build, refresh, registry, rollup
 from basketloom.plans.mart import queries as mart_queries
@@ -83,6 +84,7 @@ _OPTIONS = {
     "cutoff": {**_DAY, "help": "last order day to include"},
     "today": {**_DAY, "default": date.today()},
     "lookback": {"type": int, "default": refresh.LOOKBACK_DAYS, "help": "days that a current run rebuilds"},
+    "whole-history": {"action": "store_true", "help": "also rebuild the days whose rows show an outdated first order"},
     "loaded-since": {**_DAY, "help": "merge the orders that arrived on or after this day"},
     "mart": {"choices": MARTS, "default": "daily"},
     "month": {"metavar": "YYYYMM"},
@@ -163,6 +165,12 @@ def _nightly(spark: SparkSession, args: Arguments) -> None:
     refresh.nightly_refresh(_tables(spark, args), _store(spark, args), args.run_day, args.today, args.lookback)
 
 
+@_job("refresh-arrivals", ["data", "landed", "target"], ["whole-history"])
+def _refresh_arrivals(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the days of the registry and both marts, of any age, that newly landed rows have outdated."""
+    refresh_arrivals(spark, args.data, args.landed, args.target, args.whole_history)
+
+
 @_job("backfill", ["data", "target", "first-day", "last-day"], ["landed"])
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild past days of the registry and both marts, with activity from the wide event log."""

@@ -85,12 +85,7 @@ def merge_orders(
     Returns the registry rows that hold any of these orders afterwards, each with the `change_kind` 'inserted',
     'moved', 'extended' or 'unchanged'. `entries_of` may give the stored rows of some keys without a scan of the table.
     """
-    table.recover()
-    arrived = stage(first_orders(orders), "arrived-orders").rows
-    keys = arrived.select(*REGISTRY_KEY)
-    # Once their size is known, a few arrived keys filter the registry where it lies, without shuffling all of it.
-    stored = entries_of(keys) if entries_of else table.read().join(keys, REGISTRY_KEY, "left_semi")
-    merged = stage(_compare(stored, arrived), "registry-changes").rows
+    merged = compare_orders(table, orders, entries_of)
     changes = merged.where("change_kind <> 'unchanged'")
     both_days = F.explode(F.array("first_order_dt", "stored_dt"))
     touched = table.partitions_of(changes.withColumn("first_order_dt", both_days))
@@ -100,6 +95,18 @@ def merge_orders(
     return merged.drop("stored_dt")
 
 
+def compare_orders(
+    table: PartitionedTable, orders: DataFrame, entries_of: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """What `merge_orders` would return, with each key's day so far as `stored_dt`, without merging anything."""
+    table.recover()
+    arrived = stage(first_orders(orders), "arrived-orders").rows
+    keys = arrived.select(*REGISTRY_KEY)
+    # Once their size is known, a few arrived keys filter the registry where it lies, without shuffling all of it.
+    stored = entries_of(keys) if entries_of else table.read().join(keys, REGISTRY_KEY, "left_semi")
+    return stage(_compare(stored, arrived), "registry-changes").rows
+
+
 def with_change_kind(registry: DataFrame, changes: DataFrame) -> DataFrame:
     """The whole registry with what `merge_orders` did to each row, 'unchanged' if nothing."""
     kinds = changes.select(*REGISTRY_KEY, "change_kind")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import on_days
+from basketloom.sources.day_log import DayLog
 from basketloom.sources.day_table import DayTable
 from basketloom.sources.schemas import DAY_COLUMNS, SCHEMAS
 from basketloom.sources.storage import Folder, stage
@@ -54,11 +55,15 @@ class Period:
 
 
 class LandedTable:
-    """The fact table `name` in a data folder, where `Tables` finds it. One job loads it at a time."""
+    """The fact table `name` in a data folder, where `Tables` finds it. One job loads it at a time.
+
+    Its log of `changes` tells the jobs that build on it which days each load has added to.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.table = DayTable(spark, f"{folder}/{name}.parquet", SCHEMAS[name], DAY_COLUMNS[name], ("loaded_at",))
         self._ledger = Folder(spark, f"{self.table.path}/_loads")
+        self.changes = DayLog(Folder(spark, f"{self.table.path}/_changes"))
 
     def load(self, source: DataFrame, period: Period) -> dict[date, int]:
         """Add the source's rows of the period to their days, however old, and return how many each day gained.
@@ -74,7 +79,9 @@ class LandedTable:
             raise ValueError(f"{gains[None]} rows for {self.table.path} have no {self.table.day}")
         self._note(_BEGUN, period)
         if gains:
+            self.changes.announce(gains)
             self.table.append(rows)
+        self.changes.settle()
         self._note(_FINISHED, period)
         return gains
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from basketloom.cli import main
 from basketloom.crosscheck import statement
 from basketloom.plans.mart.refresh import MartStore
 from basketloom.plans.mart.rollup import rollup_table
+from basketloom.streaming.annotation import ReviewStream
 from tests.rows import august, event, order
-from tests.support import assert_matches_sql, data_files, rows_of, write_tables
+from tests.support import arrow_table, assert_matches_sql, data_files, rows_of, write_tables
 
 
 @pytest.fixture
@@ -105,6 +107,21 @@ def test_labelling_a_folder_of_files(spark, run, tmp_path):
     assert rows_of(saved.select(*labels).distinct()) == [tuple(labels.values())]
 
 
+def test_labelling_new_reviews_takes_each_once(spark, run, tmp_path):
+    labels = {"категория": "Доставка", "подкатегория": "Опоздание", "теги": ["курьер"]}
+    for folder in ("model/api", "landing/reviews"):
+        (tmp_path / folder).mkdir(parents=True)
+    (tmp_path / "labelled.json").write_text(json.dumps([{"отзыв": "Курьер опоздал", **labels}]))
+    (tmp_path / "model/api/generate").write_text(json.dumps({"response": json.dumps(labels)}))
+
+    address = (tmp_path / "model").as_uri()
+    for key, text in enumerate(["первый", "второй"]):
+        arrived = arrow_table("reviews", [{"review_id": key, "review": text}])
+        pq.write_table(arrived, tmp_path / f"landing/reviews/{key}.parquet")
+        run("annotate-new", landing=tmp_path / "landing", labelled=tmp_path / "labelled.json", address=address)
+    assert rows_of(ReviewStream(spark, None, f"{tmp_path}/out").labels(), "review_id") == [(0,), (1,)]
+
+
 def test_the_win_rate_study_saves_its_tables(run, tmp_path):
     lines = [f'{key},"{key % 3},{key % 4}",1,1,1,{0.1 + key % 4 / 5}' for key in range(30)]
     header = "build_id,glyph_ids,ability_id,character_id,class_id,win_rate"

@@ -139,9 +139,8 @@ def plain_bits(model: MixingModel, text: str) -> float:
                 mixed = 1 / (1 + math.exp(-bucket / 4))
                 bits -= math.log2((outcomes[bucket] + 400 * mixed) / (outcomes[bucket] + outcomes[-bucket] + 400))
                 met[bucket] += 1
-                if (place - done) % 8 == 0:
-                    slopes[chosen] += (1 - mixed) * inputs
-                    uses[chosen] += 1
+                slopes[chosen] += (1 - mixed) * inputs
+                uses[chosen] += 1
             followers[context], run = byte, (run + 1) * (guess == byte)
         for chosen, slope in slopes.items():
             weights[chosen] += 0.02 * slope / (1 + uses[chosen] / 16)
@@ -206,6 +205,17 @@ def test_the_mixer_and_the_map_each_learn_from_the_text(model, monkeypatch):
     assert adapting < map_only < bits_of(model, foreign)
 
 
+@pytest.mark.parametrize("length", range(17, 25))
+def test_the_weights_learn_from_a_byte_wherever_it_stands(model, length):
+    def weights_after(size: int) -> np.ndarray:
+        stream = Stream.of(pa.array([prose(83, 40)]))
+        mixers = bit_mixer._Mixers(stream, table_for(model, stream))
+        mixers.read(np.arange(1), 0, size)
+        return mixers._weights
+
+    assert not np.array_equal(weights_after(length), weights_after(length + 1))
+
+
 def test_held_out_text_is_coded_far_better_than_by_a_general_compressor(spark):
     data = data_folder("sf0.01")
     held_out = queries.context_mixing_scores(spark, data).where("held_out")

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.ranking import number_rows
 from basketloom.plans.models.training import TrainingSet, is_describable, is_usable, numbers
-from basketloom.session import run_together
+from basketloom.plans.models.trees import Cuts, Tree, grow, importances, with_predictions
 from basketloom.sources.storage import Staged, stage
 from basketloom.sources.tables import no_rows, small_table
 
 FOLD_SCHEMA = """fold int, n_train bigint, n_test bigint, first_build_id bigint, last_build_id bigint,
                  test_mean double, r2 double"""
+# The fold of builds that are only predicted. Those that are learned from have folds from 1 on.
+UNSEEN = 0
 
 
 @dataclass(frozen=True)
@@ -27,15 +28,13 @@ class ForestSettings:
     depth: int = 6
     seed: int = 1
 
-    def fit(self, vectors: DataFrame) -> RandomForestRegressionModel:
-        regressor = RandomForestRegressor(
-            labelCol="win_rate",
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            featureSubsetStrategy="all",
-            seed=self.seed,
-        )
-        return regressor.fit(vectors)
+    def fit(self, training: TrainingSet, folded: DataFrame, held_out: Sequence[int]) -> list[Tree]:
+        """For each `held_out` fold, a forest of the other `folded` builds. All forests share their passes."""
+        if self.trees < 1 or self.depth < 0:
+            raise ValueError(f"impossible forest: {self}")
+        with training.vectors(folded, self.seed) as vectors:
+            cuts = Cuts.of(vectors, len(training.tokens), bool(training.numeric))
+            return grow(vectors, cuts, self.trees, held_out, self.depth)
 
 
 @dataclass(frozen=True)
@@ -43,7 +42,7 @@ class Forest:
     """A forest fitted on all usable builds; `model` is None if there were none."""
 
     training: TrainingSet
-    model: RandomForestRegressionModel | None
+    model: list[Tree] | None
 
     def predict(self, builds: DataFrame) -> DataFrame:
         """`build_id`, `usable` and `prediction` for every build that has features."""
@@ -52,7 +51,7 @@ class Forest:
         numeric = self.training.numeric
         described = builds.where(is_describable(numeric))
         inputs = described.select("build_id", "glyph_ids", numbers(numeric), is_usable(numeric).alias("usable"))
-        scored = self.model.transform(self.training.with_features(inputs))
+        scored = with_predictions(self.training.with_features(inputs).withColumn("fold", F.lit(UNSEEN)), self.model)
         # Averaging the trees can leave the training range by a rounding error.
         lowest, highest = F.lit(self.training.profile.lowest), F.lit(self.training.profile.highest)
         prediction = F.least(F.greatest("prediction", lowest), highest)
@@ -60,7 +59,7 @@ class Forest:
 
     def importances(self) -> DataFrame:
         """Each `feature` with its `importance`: its share of the variance that the trees' splits remove."""
-        shares = [] if self.model is None else self.model.featureImportances.toArray().tolist()
+        shares = [] if self.model is None else importances(self.model, len(self.training.feature_names)).tolist()
         rows = list(zip(self.training.feature_names, shares))
         return small_table(self.training.builds.sparkSession, rows, "feature string, importance double")
 
@@ -68,8 +67,7 @@ class Forest:
 def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Forest:
     if not training.profile.n_obs:
         return Forest(training, None)
-    with training.vectors() as vectors:
-        return Forest(training, settings.fit(vectors))
+    return Forest(training, settings.fit(training, training.builds.withColumn("fold", F.lit(1)), [UNSEEN]))
 
 
 def cross_validate(training: TrainingSet, settings: ForestSettings = ForestSettings(), folds: int = 5) -> DataFrame:
@@ -77,26 +75,19 @@ def cross_validate(training: TrainingSet, settings: ForestSettings = ForestSetti
     spark, total = training.builds.sparkSession, training.profile.n_obs
     if total < folds:
         return no_rows(spark, FOLD_SCHEMA)
-    folded = replace(training, builds=stage(_with_folds(training, folds), "folds").rows)
-
-    def score(vectors: DataFrame, fold: int) -> Row:
-        held_out = F.col("fold") == fold
-        model = settings.fit(vectors.where(~held_out))
-        scored = model.transform(training.with_features(folded.builds.where(held_out)))
-        return scored.selectExpr(
-            str(fold),
-            f"{total} - count(*)",
-            "count(*)",
-            "min(build_id)",
-            "max(build_id)",
-            "avg(win_rate)",
-            """if(min(win_rate) = max(win_rate), NULL,
-                  1 - try_divide(avg(pow(win_rate - prediction, 2)), var_pop(win_rate)))""",
-        ).first()
-
-    with folded.vectors() as vectors:
-        scores = run_together(spark, *(partial(score, vectors, fold) for fold in range(1, folds + 1)))
-    return small_table(spark, scores, FOLD_SCHEMA)
+    folded = stage(_with_folds(training, folds), "folds").rows
+    trees = settings.fit(training, folded, range(1, folds + 1))
+    scored = with_predictions(training.with_features(folded), trees)
+    measures = (
+        f"{total} - count(*)",
+        "count(*)",
+        "min(build_id)",
+        "max(build_id)",
+        "avg(win_rate)",
+        """if(min(win_rate) = max(win_rate), NULL,
+              1 - try_divide(avg(pow(win_rate - prediction, 2)), var_pop(win_rate)))""",
+    )
+    return small_table(spark, sorted(scored.groupBy("fold").agg(*map(F.expr, measures)).collect()), FOLD_SCHEMA)
 
 
 def _with_folds(training: TrainingSet, folds: int) -> DataFrame:

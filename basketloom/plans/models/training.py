@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,8 +22,9 @@ log = logging.getLogger(__name__)
 MAX_FEATURES = 2**22
 # The key in a numeric column's metadata that may give its feature a name other than the column's.
 HEADING = "heading"
-# A fit runs in at least MIN_TASKS tasks, unless they would get fewer than MIN_TASK_ROWS rows each.
-MIN_TASKS, MIN_TASK_ROWS, MAX_TASK_ROWS = 8, 2_500, 100_000
+# A fit uses all cores, unless they would get fewer than MIN_TASK_ROWS rows each. Beyond WAVE_TASK_ROWS rows a core, it
+# runs in up to MAX_WAVES waves of tasks. A task streams its rows, so their number does not bear on its memory.
+MIN_TASK_ROWS, WAVE_TASK_ROWS, MAX_WAVES = 5_000, 500_000, 8
 
 
 def is_describable(numeric: Sequence[str] = ()) -> Column:
@@ -76,26 +76,26 @@ class TrainingSet:
         return [*(FEATURE_PREFIX + row.token for row in self.tokens), *self.headings]
 
     def with_features(self, builds: DataFrame) -> DataFrame:
-        """Turn `glyph_ids` and `numbers` into the vector `features`, in the order of `feature_names`."""
-        counted = with_token_counts(builds, self.tokens)
-        if not self.numeric:
-            return counted.withColumnRenamed("token_counts", "features")
-        values = {f"number_{place}": F.col("numbers")[place] for place in range(len(self.numeric))}
-        assembler = VectorAssembler(inputCols=["token_counts", *values], outputCol="features")
-        return assembler.transform(counted.withColumns(values)).drop("token_counts", *values)
+        """Turn `glyph_ids` and `numbers` into `values` and their `indices` in `feature_names`. The others are 0."""
+        counted = with_token_counts(builds, self.tokens).withColumn("token_counts", F.unwrap_udt("token_counts"))
+        return counted.selectExpr(
+            "* EXCEPT (token_counts, numbers)",
+            f"concat(token_counts.indices, transform(numbers, (_, place) -> {len(self.tokens)} + place)) AS indices",
+            "concat(token_counts.values, numbers) AS values",
+        )
 
     @contextmanager
-    def vectors(self) -> Iterator[DataFrame]:
-        """Every usable build with its `features`, cached for the passes of a fit.
+    def vectors(self, folded: DataFrame, seed: int) -> Iterator[DataFrame]:
+        """The features, `win_rate` and `fold` of the `folded` builds, cached for the passes of a fit.
 
-        The rows are partitioned and sorted by their content alone, so that seeded sampling picks the same rows in
-        every run.
+        `draw` is a hash of a build's content and the seed alone, so that sampling picks the same rows in every run.
         """
-        for_parallelism = min(math.ceil(self.profile.n_obs / MIN_TASK_ROWS), MIN_TASKS)
-        partitions = max(for_parallelism, math.ceil(self.profile.n_obs / MAX_TASK_ROWS), 1)
-        content = ("build_id", "glyph_ids", "numbers", "win_rate")
-        in_fixed_order = self.builds.repartition(partitions, *content).sortWithinPartitions(*content)
-        cached = self.with_features(in_fixed_order).persist()
+        cores, total = folded.sparkSession.sparkContext.defaultParallelism, self.profile.n_obs
+        waves = min(math.ceil(total / cores / WAVE_TASK_ROWS), MAX_WAVES)
+        spread = folded.repartition(min(math.ceil(total / MIN_TASK_ROWS), cores * waves)).sortWithinPartitions("fold")
+        content = ("glyph_ids", "numbers", "win_rate")
+        draw = F.xxhash64(F.lit(seed), "build_id", *content).alias("draw")
+        cached = self.with_features(spread.select("fold", draw, *content)).persist()
         try:
             yield cached
         finally:

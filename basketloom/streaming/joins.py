@@ -63,15 +63,16 @@ class FeedState:
         self._feeds, self._tables = feeds, {name: table(name, feed) for name, feed in feeds.items()}
 
     def follow(self, checkpoint: str, handle: BatchHandler) -> None:
-        """Hand the new batches of all feeds to `handle`, cached, as each feed's rows are picked out in turn."""
+        """Hand the new batches of all feeds to `handle`, each as a scratch table.
 
-        def handle_cached(batch: DataFrame, name: str) -> None:
-            try:
-                handle(batch.persist(), name)
-            finally:
-                batch.unpersist()
+        Each feed's rows are picked out in turn, and files let a step read just its feed and columns, in splits of a
+        bounded size. A cached batch would be read whole every time, in blocks many times the size of its files.
+        """
+
+        def handle_stored(batch: DataFrame, name: str) -> None:
+            handle(stage(batch, "batch").rows, name)
 
-        run_available(interleave({name: feed.stream for name, feed in self._feeds.items()}), checkpoint, handle_cached)
+        run_available(interleave({name: feed.stream for name, feed in self._feeds.items()}), checkpoint, handle_stored)
 
     def absorb(self, batch: DataFrame, batch_name: str) -> list[date]:
         """Add a batch from `follow`, and return the days that it touches."""

@@ -92,7 +92,7 @@ def largest_shuffle_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
     """After the block, the most `rows` that any one of its tasks has read from shuffles, and the most it has `written`.
 
     The figures come from an event log. Small partitions are not merged, so that a small table is spread like a large
-    one.
+    one. `input_bytes` is the most that a task has read from files and caches.
     """
     jvm, context, folder = spark._jvm, spark._jsc.sc(), Folder(spark, scratch_folder(spark, "event-log"))
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -111,6 +111,7 @@ def largest_shuffle_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
     tasks = [json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line]
     largest.rows = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
     largest.written = max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    largest.input_bytes = max(task["Input Metrics"]["Bytes Read"] for task in tasks)
 
 
 def _in_order(rows) -> list[tuple]:

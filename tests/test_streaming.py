@@ -31,6 +31,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     data_files,
+    largest_shuffle_read,
     rows_of,
     source_rows,
     write_tables,
@@ -156,6 +157,19 @@ def test_a_batch_reads_no_whole_table_and_leaves_no_scratch_tables(spark, tmp_pa
     assert scratch_folders and not any(Folder(spark, path).exists() for path in scratch_folders)
 
 
+def test_picking_a_column_out_of_a_batch_does_not_read_its_rows_whole(spark, tmp_path, landing):
+    # A made-up city name that takes 10 MB over all rows, and next to nothing in a file.
+    events = landing.land("app_events", [event(user_id=f"u{key % 3}", city="x" * 2000) for key in range(5000)])
+    state, users = joins.FeedState(spark, f"{tmp_path}/state", {"events": joins.Feed(events, "user_id")}, 2**20), []
+
+    def handle(batch, name):
+        users.extend(rows_of(batches.feed_rows(batch, "events").select("user_id").distinct()))
+
+    with largest_shuffle_read(spark) as largest:
+        state.follow(f"{tmp_path}/checkpoint", handle)
+    assert users == [("u0",), ("u1",), ("u2",)] and largest.input_bytes < 2**20
+
+
 def test_a_stream_goes_on_from_a_registry_that_a_batch_job_has_built(spark, tmp_path, landing):
     table = registry_table(spark, f"{tmp_path}/table")
     bootstrap(table, valid_orders(tables(spark, order_facts=[order("a", day=3), order("b", "v", 3)])["order_facts"]))

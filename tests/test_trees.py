@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from basketloom.plans.models import trees
-from basketloom.plans.models.forest import ForestSettings, fit_forest
+from basketloom.plans.models.forest import ForestSettings, cross_validate, fit_forest
 from basketloom.plans.models.training import TrainingSet
 from basketloom.sources.tables import small_table
 from tests.support import rows_of
@@ -57,3 +57,13 @@ def test_a_split_may_fall_on_any_count_of_a_token(spark):
     builds = small_table(spark, [(key, ",".join("a" * n), float(n > 119)) for key, n in enumerate(counts)], SCHEMA)
     predicted = fit_forest(TrainingSet.of(builds), ForestSettings(trees=3, depth=1)).predict(builds)
     assert rows_of(predicted, "build_id", "prediction") == rows_of(builds, "build_id", "win_rate")
+
+
+def test_all_folds_share_their_passes_and_none_learns_from_itself(spark, monkeypatch):
+    add_level, passes = trees._add_level, []
+    monkeypatch.setattr(trees, "_add_level", lambda *arguments: passes.append(add_level(*arguments)))
+    # Only the first fold has the token 'own' and any wins, so the forest of the others must predict 0 for it.
+    rows = [(key, "own", 1.0) if key < 10 else (key, "ab"[key % 2], 0.0) for key in range(100)]
+    scores = cross_validate(TrainingSet.of(small_table(spark, rows, SCHEMA)), ForestSettings(trees=4, depth=2))
+    assert dict(rows_of(scores, "fold", "r2")) == {1: pytest.approx(-1), 2: None, 3: None, 4: None, 5: None}
+    assert len(passes) == 2

@@ -67,3 +67,16 @@ def test_all_folds_share_their_passes_and_none_learns_from_itself(spark, monkeyp
     scores = cross_validate(TrainingSet.of(small_table(spark, rows, SCHEMA)), ForestSettings(trees=4, depth=2))
     assert dict(rows_of(scores, "fold", "r2")) == {1: pytest.approx(-1), 2: None, 3: None, 4: None, 5: None}
     assert len(passes) == 2
+
+
+def test_numeric_features_split_at_rare_values_and_within_narrow_ranges(spark):
+    builds = spark.range(3200, numPartitions=2).selectExpr(
+        "id AS build_id",
+        "'a' AS glyph_ids",
+        "1e12 + id AS time",
+        "-double(id % 100 = 0) AS rare",
+        "int(id >= 1600) / 2 + int(id % 100 = 0) / 4 AS win_rate",
+    )
+    forest = fit_forest(TrainingSet.of(builds, ["time", "rare"]), ForestSettings(trees=4, depth=2))
+    assert {tuple(level.features[0] for level in tree.levels) for tree in forest.model} == {(1, 2)}
+    assert rows_of(forest.predict(builds), "build_id", "prediction") == rows_of(builds, "build_id", "win_rate")

@@ -6,15 +6,18 @@ are grouped by tree to choose the splits. Only the splits are collected.
 
 A row costs as much as it has features, however large the vocabulary is. Its weight in a tree comes from its hash and is
 not stored, and all totals are integers, so the trees do not depend on how the rows are partitioned or ordered.
+
+The more rows there are, the more the trees agree on their splits. The rows of a node that many trees have are then
+found once, and totalled once for each sample, instead of being sent down every tree.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import groupby
+from functools import cache, partial, reduce
+from itertools import groupby, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +37,10 @@ RATE_UNIT = 2.0**-28
 PASS_CELLS = 2**23
 # The feature values that a task lays out at once to send rows down the trees.
 BLOCK_CELLS = 2**22
+# Totalling by distinct node pays if a node is in MIN_SHARING trees on average, and there are at most MAX_NODES a tree.
+MIN_SHARING, MAX_NODES = 6, 6
+# The entries that a task deals out to all distinct nodes at once.
+RUN_ENTRIES = 2**16
 
 # A row's weight in a bootstrap sample is Poisson with mean 1. These are its quantiles, one for each 16-bit hash.
 _WEIGHTS = np.cumsum([2**16 / math.e / math.factorial(k) for k in range(12)]).searchsorted(np.arange(2**16) + 0.5)
@@ -42,6 +49,8 @@ _LEVEL = """tree bigint, features array<bigint>, thresholds array<double>, child
             means array<double>"""
 
 Batches = Iterator[pa.RecordBatch]
+# The way to a node in any order: the feature and threshold of each split, and whether the node lies above it.
+Node = frozenset[tuple[int, float, bool]]
 
 
 class Cuts(NamedTuple):
@@ -94,6 +103,16 @@ class Tree:
     def width(self) -> int:
         return len(self.levels[-1].means) if self.levels else 1
 
+    def open_nodes(self) -> list[Node]:
+        """The nodes below the last level."""
+        nodes = [frozenset()]
+        for level in self.levels:
+            parents, nodes = nodes, []
+            for parent, feature, threshold in zip(parents, level.features.tolist(), level.thresholds.tolist()):
+                sides = [parent | {(feature, threshold, above)} for above in (False, True)]
+                nodes += sides if threshold < math.inf else [parent]
+        return nodes
+
 
 def grow(rows: DataFrame, cuts: Cuts, samples: int, held_out: Sequence[int], depth: int) -> list[Tree]:
     """A tree for each sample and each held-out fold, except where a sample of very few rows came out empty."""
@@ -164,6 +183,18 @@ class _Block:
             nodes = _take(level.children, nodes) + is_above
         return nodes
 
+    def exceeds(self, feature: int, threshold: float) -> np.ndarray:
+        return self._dense[self._used.searchsorted(feature)] > threshold
+
+    def entries(self, cuts: Cuts) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the slot of all that a histogram counts. Slot 0 takes every row."""
+        slots, places = cuts.slots(self.features, self.values), np.arange(len(self.rows))
+        return np.append(places, self.owners[slots > 0]), np.append(0 * places, slots[slots > 0])
+
+    def outcomes(self) -> np.ndarray:
+        """The weight is the real part and the win rate the imaginary one, so that one addition does for both."""
+        return 1 + 1j * np.rint(self.rows["win_rate"].to_numpy() / RATE_UNIT)
+
 
 def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """`values[places]` for places that are known to be valid. This mode is about twice as fast."""
@@ -198,13 +229,21 @@ def _add_level(rows: DataFrame, cuts: Cuts, trees: Sequence[Tree]) -> None:
 
 def _histograms(batches: Batches, cuts: Cuts, trees: Sequence[Tree]) -> Batches:
     """Per tree, the summed weights and win rates in each node's `slots`. Slot 0 takes all rows of the node."""
+    distinct = len({node for tree in trees for node in tree.open_nodes()})
+    agree = distinct <= min(sum(tree.width for tree in trees) / MIN_SHARING, MAX_NODES * len(trees))
+    for number, histogram in enumerate((_sum_by_node if agree else _sum_by_tree)(batches, cuts, trees)):
+        cells = np.flatnonzero(histogram.real)
+        filled = {"cells": cells, "weights": histogram.real[cells], "totals": histogram.imag[cells]}
+        lists = {name: pa.ListArray.from_arrays([0, len(cells)], np.int64(values)) for name, values in filled.items()}
+        yield pa.RecordBatch.from_pydict({"tree": [number]} | lists)
+
+
+def _sum_by_tree(batches: Batches, cuts: Cuts, trees: Sequence[Tree]) -> list[np.ndarray]:
+    """Each tree's histogram, from sending the rows of its sample down it."""
     n_slots = len(cuts.features) + 1
-    # The weight is the real part and the win rate the imaginary one, so that one scattered addition does for both.
     sums = [np.zeros(tree.width * n_slots, complex) for tree in trees]
     for block in _blocks(batches, trees):
-        slots, places = cuts.slots(block.features, block.values), np.arange(len(block.rows))
-        owners, slots = np.append(places, block.owners[slots > 0]), np.append(0 * places, slots[slots > 0])
-        outcomes, starts = 1 + 1j * np.rint(block.rows["win_rate"].to_numpy() / RATE_UNIT), np.empty_like(places)
+        (owners, slots), outcomes, starts = block.entries(cuts), block.outcomes(), np.empty(len(block.rows), np.int64)
         learning = (pair for pair in zip(trees, sums) if pair[0].held_out != block.fold)
         for sample, alike in groupby(learning, lambda pair: pair[0].sample):
             weights = _bootstrap(block.rows["draw"].to_numpy(), sample)
@@ -214,11 +253,45 @@ def _histograms(batches: Batches, cuts: Cuts, trees: Sequence[Tree]) -> Batches:
             for tree, histogram in alike:
                 starts[drawn] = block.nodes(tree, drawn) * n_slots
                 np.add.at(histogram, _take(starts, own_rows) + own_slots, weighed)
-    for number, histogram in enumerate(sums):
-        cells = np.flatnonzero(histogram.real)
-        filled = {"cells": cells, "weights": histogram.real[cells], "totals": histogram.imag[cells]}
-        lists = {name: pa.ListArray.from_arrays([0, len(cells)], np.int64(values)) for name, values in filled.items()}
-        yield pa.RecordBatch.from_pydict({"tree": [number]} | lists)
+    return sums
+
+
+def _sum_by_node(batches: Batches, cuts: Cuts, trees: Sequence[Tree]) -> list[np.ndarray]:
+    """The same histograms, put together from each fold's totals by sample and distinct node."""
+    n_slots, numbers, wanted = len(cuts.features) + 1, {}, {}
+    own_nodes = [[numbers.setdefault(node, len(numbers)) for node in tree.open_nodes()] for tree in trees]
+    for tree, nodes in zip(trees, own_nodes):
+        wanted[tree.sample] = sorted({*wanted.get(tree.sample, ()), *nodes})
+    sums = [np.zeros((tree.width, n_slots), complex) for tree in trees]
+    for fold, blocks in groupby(_blocks(batches, trees), lambda block: block.fold):
+        totals = {sample: np.zeros((len(nodes), n_slots), complex) for sample, nodes in wanted.items()}
+        for block in blocks:
+            outcomes, draws = block.outcomes(), block.rows["draw"].to_numpy()
+            for runs in _runs(block, cuts, numbers):
+                for sample, nodes in wanted.items():
+                    owners, slots, lengths = zip(*(runs[node] for node in nodes))
+                    cells = np.arange(len(nodes)).repeat([*map(len, slots)]) * n_slots + np.concatenate(slots)
+                    weighed = _take(_bootstrap(draws, sample) * outcomes, np.concatenate(owners))
+                    lengths = np.concatenate(lengths)
+                    np.add.at(totals[sample].ravel(), cells, np.add.reduceat(weighed, lengths.cumsum() - lengths))
+        for tree, nodes, histogram in zip(trees, own_nodes, sums):
+            if tree.held_out != fold:
+                histogram += totals[tree.sample][np.searchsorted(wanted[tree.sample], nodes)]
+    return [histogram.ravel() for histogram in sums]
+
+
+def _runs(block: _Block, cuts: Cuts, nodes: Collection[Node]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+    """For every `RUN_ENTRIES` entries and each node: its rows in order of slot, those slots, and their row counts."""
+    all_owners, all_slots = block.entries(cuts)
+    for share in np.array_split(all_slots.argsort(kind="stable"), math.ceil(len(all_slots) / RUN_ENTRIES)):
+        owners, (slots, firsts) = all_owners[share], np.unique(all_slots[share], return_index=True)
+        edges, everything, runs = np.append(firsts, len(share)), np.ones(len(share), bool), []
+        side = cache(lambda feature, threshold, above: _take(block.exceeds(feature, threshold) == above, owners))
+        for node in nodes:
+            (entries,) = reduce(np.logical_and, starmap(side, node), everything).nonzero()
+            lengths = np.diff(entries.searchsorted(edges))
+            runs.append((_take(owners, entries), slots[lengths > 0], lengths[lengths > 0]))
+        yield runs
 
 
 def _bootstrap(draws: np.ndarray, sample: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketloom.plans.models import trees
@@ -80,3 +81,39 @@ def test_numeric_features_split_at_rare_values_and_within_narrow_ranges(spark):
     forest = fit_forest(TrainingSet.of(builds, ["time", "rare"]), ForestSettings(trees=4, depth=2))
     assert {tuple(level.features[0] for level in tree.levels) for tree in forest.model} == {(1, 2)}
     assert rows_of(forest.predict(builds), "build_id", "prediction") == rows_of(builds, "build_id", "win_rate")
+
+
+def made_up_batch(size: int) -> pa.RecordBatch:
+    draw = np.random.default_rng(2)
+    x = draw.poisson(0.7, (size, 4)).astype(float)
+    columns = {
+        "fold": draw.integers(1, 4, size),
+        "draw": draw.integers(-(2**63), 2**63, size),
+        "win_rate": draw.random(size),
+        "indices": [np.flatnonzero(counts) for counts in x],
+        "values": [counts[counts > 0] for counts in x],
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def level_of(*splits: tuple[int, float]) -> trees.Level:
+    features, thresholds = map(np.array, zip(*splits))
+    sizes = 1 + np.isfinite(thresholds)
+    return trees.Level(features, thresholds, sizes.cumsum() - sizes, np.ones(len(splits)), np.zeros(sizes.sum()))
+
+
+@pytest.mark.parametrize("size, run_entries", [(600, 2**16), (600, 50), (1, 2**16)])
+def test_trees_that_agree_get_the_same_sums_without_a_walk_down_each(monkeypatch, size, run_entries):
+    cuts = trees.Cuts(np.arange(4).repeat(3), np.tile([0.0, 1.0, 2.0], 4), np.full(12, -1))
+    shapes = [
+        [level_of((0, 0.0)), level_of((1, 0.0), (1, 0.0))],
+        [level_of((1, 0.0)), level_of((0, 0.0), (0, 0.0))],
+        [level_of((2, 1.0)), level_of((0, np.inf), (2, 2.0))],
+    ]
+    forest = [trees.Tree(sample, fold, shapes[sample * fold % 3]) for sample in range(12) for fold in (1, 2, 3)]
+    batches = [made_up_batch(size)] * 2
+    alone = [next(trees._histograms(iter(batches), cuts, [tree])).drop_columns("tree") for tree in forest]
+
+    monkeypatch.setattr(trees._Block, "nodes", lambda *_: pytest.fail("the rows were sent down a single tree"))
+    monkeypatch.setattr(trees, "RUN_ENTRIES", run_entries, raising=False)
+    assert [sums.drop_columns("tree") for sums in trees._histograms(iter(batches), cuts, forest)] == alone

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.ranking import number_rows
 from basketloom.plans.models.training import TrainingSet, is_describable, is_usable, numbers
-from basketloom.plans.models.trees import Cuts, Tree, grow, importances, with_predictions
+from basketloom.plans.models.trees import UNSEEN, Cuts, Tree, grow, importances, with_predictions
 from basketloom.sources.storage import Staged, stage
 from basketloom.sources.tables import no_rows, small_table
 
 FOLD_SCHEMA = """fold int, n_train bigint, n_test bigint, first_build_id bigint, last_build_id bigint,
                  test_mean double, r2 double"""
-# The fold of builds that are only predicted. Those that are learned from have folds from 1 on.
-UNSEEN = 0
 
 
 @dataclass(frozen=True)
@@ -72,11 +70,26 @@ def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings(
 
 def cross_validate(training: TrainingSet, settings: ForestSettings = ForestSettings(), folds: int = 5) -> DataFrame:
     """The R-squared of each consecutive fold by `build_id` under a forest fitted on the other folds."""
-    spark, total = training.builds.sparkSession, training.profile.n_obs
-    if total < folds:
-        return no_rows(spark, FOLD_SCHEMA)
+    if training.profile.n_obs < folds:
+        return no_rows(training.builds.sparkSession, FOLD_SCHEMA)
+    folded = stage(_with_folds(training, folds), "folds").rows
+    return _fold_scores(training, folded, settings.fit(training, folded, range(1, folds + 1)))
+
+
+def fit_and_validate(
+    training: TrainingSet, settings: ForestSettings = ForestSettings(), folds: int = 5
+) -> tuple[Forest, DataFrame]:
+    """What `fit_forest` and `cross_validate` give, with all their forests grown in the same passes."""
+    if training.profile.n_obs < folds:
+        return fit_forest(training, settings), cross_validate(training, settings, folds)
     folded = stage(_with_folds(training, folds), "folds").rows
-    trees = settings.fit(training, folded, range(1, folds + 1))
+    trees = settings.fit(training, folded, [UNSEEN, *range(1, folds + 1)])
+    forest = Forest(training, [tree for tree in trees if tree.held_out == UNSEEN])
+    return forest, _fold_scores(training, folded, trees)
+
+
+def _fold_scores(training: TrainingSet, folded: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+    spark, total = training.builds.sparkSession, training.profile.n_obs
     scored = with_predictions(training.with_features(folded), trees)
     measures = (
         f"{total} - count(*)",

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.plans.models.forest import Forest, ForestSettings, cross_validate, fit_forest
+from basketloom.plans.models.forest import Forest, ForestSettings, fit_and_validate
 from basketloom.plans.models.logit import LogitFit, fit_logit
 from basketloom.plans.models.training import HEADING, TrainingSet
 from basketloom.session import run_together
@@ -54,10 +54,8 @@ class Study:
     def run(cls, builds: DataFrame, settings: ForestSettings = ForestSettings()) -> Study:
         """Fit everything on the same usable builds. The features are token counts and all columns not `LEFT_OUT`."""
         training = TrainingSet.of(builds, [name for name in builds.columns if name not in BUILD_COLUMNS + LEFT_OUT])
-        (logit, forest), folds = run_together(
-            builds.sparkSession,
-            lambda: (fit_logit(training), fit_forest(training, settings)),
-            lambda: cross_validate(training, settings),
+        logit, (forest, folds) = run_together(
+            builds.sparkSession, lambda: fit_logit(training), lambda: fit_and_validate(training, settings)
         )
         return cls(logit, forest, folds)
 

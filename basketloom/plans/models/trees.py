@@ -25,10 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.ranking import number_rows
+from basketloom.operators.ranking import total_before
 from basketloom.shipping import ship_package
 from basketloom.sources.storage import stage
 
+# The fold of rows that are only predicted. Those that are learned from have folds from 1 on.
+UNSEEN = 0
 # A numeric feature is cut at so many quantiles of its values, and at as many of its distinct values.
 QUANTILES = 32
 # Win rates are summed as multiples of this. The sums are exact up to 2^25 builds in a task, and 2^35 in all.
@@ -54,23 +56,35 @@ Node = frozenset[tuple[int, float, bool]]
 
 
 class Cuts(NamedTuple):
-    """The possible splits by feature and threshold, each with the only fold that proposes it, or -1."""
+    """The possible splits by feature and threshold.
+
+    Each has the only fold that proposes it, or -1 if several do, or `UNSEEN` if none does. It is `pooled` if all rows
+    together propose it.
+    """
 
     features: np.ndarray
     thresholds: np.ndarray
     sole_folds: np.ndarray
+    pooled: np.ndarray
 
     @classmethod
     def of(cls, rows: DataFrame, n_tokens: int, has_numbers: bool) -> Cuts:
-        """Every count of each of the first `n_tokens` features, and each fold's `QUANTILES` of the others."""
-        entries = rows.selectExpr("fold", "draw", "inline(arrays_zip(indices, values)) AS (feature, value)")
-        proposed = entries.where(f"feature < {n_tokens}").drop("draw")
+        """Every count of each of the first `n_tokens` features, and the `QUANTILES` of the others."""
+        entries = rows.selectExpr("fold", "inline(arrays_zip(indices, values)) AS (feature, value)")
+        proposed = entries.where(f"feature < {n_tokens}")
         if has_numbers:
             proposed = proposed.unionByName(_quantiles(entries.where(f"feature >= {n_tokens}")))
-        found = proposed.groupBy("feature", "value").agg(F.expr("if(min(fold) = max(fold), min(fold), -1)"))
-        cuts = sorted([*map(tuple, found.collect()), *((token, 0.0, -1) for token in range(n_tokens))])
+        found = proposed.groupBy("feature", "value").agg(
+            F.expr(f"if(min(nullif(fold, {UNSEEN})) < max(fold), -1, max(fold))"),
+            F.expr(f"feature < {n_tokens} OR min(fold) = {UNSEEN}"),
+        )
+        cuts = sorted([*map(tuple, found.collect()), *((token, 0.0, -1, True) for token in range(n_tokens))])
         return cls(*map(np.array, zip(*cuts)))
 
+    def open_to(self, held_out: int) -> np.ndarray:
+        """Which cuts a tree may use that must not learn from this fold."""
+        return self.pooled if held_out == UNSEEN else ~np.isin(self.sole_folds, (UNSEEN, held_out))
+
     def slots(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
         """For each value, the highest cut of its feature that it exceeds, counted from 1, or else 0."""
         # Complex numbers sort by their real part first.
@@ -154,13 +168,15 @@ def importances(trees: Sequence[Tree], n_features: int) -> np.ndarray:
 
 
 def _quantiles(entries: DataFrame) -> DataFrame:
-    """Exact ranks are used, as a sketch's quantiles would depend on the order of the rows."""
-    distinct = entries.drop("draw").distinct().selectExpr("*", "0L AS draw", "true AS once")
-    both, group = entries.selectExpr("*", "false AS once").unionByName(distinct), ["fold", "feature", "once"]
+    """Those of each fold, and under `UNSEEN` those of all. They are exact, as a sketch's would depend on row order."""
+    twice = entries.withColumn("fold", F.explode(F.array("fold", F.lit(UNSEEN))))
+    counts, group = twice.groupBy("fold", "feature", "value").count(), ["fold", "feature", "once"]
+    # Equal values are ranked as one row, which counts for all of them among the values and once among the distinct.
+    both = counts.selectExpr("* EXCEPT (count)", "stack(2, false, count, true, 1L) AS (once, count)")
     values = stage(both, "numbers")
-    sizes = values.rows.groupBy(*group).agg(F.count("*").alias("size"))
-    ranked = number_rows(values, ["value", "draw"], "place", group).join(F.broadcast(sizes), group)
-    ends_a_share = f"place * {QUANTILES} DIV size > (place - 1) * {QUANTILES} DIV size"
+    sizes = values.rows.groupBy(*group).agg(F.sum("count").alias("size"))
+    ranked = total_before(values, ["value"], "count", "below", group).join(F.broadcast(sizes), group)
+    ends_a_share = f"(below + count) * {QUANTILES} DIV size > below * {QUANTILES} DIV size"
     return ranked.where(ends_a_share).select("fold", "feature", "value")
 
 
@@ -312,7 +328,7 @@ def _best_splits(sums: np.ndarray, cuts: Cuts, held_out: int) -> Level:
     with np.errstate(invalid="ignore"):
         low, high = low_totals / low_weights * RATE_UNIT, high_totals / high_weights * RATE_UNIT
         gains = np.nan_to_num((low - high) ** 2 * low_weights * high_weights / whole[0])
-    gains[:, 1:] *= cuts.sole_folds != held_out
+    gains[:, 1:] *= cuts.open_to(held_out)
     nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
     has_child = np.column_stack([best >= 0, best > 0])
     return Level(

@@ -8,9 +8,10 @@ import pytest
 
 from basketloom.plans.models import trees
 from basketloom.plans.models.forest import ForestSettings, cross_validate, fit_forest
+from basketloom.plans.models.study import Study
 from basketloom.plans.models.training import TrainingSet
 from basketloom.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import assert_same_rows, largest_shuffle_read, rows_of
 
 SCHEMA = "build_id bigint, glyph_ids string, win_rate double"
 
@@ -104,7 +105,7 @@ def level_of(*splits: tuple[int, float]) -> trees.Level:
 
 @pytest.mark.parametrize("size, run_entries", [(600, 2**16), (600, 50), (1, 2**16)])
 def test_trees_that_agree_get_the_same_sums_without_a_walk_down_each(monkeypatch, size, run_entries):
-    cuts = trees.Cuts(np.arange(4).repeat(3), np.tile([0.0, 1.0, 2.0], 4), np.full(12, -1))
+    cuts = trees.Cuts(np.arange(4).repeat(3), np.tile([0.0, 1.0, 2.0], 4), np.full(12, -1), np.full(12, True))
     shapes = [
         [level_of((0, 0.0)), level_of((1, 0.0), (1, 0.0))],
         [level_of((1, 0.0)), level_of((0, 0.0), (0, 0.0))],
@@ -117,3 +118,33 @@ def test_trees_that_agree_get_the_same_sums_without_a_walk_down_each(monkeypatch
     monkeypatch.setattr(trees._Block, "nodes", lambda *_: pytest.fail("the rows were sent down a single tree"))
     monkeypatch.setattr(trees, "RUN_ENTRIES", run_entries, raising=False)
     assert [sums.drop_columns("tree") for sums in trees._histograms(iter(batches), cuts, forest)] == alone
+
+
+def test_quantiles_are_exact_without_a_sort_of_every_value(spark):
+    rows = spark.range(20_000, numPartitions=2).selectExpr(
+        "1 AS fold", "id AS draw", "array(0) AS indices", "array(double(floor(sqrt(id)))) AS values"
+    )
+    with largest_shuffle_read(spark) as largest:
+        cuts = trees.Cuts.of(rows, 0, has_numbers=True)
+    values, shares = np.floor(np.sqrt(np.arange(20_000))), np.arange(1, trees.QUANTILES + 1) / trees.QUANTILES
+    expected = (np.quantile(some, shares, method="inverted_cdf") for some in (values, np.unique(values)))
+    assert cuts.thresholds.tolist() == np.union1d(*expected).tolist()
+    assert largest.rows < 1_000
+
+
+def test_a_study_grows_the_same_forests_in_shared_passes(spark, monkeypatch):
+    builds = spark.range(400, numPartitions=2).selectExpr(
+        "id AS build_id",
+        "if(id % 3 = 0, 'a', 'b,b') AS glyph_ids",
+        "sin(id) + id / 400 AS drift",
+        "(sin(id) + 1) / 4 + int(id % 3 = 0) / 8 AS win_rate",
+    )
+    settings, training = ForestSettings(trees=4, depth=2), TrainingSet.of(builds, ["drift"])
+    forest, folds = fit_forest(training, settings), cross_validate(training, settings)
+
+    add_level, passes = trees._add_level, []
+    monkeypatch.setattr(trees, "_add_level", lambda *arguments: passes.append(add_level(*arguments)))
+    study = Study.run(builds, settings)
+    np.testing.assert_equal([tree.levels for tree in study.forest.model], [tree.levels for tree in forest.model])
+    assert_same_rows(study.folds, rows_of(folds))
+    assert len(passes) == 2

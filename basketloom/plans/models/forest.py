@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.ranking import number_rows
+from basketloom.operators.layout import use_all_cores
+from basketloom.operators.ranking import WINDOW_ROWS, number_rows
 from basketloom.plans.models.training import TrainingSet, is_describable, is_usable, numbers
 from basketloom.plans.models.trees import UNSEEN, Cuts, Tree, grow, importances, with_predictions
 from basketloom.sources.storage import Staged, stage
@@ -72,7 +73,7 @@ def cross_validate(training: TrainingSet, settings: ForestSettings = ForestSetti
     """The R-squared of each consecutive fold by `build_id` under a forest fitted on the other folds."""
     if training.profile.n_obs < folds:
         return no_rows(training.builds.sparkSession, FOLD_SCHEMA)
-    folded = stage(_with_folds(training, folds), "folds").rows
+    folded = _with_folds(training, folds)
     return _fold_scores(training, folded, settings.fit(training, folded, range(1, folds + 1)))
 
 
@@ -82,7 +83,7 @@ def fit_and_validate(
     """What `fit_forest` and `cross_validate` give, with all their forests grown in the same passes."""
     if training.profile.n_obs < folds:
         return fit_forest(training, settings), cross_validate(training, settings, folds)
-    folded = stage(_with_folds(training, folds), "folds").rows
+    folded = _with_folds(training, folds)
     trees = settings.fit(training, folded, [UNSEEN, *range(1, folds + 1)])
     forest = Forest(training, [tree for tree in trees if tree.held_out == UNSEEN])
     return forest, _fold_scores(training, folded, trees)
@@ -90,7 +91,8 @@ def fit_and_validate(
 
 def _fold_scores(training: TrainingSet, folded: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     spark, total = training.builds.sparkSession, training.profile.n_obs
-    scored = with_predictions(training.with_features(folded), trees)
+    spread = use_all_cores(folded) if total > WINDOW_ROWS else folded
+    scored = with_predictions(training.with_features(spread), trees)
     measures = (
         f"{total} - count(*)",
         "count(*)",
@@ -104,8 +106,24 @@ def _fold_scores(training: TrainingSet, folded: DataFrame, trees: Sequence[Tree]
 
 
 def _with_folds(training: TrainingSet, folds: int) -> DataFrame:
-    """Like `ntile`, whose first folds take the remainder, but without its single sorting task."""
-    size, remainder = divmod(training.profile.n_obs, folds)
-    fold_ends = (fold * size + min(fold, remainder) for fold in range(1, folds))
-    numbered = number_rows(Staged(training.builds, training.profile.n_obs), ["build_id"], "number")
-    return numbered.withColumn("fold", F.expr(" + ".join(["1", *(f"int(number > {end})" for end in fold_ends)])))
+    """Like `ntile`, whose first folds take the remainder, but without its single sorting task.
+
+    Of a large table only the ids are sorted, to find the one at which each fold starts. The builds themselves are
+    numbered and stored only if they are few, or if a fold starts among builds that share an id.
+    """
+    builds, total = training.builds, training.profile.n_obs
+    size, remainder = divmod(total, folds)
+    fold_ends = [fold * size + min(fold, remainder) for fold in range(1, folds)]
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return number_rows(Staged(rows, total), ["build_id"], "number")
+
+    def with_fold(rows: DataFrame, passed: Iterable[Column]) -> DataFrame:
+        return rows.withColumn("fold", sum((F.when(is_past, 1).otherwise(0) for is_past in passed), F.lit(1)))
+
+    if total > WINDOW_ROWS:
+        at_an_edge = F.col("number").isin(*fold_ends, *(end + 1 for end in fold_ends))
+        ids = dict(numbered(builds.select("build_id")).where(at_an_edge).select("number", "build_id").collect())
+        if all(ids[end] != ids[end + 1] for end in fold_ends):
+            return with_fold(builds, (F.col("build_id") >= ids[end + 1] for end in fold_ends))
+    return stage(with_fold(numbered(builds), (F.col("number") > end for end in fold_ends)), "folds").rows

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketloom.operators.ranking import number_rows
+from basketloom.plans.models.token_batches import batch_frequencies
 from basketloom.sources.storage import stage
 
 FEATURE_PREFIX = "g"
@@ -64,7 +65,7 @@ def token_counts(builds: DataFrame, inline_vocabulary: int = INLINE_VOCABULARY)
 
 def model_tokens(builds: DataFrame, limit: int) -> list[Row]:
     """The rows of `token_frequencies` in feature order. Raises if a model with `limit` features cannot hold them."""
-    tokens = token_frequencies(builds).limit(limit + 1).collect()
+    tokens = batch_frequencies(builds).limit(limit + 1).collect()
     if len(tokens) > limit:
         raise ValueError(f"the builds have more than {limit} distinct tokens, which is this model's limit")
     return sorted(tokens)

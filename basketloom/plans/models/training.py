@@ -13,7 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from basketloom.plans.models.tokens import FEATURE_PREFIX, model_tokens, with_token_counts
+from basketloom.plans.models.token_batches import with_sparse_counts
+from basketloom.plans.models.tokens import FEATURE_PREFIX, model_tokens
 from basketloom.session import run_together
 
 log = logging.getLogger(__name__)
@@ -77,12 +78,7 @@ class TrainingSet:
 
     def with_features(self, builds: DataFrame) -> DataFrame:
         """Turn `glyph_ids` and `numbers` into `values` and their `indices` in `feature_names`. The others are 0."""
-        counted = with_token_counts(builds, self.tokens).withColumn("token_counts", F.unwrap_udt("token_counts"))
-        return counted.selectExpr(
-            "* EXCEPT (token_counts, numbers)",
-            f"concat(token_counts.indices, transform(numbers, (_, place) -> {len(self.tokens)} + place)) AS indices",
-            "concat(token_counts.values, numbers) AS values",
-        )
+        return with_sparse_counts(builds, [row.token for row in self.tokens])
 
     @contextmanager
     def vectors(self, folded: DataFrame, seed: int) -> Iterator[DataFrame]:

@@ -9,6 +9,8 @@ not stored, and all totals are integers, so the trees do not depend on how the r
 
 The more rows there are, the more the trees agree on their splits. The rows of a node that many trees have are then
 found once, and totalled once for each sample, instead of being sent down every tree.
+
+Few sparse rows lie above a split, so only they are totalled. The other side has the rest of its parent's totals.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.ranking import total_before
 from basketloom.shipping import ship_package
-from basketloom.sources.storage import stage
+from basketloom.sources.storage import scratch_root, stage
+from basketloom.sources.tables import small_table
 
 # The fold of rows that are only predicted. Those that are learned from have folds from 1 on.
 UNSEEN = 0
@@ -39,16 +42,17 @@ RATE_UNIT = 2.0**-28
 PASS_CELLS = 2**23
 # The feature values that a task lays out at once to send rows down the trees.
 BLOCK_CELLS = 2**22
-# Totalling by distinct node pays if a node is in MIN_SHARING trees on average, and there are at most MAX_NODES a tree.
+# Totalling by distinct node pays if each stands for MIN_SHARING open nodes, and there are at most MAX_NODES a tree.
 MIN_SHARING, MAX_NODES = 6, 6
 # The entries that a task deals out to all distinct nodes at once.
 RUN_ENTRIES = 2**16
 
 # A row's weight in a bootstrap sample is Poisson with mean 1. These are its quantiles, one for each 16-bit hash.
 _WEIGHTS = np.cumsum([2**16 / math.e / math.factorial(k) for k in range(12)]).searchsorted(np.arange(2**16) + 0.5)
-_HISTOGRAM = "tree bigint, cells array<bigint>, weights array<bigint>, totals array<bigint>"
-_LEVEL = """tree bigint, features array<bigint>, thresholds array<double>, children array<bigint>, gains array<double>,
-            means array<double>"""
+_SUMS = "cells array<bigint>, weights array<bigint>, totals array<bigint>"
+_HISTOGRAM = f"tree bigint, {_SUMS}"
+_LEVEL = f"""sample bigint, held_out bigint, features array<bigint>, thresholds array<double>, children array<bigint>,
+             gains array<double>, means array<double>, {_SUMS}"""
 
 Batches = Iterator[pa.RecordBatch]
 # The way to a node in any order: the feature and threshold of each split, and whether the node lies above it.
@@ -127,18 +131,29 @@ class Tree:
                 nodes += sides if threshold < math.inf else [parent]
         return nodes
 
+    def totalled(self) -> np.ndarray:
+        """The places of the open nodes that are totalled from their rows: the root, or those above a split."""
+        if not self.levels:
+            return np.zeros(1, np.int64)
+        return self.levels[-1].children[self.levels[-1].thresholds < math.inf] + 1
+
+    def totalled_nodes(self) -> list[Node]:
+        nodes = self.open_nodes()
+        return [nodes[place] for place in self.totalled()]
+
 
 def grow(rows: DataFrame, cuts: Cuts, samples: int, held_out: Sequence[int], depth: int) -> list[Tree]:
     """A tree for each sample and each held-out fold, except where a sample of very few rows came out empty."""
     ship_package(rows.sparkSession)
     growing = trees = [Tree(sample, fold) for sample in range(samples) for fold in held_out]
     cuts = cuts if depth else Cuts(*(column[:0] for column in cuts))
-    for _ in range(max(depth, 1)):
-        cells = max((tree.width for tree in growing), default=1) * (len(cuts.features) + 1)
-        at_once = max(PASS_CELLS // cells, 1)
-        for first in range(0, len(growing), at_once):
-            _add_level(rows, cuts, growing[first : first + at_once])
-        growing = [tree for tree in growing if tree.levels[-1].gains.any()]
+    with scratch_root(rows.sparkSession).passing_subfolder("levels") as folder:
+        for _ in range(max(depth, 1)):
+            cells = max((tree.width for tree in growing), default=1) * (len(cuts.features) + 1)
+            at_once = max(PASS_CELLS // cells, 1)
+            for first in range(0, len(growing), at_once):
+                _add_level(rows, cuts, growing[first : first + at_once], folder)
+            growing = [tree for tree in growing if tree.levels[-1].gains.any()]
     return [tree for tree in trees if not np.isnan(tree.levels[0].means[0])]
 
 
@@ -226,36 +241,57 @@ def _blocks(batches: Batches, trees: Sequence[Tree]) -> Iterator[_Block]:
             yield from (_Block(rows.slice(first, size), used) for first in range(0, len(rows), size))
 
 
-def _add_level(rows: DataFrame, cuts: Cuts, trees: Sequence[Tree]) -> None:
-    shapes = [(tree.width, tree.held_out) for tree in trees]
+def _add_level(rows: DataFrame, cuts: Cuts, trees: Sequence[Tree], folder: str) -> None:
+    """Deepen trees of one depth. `folder` holds each level with its nodes' totals, filed under their first child."""
+    spark, depth = rows.sparkSession, len(trees[0].levels)
+    shapes = [(tree.sample, tree.held_out, tree.width, tree.totalled()) for tree in trees]
+    keys = [(number, tree.sample, tree.held_out) for number, tree in enumerate(trees)]
+    numbers = F.broadcast(small_table(spark, keys, "tree bigint, sample bigint, held_out bigint"))
+
+    def stored(depth: int) -> DataFrame:
+        return spark.read.schema(_LEVEL).parquet(f"{folder}/{depth}").join(numbers, ["sample", "held_out"])
 
     def choose(parts: pa.Table) -> pa.Table:
-        width, held_out = shapes[number := parts["tree"][0].as_py()]
-        sums = np.zeros((2, width * (len(cuts.features) + 1)), np.int64)
+        sample, held_out, width, totalled = shapes[parts["tree"][0].as_py()]
+        sums = np.zeros((2, width, len(cuts.features) + 1), np.int64)
         for part in parts.to_batches():
-            for total, name in zip(sums, ("weights", "totals")):
+            for total, name in zip(sums.reshape(2, -1), ("weights", "totals")):
                 np.add.at(total, part["cells"].flatten().to_numpy(), part[name].flatten().to_numpy())
-        level = _best_splits(sums.reshape(2, width, -1), cuts, held_out)
-        return pa.table({"tree": [number]} | {name: [values] for name, values in level._asdict().items()})
+        if depth:
+            sums[:, totalled - 1] -= sums[:, totalled]
+        level = _best_splits(sums, cuts, held_out)
+        handed_down = np.zeros((2, len(level.means), sums.shape[2]), np.int64)
+        handed_down[:, level.children] = sums
+        splits = {name: [values] for name, values in level._asdict().items()}
+        return pa.table({"sample": [sample], "held_out": [held_out]} | splits | _filled(*handed_down.reshape(2, -1)))
 
     histograms = rows.mapInArrow(partial(_histograms, cuts=cuts, trees=trees), _HISTOGRAM)
-    for number, *level in histograms.groupBy("tree").applyInArrow(choose, _LEVEL).collect():
+    if depth:
+        histograms = histograms.union(stored(depth - 1).select(*histograms.columns))
+    histograms.groupBy("tree").applyInArrow(choose, _LEVEL).write.mode("append").parquet(f"{folder}/{depth}")
+    for number, *level in stored(depth).select("tree", *Level._fields).collect():
         trees[number].levels.append(Level(*map(np.array, level)))
 
 
 def _histograms(batches: Batches, cuts: Cuts, trees: Sequence[Tree]) -> Batches:
-    """Per tree, the summed weights and win rates in each node's `slots`. Slot 0 takes all rows of the node."""
-    distinct = len({node for tree in trees for node in tree.open_nodes()})
+    """Per tree, the summed weights and win rates in each totalled node's `slots`. Slot 0 takes all rows of the node."""
+    distinct = len({node for tree in trees for node in tree.totalled_nodes()})
     agree = distinct <= min(sum(tree.width for tree in trees) / MIN_SHARING, MAX_NODES * len(trees))
-    for number, histogram in enumerate((_sum_by_node if agree else _sum_by_tree)(batches, cuts, trees)):
-        cells = np.flatnonzero(histogram.real)
-        filled = {"cells": cells, "weights": histogram.real[cells], "totals": histogram.imag[cells]}
-        lists = {name: pa.ListArray.from_arrays([0, len(cells)], np.int64(values)) for name, values in filled.items()}
-        yield pa.RecordBatch.from_pydict({"tree": [number]} | lists)
+    for number, (tree, sums) in enumerate(zip(trees, (_sum_by_node if agree else _sum_by_tree)(batches, cuts, trees))):
+        histogram = np.zeros((tree.width, len(cuts.features) + 1), complex)
+        histogram[tree.totalled()] = sums
+        yield pa.RecordBatch.from_pydict({"tree": [number]} | _filled(histogram.real.ravel(), histogram.imag.ravel()))
+
+
+def _filled(weights: np.ndarray, totals: np.ndarray) -> dict[str, pa.ListArray]:
+    """The cells of a histogram that have any weight, as the columns of one row."""
+    cells = np.flatnonzero(weights)
+    filled = {"cells": cells, "weights": weights[cells], "totals": totals[cells]}
+    return {name: pa.ListArray.from_arrays([0, len(cells)], np.int64(values)) for name, values in filled.items()}
 
 
 def _sum_by_tree(batches: Batches, cuts: Cuts, trees: Sequence[Tree]) -> list[np.ndarray]:
-    """Each tree's histogram, from sending the rows of its sample down it."""
+    """Each tree's histogram of its totalled nodes, from sending the rows of its sample down it."""
     n_slots = len(cuts.features) + 1
     sums = [np.zeros(tree.width * n_slots, complex) for tree in trees]
     for block in _blocks(batches, trees):
@@ -269,16 +305,16 @@ def _sum_by_tree(batches: Batches, cuts: Cuts, trees: Sequence[Tree]) -> list[np
             for tree, histogram in alike:
                 starts[drawn] = block.nodes(tree, drawn) * n_slots
                 np.add.at(histogram, _take(starts, own_rows) + own_slots, weighed)
-    return sums
+    return [histogram.reshape(-1, n_slots)[tree.totalled()] for tree, histogram in zip(trees, sums)]
 
 
 def _sum_by_node(batches: Batches, cuts: Cuts, trees: Sequence[Tree]) -> list[np.ndarray]:
     """The same histograms, put together from each fold's totals by sample and distinct node."""
     n_slots, numbers, wanted = len(cuts.features) + 1, {}, {}
-    own_nodes = [[numbers.setdefault(node, len(numbers)) for node in tree.open_nodes()] for tree in trees]
+    own_nodes = [[numbers.setdefault(node, len(numbers)) for node in tree.totalled_nodes()] for tree in trees]
     for tree, nodes in zip(trees, own_nodes):
         wanted[tree.sample] = sorted({*wanted.get(tree.sample, ()), *nodes})
-    sums = [np.zeros((tree.width, n_slots), complex) for tree in trees]
+    sums = [np.zeros((len(nodes), n_slots), complex) for nodes in own_nodes]
     for fold, blocks in groupby(_blocks(batches, trees), lambda block: block.fold):
         totals = {sample: np.zeros((len(nodes), n_slots), complex) for sample, nodes in wanted.items()}
         for block in blocks:
@@ -293,7 +329,7 @@ def _sum_by_node(batches: Batches, cuts: Cuts, trees: Sequence[Tree]) -> list[np
         for tree, nodes, histogram in zip(trees, own_nodes, sums):
             if tree.held_out != fold:
                 histogram += totals[tree.sample][np.searchsorted(wanted[tree.sample], nodes)]
-    return [histogram.ravel() for histogram in sums]
+    return sums
 
 
 def _runs(block: _Block, cuts: Cuts, nodes: Collection[Node]) -> Iterator[list[tuple[np.ndarray, ...]]]:

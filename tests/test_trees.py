@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from basketloom.plans.models import forest as forests
 from basketloom.plans.models import trees
 from basketloom.plans.models.forest import ForestSettings, cross_validate, fit_forest
 from basketloom.plans.models.study import Study
+from basketloom.plans.models.tokens import token_frequencies, with_token_counts
 from basketloom.plans.models.training import TrainingSet
 from basketloom.sources.tables import small_table
 from tests.support import assert_same_rows, largest_shuffle_read, rows_of
@@ -148,3 +150,43 @@ def test_a_study_grows_the_same_forests_in_shared_passes(spark, monkeypatch):
     np.testing.assert_equal([tree.levels for tree in study.forest.model], [tree.levels for tree in forest.model])
     assert_same_rows(study.folds, rows_of(folds))
     assert len(passes) == 2
+
+
+@pytest.mark.parametrize("samples", [1, 12])
+def test_only_the_rows_above_a_split_are_totalled(samples):
+    cuts = trees.Cuts(np.arange(4), np.zeros(4), np.full(4, -1), np.full(4, True))
+    forest = [trees.Tree(sample, 1, [level_of((0, 0.0)), level_of((0, np.inf), (2, 0.0))]) for sample in range(samples)]
+    for sums in trees._histograms(iter([made_up_batch(600)]), cuts, forest):
+        assert set(sums["cells"].flatten().to_numpy() // 5) == {2}
+
+
+def test_the_folds_of_many_builds_are_found_from_their_ids_alone(spark):
+    builds = spark.range(100_003, numPartitions=3).selectExpr(
+        "nullif(id * 7 % 100003, 0) AS build_id", "'a' AS glyph_ids", "0.5D AS win_rate"
+    )
+    folded = forests._with_folds(TrainingSet.of(builds), 5)
+    assert folded.inputFiles() == []
+    expected = builds.selectExpr("build_id", "ntile(5) OVER (ORDER BY build_id)")
+    assert folded.count() == 100_003 and expected.exceptAll(folded.select("build_id", "fold")).isEmpty()
+
+
+def test_folds_keep_their_sizes_where_many_builds_share_an_id(spark):
+    builds = spark.range(100_003).selectExpr("nullif(id % 3, 0) AS build_id", "'a' AS glyph_ids", "0.5D AS win_rate")
+    sizes = forests._with_folds(TrainingSet.of(builds), 5).groupBy("fold").count()
+    assert rows_of(sizes) == [(1, 20_001), (2, 20_001), (3, 20_001), (4, 20_000), (5, 20_000)]
+
+
+def test_tokens_counted_by_the_batch_equal_those_counted_by_the_row(spark):
+    lists = ["", ",", "b,a,b,", " a,я,10,2", "a"]
+    builds = small_table(spark, [(key, text, 0.5) for key, text in enumerate(lists)], SCHEMA)
+    builds = builds.union(spark.sql("VALUES (5, string(x'612cff'), 0.5), (6, 'new,a', NULL), (7, 'new', NULL)"))
+    builds = builds.selectExpr("*", "double(build_id) AS x", "-1.5D AS y").coalesce(2)
+    training = TrainingSet.of(builds, ["x", "y"])
+    assert training.tokens == sorted(token_frequencies(training.builds).collect())
+
+    inputs, first = builds.selectExpr("build_id", "glyph_ids", "array(x, y) AS numbers"), len(training.tokens)
+    expected = [
+        (key, [*counts.indices.tolist(), first, first + 1], [*counts.values.tolist(), *numbers])
+        for key, numbers, counts in with_token_counts(inputs, training.tokens).collect()
+    ]
+    assert_same_rows(training.with_features(inputs), expected)

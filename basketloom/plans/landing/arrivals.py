@@ -1,21 +1,28 @@
 """Bringing the registry and both marts up to date with the landed tables, however late their rows have come.
 
 The nightly refresh rebuilds a fixed window. This one follows the landed tables' logs instead, and so rebuilds a day of
-any age, but only if it has gained rows or lost a first order to an earlier day.
+any age, but only if it has gained rows or lost a first order to an earlier day. A few late rows reach many days, so
+within those it computes only the rows of the users whose facts or lookups have changed, and carries the others over.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.functions.dates import Days, distinct_days
-from basketloom.plans.mart.orders import checked_orders
+from basketloom.operators.key_marks import KeyMarks
+from basketloom.plans.mart.lookups import open_darkstores
+from basketloom.plans.mart.orders import valid_orders
+from basketloom.plans.mart.outdated import LookupLog, Outdated
 from basketloom.plans.mart.refresh import MartStore, rebuild_days
 from basketloom.plans.mart.registry import REGISTRY_KEY, compare_orders
+from basketloom.session import run_together
 from basketloom.sources.day_log import DayLog
 from basketloom.sources.landing import LandedTable
 from basketloom.sources.storage import Folder
@@ -38,30 +45,80 @@ def refresh_arrivals(spark: SparkSession, data: str, landed: str, target: str, w
     """
     tables, store = Tables(spark, data, landed), MartStore.at(spark, target)
     refreshes = DayLog(Folder(spark, f"{target}/_refreshes"))
-    feeds = {name: LandedTable(spark, landed, name).changes for name in FEEDS}
-    reached = {name: changes.settled() for name, changes in feeds.items()}
+    lookups = LookupLog(spark, f"{target}/_refreshes/lookups")
+    feeds = {name: LandedTable(spark, landed, name) for name in FEEDS}
+    reached = {name: feed.changes.settled() for name, feed in feeds.items()}
 
     days = None
-    if remark := refreshes.remark():
-        seen = json.loads(remark)
-        gained = {name: changes.days(seen[name], reached[name]) for name, changes in feeds.items()}
+    if seen := json.loads(refreshes.remark() or "{}"):
+        gained = {name: feed.changes.days(seen[name], reached[name]) for name, feed in feeds.items()}
         # A stopped run may have moved first orders already, and then only its own entry knows their former days.
         outdated = refreshes.unsettled_days().union(*gained.values())
-        days = sorted(outdated | _reattributed_days(tables, store, gained["order_facts"], whole_history))
+        if order_days := gained["order_facts"]:
+            tables.check("order_facts", days=order_days)
+            new_orders = feeds["order_facts"].added_after(seen["order_facts"], order_days)
+            outdated |= _reattributed_days(store, valid_orders(new_orders), whole_history)
+        days = sorted(outdated)
         log.info("%d days are out of date", len(days))
         if not days:
             return days
-    refreshes.announce(days or ())
-    rebuild_days(tables, store, days)
-    refreshes.settle(json.dumps(reached))
+    builds = _DayBuilds(tables, store, seen.get("builds", {}))
+    run = refreshes.announce(days or ())
+
+    def find_outdated() -> Outdated | None:
+        lookups.record(tables, store.registry.read(), run)
+        if not (intact := builds.intact(days or ())):
+            return None
+        marks = run_together(
+            spark,
+            lambda: KeyMarks.of(lookups.users_changed_after(min(intact.values()))),
+            lambda: KeyMarks.of(_user_days_with_arrivals(tables, feeds, seen, set(intact))),
+        )
+        return Outdated(set(intact), *marks)
+
+    rebuild_days(tables, store, days, find_outdated=find_outdated)
+    refreshes.settle(json.dumps(reached | {"builds": builds.after(run, days)}))
     return days
 
 
-def _reattributed_days(tables: Tables, store: MartStore, order_days: set[date], whole_history: bool) -> set[date]:
-    """The days that lose a first order to the `order_days`, or all whose rows show a registry entry that changes."""
-    if not order_days:
-        return set()
-    changes = compare_orders(store.registry, checked_orders(tables, order_days)).where("change_kind <> 'unchanged'")
+class _DayBuilds:
+    """For each day, the run that last built it, and a stamp of the files that it left and of the open darkstores.
+
+    A stopped run or another job leaves other files. Nothing is known about their rows, so none of them is carried over.
+    """
+
+    def __init__(self, tables: Tables, store: MartStore, noted: dict[str, dict]):
+        self._marts, self._noted = (store.daily_mart, store.darkstore_mart), noted
+        darkstores = open_darkstores(tables.check("stores")["stores"]).distinct()
+        (self._darkstores,) = darkstores.selectExpr("bit_xor(xxhash64(store_id))").first()
+
+    def intact(self, days: Collection[date]) -> dict[date, int]:
+        """Those of the days whose stamp still holds, each with its run."""
+        noted = {day: self._noted[str(day)] for day in days if str(day) in self._noted}
+        return {day: build["run"] for day, build in noted.items() if build["stamp"] == self._stamp(day)}
+
+    def after(self, run: int, days: Days) -> dict[str, dict]:
+        """What to note once the run has built the days."""
+        built = {day for mart in self._marts for day in mart.stored(days)}
+        return self._noted | {str(day): {"run": run, "stamp": self._stamp(day)} for day in sorted(built)}
+
+    def _stamp(self, day: date) -> str:
+        state = [self._darkstores, *(mart.file_names(day) for mart in self._marts)]
+        return hashlib.blake2b(json.dumps(state).encode(), digest_size=16).hexdigest()
+
+
+def _user_days_with_arrivals(tables: Tables, feeds: dict[str, LandedTable], seen: dict, days: set[date]) -> DataFrame:
+    """The user and day of every event, order and order's economics of the days that came after the `seen` entries."""
+    orders, economics, events = (feeds[name].added_after(seen[name], days) for name in FEEDS)
+    costed = economics.selectExpr("order_id", "create_date AS created_dt")
+    costed_orders = tables.scan_days("order_facts", days).join(costed, costed.columns, "left_semi")
+    buyers = orders.unionByName(costed_orders).select("user_id", "created_dt")
+    return events.select("user_id", "event_date").union(buyers)
+
+
+def _reattributed_days(store: MartStore, new_orders: DataFrame, whole_history: bool) -> set[date]:
+    """The days that lose a first order to the `new_orders`, or all whose rows show a registry entry that changes."""
+    changes = compare_orders(store.registry, new_orders).where("change_kind <> 'unchanged'")
     days = changes.selectExpr("stored_dt AS event_date")
     if whole_history:
         for mart in (store.daily_mart, store.darkstore_mart):

@@ -1,6 +1,6 @@
 """Loading the registry and the marts: first load, nightly refresh and backfill.
 
-Each load derives its days from the sources and from registry days outside its range, never from what it
+Each load can derive its days from the sources and from registry days outside its range, without what it
 replaces. So after a failure it is enough to start the same job again. Any file of the loaded days that is cut
 off, lacks a column or holds it with another type raises `SchemaMismatch` before anything is written.
 """
@@ -8,7 +8,7 @@ off, lacks a column or holds it with another type raises `SchemaMismatch` before
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -20,6 +20,7 @@ from basketloom.functions.aggregates import exact_sums
 from basketloom.functions.dates import Days, day_range
 from basketloom.plans.mart.build import BACKFILL, DAILY, DARKSTORE, MartVariant, build_mart, users_of
 from basketloom.plans.mart.orders import valid_orders
+from basketloom.plans.mart.outdated import Outdated
 from basketloom.plans.mart.registry import registry_table, restate
 from basketloom.plans.mart.user_facts import UserLookups
 from basketloom.session import run_together
@@ -30,6 +31,9 @@ log = logging.getLogger(__name__)
 
 LOOKBACK_DAYS = 6
 
+# Says, once the registry is up to date, which mart rows have to be computed again. None stands for all.
+OutdatedFinder = Callable[[], Outdated | None]
+
 
 @dataclass(frozen=True)
 class MartStore:
@@ -80,12 +84,21 @@ def load_mart(
     _load(tables, registry, [(mart, variant)], days)
 
 
-def rebuild_days(tables: Tables, store: MartStore, days: Days = None, variant: MartVariant = DAILY) -> None:
-    """Replace the days in the registry and then in both marts, each in one pass over the whole range."""
+def rebuild_days(
+    tables: Tables,
+    store: MartStore,
+    days: Days = None,
+    variant: MartVariant = DAILY,
+    find_outdated: OutdatedFinder | None = None,
+) -> None:
+    """Replace the days in the registry and then in both marts, each in one pass over the whole range.
+
+    With `find_outdated`, only the mart rows that it names are computed, and the days' other rows are carried over.
+    """
     if days is not None:
         for table_name, day, row_count, _ in sorted(store.load_counts(days).collect()):
             log.info("%s holds %d rows of %s before the load", table_name, row_count, day)
-    _load(tables, store.registry, [(store.daily_mart, variant), (store.darkstore_mart, DARKSTORE)], days)
+    _load(tables, store.registry, [(store.daily_mart, variant), (store.darkstore_mart, DARKSTORE)], days, find_outdated)
 
 
 def refresh_window(run_day: date, today: date, lookback: int = LOOKBACK_DAYS) -> list[date]:
@@ -106,23 +119,40 @@ def backfill(tables: Tables, store: MartStore, first_day: date, last_day: date)
     rebuild_days(tables, store, day_range(first_day, last_day), BACKFILL)
 
 
-def _load(tables: Tables, registry: DayTable, marts: list[tuple[DayTable, MartVariant]], days: Days) -> None:
+def _load(
+    tables: Tables,
+    registry: DayTable,
+    marts: list[tuple[DayTable, MartVariant]],
+    days: Days,
+    find_outdated: OutdatedFinder | None = None,
+) -> None:
     """A registry that holds nothing yet starts from all order history, or every buyer of the days would be new."""
-    tables.check(*(name for _, variant in marts for name in variant.sources), days=days)
+    variants = [variant for _, variant in marts]
+    tables.check(*(name for variant in variants for name in variant.sources), days=days)
     registry_days = days if registry.stored_days() else None
     if registry_days is not days:
         tables.check("order_facts")
-    _, users = run_together(
-        tables.spark,
-        lambda: restate(registry, valid_orders(tables.scan_days("order_facts", registry_days)), registry_days),
-        lambda: users_of(tables, days, *(variant for _, variant in marts)),
-    )
-    sources, registered = tables, registry.read()
+
+    def register() -> None:
+        restate(registry, valid_orders(tables.scan_days("order_facts", registry_days)), registry_days)
+
+    sources, outdated = tables, None
+    if find_outdated:
+        register()
+        if outdated := find_outdated():
+            sources = outdated.sources(tables, days, *variants)
+        users = users_of(sources, days, *variants)
+    else:
+        _, users = run_together(tables.spark, register, partial(users_of, tables, days, *variants))
+    registered = registry.read()
     if users is not None:
         lookups = UserLookups.restricted_to(users, registered, tables["newcomers"])
-        sources, registered = tables.replacing(newcomers=lookups.newcomers), lookups.registry
+        sources, registered = sources.replacing(newcomers=lookups.newcomers), lookups.registry
 
     def replace(mart: DayTable, variant: MartVariant) -> None:
-        mart.replace_days(build_mart(sources, registered, variant, days), days)
+        rows = build_mart(sources, registered, variant, days)
+        if outdated:
+            rows = rows.select(*mart.columns).union(outdated.kept_rows(mart))
+        mart.replace_days(rows, days)
 
     run_together(tables.spark, *(partial(replace, *mart) for mart in marts))

@@ -12,6 +12,7 @@ from datetime import date
 from basketloom.sources.storage import Folder
 
 _ANNOUNCED, _SETTLED = "announced", "settled"
+_LABEL_MARK = "#"
 
 
 class DayLog:
@@ -20,8 +21,11 @@ class DayLog:
     def __init__(self, folder: Folder):
         self._folder = folder
 
-    def announce(self, days: Collection[date]) -> None:
-        self._folder.write_note(f"{_ANNOUNCED}/{self._last(_ANNOUNCED) + 1}", "\n".join(map(str, sorted(days))))
+    def announce(self, days: Collection[date], label: str = "") -> int:
+        """Note the days that a write is about to change, and return the number of its entry."""
+        number = self._last(_ANNOUNCED) + 1
+        self._folder.write_note(f"{_ANNOUNCED}/{number}", "\n".join([*map(str, sorted(days)), _LABEL_MARK + label]))
+        return number
 
     def settle(self, remark: str = "") -> None:
         """Note that no announced write is under way any more."""
@@ -41,12 +45,19 @@ class DayLog:
         """The days of the entries after the first number, up to and including the second."""
         if through < after:
             raise ValueError(f"{self._folder.path} ends at entry {through}, but entry {after} has been read before")
-        notes = (self._folder.read_note(f"{_ANNOUNCED}/{number}") for number in range(after + 1, through + 1))
-        return {date.fromisoformat(day) for note in notes for day in note.split()}
+        return {day for number in range(after + 1, through + 1) for day in self._entry(number)[0]}
+
+    def entries(self, after: int) -> list[tuple[set[date], str]]:
+        """The days and the label of every entry after the number, settled or not."""
+        return [self._entry(number) for number in range(after + 1, self._last(_ANNOUNCED) + 1)]
 
     def unsettled_days(self) -> set[date]:
         """The days of the writes that have stopped, or are still under way."""
         return self.days(self.settled(), self._last(_ANNOUNCED))
 
+    def _entry(self, number: int) -> tuple[set[date], str]:
+        days, _, label = self._folder.read_note(f"{_ANNOUNCED}/{number}").partition(_LABEL_MARK)
+        return set(map(date.fromisoformat, days.split())), label
+
     def _last(self, state: str) -> int:
         return max((int(name) for name in self._folder.names(state) if name.isdigit()), default=0)

@@ -35,7 +35,8 @@ class DayTable(PartitionedTable[date]):
     def replace_days(self, rows: DataFrame, days: Days = None) -> None:
         """Make each of the days hold exactly its share of `rows`, and leave all other days alone.
 
-        `rows` must not be computed from the replaced days themselves; `revise` is for that.
+        A crash may lose a replaced day. So `rows` may be computed from those days themselves only if the caller can
+        also build them anew; otherwise `revise` is for that.
         """
         super()._replace(rows.where(on_days(self.day, days)), days)
 

@@ -79,12 +79,19 @@ class LandedTable:
             raise ValueError(f"{gains[None]} rows for {self.table.path} have no {self.table.day}")
         self._note(_BEGUN, period)
         if gains:
-            self.changes.announce(gains)
+            self.changes.announce(gains, period.name)
             self.table.append(rows)
         self.changes.settle()
         self._note(_FINISHED, period)
         return gains
 
+    def added_after(self, entry: int, days: set[date]) -> DataFrame:
+        """The days' rows that were landed after the entry of `changes`, and any older ones that arrived among them."""
+        loads = self.changes.entries(entry)
+        periods = [Period.named(label) if label else Period() for _, label in loads] or [Period()]
+        span = Period(min(period.start for period in periods), max(period.end for period in periods))
+        return self.table.read(days & {day for gained, _ in loads for day in gained}).where(span.holds())
+
     def complete_until(self) -> datetime:
         """The time before which finished loads leave no gap. A period without an end proves nothing."""
         reached = datetime.min

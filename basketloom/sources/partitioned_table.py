@@ -56,6 +56,10 @@ class PartitionedTable(ABC, Generic[Value]):
         values = list(map(self._value, self._folder_values()))
         return values if among is None else sorted(set(among).intersection(values))
 
+    def file_names(self, value: Value) -> list[str]:
+        """The names of a partition's files. No two writes use the same name."""
+        return self._folder.names(self._partition(value))
+
     def fragmented(self, among: Collection[Value] | None = None) -> list[Value]:
         """The values whose partition holds the files of more than `MAX_WRITES` writes."""
 
